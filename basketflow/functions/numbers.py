@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return ratio(part, whole) * 100
 
 
+def at_least(part: Column | str, whole: Column | str, share: Fraction) -> Column:
+    """Whether one count is at least `share` of another, decided without rounding."""
+    return _column(part).cast("bigint") * share.denominator >= _column(whole).cast("bigint") * share.numerator
+
+
 def fraction_key(part: str, whole: str) -> Column:
     """A sort key that orders fractions of counts exactly, for counts below 10^12.
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,13 +83,20 @@ def buyers_of(orders: DataFrame) -> DataFrame:
     return orders.groupBy("customer_id").agg(F.min(ordered_at).alias("first_order_at"))
 
 
+def first_orders(orders: DataFrame) -> DataFrame:
+    """The `first_order_at` of each customer who has a dated order, whatever its status."""
+    return buyers_of(orders).dropna()
+
+
 def placeholders(customers: DataFrame, buyers: DataFrame, run_date: date) -> DataFrame:
     """A stand-in, registered on `run_date`, for each buyer that `customers` lacks.
 
-    Null equals no id, so all guest orders share one stand-in with a null id.
+    Guest orders share one stand-in with a null id. A customer who merely lacks an id does not take its place.
     """
-    unknown = buyers.join(customers.select("customer_id").distinct(), "customer_id", "left_anti")
     values = {name: F.lit(value) for name, value in UNKNOWN_CUSTOMER.items()}
+    is_stand_in = reduce(and_, (F.col(name) == values[name] for name in values if name in customers.columns), F.lit(True))
+    known = customers.where(F.col("customer_id").isNotNull() | is_stand_in).select("customer_id").distinct()
+    unknown = lookup(buyers, known, "customer_id", "left_anti", match_nulls=True)
     return unknown.withColumns({**values, "registered_at": F.lit(run_date.isoformat()).cast("timestamp_ntz")})
 
 

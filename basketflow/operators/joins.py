@@ -24,7 +24,9 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not match_nulls:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        table = table.where(has_key)
+        rows = rows.where(has_key) if how in ("inner", "left_semi") else rows
     aliases = {key: f"_looked_up_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
@@ -37,6 +39,16 @@ def with_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> D
     return rows.withColumns({name: totals.select(name).scalar() for name in totals.columns})
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all tasks by `keys`, ahead of a step that makes many rows out of each.
+
+    Left alone, Spark sizes tasks by their input and would give such a step to a few of them.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name, with nulls where a table lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

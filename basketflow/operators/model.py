@@ -48,15 +48,7 @@ def with_line_revenue(lines: DataFrame) -> DataFrame:
     Falling back to the order total repeats it on every line, which overcounts longer orders.
     """
     lines = fill_measures(lines)
-    match revenue_source(lines.columns):
-        case (quantity, price):
-            revenue = F.col(quantity) * F.col(price)
-        case (amount,):
-            is_floating = dict(lines.dtypes)[amount] in ("float", "double")
-            revenue = F.nanvl(amount, F.lit(None)) if is_floating else F.col(amount)
-        case _:
-            revenue = F.lit(0).cast(REVENUE)
-    return lines.withColumn("line_revenue", revenue)
+    return lines.withColumn("line_revenue", _line_revenue(lines))
 
 
 def sales_model(silver: Layer[DataFrame]) -> DataFrame:
@@ -119,6 +111,28 @@ def as_sales(lines: DataFrame, *attributes: str) -> DataFrame:
     )
 
 
+def revenue_by_source(lines: DataFrame) -> DataFrame:
+    """Per order of a flat export, its revenue as stored, without the stored amounts, and without order totals too."""
+    exports = {
+        "stored_revenue": lines,
+        "fallback_revenue": lines.drop("line_revenue"),
+        "bare_revenue": lines.drop("line_revenue", "order_total"),
+    }
+    sums = (F.zeroifnull(F.sum(_line_revenue(export))).cast("double").alias(name) for name, export in exports.items())
+    return fill_measures(lines).groupBy("order_id").agg(F.count("*").alias("line_count"), *sums)
+
+
+def _line_revenue(lines: DataFrame) -> Column:
+    match revenue_source(lines.columns):
+        case (quantity, price):
+            return F.col(quantity) * F.col(price)
+        case (amount,):
+            is_floating = dict(lines.dtypes)[amount] in ("float", "double")
+            return F.nanvl(amount, F.lit(None)) if is_floating else F.col(amount)
+        case _:
+            return F.lit(0).cast(REVENUE)
+
+
 def _extended(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     if key not in rows.columns or key not in parent.columns:
         return rows

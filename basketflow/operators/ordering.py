@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketflow.operators.joins import lookup
-from basketflow.sources.scratch import checkpoint
+from basketflow.sources.scratch import checkpoint, scratch_table
 
 _RUN = "_run"
 
@@ -31,6 +31,11 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
     return ranked.where(F.col("rank") <= k)
 
 
+def with_sort_key(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a unique whole number that rises, with gaps, in the given order. The rows are stored to pin it down."""
+    return scratch_table(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
 @dataclass(frozen=True)
 class SortedRuns:
     """Rows cut into ranges of their order within `by` groups. The order must have no ties."""

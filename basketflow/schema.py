@@ -41,6 +41,15 @@ HEADERS = {
     "categories": ("categorias",),
 }
 
+# The headers of an export folder that was shipped as tables, with their standard names.
+ARCHIVE_HEADERS = {
+    "caminho": "path",
+    "cabecalho": "header",
+    "fim_linha": "line_end",
+    "id_linha": "line_id",
+    "texto": "line",
+}
+
 
 class Layer(NamedTuple, Generic[T]):
     """One value, usually a DataFrame, for each of the four core tables."""
@@ -55,6 +64,24 @@ RAW_TABLES = Layer("clientes", "pedidos", "produtos", "itens_pedido")
 SILVER_TABLES = Layer("clientes_silver", "pedidos_silver", "produtos_silver", "itens_pedido_silver")
 REPORT_LABELS = Layer("clientes", "pedidos", "produtos", "itens")
 
+ORDER_FEED = "pedidos_reenvio"
+CART_ADDITIONS = "itens_carrinho"
+LEGACY_SALES = "vendas_legado"
+SAVED_SELECTIONS = "filtros"
+ARCHIVE_FILES = "arquivos"
+ARCHIVE_LINES = "arquivo_linhas"
+
+_RAW_ORDER = "id_pedido bigint, id_cliente bigint, data_pedido string, valor_total string, status string"
+
+# The schemas of the raw tables that can be read as streams.
+STREAM_SCHEMAS = {
+    RAW_TABLES.orders: _RAW_ORDER,
+    RAW_TABLES.items: "id_pedido bigint, id_produto bigint, quantidade string, preco_unitario string",
+    ORDER_FEED: f"id_envio bigint, {_RAW_ORDER}, alterado_em timestamp_ntz, recebido_em timestamp_ntz",
+    CART_ADDITIONS: "id_carrinho bigint, id_cliente bigint, id_produto bigint, adicionado_em timestamp_ntz",
+    ARCHIVE_LINES: "id_linha bigint, caminho string, texto string",
+}
+
 SILVER_SCHEMAS = Layer(
     "customer_id bigint, customer_name string, state string, registered_at timestamp_ntz",
     f"order_id bigint, customer_id bigint, ordered_at timestamp_ntz, order_total {MONEY}, status string",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,5 +51,5 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def concurrently(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run `job` for every input at the same time, so that small tables do not wait for large ones."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), value) for value in inputs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), value) for value in inputs]
         return [each.result() for each in running]

@@ -52,6 +52,15 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"cannot move {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder. Only for folders that the caller has itself made in this run."""
+        self._hadoop.cancelDeleteOnExit(self._path(folder))
+        self._hadoop.delete(self._path(folder), True)
+
+    def remove_at_exit(self, folder: str) -> None:
+        """Like `remove`, but when the application ends."""
+        self._hadoop.deleteOnExit(self._path(folder))
+
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would take '[1]' or '*' in a name as a pattern."""

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +17,8 @@ from basketflow.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
@@ -43,18 +47,38 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that later plans know its true size and can push filters into it."""
-    spark = rows.sparkSession
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, so that later plans know its true size and can push filters into it.
+
+    The table lasts until the application ends, or the enclosing `short_lived_tables` block does.
+    It is read back in `session`, if one is given.
+    """
+    spark = session or rows.sparkSession
     path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    FileSystem(spark, path).remove_at_exit(path)
+    _short_lived.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the next action on `rows` computes on its way, without a pass of their own."""
+def measured_table(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A `scratch_table` with the values of some aggregates, computed while it is written."""
     observation = Observation()
-    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
+    table = scratch_table(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return table, observation.get
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as a job that never ends must."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in made:
+            FileSystem(spark, path).remove(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

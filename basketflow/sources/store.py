@@ -1,11 +1,12 @@
 """Named Parquet tables below one folder, written so that a failed job never harms them.
 
 Spark's own overwrite empties the target before it writes. Here every write goes to a new numbered
-folder, `<root>/<table>/<number>-<replace|append>[-<label>]`, and counts only once Spark has
-marked it as complete. A table is its last replacement plus the appends after it. So a table can be
+folder, `<root>/<table>/<number>-<mode>[-<label>]`, and counts only once Spark has marked it as
+complete. A table is its last replacement plus the appends and upserts after it. So a table can be
 replaced by a result computed from itself, and a write that stops midway changes nothing.
 
-Nothing is ever deleted, and a table takes one writer at a time.
+A write may carry a label, such as the name of a load. A label is applied once, which makes retries
+safe. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,12 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketflow.operators.joins import lookup, union_all
 from basketflow.schema import column_named
 from basketflow.sources.files import SUCCESS_MARKER, FileSystem, literal_path
 from basketflow.sources.scratch import scratch_folder
 
 DELIVERED_SUFFIX = ".parquet"
-_WRITE_FOLDER = re.compile(r"(\d+)-(replace|append)(?:-(.+))?")
+
+# Readers merge upserts into the table. After this many writes, the next upsert does it for them.
+MAX_UNMERGED_WRITES = 16
+
+_WRITE_FOLDER = re.compile(r"(\d+)-(replace|append|upsert)(?:\.(\w+))?(?:-(.+))?")
 
 
 class MissingStoreError(FileNotFoundError):
@@ -36,9 +42,10 @@ class MissingTableError(LookupError):
 
 class _Write(NamedTuple):
     number: int
-    mode: str
-    label: str | None
     path: str
+    mode: str = "replace"
+    key: str | None = None
+    label: str | None = None
 
 
 class Store:
@@ -54,13 +61,13 @@ class Store:
         self._schemas: dict[str, StructType] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Store:
-        """A new, empty store in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark))
+    def at(cls, spark: SparkSession, root: str | None) -> Store:
+        """The store at `root`, or without one a new, empty store in the cluster's shared folder."""
+        return cls(spark, root or scratch_folder(spark))
 
     def has(self, name: str) -> bool:
         """Whether the table can be read."""
-        return bool(self._live_paths(name))
+        return bool(self._live_writes(name))
 
     def require(self, *names: str) -> None:
         """Fail, saying what is missing, unless the store and these tables exist."""
@@ -72,29 +79,48 @@ class Store:
 
     def read(self, name: str, as_of: str | None = None) -> DataFrame:
         """The table as it is now, or as it was after the write labelled `as_of`. Later writes do not change it."""
-        paths = self._live_paths(name, as_of)
-        if not paths:
+        writes = self._live_writes(name, as_of)
+        if not writes:
             self.require(name)
             raise MissingTableError(f"table {name} at {self.root} has no write labelled {as_of}")
-        if paths[0] not in self._schemas:
-            table = self.spark.read.parquet(*map(literal_path, paths))
-            self._schemas[paths[0]] = table.schema
-            return table
-        return self.spark.read.schema(self._schemas[paths[0]]).parquet(*map(literal_path, paths))
+        first = writes[0].path
+        if first not in self._schemas:
+            self._schemas[first] = self.spark.read.parquet(literal_path(first)).schema
+        reader = self.spark.read.schema(self._schemas[first])
+        upserts = [write for write in writes[1:] if write.mode == "upsert"]
+        if not upserts:
+            return reader.parquet(*(literal_path(write.path) for write in writes))
+        parts = {write: reader.parquet(literal_path(write.path)).withColumn("_write", F.lit(write.number)) for write in writes}
+        rows = union_all(parts.values())
+        for key in {write.key for write in upserts}:
+            changed = union_all(parts[write] for write in upserts if write.key == key)
+            latest = changed.groupBy(key).agg(F.max("_write").alias("_latest"))
+            rows = lookup(rows, latest, key, "left", match_nulls=True).where("_write >= zeroifnull(_latest)").drop("_latest")
+        return rows.drop("_write")
 
     def replace(self, name: str, rows: DataFrame, label: str | None = None) -> None:
-        """Replace the table's rows and schema. A write whose `label` was applied before is skipped."""
+        """Replace the table's rows and schema."""
         if not self.applied(name, label):
             self._write(name, rows, "replace", label)
 
     def append(self, name: str, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows by column name, with nulls for columns not supplied; `label` works as in `replace`."""
+        """Add rows by column name, with nulls for the columns that are not supplied."""
         if not self.applied(name, label):
-            aligned = _align(rows, self.read(name).schema) if self.has(name) else rows
-            self._write(name, aligned, "append", label)
+            self._write(name, self._aligned(name, rows), "append", label)
+
+    def upsert(self, name: str, rows: DataFrame, key: str, label: str | None = None) -> None:
+        """Like `append`, but the rows take the place of all stored rows with the same `key`, null included."""
+        if self.applied(name, label):
+            return
+        rows = self._aligned(name, rows)
+        if len(self._live_writes(name)) < MAX_UNMERGED_WRITES:
+            self._write(name, rows, f"upsert.{key}", label)
+        else:
+            untouched = lookup(self.read(name), rows.select(key).distinct(), key, "left_anti", match_nulls=True)
+            self._write(name, untouched.unionByName(rows), "replace", label)
 
     def applied(self, name: str, label: str | None) -> bool:
-        """Whether a write with this label has ever completed on the table."""
+        """Whether a write with this label has completed on the table."""
         return label is not None and any(
             write.label == label and self._is_complete(write) for write in self._writes(name)
         )
@@ -105,6 +131,24 @@ class Store:
             raise ValueError(f"{name!r} cannot name a table")
         return f"{self.root}/{quote(name, safe='')}"
 
+    def delivered_path(self, name: str) -> str:
+        """Where another system delivers a table, as one Parquet file or a folder of them."""
+        return f"{self.root}/{name}{DELIVERED_SUFFIX}"
+
+    def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
+        if not self.has(name):
+            return rows
+        schema = self.read(name).schema
+        if rows.schema.simpleString() == schema.simpleString():
+            return rows
+        unknown = [column for column in rows.columns if column not in schema.names]
+        if unknown:
+            raise ValueError(f"table {name} has no column {', '.join(unknown)}")
+        supplied = {column: column_named(column) for column in rows.columns}
+        return rows.select(
+            *(supplied.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema)
+        )
+
     def _write(self, name: str, rows: DataFrame, mode: str, label: str | None) -> None:
         number = 1 + max((write.number for write in self._writes(name)), default=0)
         suffix = "" if label is None else f"-{quote(label, safe='')}"
@@ -116,7 +160,7 @@ class Store:
         folder = self.location(name)
         matches = (_WRITE_FOLDER.fullmatch(entry.name) for entry in self._files.entries(folder))
         return sorted(
-            _Write(int(match[1]), match[2], match[3] and unquote(match[3]), f"{folder}/{match[0]}")
+            _Write(int(match[1]), f"{folder}/{match[0]}", match[2], match[3], match[4] and unquote(match[4]))
             for match in matches
             if match
         )
@@ -124,26 +168,13 @@ class Store:
     def _is_complete(self, write: _Write) -> bool:
         return self._files.exists(f"{write.path}/{SUCCESS_MARKER}")
 
-    def _live_paths(self, name: str, as_of: str | None = None) -> list[str]:
-        paths: list[str] = []
+    def _live_writes(self, name: str, as_of: str | None = None) -> list[_Write]:
+        live: list[_Write] = []
         for write in reversed(self._writes(name)):
-            if (paths or as_of in (None, write.label)) and self._is_complete(write):
-                paths.insert(0, write.path)
+            if (live or as_of in (None, write.label)) and self._is_complete(write):
+                live.insert(0, write)
                 if write.mode == "replace":
-                    return paths
-        delivered = f"{self.root}/{name}{DELIVERED_SUFFIX}"
-        if (paths or as_of is None) and self._files.exists(delivered):
-            paths.insert(0, delivered)
-        return paths
-
-
-def _align(rows: DataFrame, schema: StructType) -> DataFrame:
-    if rows.schema.simpleString() == schema.simpleString():
-        return rows
-    unknown = [name for name in rows.columns if name not in schema.names]
-    if unknown:
-        raise ValueError(f"the table has no column {', '.join(unknown)}")
-    supplied = {name: column_named(name) for name in rows.columns}
-    return rows.select(
-        *(supplied.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema)
-    )
+                    return live
+        if (live or as_of is None) and self._files.exists(self.delivered_path(name)):
+            live.insert(0, _Write(0, self.delivered_path(name)))
+        return live
