@@ -39,12 +39,16 @@ def at_least(part: Column | str, whole: Column | str, share: Fraction) -> Column
     return _column(part).cast("bigint") * share.denominator >= _column(whole).cast("bigint") * share.numerator
 
 
-def fraction_key(part: str, whole: str) -> Column:
-    """A sort key that orders fractions of counts exactly, for counts below 10^12.
+def fraction_keys(part: str, whole: str) -> list[Column]:
+    """Two sort keys that order shares of counts exactly, for counts up to 8 × 10^12.
 
-    Doubles cannot tell neighbouring fractions apart once the counts pass 10^8.
+    One double cannot tell neighbouring fractions apart once the counts pass 10^8. So long division
+    gives the first 40 binary places as a whole number, and a double holds only what remains.
     """
-    return F.col(part).cast("decimal(25,12)") / F.col(whole).cast("decimal(12,0)")
+    step = 2**20
+    carried = f"{part} * {step} % {whole} * {step}"
+    leading = f"{part} * {step} DIV {whole} * {step} + {carried} DIV {whole}"
+    return [F.expr(leading), F.expr(f"{carried} % {whole} / {whole}")]
 
 
 def times(amount: Column, count: Column) -> Column:

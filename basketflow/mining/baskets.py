@@ -29,7 +29,8 @@ PAIR = ("item_a", "item_b")
 class Baskets:
     """The distinct items per `key`, within groups `by` that are counted apart from each other.
 
-    `blocks` has the `by` columns, the key, `block`, `block_count` and the sorted `items`.
+    `blocks` has the `by` columns, the key, `block`, `block_count` and the sorted `items`. Blocks are
+    numbered from 0. An empty one has no row, but block 0 is never empty.
     """
 
     blocks: DataFrame
@@ -45,11 +46,11 @@ class Baskets:
         basket = [*by, key]
         lines = lines.select(*basket, "item")
         blocks_needed = F.ceil(F.approx_count_distinct("item", rsd=0.25) / block_size).cast("int")
-        large = lines.groupBy(*basket).agg(blocks_needed.alias("block_count")).where("block_count > 1")
+        sizes = lines.groupBy(*basket).agg(blocks_needed.alias("block_count"), F.min(F.hash("item")).alias("offset"))
         blocks = (
-            lookup(lines, large, basket, "left")
-            .fillna(1, ["block_count"])
-            .groupBy(*basket, F.pmod(F.hash("item"), F.col("block_count")).alias("block"), "block_count")
+            lookup(lines, sizes.where("block_count > 1"), basket, "left")
+            .withColumn("block", F.expr("zeroifnull(int((bigint(hash(item)) - offset) % block_count))"))
+            .groupBy(*basket, "block", F.expr("coalesce(block_count, 1) AS block_count"))
             .agg(F.sort_array(F.collect_set("item")).alias("items"))
         )
         blocks, found = measured_table(blocks, most_blocks=F.max("block_count"))
@@ -59,6 +60,13 @@ class Baskets:
         """The baskets that meet a condition on their key or group."""
         return replace(self, blocks=self.blocks.where(condition))
 
+    def grouped_by(self, group: str, memberships: DataFrame) -> Baskets:
+        """The baskets once for each `group` that `memberships` lists them in, and no longer by their former groups."""
+        basket = [*self.by, self.key]
+        groups = memberships.groupBy(*basket).agg(F.collect_set(group).alias(group))
+        listed = scratch_table(lookup(self.blocks, groups, basket).drop(*self.by))
+        return replace(self, blocks=listed.withColumn(group, F.explode(group)), by=(group,))
+
     def multi_item(self) -> Baskets:
         """The baskets with two or more items."""
         return self.where("size(items) > 1 OR block_count > 1")
@@ -69,9 +77,7 @@ class Baskets:
 
     def totals(self) -> DataFrame:
         """The number of baskets per group, as `total_baskets`."""
-        in_blocks = F.when(F.col("block_count") > 1, F.col(self.key))
-        total = F.count_if(F.col("block_count") == 1) + F.count_distinct(in_blocks)
-        return self.blocks.groupBy(*self.by).agg(total.alias("total_baskets"))
+        return self.blocks.where("block = 0").groupBy(*self.by).agg(F.count("*").alias("total_baskets"))
 
     def item_counts(self) -> DataFrame:
         """Per group and `item`, the number of baskets that hold it, as `basket_count`."""

@@ -14,7 +14,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions.numbers import at_least, fraction_key, percent
+from basketflow.functions.numbers import at_least, fraction_keys, percent
 from basketflow.mining.baskets import Baskets
 from basketflow.operators.joins import lookup, union_all
 from basketflow.sources.scratch import measured_table, scratch_table
@@ -67,7 +67,7 @@ def multi_item_rules(itemsets: DataFrame, min_confidence: Fraction) -> DataFrame
     """
     holders = itemsets.selectExpr("items AS antecedents", "basket_count AS antecedent_count")
     rules = lookup(_splits(itemsets), holders, "antecedents")
-    rules = scratch_table(rules.withColumn("confidence", fraction_key("basket_count", "antecedent_count")))
+    rules = scratch_table(rules.withColumn("confidence", F.struct(*fraction_keys("basket_count", "antecedent_count"))))
     confident = rules.where((F.size("antecedents") > 1) & at_least("basket_count", "antecedent_count", min_confidence))
     proper_subsets = confident.withColumn(
         "chosen", F.explode(F.expr("sequence(1L, shiftleft(1L, size(antecedents)) - 2)"))

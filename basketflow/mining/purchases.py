@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.mining.baskets import Baskets
 from basketflow.mining.vocabulary import Vocabulary
 from basketflow.operators.joins import lookup
-from basketflow.operators.selections import Selection
+from basketflow.operators.selections import SelectedSales, Selection
 from basketflow.schema import Layer
 from basketflow.sources.scratch import scratch_table
 
@@ -33,16 +34,6 @@ class Catalogue:
         return lookup(rows, self.entries, "product_id").drop("product_id")
 
 
-def with_item_numbers(silver: Layer[DataFrame]) -> tuple[Layer[DataFrame], Vocabulary]:
-    """The layer with `item` in place of the product names, which the lines or else the products carry."""
-    owner = "items" if "product_name" in silver.items.columns else "products"
-    table = getattr(silver, owner)
-    if "product_name" not in table.columns:
-        table = table.withColumn("product_name", F.lit(None))
-    vocabulary = Vocabulary.of(table)
-    return silver._replace(**{owner: vocabulary.encode(table)}), vocabulary
-
-
 def placed_orders(orders: DataFrame) -> DataFrame:
     """One row per order id that has a status, with the smallest customer id and earliest date on such rows."""
     return (
@@ -68,3 +59,21 @@ def named_baskets(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
     lines = lookup(items.select("order_id", "product_id").dropna(), names, "product_id")
     baskets = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_name")).alias("products"))
     return placed_orders(orders).join(baskets, "order_id").withColumn("basket_size", F.size("products"))
+
+
+def selection_baskets(silver: Layer[DataFrame], selections: DataFrame) -> tuple[Baskets, Vocabulary]:
+    """The multi-item baskets of each selection, by `filter_id`. A category filter shrinks the baskets."""
+    numbered, vocabulary = _with_item_numbers(silver)
+    selected = SelectedSales.of(numbered, selections, "item")
+    baskets = Baskets.of(selected.sides.lines.where("item IS NOT NULL"), by=["scope"]).multi_item()
+    return baskets.grouped_by("filter_id", selected.chosen_orders()), vocabulary
+
+
+def _with_item_numbers(silver: Layer[DataFrame]) -> tuple[Layer[DataFrame], Vocabulary]:
+    """The layer with `item` in place of the product names, which the lines or else the products carry."""
+    owner = "items" if "product_name" in silver.items.columns else "products"
+    table = getattr(silver, owner)
+    if "product_name" not in table.columns:
+        table = table.withColumn("product_name", F.lit(None))
+    vocabulary = Vocabulary.of(table)
+    return silver._replace(**{owner: vocabulary.encode(table)}), vocabulary

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.dates import day_of, quarter_of
 from basketflow.functions.display import percent_text
-from basketflow.functions.numbers import fraction_key, percent, ratio
+from basketflow.functions.numbers import fraction_keys, percent, ratio
 from basketflow.mining.baskets import Baskets, in_item_order
 from basketflow.operators.joins import lookup, with_totals
 from basketflow.operators.ordering import top_k
@@ -41,9 +41,9 @@ def mine_rules(baskets: Baskets, min_support: int = MIN_SUPPORT) -> DataFrame:
 
 def rules_from_counts(pairs: DataFrame, items: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rules of these pairs, from counts in the shapes that `Baskets` gives."""
-    both_ways = F.inline(F.array(*(F.named_struct(*_rule_fields(*way)) for way in ("ab", "ba"))))
+    both_ways = pairs.selectExpr(*by, "stack(2, item_a, item_b, item_b, item_a) AS (antecedent, consequent)", "pair_count")
     holders = items.withColumnsRenamed({"item": "antecedent", "basket_count": "antecedent_count"})
-    rules = lookup(pairs.select(*by, both_ways, "pair_count"), with_totals(holders, totals, by), [*by, "antecedent"])
+    rules = lookup(both_ways, with_totals(holders, totals, by), [*by, "antecedent"], "left")
     return rules.withColumns(
         {
             "support_pct": percent("pair_count", "total_baskets"),
@@ -54,7 +54,7 @@ def rules_from_counts(pairs: DataFrame, items: DataFrame, totals: DataFrame, by:
 
 def by_confidence(*tie_breakers: str) -> list[Column | str]:
     """The sort order from the most confident rule to the least."""
-    return [fraction_key("pair_count", "antecedent_count").desc(), *(tie_breakers or RULE)]
+    return [*(key.desc() for key in fraction_keys("pair_count", "antecedent_count")), *(tie_breakers or RULE)]
 
 
 def best_rules(rules: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -79,7 +79,7 @@ def rules_with_lift(baskets: Baskets, min_support: int = MIN_SUPPORT) -> DataFra
     """The rules scored against all baskets, with `lift`: how much likelier the antecedent makes the consequent."""
     items = baskets.item_counts()
     rules = rules_from_counts(scratch_table(baskets.pair_counts(min_support)), items, baskets.totals(), baskets.by)
-    rules = lookup(rules, items.withColumnRenamed("item", "consequent"), [*baskets.by, "consequent"])
+    rules = lookup(rules, items.withColumnRenamed("item", "consequent"), [*baskets.by, "consequent"], "left")
     return rules.withColumn("lift", ratio("pair_count", "antecedent_count") / ratio("basket_count", "total_baskets"))
 
 
@@ -137,7 +137,3 @@ def rule_backtest(purchases: DataFrame, cutoff: date, min_support: int = MIN_SUP
         F.col("pair_count").alias("test_pair_count"),
         percent("pair_count", "basket_count").alias("test_confidence_pct"),
     )
-
-
-def _rule_fields(first: str, second: str) -> list[Column]:
-    return [F.lit("antecedent"), F.col(f"item_{first}"), F.lit("consequent"), F.col(f"item_{second}")]

@@ -7,6 +7,7 @@ lines out. `sales_summary` gives the same totals from far fewer rows, and is wha
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,49 +66,69 @@ def sales_model(silver: Layer[DataFrame]) -> DataFrame:
     return model.select(*standard, *(column_named(name) for name in model.columns if name not in standard))
 
 
-def sales_summary(silver: Layer[DataFrame], *attributes: str) -> DataFrame:
-    """The sales model in brief: `order_id`, the `attributes` that exist, `line_count` and `revenue`.
+@dataclass(frozen=True)
+class SalesSides:
+    """The two sides of the model's one large join: `lines` with their products, and `orders` with their customers.
 
-    Each table is first reduced to the columns asked for, with a count of the rows that became
-    equal, and the counts are multiplied after the joins. So a hot order, or any number of copies
-    of a product, order or customer, is a handful of rows by the time it is shuffled.
+    Each is reduced to the attributes asked for, with a count of the rows that became equal, and the
+    counts are multiplied after the join. So a hot order, or any number of copies of a product, order
+    or customer, is a handful of rows by the time it is joined.
     """
-    tables = _without_name_clashes(silver)
-    source = revenue_source([name for table in tables for name in table.columns])
-    if not set(source) <= set(tables.items.columns):
-        return as_sales(sales_model(silver), *attributes)
-
-    def kept(table: DataFrame, *keys: str) -> list[str]:
-        return [name for name in dict.fromkeys((*keys, *attributes)) if name in table.columns]
-
-    def counted(table: DataFrame, name: str, *keys: str) -> DataFrame:
-        return table.groupBy(*kept(table, *keys)).agg(F.count("*").alias(name))
-
-    products = counted(tables.products, "_products", "product_id")
-    customers = counted(tables.customers, "_customers", "customer_id")
-    orders = _extended(counted(tables.orders, "_orders", "order_id", "customer_id"), customers, "customer_id")
-    lines = as_sales(tables.items.where("order_id IS NOT NULL"), *kept(tables.items, "product_id"))
-    lines = _extended(lines, products, "product_id")
-    copies = _copies(lines, "_products")
-    lines = lines.groupBy(*kept(lines, "order_id")).agg(
-        F.sum(copies).alias("line_count"), F.sum(times(F.col("revenue"), copies)).alias("revenue")
-    )
-    joined = lookup(lines, orders, "order_id")
-    copies = F.col("_orders") * _copies(joined, "_customers")
-    return joined.select(
-        *kept(joined, "order_id"),
-        (F.col("line_count") * copies).alias("line_count"),
-        times(F.col("revenue"), copies).alias("revenue"),
-    )
+
+    lines: DataFrame
+    orders: DataFrame
+
+    @classmethod
+    def of(cls, silver: Layer[DataFrame], *attributes: str) -> SalesSides:
+        """Keep `order_id` and those of the `attributes` that exist."""
+        tables = _without_name_clashes(silver)
+        source = revenue_source([name for table in tables for name in table.columns])
+        lines_have_revenue = set(source) <= set(tables.items.columns)
+        wanted = attributes if lines_have_revenue else (*attributes, *source)
+
+        def kept(table: DataFrame, *keys: str) -> list[str]:
+            return [name for name in dict.fromkeys((*keys, *wanted)) if name in table.columns]
+
+        def with_copies(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+            rows = _extended(rows, parent.groupBy(*kept(parent, key)).agg(F.count("*").alias("_copies")), key)
+            matches = F.col("_copies") if "_copies" in rows.columns else F.lit(None)
+            return rows.where("order_id IS NOT NULL").withColumn("_copies", F.coalesce(matches, F.expr("1L")))
+
+        lines = with_copies(tables.items, tables.products, "product_id")
+        measures = [F.col("_copies").alias("line_count")]
+        if lines_have_revenue:
+            lines = with_line_revenue(lines)
+            measures.append(times(_exact_revenue(), F.col("_copies")).alias("revenue"))
+        orders = with_copies(tables.orders, tables.customers, "customer_id")
+        return cls(
+            lines.select(*kept(lines, "order_id"), *measures),
+            orders.groupBy(*kept(orders, "order_id")).agg(F.sum("_copies").alias("copies")),
+        )
+
+    def joined(self) -> DataFrame:
+        """The attributes of both sides with `line_count` and `revenue`, which add up to those of the model."""
+        measures = [name for name in ("line_count", "revenue") if name in self.lines.columns]
+        lines = self.lines.groupBy(*(name for name in self.lines.columns if name not in measures))
+        sales = lookup(lines.agg(*(F.sum(name).alias(name) for name in measures)), self.orders, "order_id")
+        line_count = F.col("line_count") * F.col("copies")
+        if "revenue" in measures:
+            revenue = times(F.col("revenue"), F.col("copies"))
+        else:
+            sales, revenue = with_line_revenue(sales), times(_exact_revenue(), line_count)
+        return sales.withColumns({"line_count": line_count, "revenue": revenue}).drop("copies", "line_revenue")
+
+
+def sales_summary(silver: Layer[DataFrame], *attributes: str) -> DataFrame:
+    """The sales model in brief: `order_id`, the `attributes` that exist, `line_count` and `revenue`."""
+    return SalesSides.of(silver, *attributes).joined()
 
 
 def as_sales(lines: DataFrame, *attributes: str) -> DataFrame:
     """Any table with one row per line, such as a flat export, in the shape of `sales_summary`."""
-    revenue = F.coalesce(F.col("line_revenue").try_cast(REVENUE), F.lit(0))
     return with_line_revenue(lines).select(
         *(name for name in dict.fromkeys(("order_id", *attributes)) if name in lines.columns),
-        F.lit(1).cast("bigint").alias("line_count"),
-        revenue.alias("revenue"),
+        F.expr("1L AS line_count"),
+        _exact_revenue().alias("revenue"),
     )
 
 
@@ -139,8 +160,8 @@ def _extended(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return lookup(rows, parent, key, "left", match_nulls=key == "customer_id")
 
 
-def _copies(rows: DataFrame, name: str) -> Column:
-    return F.coalesce(name, F.lit(1)) if name in rows.columns else F.lit(1)
+def _exact_revenue() -> Column:
+    return F.zeroifnull(F.col("line_revenue").try_cast(REVENUE))
 
 
 def _without_name_clashes(silver: Layer[DataFrame]) -> Layer[DataFrame]:

@@ -8,15 +8,17 @@ Statuses are compared stripped, the others as they stand. A filter whose column
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.text import strip
-from basketflow.operators.joins import union_all
+from basketflow.operators.joins import lookup, union_all, with_totals
+from basketflow.operators.model import SalesSides, sales_summary
 from basketflow.operators.ordering import SortedRuns
-from basketflow.sources.scratch import small_table
+from basketflow.schema import Layer
+from basketflow.sources.scratch import scratch_table, small_table
 
 # Each filtered column with its list in a selection, in the order in which they narrow each other.
 FACETS = {"status": "statuses", "state": "states", "category": "categories"}
@@ -58,19 +60,19 @@ def facet_value(facet: str) -> Column:
     return strip(text) if facet == "status" else text
 
 
-def slices(sales: DataFrame, selections: DataFrame, facets: Sequence[str] | None = None) -> DataFrame:
-    """Each row of `sales` once per selection that keeps it, with that selection's `filter_id`.
+def slices(rows: DataFrame, selections: DataFrame, facets: Sequence[str], on: Sequence[str] = ()) -> DataFrame:
+    """Each row once per selection whose filters on `facets` keep it, with that selection's `filter_id`.
 
     A selection is filed under the entries of its first non-empty list, and a row looks up its own
-    values. So any number of selections costs one equi-join and one pass over the sales. `facets`
-    limits which of the three filters apply.
+    values. So any number of selections costs one equi-join and one pass over the rows. Row and
+    selection must also agree in the columns `on`.
     """
-    facets = _facets_of(sales) if facets is None else facets
     unrestricted = F.array(F.lit("*"))
     row_keys = F.array(F.lit("*"), *(F.concat(F.lit(f"{facet}="), F.col(facet)) for facet in facets))
     selection_keys = F.array_distinct(F.coalesce(*map(_entry_keys, facets), unrestricted))
-    keyed = sales.withColumns({facet: facet_value(facet) for facet in facets}).withColumn("_key", F.explode(row_keys))
-    matched = keyed.join(selections.select("filter_id", *FACETS.values(), F.explode(selection_keys).alias("_key")), "_key")
+    keyed = rows.withColumns({facet: facet_value(facet) for facet in facets}).withColumn("_key", F.explode(row_keys))
+    filed = selections.select("filter_id", *on, *FACETS.values(), F.explode(selection_keys).alias("_key"))
+    matched = keyed.join(filed, ["_key", *on])
     for facet in facets:
         chosen = F.col(FACETS[facet])
         by_default = F.col(facet).isNotNull() if facet == "status" else F.lit(True)
@@ -79,9 +81,44 @@ def slices(sales: DataFrame, selections: DataFrame, facets: Sequence[str] | None
     return matched.drop("_key", *FACETS.values())
 
 
-def facet_cells(sales: DataFrame) -> DataFrame:
-    """The distinct combinations of status, state and category that occur."""
-    return sales.select(*(facet_value(facet).alias(facet) for facet in _facets_of(sales))).distinct()
+@dataclass(frozen=True)
+class SelectedSales:
+    """The sales under many selections at once.
+
+    Most selections choose whole orders. Those that filter the lines in the same way, or not at all,
+    form one `scope`. An order's lines are summed up once per scope, and only that sum is repeated
+    for the selections that choose the order.
+    """
+
+    sides: SalesSides
+    selections: DataFrame
+
+    @classmethod
+    def of(cls, silver: Layer[DataFrame], selections: DataFrame, *attributes: str) -> SelectedSales:
+        """Prepare the sides of the sales model, with the `attributes` and with `scope` on the lines."""
+        sides = SalesSides.of(silver, *FACETS, *attributes)
+        facets = _facets_of(sides.lines)
+        lists = [FACETS[facet] for facet in facets]
+        selections = with_totals(selections, selections.groupBy(*lists).agg(F.min("filter_id").alias("scope")), lists)
+        selections = scratch_table(selections)
+        lines = slices(sides.lines, selections.where("filter_id = scope"), facets)
+        return cls(replace(sides, lines=lines.drop(*facets).withColumnRenamed("filter_id", "scope")), selections)
+
+    def sales(self) -> DataFrame:
+        """The `sales_summary` of every selection, by `filter_id`."""
+        return slices(self.sides.joined(), self.selections, _facets_of(self.sides.orders), on=["scope"])
+
+    def chosen_orders(self) -> DataFrame:
+        """The `order_id` values that each `filter_id` chooses, with its `scope`. Rows may repeat."""
+        chosen = slices(self.sides.orders, self.selections, _facets_of(self.sides.orders))
+        return lookup(chosen.select("filter_id", "order_id"), self.selections.select("filter_id", "scope"), "filter_id")
+
+
+def facet_cells(silver: Layer[DataFrame]) -> DataFrame:
+    """The distinct combinations of status, state and category in the sales model, with the `line_count` of each."""
+    sales = sales_summary(silver, *FACETS)
+    cells = sales.groupBy(*(facet_value(facet).alias(facet) for facet in _facets_of(sales)))
+    return scratch_table(cells.agg(F.sum("line_count").alias("line_count")).where("line_count > 0"))
 
 
 def filter_options(cells: DataFrame, selections: DataFrame) -> DataFrame:

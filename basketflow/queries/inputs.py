@@ -11,7 +11,7 @@ from basketflow.mining.baskets import Baskets
 from basketflow.mining.purchases import Catalogue, purchases
 from basketflow.operators.cleaning import clean_items, clean_layer, clean_orders, clean_products, conform
 from basketflow.operators.model import sales_summary
-from basketflow.operators.selections import FACETS, Selection, slices
+from basketflow.operators.selections import SelectedSales, Selection
 from basketflow.schema import (
     ARCHIVE_FILES,
     ARCHIVE_HEADERS,
@@ -83,13 +83,18 @@ class Inputs:
         """The folder of CSV exports that was shipped as tables."""
         return Archive(*(self.table(name).withColumnsRenamed(ARCHIVE_HEADERS) for name in (ARCHIVE_FILES, ARCHIVE_LINES)))
 
+    @cached_property
+    def with_status(self) -> Layer[DataFrame]:
+        """The silver tables without the orders that have no status, as the default report sees them."""
+        return self.silver._replace(orders=Selection().apply(self.silver.orders))
+
     def sales(self, *attributes: str) -> DataFrame:
         """The `sales_summary` of the orders that have a status."""
-        return sales_summary(self.silver._replace(orders=Selection().apply(self.silver.orders)), *attributes)
+        return sales_summary(self.with_status, *attributes)
 
     def sliced_sales(self, *attributes: str) -> DataFrame:
         """The `sales_summary` of every saved selection, by `filter_id`."""
-        return slices(sales_summary(self.silver, *FACETS, *attributes), self.selections)
+        return SelectedSales.of(self.silver, self.selections, *attributes).sales()
 
     @cached_property
     def catalogue(self) -> Catalogue:

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.mining import rules
 from basketflow.mining.baskets import Baskets
-from basketflow.mining.purchases import Catalogue, named_baskets, purchases, with_item_numbers
+from basketflow.mining.purchases import Catalogue, named_baskets, purchases, selection_baskets
 from basketflow.mining.rules import MIN_SUPPORT, RULE, RULE_COLUMNS, mine_rules
 from basketflow.mining.suggestions import RuleIndex
 from basketflow.operators.cleaning import conform
-from basketflow.operators.model import sales_summary
-from basketflow.operators.selections import FACETS, Selection, slices
+from basketflow.operators.model import SalesSides
 from basketflow.plans.report import MATRIX_CELL_COUNT, TOP_RULE_COUNT
 from basketflow.plans.rule_refresh import RuleCounts, load_by_year
 from basketflow.queries.inputs import CUTOFF, Inputs
@@ -66,18 +65,17 @@ def cross_sell_matrix(spark: SparkSession, folder: str, k: int = MATRIX_CELL_COU
 def top_rules(spark: SparkSession, folder: str, k: int = TOP_RULE_COUNT) -> DataFrame:
     """The most confident rules of every saved selection, mined from its own lines."""
     inputs = Inputs(spark, folder)
-    numbered, vocabulary = with_item_numbers(inputs.silver)
-    lines = slices(sales_summary(numbered, *FACETS, "item").where("item IS NOT NULL"), inputs.selections)
-    best = rules.best_rules(mine_rules(Baskets.of(lines, by=["filter_id"])), k, ["filter_id"])
+    baskets, vocabulary = selection_baskets(inputs.silver, inputs.selections)
+    best = rules.best_rules(mine_rules(baskets), k, ["filter_id"])
     return vocabulary.decode(best.select("filter_id", "rank", *RULE, "confidence_pct", "confidence_text"), *RULE)
 
 
 def rules_by_state(spark: SparkSession, folder: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """The rules of every customer state, mined in one run."""
-    numbered, vocabulary = with_item_numbers(Inputs(spark, folder).silver)
-    lines = sales_summary(numbered._replace(orders=Selection().apply(numbered.orders)), "state", "item")
-    found = mine_rules(Baskets.of(lines.dropna(subset=["state", "item"]), by=["state"]), min_support)
-    return vocabulary.decode(found.select("state", *RULE_COLUMNS), *RULE)
+    inputs = Inputs(spark, folder)
+    states = SalesSides.of(inputs.with_status, "state").orders
+    baskets = Baskets.of(inputs.catalogue.with_items(inputs.silver.items)).multi_item().grouped_by("state", states)
+    return inputs.named(mine_rules(baskets, min_support).select("state", *RULE_COLUMNS), *RULE)
 
 
 def category_rules(spark: SparkSession, folder: str, min_support: int = MIN_SUPPORT) -> DataFrame:

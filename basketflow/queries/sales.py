@@ -15,7 +15,6 @@ from basketflow.plans.silver import build_silver
 from basketflow.queries.inputs import RUN_DATE, Inputs
 from basketflow.schema import LEGACY_SALES, ORDER_FEED
 from basketflow.sources.layers import load_silver
-from basketflow.sources.scratch import scratch_table
 from basketflow.sources.store import Store
 
 CELL_SKETCHES = "sales_cell_sketches"
@@ -48,8 +47,7 @@ def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     """The statuses, states and categories on offer per saved selection, each narrowed by the filters before it."""
     inputs = Inputs(spark, folder)
-    cells = selections.facet_cells(model.sales_summary(inputs.silver, *FACETS))
-    return selections.filter_options(scratch_table(cells), inputs.selections)
+    return selections.filter_options(selections.facet_cells(inputs.silver), inputs.selections)
 
 
 def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 def load_raw(store: Store) -> Layer[DataFrame]:
     """The raw tables. All four must exist, since cleaning without one would invent orphans."""
     store.require(*RAW_TABLES)
-    return Layer(*map(store.read, RAW_TABLES))
+    return Layer(*concurrently(store.spark, store.read, RAW_TABLES))
 
 
 def load_silver(store: Store) -> Layer[DataFrame]:
