@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.text import WHITE_SPACE
@@ -29,52 +29,61 @@ _FILLER = (
     r"|(?:mon|tues|wednes|thurs|fri|satur|sun)day|mon|tue|wed|thu|fri|sat|sun|de|of|às|at)\b"
     r"|(?<=\d)(?:st|nd|rd|th|º|°)"
 )
-_CLOCK = r"(?<=\d)(?:t|,? (?:às |at )?)(\d\d?)[:h](\d\d)(?::([0-5]\d(?:\.\d+)?))? ?([ap]m)? ?(?:z|utc|gmt|[+-]\d\d:?\d\d)?\z"
+
+# A time of day at the end of the text: hour, minute, second, half of the day, and a zone.
+_CLOCK = (
+    r"(?<=\d)(?:t|,? (?:às |at )?)(\d\d?)[:h](\d\d)(?::([0-5]\d(?:\.\d+)?))? ?([ap]m)?"
+    r" ?(?:z|utc|gmt|[+-]\d\d:?\d\d)?\z"
+)
 
 
-def date_parts(text: Column) -> Column:
-    """Split date text into a struct of its `words`, which name the day, and its time of day.
+def with_free_form_date(rows: DataFrame, text: str, name: str, current_year: int) -> DataFrame:
+    """Add, as `name`, the moment that the column `text` describes, or null if it names no single real day.
 
-    A zone is dropped, not applied, because order times are local wall-clock times.
+    Month-first wins where several orders are possible, as it does in `read_date`. A two-digit year
+    falls in the hundred years that end ten years after `current_year`. A zone is dropped, not
+    applied, because order times are local wall-clock times.
     """
-    text = F.trim(F.regexp_replace(F.lower(text), f"[{WHITE_SPACE}]+", " "))
-    hour, minute, second, half_day = (F.regexp_extract(text, _CLOCK, group) for group in (1, 2, 3, 4))
-    hour = F.coalesce(hour.try_cast("int"), F.lit(0))
+    steps = {
+        "_text": F.trim(F.regexp_replace(F.lower(text), f"[{WHITE_SPACE}]+", " ")),
+        "_words": _day_words(F.col("_text")),
+        "_day": _day(F.col("_words"), current_year + 10),
+    }
+    for step, value in steps.items():
+        rows = rows.withColumn(step, value)
+    moment = F.try_make_timestamp_ntz("_day.year", "_day.month", "_day.day", *_time_of_day(F.col("_text")))
+    return rows.withColumn(name, moment).drop(*steps)
+
+
+def _day_words(text: Column) -> Column:
     day = F.regexp_replace(F.regexp_replace(text, _CLOCK, ""), _FILLER, " ")
-    day = F.regexp_replace(day, r"\A(\d{4})(\d\d)(\d\d)\z", "$1 $2 $3")
-    return F.struct(
-        F.regexp_extract_all(day, F.lit(r"\d+|[^\d ,./'-]+"), 0).alias("words"),
-        F.when((half_day == "pm") & (hour < 12), hour + 12)
-        .when((half_day == "am") & (hour == 12), 0)
-        .otherwise(hour)
-        .alias("hour"),
-        F.coalesce(minute.try_cast("int"), F.lit(0)).alias("minute"),
-        F.coalesce(second.try_cast("decimal(8,6)"), F.lit(0)).alias("second"),
-    )
-
-
-def date_from_parts(parts: Column, current_year: int) -> Column:
-    """The timestamp that `date_parts` describes, or null if it names no single real day.
-
-    Month-first wins where several orders are possible, as it does in `read_date`. A two-digit
-    year falls in the hundred years that end ten years after `current_year`.
-    """
-    words = parts["words"]
-    month_numbers = F.str_to_map(
-        F.lit(",".join(f"{name}:{number}" for number, names in enumerate(MONTH_NAMES, 1) for name in names.split()))
-    )
-    last_year = current_year + 10
-
-    def reading(year: Column, month: Column, day: Column) -> Column:
-        written = year.try_cast("int")
-        full_year = F.when(year.rlike(r"\A[12]\d{3}\z"), written).when(
-            year.rlike(r"\A\d\d\z"), last_year - F.pmod(last_year - written, 100)
-        )
-        month = F.coalesce(F.try_element_at(month_numbers, month), month).try_cast("int")
-        return F.try_make_timestamp_ntz(
-            full_year, month, day.try_cast("int"), parts["hour"], parts["minute"], parts["second"]
-        )
+    spaced = F.regexp_replace(day, r"\A(\d{4})(\d\d)(\d\d)\z", "$1 $2 $3")
+    return F.regexp_extract_all(spaced, F.lit(r"\d+|[^\d ,./'-]+"), 0)
 
+
+def _day(words: Column, last_year: int) -> Column:
+    """The `year`, `month` and `day` that three words stand for."""
     first, second, third = (F.get(words, position) for position in range(3))
-    year_last = F.coalesce(reading(third, first, second), reading(third, second, first))
-    return F.when(F.size(words) == 3, F.when(F.length(first) == 4, F.coalesce(reading(first, second, third), year_last)).otherwise(year_last))
+    year_first = first.rlike(r"\A\d{4}\z")
+    day_first = (first.try_cast("int") > 12) | second.try_cast("int").isNull()
+    year = F.when(year_first, first).otherwise(third)
+    month = F.when(year_first | day_first, second).otherwise(first)
+    day = F.when(year_first, third).when(day_first, first).otherwise(second)
+
+    in_century = last_year - F.pmod(last_year - year.try_cast("int"), 100)
+    full_year = F.when(year.rlike(r"\A[12]\d{3}\z"), year.try_cast("int")).when(F.length(year) == 2, in_century)
+    numbered = ",".join(f"{name}:{number}" for number, names in enumerate(MONTH_NAMES, 1) for name in names.split())
+    month_number = F.coalesce(F.try_element_at(F.str_to_map(F.lit(numbered)), month), month).try_cast("int")
+    parts = F.struct(full_year.alias("year"), month_number.alias("month"), day.try_cast("int").alias("day"))
+    return F.when(F.size(words) == 3, parts)
+
+
+def _time_of_day(text: Column) -> list[Column]:
+    """The hour, minute and second; all 0 if the text has no time."""
+    hour, minute, second, half_day = (F.regexp_extract(text, _CLOCK, group) for group in (1, 2, 3, 4))
+    hour = F.zeroifnull(hour.try_cast("int"))
+    return [
+        F.when((half_day == "pm") & (hour < 12), hour + 12).when((half_day == "am") & (hour == 12), 0).otherwise(hour),
+        F.zeroifnull(minute.try_cast("int")),
+        F.zeroifnull(second.try_cast("decimal(8,6)")),
+    ]

@@ -56,8 +56,8 @@ def times(amount: Column, count: Column) -> Column:
 
     A plain product is too wide for Spark's decimals and would be cut to six places.
     """
-    whole = F.floor(amount).cast("decimal(30,0)")
-    fraction = (amount - whole).cast("decimal(7,7)")
+    fraction = (amount % 1).cast("decimal(7,7)")
+    whole = (amount - fraction).cast("decimal(30,0)")
     return F.when(count == 1, amount).otherwise((whole * count).cast("decimal(30,0)") + fraction * count)
 
 

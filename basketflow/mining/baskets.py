@@ -79,6 +79,12 @@ class Baskets:
         """The number of baskets per group, as `total_baskets`."""
         return self.blocks.where("block = 0").groupBy(*self.by).agg(F.count("*").alias("total_baskets"))
 
+    def size_counts(self) -> DataFrame:
+        """Per group and `basket_size`, the number of baskets and the `pair_count` that they add to the mining."""
+        sizes = self.blocks.groupBy(*self.by, self.key).agg(F.sum(F.size("items")).alias("basket_size"))
+        counts = sizes.groupBy(*self.by, "basket_size").agg(F.count("*").alias("basket_count"))
+        return counts.withColumn("pair_count", F.expr("basket_size * (basket_size - 1) DIV 2 * basket_count"))
+
     def item_counts(self) -> DataFrame:
         """Per group and `item`, the number of baskets that hold it, as `basket_count`."""
         return self.members().groupBy(*self.by, "item").agg(F.count("*").alias("basket_count"))

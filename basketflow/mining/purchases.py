@@ -29,6 +29,12 @@ class Catalogue:
         entries = vocabulary.encode(products.select("product_id", column), column).dropna().distinct()
         return cls(scratch_table(entries), vocabulary)
 
+    def merged(self, families: DataFrame) -> Catalogue:
+        """The catalogue with each `item` that is listed in `families` replaced by its `family`."""
+        entries = lookup(self.entries, families.select("item", "family"), "item", "left")
+        entries = entries.selectExpr("product_id", "coalesce(family, item) AS item").distinct()
+        return Catalogue(scratch_table(entries), self.vocabulary)
+
     def with_items(self, rows: DataFrame) -> DataFrame:
         """Replace `product_id` by `item`, leaving out the rows whose product is unknown or has no name."""
         return lookup(rows, self.entries, "product_id").drop("product_id")

@@ -19,7 +19,7 @@ from basketflow.functions.display import percent_text
 from basketflow.functions.numbers import fraction_keys, percent, ratio
 from basketflow.mining.baskets import Baskets, in_item_order
 from basketflow.operators.joins import lookup, with_totals
-from basketflow.operators.ordering import top_k
+from basketflow.operators.ordering import SortedRuns, top_k
 from basketflow.sources.scratch import scratch_table
 
 MIN_SUPPORT = 2
@@ -57,6 +57,11 @@ def by_confidence(*tie_breakers: str) -> list[Column | str]:
     return [*(key.desc() for key in fraction_keys("pair_count", "antecedent_count")), *(tie_breakers or RULE)]
 
 
+def with_ranks(rules: DataFrame) -> DataFrame:
+    """Number all the rules from 1 in `rank`, the most confident first."""
+    return SortedRuns.of(rules, [], by_confidence()).with_running_sums(rank=F.lit(1)).rows
+
+
 def best_rules(rules: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The `k` most confident rules of each group, with their `rank` and `confidence_text`."""
     text = percent_text(F.col("pair_count"), F.col("antecedent_count"), 1)
@@ -83,6 +88,19 @@ def rules_with_lift(baskets: Baskets, min_support: int = MIN_SUPPORT) -> DataFra
     return rules.withColumn("lift", ratio("pair_count", "antecedent_count") / ratio("basket_count", "total_baskets"))
 
 
+def significant_rules(baskets: Baskets, risk: float = 0.05, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """The rules whose items meet too often for chance, given how many pairs of items had the chance to.
+
+    Independent items meet that often with a probability of at most exp(-`evidence`), by the Chernoff
+    bound. With the Bonferroni correction, the probability that any listed rule is chance is at most `risk`.
+    """
+    rules = rules_with_lift(baskets, min_support).where("lift > 1")
+    evidence = F.expr("pair_count * ln(lift) - pair_count + pair_count / lift")
+    tests = baskets.item_counts().groupBy(*baskets.by).agg(F.expr("count(*) / 2 * (count(*) - 1) AS tests"))
+    tested = with_totals(rules.withColumn("evidence", evidence), tests, baskets.by)
+    return tested.where(F.col("evidence") >= F.log(F.col("tests") / risk)).drop("tests")
+
+
 def frequent_pairs(baskets: Baskets, min_share: Fraction) -> DataFrame:
     """The pairs in at least `min_share` of the multi-item baskets, with `pair_count` and `total_baskets`.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.dates import day_of
-from basketflow.functions.numbers import percent
+from basketflow.functions.numbers import percent, ratio
 from basketflow.mining.baskets import Baskets
 from basketflow.mining.rules import MIN_SUPPORT, RULE
 from basketflow.operators.joins import lookup, spread, union_all
@@ -37,6 +37,22 @@ def next_order_rules(purchases: DataFrame, min_support: int = MIN_SUPPORT) -> Da
     return rules.select(*RULE, "transition_count", percent("transition_count", "basket_count").alias("confidence_pct"))
 
 
+def repurchase_intervals(purchases: DataFrame) -> DataFrame:
+    """Per `item`, its buyers, how many of them came back for it on a later day, and the mean days until they did."""
+    histories = (
+        purchases.dropna(subset=["customer_id", "ordered_at"])
+        .withColumn("day", day_of("ordered_at"))
+        .groupBy("item", "customer_id")
+        .agg((F.count_distinct("day") - 1).alias("returns"), F.datediff(F.max("day"), F.min("day")).alias("span"))
+    )
+    return histories.groupBy("item").agg(
+        F.count("*").alias("buyers"),
+        F.count_if(F.col("returns") > 0).alias("repeat_buyers"),
+        F.sum("returns").alias("repurchases"),
+        ratio(F.sum("span"), F.sum("returns")).alias("mean_days_between"),
+    )
+
+
 def purchase_paths(purchases: DataFrame, min_share: Fraction, min_customers: int) -> DataFrame:
     """The lists of two or three `items` that enough customers bought on strictly increasing days.
 

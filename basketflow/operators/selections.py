@@ -135,6 +135,16 @@ def filter_options(cells: DataFrame, selections: DataFrame) -> DataFrame:
     return runs.with_running_sums(position=F.lit(1)).rows.withColumn("position", F.col("position").cast("int"))
 
 
+def filter_funnel(cells: DataFrame, selections: DataFrame) -> DataFrame:
+    """Per selection, the lines of `facet_cells` in all and after each filter in turn."""
+    facets = _facets_of(cells)
+    funnel = with_totals(selections.select("filter_id"), cells.agg(F.sum("line_count").alias("all_lines")))
+    for position, facet in enumerate(facets, 1):
+        kept = slices(cells, selections, facets[:position]).groupBy("filter_id")
+        funnel = funnel.join(kept.agg(F.sum("line_count").alias(f"after_{facet}")), "filter_id", "left")
+    return funnel.fillna(0, funnel.columns[1:])
+
+
 def status_captions(cells: DataFrame, selections: DataFrame) -> DataFrame:
     """Per selection, the `caption` that names its statuses, or says that none of those in `cells` is left out."""
     if "status" not in cells.columns:

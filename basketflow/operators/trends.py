@@ -68,7 +68,7 @@ def restatement(silver: Layer[DataFrame], corrected_orders: DataFrame, selection
     orders = union_all(table.withColumn("version", F.lit(version)) for version, table in versions.items())
     sales = sales_summary(silver._replace(orders=selection.apply(orders)), "version", "ordered_at")
     figures = (
-        F.max(F.when(F.col("version") == version, F.col(column)).otherwise(0)).alias(f"{name}_{version}")
+        F.sum(F.when(F.col("version") == version, F.col(column)).otherwise(0)).alias(f"{name}_{version}")
         for name, column in (("revenue", "revenue"), ("orders", "order_count"))
         for version in versions
     )

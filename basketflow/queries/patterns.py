@@ -7,12 +7,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.mining import itemsets, network, sequences, similarity
-from basketflow.mining.rules import MIN_SUPPORT, RULE, mine_rules
+from basketflow.mining.baskets import Baskets
+from basketflow.mining.purchases import purchases
+from basketflow.mining.rules import MIN_SUPPORT, RULE, RULE_COLUMNS, mine_rules
 from basketflow.mining.vocabulary import Vocabulary
 from basketflow.queries.inputs import Inputs
 
 BUNDLE_SHARE = Fraction(1, 1000)
 BUNDLE_BASKETS = 10
+SPELLING_SIMILARITY = Fraction(4, 5)
 
 
 def frequent_itemsets(
@@ -45,6 +48,12 @@ def next_order_rules(spark: SparkSession, folder: str, min_support: int = MIN_SU
     return inputs.named(sequences.next_order_rules(inputs.purchases, min_support), *RULE)
 
 
+def repurchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buyers come back for each product and how soon, to time reminders."""
+    inputs = Inputs(spark, folder)
+    return inputs.named(sequences.repurchase_intervals(inputs.purchases), item="product_name")
+
+
 def purchase_sequences(
     spark: SparkSession, folder: str, min_share: Fraction = Fraction(1, 20), min_customers: int = 10
 ) -> DataFrame:
@@ -76,8 +85,19 @@ def similar_products(
     return inputs.named(pairs.withColumnRenamed("shared", "shared_buyers"), item_a="product_a", item_b="product_b")
 
 
-def near_duplicate_names(spark: SparkSession, folder: str, min_similarity: Fraction = Fraction(4, 5)) -> DataFrame:
+def near_duplicate_names(spark: SparkSession, folder: str, min_similarity: Fraction = SPELLING_SIMILARITY) -> DataFrame:
     """The product names that are probably one article, whose rules each spelling splits."""
     names = Vocabulary.of(Inputs(spark, folder).products)
     pairs = similarity.similar_spellings(names, min_similarity).toDF("name_a", "name_b", "similarity")
     return names.decode(pairs, "name_a", "name_b")
+
+
+def article_rules(
+    spark: SparkSession, folder: str, min_similarity: Fraction = SPELLING_SIMILARITY, min_support: int = MIN_SUPPORT
+) -> DataFrame:
+    """The association rules with all spellings of an article counted as one, under the first of them."""
+    inputs = Inputs(spark, folder)
+    spellings = similarity.similar_spellings(inputs.catalogue.vocabulary, min_similarity).drop("similarity")
+    articles = inputs.catalogue.merged(network.families(spellings))
+    found = mine_rules(Baskets.of(purchases(inputs.orders, inputs.items, articles)), min_support)
+    return inputs.named(found.select(*RULE_COLUMNS), *RULE)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import completeness, keys, reviews
-from basketflow.operators.cleaning import conform_layer
+from basketflow.operators.cleaning import conform, conform_layer
 from basketflow.queries.inputs import Inputs
 from basketflow.schema import RAW_TABLES
 
@@ -20,6 +20,13 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keys.orphan_keys(conform_layer(Inputs(spark, folder).raw))
 
 
+def missing_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The buyers that the customer table lacks. Unlike the audit, it lists null too, which stands for the guests."""
+    inputs = Inputs(spark, folder)
+    customers = conform(inputs.table(RAW_TABLES.customers))
+    return keys.unmatched_keys(inputs.orders, customers, "customer_id").select("customer_id")
+
+
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The repeated customer, order and product ids, which multiply lines and inflate revenue."""
     return keys.duplicate_keys(conform_layer(Inputs(spark, folder).raw))
@@ -58,6 +65,11 @@ def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.order_total_reconciliation(inputs.orders, inputs.items)
 
 
+def price_outliers(spark: SparkSession, folder: str, factor: int = 5) -> DataFrame:
+    """The unit prices that are far off their product's usual one, and how much revenue they add or lose."""
+    return reviews.price_outliers(Inputs(spark, folder).items, factor)
+
+
 def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Why the revenue in the monthly chart differs from that in the raw lines, stage by stage."""
     return reviews.revenue_bridge(Inputs(spark, folder).silver)

@@ -29,6 +29,11 @@ def order_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return named_baskets(inputs.orders, inputs.items, inputs.products)
 
 
+def basket_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many baskets have each size and how many pairs they bring, which shows the weight of bulk orders."""
+    return Inputs(spark, folder).baskets.size_counts()
+
+
 def item_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """How many multi-item baskets hold each product."""
     inputs = Inputs(spark, folder)
@@ -55,6 +60,13 @@ def association_rules(spark: SparkSession, folder: str, min_support: int = MIN_S
     return named.orderBy(*rules.by_confidence()).select(*RULE_COLUMNS)
 
 
+def ranked_rules(spark: SparkSession, folder: str, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """All rules with their rank by confidence, so that a stored copy can be paged through."""
+    inputs = Inputs(spark, folder)
+    ranked = rules.with_ranks(mine_rules(inputs.baskets, min_support))
+    return inputs.named(ranked.select("rank", *RULE_COLUMNS), *RULE)
+
+
 def cross_sell_matrix(spark: SparkSession, folder: str, k: int = MATRIX_CELL_COUNT) -> DataFrame:
     """The most confident rules, as the filled cells of a matrix of antecedents by consequents."""
     inputs = Inputs(spark, folder)
@@ -92,6 +104,13 @@ def rule_lift(spark: SparkSession, folder: str, min_support: int = MIN_SUPPORT)
     return inputs.named(rules.rules_with_lift(inputs.baskets, min_support).select(*RULE_COLUMNS, "lift"), *RULE)
 
 
+def significant_rules(spark: SparkSession, folder: str, risk: float = 0.05) -> DataFrame:
+    """The rules that cannot be put down to chance, as most pairs that merely met twice can."""
+    inputs = Inputs(spark, folder)
+    found = rules.significant_rules(inputs.baskets, risk)
+    return inputs.named(found.select(*RULE, "pair_count", "confidence_pct", "lift", "evidence"), *RULE)
+
+
 def rule_drift(spark: SparkSession, folder: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Which rules appear, persist or vanish from one quarter to the next."""
     inputs = Inputs(spark, folder)

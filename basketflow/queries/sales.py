@@ -38,6 +38,12 @@ def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.with_kpis(metrics.selection_totals(inputs.sliced_sales(), inputs.selections))
 
 
+def format_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures of every saved selection as they are displayed, without building the whole report."""
+    inputs = Inputs(spark, folder)
+    return metrics.kpi_texts(metrics.selection_totals(inputs.sliced_sales(), inputs.selections))
+
+
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and orders per month of every saved selection, in order of time."""
     sliced = Inputs(spark, folder).sliced_sales("ordered_at")
@@ -50,11 +56,22 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     return selections.filter_options(selections.facet_cells(inputs.silver), inputs.selections)
 
 
+def filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines are left after each filter of every saved selection, to see which one empties a report."""
+    inputs = Inputs(spark, folder)
+    return selections.filter_funnel(selections.facet_cells(inputs.silver), inputs.selections)
+
+
 def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures of every combination of status, state and category, with all subtotals."""
     return metrics.kpi_cube(model.sales_summary(Inputs(spark, folder).silver, *FACETS))
 
 
+def line_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line once, with or without an order, with its measures filled in and its revenue."""
+    return model.with_line_revenue(Inputs(spark, folder).items)
+
+
 def line_revenue_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Per order of the former system, its revenue as billed and as it would be derived from poorer exports."""
     return model.revenue_by_source(conform(Inputs(spark, folder).table(LEGACY_SALES)))
