@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
-from math import sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from basketflow.operators.joins import lookup, union_all
 from basketflow.sources.scratch import measured_table, scratch_table
 
 # Walk steps between two tests of convergence, each of which also cuts the lineage.
-_STEPS_PER_TEST = 10
+_STEPS_PER_TEST = 6
 
 
 def strong_links(rules: DataFrame, min_confidence: Fraction) -> DataFrame:
@@ -39,40 +39,49 @@ def centrality(rules: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     """Per `item`, its `partner_count` and its PageRank `score` along rules weighted by `pair_count`.
 
     Weights are the same in both directions, so the walk's eigenvalues are real and each step can
-    overshoot by a known factor (second-order Richardson iteration; Golub and Varga, 1961). That
-    takes about a quarter of the steps of the plain walk. It ends when a plain step would move no
-    score by more than `tolerance` of itself.
+    overshoot by a known factor (Chebyshev iteration; Golub and Varga, 1961). That takes about a
+    quarter of the steps of the plain walk. It ends when a plain step would move no score by more
+    than `tolerance` of itself. Until then scores are kept at a mean of 1.
     """
-    edges = rules.select(*RULE, "pair_count")
-    items = edges.groupBy("antecedent").agg(F.count("*").alias("partner_count"), F.sum("pair_count").alias("weight"))
-    items, found = measured_table(items, items=F.count("*"))
+    edges = rules.selectExpr("antecedent AS item", "consequent", "pair_count")
+    items = edges.groupBy("item").agg(F.count("*").alias("partner_count"), F.sum("pair_count").alias("weight"))
+    items, found = measured_table(items, items=F.count("*"), weight=F.avg("weight"))
     # Every item also sends to itself, with no weight, so that a step can carry its own scores along.
-    shares = lookup(edges, items, "antecedent").selectExpr(*RULE, "pair_count / weight AS share")
-    loops = items.selectExpr("antecedent", "antecedent AS consequent", "0D AS share")
-    edges = scratch_table(union_all([shares, loops]).withColumnRenamed("antecedent", "item"))
-
-    overshoot = 2 / (1 + sqrt(1 - damping**2))
-    own = F.col("item") == F.col("consequent")
-    received = (
-        (1 - damping + damping * F.sum(F.col("share") * F.col("score"))).alias("stepped"),
-        F.max(F.when(own, F.col("score"))).alias("score"),
-        F.max(F.when(own, F.col("earlier"))).alias("earlier"),
-    )
-    updated = (
-        F.col("consequent").alias("item"),
-        (overshoot * F.col("stepped") + (1 - overshoot) * F.col("earlier")).alias("score"),
-        F.col("score").alias("earlier"),
-        F.abs(F.try_divide("score", "stepped") - 1).alias("movement"),
-    )
-    scores = items.selectExpr("antecedent AS item", "1D AS score", "1D AS earlier")
+    shares = lookup(edges, items, "item", "left").selectExpr("item", "consequent", "pair_count / weight AS share")
+    edges = scratch_table(union_all([shares, items.selectExpr("item", "item AS consequent", "0D AS share")]))
+
+    first_guess = 1 - damping + damping * F.col("weight") / F.lit(found["weight"])
+    scores = items.select("item", first_guess.alias("score"), first_guess.alias("earlier"))
+    for step, overshoot in enumerate(_overshoots(damping), 1):
+        scores = _walked(edges, scores, damping, overshoot)
+        if step % _STEPS_PER_TEST == 0:
+            scores, moved = measured_table(scores, most=F.max("movement"))
+            if (moved["most"] or 0) <= tolerance:
+                break
+    return items.join(scores, "item").select("item", "partner_count", (F.col("score") / found["items"]).alias("score"))
+
+
+def _overshoots(damping: float) -> Iterator[float]:
+    yield 1.0
+    factor = 2.0
     while True:
-        for _ in range(_STEPS_PER_TEST):
-            scores = lookup(edges, scores, "item").groupBy("consequent").agg(*received).select(*updated)
-        scores, moved = measured_table(scores, most=F.max("movement"))
-        if (moved["most"] or 0) <= tolerance:
-            break
-    scored = items.withColumnRenamed("antecedent", "item").join(scores, "item")
-    return scored.select("item", "partner_count", (F.col("score") / max(found["items"], 1)).alias("score"))
+        factor = 1 / (1 - damping**2 * factor / 4)
+        yield factor
+
+
+def _walked(edges: DataFrame, scores: DataFrame, damping: float, overshoot: float) -> DataFrame:
+    """The `score` after one more step, the one before it as `earlier`, and the `movement` of a plain step."""
+    received = lookup(edges, scores, "item").groupBy("consequent")
+    return received.agg(
+        F.expr(f"1 - {damping}D + {damping}D * sum(share * score) AS stepped"),
+        F.expr("max(if(item = consequent, score, NULL)) AS score"),
+        F.expr("max(if(item = consequent, earlier, NULL)) AS earlier"),
+    ).selectExpr(
+        "consequent AS item",
+        f"earlier + {overshoot}D * (stepped - earlier) AS score",
+        "score AS earlier",
+        "abs(try_divide(score, stepped) - 1) AS movement",
+    )
 
 
 def _stars(links: DataFrame) -> DataFrame:

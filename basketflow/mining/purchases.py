@@ -82,4 +82,4 @@ def _with_item_numbers(silver: Layer[DataFrame]) -> tuple[Layer[DataFrame], Voca
     if "product_name" not in table.columns:
         table = table.withColumn("product_name", F.lit(None))
     vocabulary = Vocabulary.of(table)
-    return silver._replace(**{owner: vocabulary.encode(table)}), vocabulary
+    return silver._replace(**{owner: scratch_table(vocabulary.encode(table))}), vocabulary

@@ -57,40 +57,37 @@ def purchase_paths(purchases: DataFrame, min_share: Fraction, min_customers: int
     """The lists of two or three `items` that enough customers bought on strictly increasing days.
 
     A path needs `min_share` of the customers and at least `min_customers`. Only items that are as
-    widely bought can be on one, and their number does not grow with the data. Histories are cut
-    down to those items and to one row per day before anything is joined.
+    widely bought can be on one, and their number does not grow with the data. A history holds just
+    those items with the days on which they were bought, so its size is bounded for any customer.
     """
     dated = purchases.dropna(subset=["customer_id", "ordered_at"])
-    bought = scratch_table(dated.select("customer_id", "item", day_of("ordered_at").alias("day")).distinct())
+    days = F.sort_array(F.collect_set(day_of("ordered_at"))).alias("days")
+    bought = scratch_table(dated.groupBy("customer_id", "item").agg(days))
     customers = bought.select("customer_id").distinct().count()
     is_common = F.col("customer_count") >= max(min_customers, ceil(customers * min_share))
 
     def common(followers: DataFrame, *path: str) -> DataFrame:
-        return followers.groupBy(*path).agg(F.count("*").alias("customer_count")).where(is_common)
+        return scratch_table(followers.groupBy(*path).agg(F.count("*").alias("customer_count")).where(is_common))
 
-    spans = bought.groupBy("customer_id", "item").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    items = scratch_table(common(spans, "item").select("item"))
-    spans = lookup(spans, items, "item", "left_semi")
-    histories = spans.groupBy("customer_id").agg(F.collect_list(F.struct(*spans.columns[1:])).alias("spans"))
-    days = lookup(bought, items, "item", "left_semi").groupBy("customer_id", F.col("item").alias("second"))
-    middles = lookup(days.agg(F.collect_list("day").alias("days")), histories, "customer_id")
+    history = F.expr("collect_list(struct(item, days[0] AS first_day, element_at(days, -1) AS last_day, days))")
+    relevant = lookup(bought, common(bought, "item").select("item"), "item", "left_semi")
+    histories = spread(relevant, "customer_id").groupBy("customer_id").agg(history.alias("history"))
     two_steps = (
-        scratch_table(spread(middles, "customer_id", "second"))
-        .withColumn("start", F.explode("spans"))
-        .selectExpr("start.item AS first", "second", "spans", "array_min(filter(days, d -> d > start.first_day)) AS day")
+        histories.selectExpr("history", "explode(history) AS one")
+        .selectExpr("history", "one.item AS first", "one.first_day AS started", "explode(history) AS two")
+        .where("two.last_day > started")
+        .withColumn("second", F.col("two.item"))
     )
-    pairs = scratch_table(common(two_steps.where("day IS NOT NULL"), "first", "second"))
+    pairs = common(two_steps, "first", "second")
+    continued = "if(two.first_day > started, two.first_day, array_min(filter(two.days, day -> day > started)))"
     three_steps = (
         lookup(two_steps, pairs.select("first", "second"), ["first", "second"], "left_semi")
-        .select("first", "second", "day", F.inline("spans"))
-        .where("last_day > day")
+        .selectExpr("first", "second", f"{continued} AS continued", "history")
+        .selectExpr("first", "second", "continued", "inline(history)")
+        .where("last_day > continued")
     )
     paths = union_all(
-        [
-            pairs.select(F.array("first", "second").alias("items"), "customer_count"),
-            common(three_steps, "first", "second", "item").select(
-                F.array("first", "second", "item").alias("items"), "customer_count"
-            ),
-        ]
+        found.select(F.array(*found.columns[:-1]).alias("items"), "customer_count")
+        for found in (pairs, common(three_steps, "first", "second", "item"))
     )
-    return scratch_table(paths.withColumn("support_pct", percent("customer_count", F.lit(customers))))
+    return paths.withColumn("support_pct", percent("customer_count", F.lit(customers)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.text import strip
-from basketflow.operators.joins import lookup, union_all, with_totals
+from basketflow.operators.joins import union_all, with_totals
 from basketflow.operators.model import SalesSides, sales_summary
 from basketflow.operators.ordering import SortedRuns
 from basketflow.schema import Layer
@@ -71,13 +71,11 @@ def slices(rows: DataFrame, selections: DataFrame, facets: Sequence[str], on: Se
     row_keys = F.array(F.lit("*"), *(F.concat(F.lit(f"{facet}="), F.col(facet)) for facet in facets))
     selection_keys = F.array_distinct(F.coalesce(*map(_entry_keys, facets), unrestricted))
     keyed = rows.withColumns({facet: facet_value(facet) for facet in facets}).withColumn("_key", F.explode(row_keys))
-    filed = selections.select("filter_id", *on, *FACETS.values(), F.explode(selection_keys).alias("_key"))
-    matched = keyed.join(filed, ["_key", *on])
+    matched = keyed.join(selections.withColumn("_key", F.explode(selection_keys)), ["_key", *on])
     for facet in facets:
-        chosen = F.col(FACETS[facet])
-        by_default = F.col(facet).isNotNull() if facet == "status" else F.lit(True)
+        chosen = _chosen(facet)
         listed = (F.size(chosen) == 0) | F.array_contains(chosen, F.col(facet))
-        matched = matched.where(F.when(chosen.isNull(), by_default).otherwise(listed))
+        matched = matched.where(F.when(chosen.isNull(), F.col(facet).isNotNull()).otherwise(listed))
     return matched.drop("_key", *FACETS.values())
 
 
@@ -98,10 +96,10 @@ class SelectedSales:
         """Prepare the sides of the sales model, with the `attributes` and with `scope` on the lines."""
         sides = SalesSides.of(silver, *FACETS, *attributes)
         facets = _facets_of(sides.lines)
-        lists = [FACETS[facet] for facet in facets]
-        selections = with_totals(selections, selections.groupBy(*lists).agg(F.min("filter_id").alias("scope")), lists)
-        selections = scratch_table(selections)
-        lines = slices(sides.lines, selections.where("filter_id = scope"), facets)
+        lists = [_chosen(facet).alias(FACETS[facet]) for facet in facets]
+        scope = F.xxhash64(F.to_json(F.struct(*lists))).alias("scope")
+        selections = selections.select("filter_id", *FACETS.values(), scope)
+        lines = slices(sides.lines, selections.select(F.col("scope").alias("filter_id"), *lists).distinct(), facets)
         return cls(replace(sides, lines=lines.drop(*facets).withColumnRenamed("filter_id", "scope")), selections)
 
     def sales(self) -> DataFrame:
@@ -110,8 +108,7 @@ class SelectedSales:
 
     def chosen_orders(self) -> DataFrame:
         """The `order_id` values that each `filter_id` chooses, with its `scope`. Rows may repeat."""
-        chosen = slices(self.sides.orders, self.selections, _facets_of(self.sides.orders))
-        return lookup(chosen.select("filter_id", "order_id"), self.selections.select("filter_id", "scope"), "filter_id")
+        return slices(self.sides.orders, self.selections, _facets_of(self.sides.orders))
 
 
 def facet_cells(silver: Layer[DataFrame]) -> DataFrame:
@@ -163,6 +160,11 @@ def _facets_of(sales: DataFrame) -> list[str]:
     return [facet for facet in FACETS if facet in sales.columns]
 
 
+def _chosen(facet: str) -> Column:
+    """A selection's list for a facet. Only for statuses does null differ from an empty list."""
+    return F.col(FACETS[facet]) if facet == "status" else F.coalesce(FACETS[facet], F.array())
+
+
 def _entry_keys(facet: str) -> Column:
     chosen = F.col(FACETS[facet])
     return F.when(F.size(chosen) > 0, F.transform(chosen, lambda entry: F.concat(F.lit(f"{facet}="), entry)))

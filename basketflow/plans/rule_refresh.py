@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.mining.baskets import PAIR, Baskets
+from basketflow.mining import tallies
 from basketflow.mining.purchases import Catalogue, purchases
-from basketflow.mining.rules import MIN_SUPPORT, RULE, RULE_COLUMNS, rules_from_counts
+from basketflow.mining.rules import MIN_SUPPORT, RULE, RULE_COLUMNS
 from basketflow.mining.vocabulary import Vocabulary
 from basketflow.operators.joins import union_all
 from basketflow.sources.scratch import scratch_table, short_lived_tables, small_table
@@ -20,52 +20,31 @@ RULES = "rules"
 UNDATED_LOAD = "undated"
 
 _PUBLISHED_SCHEMA = (
-    "load_name string, antecedent string, consequent string, pair_count bigint, support_pct double, confidence_pct double"
+    "load_name string, antecedent string, consequent string, "
+    "pair_count bigint, support_pct double, confidence_pct double"
 )
 
 
 class RuleCounts:
-    """The counts behind the stored rule table.
-
-    One table holds them all, so that they change together: a row with both items counts the
-    baskets of a pair, one with only `item_a` those of an item, and one with neither all baskets.
-    """
+    """The stored tallies behind the stored rule table. A store must keep to one `min_support`."""
 
     def __init__(self, store: Store, products: DataFrame, min_support: int = MIN_SUPPORT):
         self.store = store
         self.min_support = min_support
         self.catalogue = Catalogue.of(products, vocabulary=Vocabulary.stored(store, ITEMS, products))
 
-    def is_loaded(self, load_name: str) -> bool:
-        """Whether the rules have been published with this load counted in."""
-        return self.store.applied(RULES, load_name)
-
-    def add_orders(self, load_name: str, lines: DataFrame) -> None:
-        """Count in whole orders, given as `order_id` and an `item` of this catalogue, unless the load is known."""
-        if not self.is_loaded(load_name):
-            baskets = Baskets.of(lines).multi_item()
-            self.add(load_name, baskets.pairs(), baskets.members(), baskets.totals())
-
-    def add(self, load_name: str, pairs: DataFrame, members: DataFrame, totals: DataFrame) -> None:
-        """Count each row of `pairs` and `members` once more, add `total_baskets`, and publish the rules."""
-        counts = [
-            pairs.selectExpr(*PAIR, "1L AS baskets"),
-            members.selectExpr("item AS item_a", "1L AS baskets"),
-            totals.selectExpr("total_baskets AS baskets"),
-        ]
-        if self.store.has(COUNTS):
-            counts.append(self.store.read(COUNTS))
-        self.store.replace(COUNTS, union_all(counts).groupBy(*PAIR).agg(F.sum("baskets").alias("baskets")), load_name)
-        self.store.replace(RULES, self._rules(self.store.read(COUNTS, as_of=load_name)), load_name)
+    def add(self, load_name: str, added: DataFrame, held: DataFrame | None = None) -> None:
+        """Count in a load, unless that has been done before, and publish the rules.
 
-    def _rules(self, counts: DataFrame) -> DataFrame:
-        pairs = counts.where(F.col("item_b").isNotNull() & (F.col("baskets") >= self.min_support))
-        rules = rules_from_counts(
-            pairs.withColumnRenamed("baskets", "pair_count"),
-            counts.where("item_b IS NULL").selectExpr("item_a AS item", "baskets AS basket_count"),
-            counts.where("item_a IS NULL").selectExpr("baskets AS total_baskets"),
-        )
-        return self.catalogue.vocabulary.decode(rules.select(*RULE_COLUMNS), *RULE)
+        `added` has the load's distinct pairs of `order_id` and an `item` of this catalogue. If it
+        adds to orders of earlier loads, `held` has what those orders held, and `added` only the rest.
+        """
+        if not self.store.applied(COUNTS, load_name):
+            so_far = self.store.read(COUNTS) if self.store.has(COUNTS) else None
+            self.store.replace(COUNTS, tallies.updated(so_far, added, held, self.min_support), load_name)
+        if not self.store.applied(RULES, load_name):
+            rules = tallies.rules_of(self.store.read(COUNTS, as_of=load_name), self.min_support)
+            self.store.replace(RULES, self.catalogue.vocabulary.decode(rules.select(*RULE_COLUMNS), *RULE), load_name)
 
 
 def load_by_year(counts: RuleCounts, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -77,9 +56,9 @@ def load_by_year(counts: RuleCounts, orders: DataFrame, items: DataFrame) -> Dat
     published = [small_table(spark, [], _PUBLISHED_SCHEMA)]
     with short_lived_tables(spark):
         lines = purchases(orders, items, counts.catalogue).selectExpr("order_id", "item", "year(ordered_at) AS year")
-        lines = scratch_table(lines, partition_by=["year"])
-        for (year,) in lines.select("year").distinct().orderBy(F.asc_nulls_last("year")).collect():
+        members = scratch_table(lines.distinct(), partition_by=["year"])
+        for (year,) in members.select("year").distinct().orderBy(F.asc_nulls_last("year")).collect():
             load_name = UNDATED_LOAD if year is None else str(year)
-            counts.add_orders(load_name, lines.where(F.col("year").eqNullSafe(year)))
+            counts.add(load_name, members.where(F.col("year").eqNullSafe(year)).drop("year"))
             published.append(counts.store.read(RULES, as_of=load_name).withColumn("load_name", F.lit(load_name)))
     return union_all(published)

@@ -7,15 +7,12 @@ baskets that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketflow.functions.dates import day_of
-from basketflow.mining.baskets import PAIR, Baskets, in_item_order
+from basketflow.mining.baskets import PAIR, Baskets
 from basketflow.mining.purchases import Catalogue, placed_orders
 from basketflow.mining.rules import MIN_SUPPORT
 from basketflow.mining.suggestions import RuleIndex
@@ -23,7 +20,7 @@ from basketflow.operators.cleaning import conform
 from basketflow.operators.joins import lookup, union_all
 from basketflow.operators.ordering import top_k
 from basketflow.plans.rule_refresh import RuleCounts
-from basketflow.sources.scratch import measured_table, scratch_table
+from basketflow.sources.scratch import scratch_table
 from basketflow.sources.store import Store
 from basketflow.streaming import runner
 
@@ -31,31 +28,9 @@ ORDER_MEMBERS = "rule_baskets"
 CART_CONTENTS = "cart_contents"
 CART_SUGGESTIONS = "cart_suggestions"
 DAILY_MEMBERS = "trending_carts"
-DAILY_COUNTS = "trending_counts"
 TRENDING_PAIRS = "trending_pairs"
 
 
-@dataclass(frozen=True)
-class Growth:
-    """What a batch does to the baskets it touches: the members they `held` before, and those it has `added`."""
-
-    held: DataFrame
-    added: DataFrame
-    new_pairs: DataFrame
-
-    @classmethod
-    def of(cls, arrived: DataFrame, store: Store, history: str, key: str, by: Sequence[str] = ()) -> Growth:
-        """Compare the `item` rows that have `arrived` with the stored table `history`."""
-        added = scratch_table(arrived.select(*by, key, "item").distinct())
-        held, found = measured_table(runner.history_for(added, store, history, key, added), rows=F.count("*"))
-        if not found["rows"]:
-            return cls(held, added, Baskets.of(added, key, by).pairs())
-        added = scratch_table(added.join(held, added.columns, "left_anti"))
-        additions = Baskets.of(added, key, by)
-        with_held = in_item_order(additions.pairs_with(Baskets.of(held, key, by)))
-        return cls(held, added, union_all([additions.pairs(), with_held]))
-
-
 def keep_rules_current(
     items: DataFrame, orders: DataFrame, counts: RuleCounts, every: str | None = None
 ) -> StreamingQuery:
@@ -63,23 +38,15 @@ def keep_rules_current(
     store = counts.store
     placed = placed_orders(orders).select("order_id")
 
-    def apply(lines: DataFrame, label: str) -> None:
-        lines = lookup(lines, runner.rows_for(lines, placed, "order_id"), "order_id", "left_semi")
-        growth = Growth.of(counts.catalogue.with_items(lines), store, ORDER_MEMBERS, "order_id")
-        members = union_all([growth.held.withColumn("is_new", F.lit(False)), growth.added.withColumn("is_new", F.lit(True))])
-        # A basket starts to count, with all its members, when it gets its second one.
-        counted = (
-            members.groupBy("order_id")
-            .agg(F.count("*").alias("size"), (F.count_if(~F.col("is_new")) < 2).alias("starts"))
-            .where("size > 1")
-        )
-        counts.add(
-            label,
-            growth.new_pairs,
-            lookup(members, counted, "order_id").where("is_new OR starts"),
-            counted.agg(F.count_if("starts").alias("total_baskets")),
-        )
-        store.append(ORDER_MEMBERS, growth.added, label)
+    def apply(batch: DataFrame, label: str) -> None:
+        lines = lookup(batch, runner.rows_for(batch, placed, "order_id"), "order_id", "left_semi")
+        added, held = counts.catalogue.with_items(lines).distinct(), None
+        if store.has(ORDER_MEMBERS):
+            held = scratch_table(runner.rows_for(batch, store.read(ORDER_MEMBERS), "order_id"))
+            added = added.join(held, added.columns, "left_anti")
+        added = scratch_table(added)
+        counts.add(label, added, held)
+        store.append(ORDER_MEMBERS, added, label)
 
     return runner.start("rules", conform(items).select("order_id", "product_id"), store, apply, every)
 
@@ -110,19 +77,20 @@ def keep_trending_pairs_current(
     min_carts: int = MIN_SUPPORT,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep in `TRENDING_PAIRS` the `k` pairs of names that were added to the most carts on each day."""
+    """Keep in `TRENDING_PAIRS` the `k` pairs of names that were added to the most carts on each day.
+
+    A batch has the lists of its own days made again, and leaves the other days alone.
+    """
     names = products.selectExpr("product_id", "product_name AS item").dropna().distinct()
 
     def apply(batch: DataFrame, label: str) -> None:
-        growth = Growth.of(lookup(batch, names, "product_id"), store, DAILY_MEMBERS, "cart_id", ["day"])
-        new = growth.new_pairs.withColumn("cart_count", F.lit(1).cast("bigint"))
-        counts = union_all([new, runner.history_for(batch, store, DAILY_COUNTS, "day", new)])
-        store.upsert(DAILY_COUNTS, counts.groupBy("day", *PAIR).agg(F.sum("cart_count").alias("cart_count")), "day", label)
-        common = runner.rows_for(batch, store.read(DAILY_COUNTS), "day").where(F.col("cart_count") >= min_carts)
-        lists = top_k(common, ["day"], [F.desc("cart_count"), *PAIR], k)
-        lists = lists.selectExpr("day", "rank", "item_a AS product_a", "item_b AS product_b", "cart_count")
+        store.append(DAILY_MEMBERS, lookup(batch, names, "product_id").drop("product_id").distinct(), label)
+        members = runner.rows_for(batch, store.read(DAILY_MEMBERS), "day")
+        counts = Baskets.of(members, "cart_id", ["day"]).pair_counts(min_carts)
+        lists = top_k(counts, ["day"], [F.desc("pair_count"), *PAIR], k).selectExpr(
+            "day", "rank", "item_a AS product_a", "item_b AS product_b", "pair_count AS cart_count"
+        )
         store.upsert(TRENDING_PAIRS, lists, "day", label)
-        store.append(DAILY_MEMBERS, growth.added, label)
 
     dated = conform(additions).select(day_of("added_at").alias("day"), "cart_id", "product_id").dropna()
     return runner.start("trending_pairs", dated, store, apply, every)

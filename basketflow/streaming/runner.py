@@ -40,7 +40,7 @@ def start(
 
     With `every`, such as '1 minute', the query runs until stopped; without, until it has caught up.
     After a stop Spark repeats the unfinished batch under the same label, so writes that had
-    completed are skipped. `apply` must write a table that it reads as history last.
+    completed are skipped. If `apply` needs a table as it was before the batch, it must write that one last.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

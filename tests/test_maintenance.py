@@ -68,5 +68,5 @@ def test_stored_counts_outlast_a_change_of_the_catalogue(store, frame):
     for order_id, (load_name, products) in enumerate(loads.items()):
         counts = rule_refresh.RuleCounts(store, frame("product_id bigint, product_name string", products))
         lines = frame("order_id bigint, product_id bigint", [(order_id, product_id) for product_id, _ in products])
-        counts.add_orders(load_name, counts.catalogue.with_items(lines))
+        counts.add(load_name, counts.catalogue.with_items(lines))
     assert_same_rows(store.read(rule_refresh.RULES), [("milk", "tea", 2, 100.0, 100.0), ("tea", "milk", 2, 100.0, 100.0)])

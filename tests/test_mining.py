@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketflow.mining import network
+from basketflow.mining import network, tallies
 from basketflow.mining.baskets import GIANT_BLOCKS, Baskets
 from basketflow.mining.rules import mine_rules
 from basketflow.mining.similarity import shared_buyers
@@ -66,6 +66,21 @@ def test_an_order_that_holds_a_huge_catalogue_is_never_paired_up(spark):
     assert_same_rows(rules.select("antecedent", "consequent", "pair_count"), [(item, item ^ 1, 2) for item in range(100)])
 
 
+def test_tallies_stay_exact_while_baskets_grow_into_giants(frame, monkeypatch):
+    monkeypatch.setattr(tallies, "GIANT_SIZE", 45)
+    schema, chance = "order_id bigint, item bigint", random.Random(9)
+    members = [(order, item) for (shop, order), items in random_baskets(9).items() if shop == 1 for item in items]
+    chance.shuffle(members)
+    so_far, held = None, []
+    for load in range(3):
+        added = members[load::3]
+        so_far = tallies.updated(so_far, frame(schema, added), frame(schema, held), 2).checkpoint()
+        held += added
+    assert so_far.where("item_a IS NULL").first().giant == 0
+    assert {row.paired for row in so_far.collect()} == {True, False, None}
+    assert_same_rows(tallies.rules_of(so_far, 2), mine_rules(Baskets.of(frame(schema, members))))
+
+
 def test_pairs_across_two_sets_of_baskets(frame):
     ours, theirs = random_baskets(3, large=(30,)), random_baskets(4, large=(20, 20))
     first, second = (Baskets.of(frame(LINES, lines_of(side)), by=["shop"], block_size=4) for side in (ours, theirs))
