@@ -56,7 +56,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     analysis = analyses()[options.name]
     offered = {"target": store.root, "run_date": options.run_date, "cutoff": options.cutoff}
     accepted = inspect.signature(analysis).parameters
-    result = analysis(spark, options.tables, **{name: value for name, value in offered.items() if value and name in accepted})
+    given = {name: value for name, value in offered.items() if value and name in accepted}
+    result = analysis(spark, options.tables, **given)
     store.replace(f"{options.name}_result", result)
     return store.read(f"{options.name}_result")
 

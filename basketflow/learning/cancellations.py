@@ -102,7 +102,7 @@ def _group_risks(orders: DataFrame, spending: DataFrame) -> DataFrame:
     labels = orders.select("order_id", "label")
     sources = (orders, orders, lookup(spending, labels, "order_id"))
     members = union_all(
-        rows.where(F.col(group).isNotNull()).selectExpr("order_id", "label", f"{kind} AS kind", f"string({group}) AS value")
+        rows.selectExpr("order_id", "label", f"{kind} AS kind", f"string({group}) AS value").where("value IS NOT NULL")
         for kind, (group, rows) in enumerate(zip(_GROUPS, sources))
     )
     past = members.groupBy("kind", "value").agg(F.count("label").alias("orders"), F.sum("label").alias("cancelled"))

@@ -62,7 +62,8 @@ def _total_forecast(past: DataFrame, months: int) -> DataFrame:
     """Per coming `step`, the `total`: a straight line through the past totals, times that month's season."""
     steps = past.agg(F.explode(F.sequence(F.min("step"), F.lit(months - 1))).alias("step"))
     totals = steps.join(past.groupBy("step").agg(F.sum("revenue").alias("revenue")), "step", "left")
-    totals = scratch_table(totals.selectExpr("step", "pmod(step, 12) AS season", "if(step < 0, zeroifnull(revenue), NULL) AS revenue"))
+    known_revenue = F.when(F.col("step") < 0, F.zeroifnull("revenue"))
+    totals = scratch_table(totals.withColumns({"revenue": known_revenue, "season": F.pmod("step", F.lit(12))}))
     line = totals.agg(
         F.expr("zeroifnull(regr_slope(revenue, step)) AS slope"),
         F.expr("coalesce(regr_intercept(revenue, step), avg(revenue)) AS level"),
@@ -73,4 +74,5 @@ def _total_forecast(past: DataFrame, months: int) -> DataFrame:
         .groupBy("season")
         .agg(F.expr(f"1 + (sum(revenue) / sum(trend) - 1) * count(*) / (count(*) + {SEASON_PRIOR_YEARS}) AS factor"))
     )
-    return trend.where("step >= 0").join(seasons, "season", "left").selectExpr("step", "trend * coalesce(factor, 1) AS total")
+    coming = trend.where("step >= 0").join(seasons, "season", "left")
+    return coming.selectExpr("step", "trend * coalesce(factor, 1) AS total")

@@ -15,7 +15,9 @@ from basketflow.operators.ordering import top_k
 from basketflow.sources.scratch import scratch_table
 
 
-def substitutes(baskets: Baskets, kinds: DataFrame, k: int = 5, min_confidence: Fraction = Fraction(1, 50)) -> DataFrame:
+def substitutes(
+    baskets: Baskets, kinds: DataFrame, k: int = 5, min_confidence: Fraction = Fraction(1, 50)
+) -> DataFrame:
     """For each `item`, its `k` best `substitute` items within the `category` that `kinds` gives it, by `rank`.
 
     An item's companions are those that make it likelier and lead to it with `min_confidence`,
@@ -23,7 +25,7 @@ def substitutes(baskets: Baskets, kinds: DataFrame, k: int = 5, min_confidence:
     `expected_together` is how often the two would meet in one companion's baskets by chance, and
     `score` is the similarity times the part of those meetings that fails to happen.
     """
-    rules = rules_with_lift(baskets).where((F.col("lift") > 1) & at_least("pair_count", "antecedent_count", min_confidence))
+    rules = rules_with_lift(baskets).where("lift > 1").where(at_least("pair_count", "antecedent_count", min_confidence))
     companions = scratch_table(rules.withColumnRenamed("consequent", "item").withColumn("weight", F.log("lift")))
     lengths = companions.groupBy("item").agg(F.expr("sqrt(sum(weight * weight)) AS length")).join(kinds, "item")
     entries = lookup(companions, lengths, "item").selectExpr(

@@ -83,8 +83,9 @@ def multi_item_rules(itemsets: DataFrame, min_confidence: Fraction) -> DataFrame
 
 def _grown(projected: DataFrame) -> DataFrame:
     """Move each item of a tail in turn onto the prefix, keeping the items after it as the new tail."""
+    all_but_last = F.expr("slice(tail, 1, greatest(size(tail) - 1, 0))")
     return (
-        projected.select("*", F.posexplode(F.expr("slice(tail, 1, greatest(size(tail) - 1, 0))")).alias("place", "item"))
+        projected.select("*", F.posexplode(all_but_last).alias("place", "item"))
         .selectExpr("array_append(prefix, item) AS prefix", "slice(tail, place + 2, size(tail)) AS tail", "copies")
         .groupBy("prefix", "tail")
         .agg(F.sum("copies").alias("copies"))

@@ -27,7 +27,8 @@ def strong_links(rules: DataFrame, min_confidence: Fraction) -> DataFrame:
 def families(links: DataFrame) -> DataFrame:
     """Per linked `item`, the smallest item it is connected to as `family`, with `family_size` and `link_count`."""
     links = scratch_table(links)
-    degrees = links.select(F.explode(F.array(*PAIR)).alias("item")).groupBy("item").agg(F.count("*").alias("link_count"))
+    ends = links.select(F.explode(F.array(*PAIR)).alias("item"))
+    degrees = ends.groupBy("item").agg(F.count("*").alias("link_count"))
     stars = _stars(links)
     sizes = stars.groupBy(F.col("item_a").alias("family")).agg((F.count("*") + 1).alias("family_size"))
     members = degrees.join(stars.withColumnRenamed("item_b", "item"), "item", "left")

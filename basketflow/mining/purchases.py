@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketflow.mining.baskets import Baskets
 from basketflow.mining.vocabulary import Vocabulary
 from basketflow.operators.joins import lookup
-from basketflow.operators.selections import SelectedSales, Selection
+from basketflow.operators.selections import FACETS, SelectedSales, Selection
 from basketflow.schema import Layer
 from basketflow.sources.scratch import scratch_table
 
@@ -35,9 +35,13 @@ class Catalogue:
         entries = entries.selectExpr("product_id", "coalesce(family, item) AS item").distinct()
         return Catalogue(scratch_table(entries), self.vocabulary)
 
-    def with_items(self, rows: DataFrame) -> DataFrame:
-        """Replace `product_id` by `item`, leaving out the rows whose product is unknown or has no name."""
-        return lookup(rows, self.entries, "product_id").drop("product_id")
+    def items_of(self, lines: DataFrame, key: str = "order_id") -> DataFrame:
+        """The `key` and `item` of the lines whose product is known and has a name.
+
+        Repeated lines are dropped before any join. They would compress so well in a shuffle that
+        Spark, which goes by bytes, could overlook a hot key. Two ids of one name still give two rows.
+        """
+        return lookup(lines.select(key, "product_id").distinct(), self.entries, "product_id").drop("product_id")
 
 
 def placed_orders(orders: DataFrame) -> DataFrame:
@@ -51,8 +55,8 @@ def placed_orders(orders: DataFrame) -> DataFrame:
 
 
 def purchases(orders: DataFrame, items: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """`order_id`, `item`, `customer_id` and `ordered_at` for each line of a placed order. Rows may repeat."""
-    return lookup(catalogue.with_items(items.select("order_id", "product_id")), placed_orders(orders), "order_id")
+    """`order_id`, `item`, `customer_id` and `ordered_at` for each product in a placed order. Rows may repeat."""
+    return lookup(catalogue.items_of(items), placed_orders(orders), "order_id")
 
 
 def named_baskets(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -70,7 +74,8 @@ def named_baskets(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
 def selection_baskets(silver: Layer[DataFrame], selections: DataFrame) -> tuple[Baskets, Vocabulary]:
     """The multi-item baskets of each selection, by `filter_id`. A category filter shrinks the baskets."""
     numbered, vocabulary = _with_item_numbers(silver)
-    selected = SelectedSales.of(numbered, selections, "item")
+    needed = [name for name in numbered.items.columns if name in ("order_id", "product_id", "item", *FACETS)]
+    selected = SelectedSales.of(numbered._replace(items=numbered.items.select(needed).distinct()), selections, "item")
     baskets = Baskets.of(selected.sides.lines.where("item IS NOT NULL"), by=["scope"]).multi_item()
     return baskets.grouped_by("filter_id", selected.chosen_orders()), vocabulary
 

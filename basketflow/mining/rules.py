@@ -41,7 +41,8 @@ def mine_rules(baskets: Baskets, min_support: int = MIN_SUPPORT) -> DataFrame:
 
 def rules_from_counts(pairs: DataFrame, items: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rules of these pairs, from counts in the shapes that `Baskets` gives."""
-    both_ways = pairs.selectExpr(*by, "stack(2, item_a, item_b, item_b, item_a) AS (antecedent, consequent)", "pair_count")
+    directions = "stack(2, item_a, item_b, item_b, item_a) AS (antecedent, consequent)"
+    both_ways = pairs.selectExpr(*by, directions, "pair_count")
     holders = items.withColumnsRenamed({"item": "antecedent", "basket_count": "antecedent_count"})
     rules = lookup(both_ways, with_totals(holders, totals, by), [*by, "antecedent"], "left")
     return rules.withColumns(

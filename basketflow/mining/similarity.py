@@ -36,8 +36,11 @@ def shared_buyers(purchases: DataFrame, min_similarity: Fraction, min_buyers: in
 
     meetings = min(2, ceil(min_buyers * min_similarity))
     entries = lists.selectExpr("customer_id", "struct(buyers, item, buyers - place AS later) AS item")
-    early = entries.where(at_least(F.col("item.later") + meetings, F.col("item.buyers"), min_similarity))
-    early = early.where(_overlap_suffices(F.col("item.later") + meetings, F.col("item.buyers") + min_buyers, min_similarity))
+    most_shared, buyers = F.col("item.later") + meetings, F.col("item.buyers")
+    early = entries.where(
+        at_least(most_shared, buyers, min_similarity)
+        & _overlap_suffices(most_shared, buyers + min_buyers, min_similarity)
+    )
     met = Baskets.of(early, "customer_id").pairs().selectExpr(
         "item_a.item AS item_a",
         "item_b.item AS item_b",
@@ -78,7 +81,8 @@ def similar_spellings(names: Vocabulary, min_similarity: Fraction, bands: int =
     buckets = scratch_table(hashed.groupBy("item", "band").agg(F.xxhash64(*minima).alias("bucket")))
     candidates = Baskets.of(buckets, "bucket").pairs().distinct()
     for side in PAIR:
-        candidates = lookup(candidates, texts.selectExpr(f"spelling AS {side}", f"pieces AS {side}_pieces"), side, "left")
+        pieces = texts.selectExpr(f"spelling AS {side}", f"pieces AS {side}_pieces")
+        candidates = lookup(candidates, pieces, side, "left")
     overlaps = candidates.selectExpr(
         "item_a AS spelling_a",
         "item_b AS spelling_b",

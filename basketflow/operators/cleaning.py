@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.dates import read_date
 from basketflow.functions.numbers import read_number
 from basketflow.functions.text import ACCENT_REPAIRS, repair_accents
-from basketflow.operators.joins import lookup, union_all
+from basketflow.operators.joins import lookup, union_all, unmatched
 from basketflow.schema import HEADERS, MONEY, RELATIONS, Layer, header_for
 
 # The name and state given to a buyer who is missing from the customer table.
@@ -94,9 +94,10 @@ def placeholders(customers: DataFrame, buyers: DataFrame, run_date: date) -> Dat
     Guest orders share one stand-in with a null id. A customer who merely lacks an id does not take its place.
     """
     values = {name: F.lit(value) for name, value in UNKNOWN_CUSTOMER.items()}
-    is_stand_in = reduce(and_, (F.col(name) == values[name] for name in values if name in customers.columns), F.lit(True))
-    known = customers.where(F.col("customer_id").isNotNull() | is_stand_in).select("customer_id").distinct()
-    unknown = lookup(buyers, known, "customer_id", "left_anti", match_nulls=True)
+    matches = (F.col(name) == value for name, value in values.items() if name in customers.columns)
+    is_stand_in = reduce(and_, matches, F.lit(True))
+    known = customers.where(F.col("customer_id").isNotNull() | is_stand_in)
+    unknown = unmatched(buyers, known, "customer_id", match_nulls=True)
     return unknown.withColumns({**values, "registered_at": F.lit(run_date.isoformat()).cast("timestamp_ntz")})
 
 

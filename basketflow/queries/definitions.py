@@ -5,10 +5,11 @@ The tests hold each analysis to the file of the same name in `sql/`.
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
-_USES = "-- Uses: "
+_USES = re.compile(r"^-- Uses: (.+)$", re.MULTILINE)
 
 
 def has_definition(name: str) -> bool:
@@ -22,15 +23,15 @@ def definition(name: str) -> str:
 
 
 def statement(query: str) -> str:
-    """A query, preceded by the definitions that its first line says it uses, and by those that they use."""
+    """A query, preceded by the definitions that its 'Uses' comments name, and by those that they use."""
     steps: dict[str, str] = {}
 
     def add(name: str, text: str) -> None:
-        if text.startswith(_USES):
-            for used in text.splitlines()[0].removeprefix(_USES).split(", "):
+        for listed in _USES.findall(text):
+            for used in listed.split(", "):
                 if used not in steps:
                     add(used, _text(used))
-        steps[name] = f"{name} AS MATERIALIZED (\n{text}\n)"
+        steps[name] = f"{name.rpartition('/')[2]} AS MATERIALIZED (\n{text}\n)"
 
     add("result", query)
     return "WITH " + ",\n".join(steps.values()) + "\nSELECT * FROM result"

@@ -81,7 +81,8 @@ class Inputs:
     @cached_property
     def archive(self) -> Archive:
         """The folder of CSV exports that was shipped as tables."""
-        return Archive(*(self.table(name).withColumnsRenamed(ARCHIVE_HEADERS) for name in (ARCHIVE_FILES, ARCHIVE_LINES)))
+        files, lines = self.table(ARCHIVE_FILES), self.table(ARCHIVE_LINES)
+        return Archive(files.withColumnsRenamed(ARCHIVE_HEADERS), lines.withColumnsRenamed(ARCHIVE_HEADERS))
 
     @cached_property
     def with_status(self) -> Layer[DataFrame]:

@@ -26,7 +26,9 @@ def frequent_itemsets(
     found = inputs.catalogue.vocabulary.decode_lists(
         itemsets.frequent_itemsets(inputs.baskets, min_share, min_baskets), "items"
     )
-    return found.selectExpr("items AS products", "size(items) AS itemset_size", "basket_count", "support_pct", "maximal")
+    return found.selectExpr(
+        "items AS products", "size(items) AS itemset_size", "basket_count", "support_pct", "maximal"
+    )
 
 
 def multi_item_rules(
@@ -38,7 +40,8 @@ def multi_item_rules(
 ) -> DataFrame:
     """The rules whose antecedent is several products, marking those that beat every simpler rule."""
     inputs = Inputs(spark, folder)
-    found = itemsets.multi_item_rules(itemsets.frequent_itemsets(inputs.baskets, min_share, min_baskets), min_confidence)
+    bundles = itemsets.frequent_itemsets(inputs.baskets, min_share, min_baskets)
+    found = itemsets.multi_item_rules(bundles, min_confidence)
     return inputs.named(inputs.catalogue.vocabulary.decode_lists(found, "antecedents"), "consequent")
 
 

@@ -86,7 +86,7 @@ def rules_by_state(spark: SparkSession, folder: str, min_support: int = MIN_SUPP
     """The rules of every customer state, mined in one run."""
     inputs = Inputs(spark, folder)
     states = SalesSides.of(inputs.with_status, "state").orders
-    baskets = Baskets.of(inputs.catalogue.with_items(inputs.silver.items)).multi_item().grouped_by("state", states)
+    baskets = Baskets.of(inputs.catalogue.items_of(inputs.silver.items)).multi_item().grouped_by("state", states)
     return inputs.named(mine_rules(baskets, min_support).select("state", *RULE_COLUMNS), *RULE)
 
 
@@ -155,7 +155,7 @@ def product_cross_sell(spark: SparkSession, folder: str, target: str | None = No
 def cart_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Further products for every open cart, each with the product in the cart that prompts it."""
     inputs = Inputs(spark, folder)
-    contents = inputs.catalogue.with_items(conform(inputs.table(CART_ADDITIONS)))
+    contents = inputs.catalogue.items_of(conform(inputs.table(CART_ADDITIONS)), "cart_id")
     return inputs.named(RuleIndex.of(mine_rules(inputs.baskets)).suggest(contents, "cart_id", k), *RULE)
 
 

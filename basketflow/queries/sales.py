@@ -11,10 +11,10 @@ from basketflow.operators.changes import latest_versions, with_versions_applied
 from basketflow.operators.cleaning import clean_orders, conform
 from basketflow.operators.selections import FACETS, Selection
 from basketflow.plans.report import build_report
-from basketflow.plans.silver import build_silver
+from basketflow.plans.silver import silver_tables
 from basketflow.queries.inputs import RUN_DATE, Inputs
 from basketflow.schema import LEGACY_SALES, ORDER_FEED
-from basketflow.sources.layers import load_silver
+from basketflow.sources.layers import load_silver, replace_tables
 from basketflow.sources.store import Store
 
 CELL_SKETCHES = "sales_cell_sketches"
@@ -127,5 +127,5 @@ def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def _silver_store(spark: SparkSession, folder: str, target: str | None, run_date: date) -> Store:
     store = Store.at(spark, target)
-    build_silver(Store(spark, folder), run_date, store)
+    replace_tables(store, silver_tables(Inputs(spark, folder).raw, run_date))
     return store

@@ -5,7 +5,8 @@ WITH raw AS (
     FROM clientes
     UNION ALL
     SELECT 'pedidos', unnest(['order_id', 'customer_id', 'ordered_at', 'order_total', 'status']),
-           count(*) - unnest([count(id_pedido), count(id_cliente), count(data_pedido), count(valor_total), count(status)])
+           count(*)
+               - unnest([count(id_pedido), count(id_cliente), count(data_pedido), count(valor_total), count(status)])
     FROM pedidos
     UNION ALL
     SELECT 'produtos', unnest(['product_id', 'product_name', 'category', 'list_price']),

@@ -1,7 +1,4 @@
--- Uses: csv_cells, csv_rejected_lines
-SELECT max(cell) FILTER (position = 1) AS id_produto, max(cell) FILTER (position = 2) AS nome_produto,
-       max(cell) FILTER (position = 3) AS categoria, max(cell) FILTER (position = 4) AS preco
-FROM csv_cells
-ANTI JOIN csv_rejected_lines USING (file_name)
+-- Uses: csv_records
+SELECT cells[1] AS id_produto, cells[2] AS nome_produto, cells[3] AS categoria, cells[4] AS preco
+FROM csv_records
 WHERE file_name = 'Produtos.csv'
-GROUP BY line_number

@@ -5,7 +5,8 @@ WITH candidates AS (
     JOIN association_rules ON antecedent = customer_products.product_name
     GROUP BY customer_id, consequent
 )
-SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY confidence_pct DESC, product_name)::INT AS rank,
+SELECT customer_id,
+       row_number() OVER (PARTITION BY customer_id ORDER BY confidence_pct DESC, product_name)::INT AS rank,
        product_name, confidence_pct
 FROM candidates
 ANTI JOIN customer_products USING (customer_id, product_name)

@@ -1,6 +1,7 @@
 -- Uses: basket_members, item_frequency
 WITH RECURSIVE singles AS (
-    SELECT product_name, list(order_id) AS holders, total_baskets, greatest(10, (total_baskets + 999) // 1000) AS threshold
+    SELECT product_name, list(order_id) AS holders, total_baskets,
+           greatest(10, (total_baskets + 999) // 1000) AS threshold
     FROM basket_members
     JOIN item_frequency USING (product_name)
     WHERE basket_size > 1

@@ -4,7 +4,8 @@ WITH grid AS (
     FROM (SELECT DISTINCT category FROM dated_sales),
          (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM dated_sales)
 ), filled AS (
-    SELECT g.category, g.month, coalesce(sum(line_revenue), 0)::DOUBLE AS revenue, count(DISTINCT order_id) AS order_count
+    SELECT g.category, g.month, coalesce(sum(line_revenue), 0)::DOUBLE AS revenue,
+           count(DISTINCT order_id) AS order_count
     FROM grid g
     LEFT JOIN dated_sales s ON s.category IS NOT DISTINCT FROM g.category AND s.month = g.month
     GROUP BY ALL

@@ -1,6 +1,9 @@
 -- Uses: product_links
 WITH RECURSIVE reached AS (
-    SELECT antecedent AS product_name, antecedent AS origin FROM product_links GROUP BY ALL HAVING antecedent < min(consequent)
+    SELECT antecedent AS product_name, antecedent AS origin
+    FROM product_links
+    GROUP BY ALL
+    HAVING antecedent < min(consequent)
     UNION
     SELECT consequent, origin FROM reached JOIN product_links ON antecedent = product_name WHERE origin < consequent
 ), families AS (

@@ -11,7 +11,8 @@ WITH holders AS (
     FROM basket_pairs
     GROUP BY ALL
 )
-SELECT antecedent, consequent, train_pair_count, train_pair_count / train_antecedent_count * 100 AS train_confidence_pct,
+SELECT antecedent, consequent, train_pair_count,
+       train_pair_count / train_antecedent_count * 100 AS train_confidence_pct,
        test_antecedent_count, test_pair_count,
        test_pair_count / nullif(test_antecedent_count, 0) * 100 AS test_confidence_pct
 FROM pairs

@@ -1,7 +1,8 @@
 -- Uses: rule_lift, basket_members
 WITH expected AS (
     SELECT *, pair_count / lift AS by_chance
-    FROM rule_lift, (SELECT count(DISTINCT order_id) AS total, count(DISTINCT product_name) AS names FROM basket_members)
+    FROM rule_lift,
+         (SELECT count(DISTINCT order_id) AS total, count(DISTINCT product_name) AS names FROM basket_members)
     WHERE lift > 1
 )
 SELECT antecedent, consequent, pair_count, confidence_pct, lift,

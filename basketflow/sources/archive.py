@@ -15,7 +15,7 @@ from basketflow.sources.scratch import scratch_folder, small_table
 
 @dataclass(frozen=True)
 class Archive:
-    """`files` has `path`, `header` (null for an empty file) and `line_end`; `lines` has `path`, `line_id` and `line`."""
+    """`files` has `path`, `header` (null if empty) and `line_end`; `lines` has `path`, `line_id` and `line`."""
 
     files: DataFrame
     lines: DataFrame

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions import csv
@@ -53,12 +53,10 @@ class CsvExport:
         """The raw table that this file feeds."""
         return table_name_of(self.file_name)
 
-    @cached_property
+    @property
     def header(self) -> list[str]:
-        """The column names as written; none if the file is empty or starts with a blank line."""
-        line = F.col("line")
-        first = self._part_lines(self.paths[:1]).limit(1).select(F.when(~csv.is_blank(line), csv.header_names(line)))
-        return [name for row in first.collect() for name in row[0] or ()]
+        """The column names on the first line that is not blank; none if there is no such line."""
+        return self._header_line.names if self._header_line else []
 
     @cached_property
     def profile(self) -> list[ColumnProfile]:
@@ -108,11 +106,17 @@ class CsvExport:
             F.col("line").alias("line_text"),
         )
 
+    @cached_property
+    def _header_line(self) -> Row | None:
+        line = F.col("line")
+        filled = self._part_lines(self.paths[:1]).where(~csv.is_blank(line))
+        return filled.select("serial", csv.header_names(line).alias("names")).first()
+
     def _records(self) -> DataFrame:
         return split_records(self._lines().where(~F.col("is_header")))
 
     def _lines(self) -> DataFrame:
-        parts = [self._part_lines(self.paths[:1]).withColumn("is_header", F.col("serial") == 0)]
+        parts = [self._part_lines(self.paths[:1]).withColumn("is_header", F.col("serial") == self._header_line.serial)]
         if self.paths[1:]:
             parts.append(self._part_lines(self.paths[1:]).withColumn("is_header", F.lit(False)))
         return union_all(parts)

@@ -87,16 +87,9 @@ class Store:
         if first not in self._schemas:
             self._schemas[first] = self.spark.read.parquet(literal_path(first)).schema
         reader = self.spark.read.schema(self._schemas[first])
-        upserts = [write for write in writes[1:] if write.mode == "upsert"]
-        if not upserts:
-            return reader.parquet(*(literal_path(write.path) for write in writes))
-        parts = {write: reader.parquet(literal_path(write.path)).withColumn("_write", F.lit(write.number)) for write in writes}
-        rows = union_all(parts.values())
-        for key in {write.key for write in upserts}:
-            changed = union_all(parts[write] for write in upserts if write.key == key)
-            latest = changed.groupBy(key).agg(F.max("_write").alias("_latest"))
-            rows = lookup(rows, latest, key, "left", match_nulls=True).where("_write >= zeroifnull(_latest)").drop("_latest")
-        return rows.drop("_write")
+        if any(write.mode == "upsert" for write in writes[1:]):
+            return _merged({write: reader.parquet(literal_path(write.path)) for write in writes})
+        return reader.parquet(*(literal_path(write.path) for write in writes))
 
     def replace(self, name: str, rows: DataFrame, label: str | None = None) -> None:
         """Replace the table's rows and schema."""
@@ -178,3 +171,15 @@ class Store:
         if (live or as_of is None) and self._files.exists(self.delivered_path(name)):
             live.insert(0, _Write(0, self.delivered_path(name)))
         return live
+
+
+def _merged(parts: dict[_Write, DataFrame]) -> DataFrame:
+    """The rows of all writes, without those whose key is in a later upsert."""
+    numbered = {write: part.withColumn("_write", F.lit(write.number)) for write, part in parts.items()}
+    rows = union_all(numbered.values())
+    for key in {write.key for write in parts} - {None}:
+        upserted = union_all(part for write, part in numbered.items() if write.key == key)
+        latest = upserted.groupBy(key).agg(F.max("_write").alias("_latest"))
+        rows = lookup(rows, latest, key, "left", match_nulls=True)
+        rows = rows.where("_latest IS NULL OR _write >= _latest").drop("_latest")
+    return rows.drop("_write")

@@ -39,8 +39,9 @@ def keep_rules_current(
     placed = placed_orders(orders).select("order_id")
 
     def apply(batch: DataFrame, label: str) -> None:
-        lines = lookup(batch, runner.rows_for(batch, placed, "order_id"), "order_id", "left_semi")
-        added, held = counts.catalogue.with_items(lines).distinct(), None
+        orders_of_batch = runner.rows_for(batch, placed, "order_id")
+        added = lookup(counts.catalogue.items_of(batch), orders_of_batch, "order_id", "left_semi").distinct()
+        held = None
         if store.has(ORDER_MEMBERS):
             held = scratch_table(runner.rows_for(batch, store.read(ORDER_MEMBERS), "order_id"))
             added = added.join(held, added.columns, "left_anti")
@@ -58,7 +59,7 @@ def keep_suggestions_current(
 
     def apply(batch: DataFrame, label: str) -> None:
         products = union_all([batch, runner.history_for(batch, store, CART_CONTENTS, "cart_id", batch)])
-        contents = scratch_table(catalogue.with_items(products).distinct())
+        contents = scratch_table(catalogue.items_of(products, "cart_id").distinct())
         sizes = contents.groupBy("cart_id").agg(F.count("*").cast("int").alias("cart_size"))
         best = index.suggest(contents, "cart_id", 1).select("cart_id", "consequent", "confidence_pct")
         carts = batch.select("cart_id").distinct().join(sizes, "cart_id", "left").fillna(0, ["cart_size"])

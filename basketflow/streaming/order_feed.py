@@ -38,7 +38,11 @@ def keep_orders_current(feed: DataFrame, store: Store, every: str | None = None)
 
 
 def watch_quality(
-    feed: DataFrame, customers: DataFrame, store: Store, late_after: timedelta = timedelta(hours=1), every: str | None = None
+    feed: DataFrame,
+    customers: DataFrame,
+    store: Store,
+    late_after: timedelta = timedelta(hours=1),
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep in `DAILY_QUALITY`, per day of receipt, the repeats, delays, unreadable values and unknown customers."""
     rows = conform(feed).withColumn("day", day_of("received_at"))

@@ -60,7 +60,8 @@ def join_lines_to_orders(orders: DataFrame, items: DataFrame, store: Store, ever
     def apply(batch: DataFrame, label: str) -> None:
         new_orders = batch.where("NOT is_line").select(*orders.columns)
         new_lines = batch.where("is_line").select(*lines.columns)
-        all_orders = union_all([new_orders, runner.history_for(new_lines, store, ARRIVED_ORDERS, "order_id", new_orders)])
+        earlier_orders = runner.history_for(new_lines, store, ARRIVED_ORDERS, "order_id", new_orders)
+        all_orders = union_all([new_orders, earlier_orders])
         waiting_lines = runner.history_for(new_orders, store, ARRIVED_LINES, "order_id", new_lines)
         joined = union_all([lookup(new_lines, all_orders, "order_id"), lookup(waiting_lines, new_orders, "order_id")])
         store.append(JOINED_LINES, joined, label)
@@ -87,8 +88,11 @@ def keep_trend_current(silver: Layer[DataFrame], store: Store, every: str | None
         sales = sales_summary(Layer(customers, runner.rows_for(lines, orders, "order_id"), products, lines), "month")
         sales = scratch_table(sales)
         seen = sales.select("order_id", "month").distinct()
-        uncounted = seen.join(runner.history_for(lines, store, COUNTED_ORDERS, "order_id", seen), seen.columns, "left_anti")
-        parts = [sales, uncounted.withColumn("order_count", F.lit(1)), *([store.read(TREND)] if store.has(TREND) else [])]
+        counted = runner.history_for(lines, store, COUNTED_ORDERS, "order_id", seen)
+        uncounted = seen.join(counted, seen.columns, "left_anti")
+        parts = [sales, uncounted.withColumn("order_count", F.lit(1))]
+        if store.has(TREND):
+            parts.append(store.read(TREND))
         trend = union_all(parts).groupBy("month").agg(*(F.sum(name).alias(name) for name in TOTALS))
         store.replace(TREND, trend.withColumn("average_ticket", ratio("revenue", "order_count")), label)
         store.append(COUNTED_ORDERS, uncounted, label)

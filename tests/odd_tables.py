@@ -27,21 +27,22 @@ SCHEMAS = {
 }
 
 NAMES = [
-    "Sacola", "CafÃ©", "Café", "café", "Café", "ChÃ¡ verde", "RaÃ§Ã£o", "PÃO", "PÃ£o", "RobÃ´ 😀", "", " ", None,
+    "Sacola", "CafÃ©", "Café", "café", "Cafe\u0301", "ChÃ¡ verde", "RaÃ§Ã£o", "PÃO", "PÃ£o", "RobÃ´ 😀", "", " ", None,
     'Cabo 10"', "a\\b", "duas\nlinhas", "ｚ", "😀", "Zebra", "zebra", "Arroz agulhinha tipo 1 pacote 5kg",
     "Arroz agulhinha tipo 1 pacote 5kg.", "ARROZ  agulhinha tipo 1 pacote 5kg ", "longo " * 300,
 ]
 CATEGORIES = ["Bebidas", "Bebidas", "Pet", "EletrÃ´nicos", "Eletrônicos", "pet", "Pet ", "", None]
 STATES = ["SP", "SP", "RJ", "MG", "sp", " SP", None]
 STATUSES = ["Entregue"] * 6 + ["Cancelado", "CANCELADO ", "\tEntregue", "Entregue\xa0", "entregue", "", " ", None]
-NUMBERS = ["1", "2", "0.5", " 12.90 ", "3.14159", "125E-2", "1e3", "-1", "0", "12,50", "R$ 5", "3d", "NaN", "9e30", "", None]
+BAD_NUMBERS = ["12,50", "R$ 5", "3d", "NaN", "9e30", "", None]
+NUMBERS = ["1", "2", "0.5", " 12.90 ", "3.14159", "125E-2", "1e3", "-1", "0", *BAD_NUMBERS]
 BAD_DATES = ["4/31/2023", "1/7/21", "3 de maio de 2023", "0000-00-00", "1/2/2023 24:00", "ontem", "", None]
 DATE_FORMS = ["{0.month}/{0.day}/{0.year}"] * 4 + ["{:%Y-%m-%dT%H:%M:%S}", "{:%d/%m/%Y}", " {:%Y/%m/%d %H:%M} "]
 
 FIRST_ORDER = 5_000_000_000
 
 FILES = {
-    ("Produtos.csv", "﻿id_produto,nome_produto,categoria,preco", "\r\n"): [
+    ("Produtos.csv", "\ufeffid_produto,nome_produto,categoria,preco", "\r\n"): [
         '1,"a,b",Pet,1.5', "", '2,"a""b",NA,', "   ", "3,curta", '4,"aberta,Pet,2', '5,10",x\\,"NaN"', '6,"a"b,"", 7 ',
         "3,curta", "id_produto,nome_produto,categoria,preco", "\t",
     ],
@@ -97,7 +98,8 @@ def rows(seed: int = 7) -> dict[str, list[tuple]]:
 
     def basket() -> list[int | None]:
         bundle = 1 + 5 * chance.randrange(4)
-        return [*(bundle + step for step in range(5) if chance.random() < 0.7), key(1, 48, hot=0.3)][: chance.randint(1, 9)]
+        products = [bundle + step for step in range(5) if chance.random() < 0.7]
+        return [*products, key(1, 48, hot=0.3)][: chance.randint(1, 9)]
 
     names = iter(NAMES + [f"Produto {number}" for number in range(40)])
     lines = [(row_id, product) for row_id in [None, *range(FIRST_ORDER, FIRST_ORDER + 395)] for product in basket()]
@@ -107,7 +109,10 @@ def rows(seed: int = 7) -> dict[str, list[tuple]]:
         + (pick(NAMES), pick(CATEGORIES), pick(NUMBERS), pick([1.25, 20.1, -3.0, float("nan"), None]))
         for _ in range(120)
     ]
-    feed = [(number, key(FIRST_ORDER + 370, 50, hot=0.3), *order(), pick([None, *[moment(3)] * 9]), moment(3)) for number in range(200)]
+    feed = [
+        (number, key(FIRST_ORDER + 370, 50, hot=0.3), *order(), pick([None, *[moment(3)] * 9]), moment(3))
+        for number in range(200)
+    ]
     file_lines = [(path, line) for (path, _, _), content in FILES.items() for line in content] + [("solto.csv", "1")]
     return {
         "clientes": keyed(1, 40, lambda: (pick(["Ana", "JoÃ£o", 'Lia, "a"', None]), pick(STATES), date_text())),
@@ -116,7 +121,11 @@ def rows(seed: int = 7) -> dict[str, list[tuple]]:
         "itens_pedido": repeated([(*line, pick(NUMBERS), pick(NUMBERS)) for line in lines]),
         "pedidos_reenvio": repeated(feed),
         "itens_carrinho": repeated(
-            [(max(cart, 20), key(1, 40), product, pick([None, *[moment(2)] * 9])) for cart in range(60) for product in basket()]
+            [
+                (max(cart, 20), key(1, 40), product, pick([None, *[moment(2)] * 9]))
+                for cart in range(60)
+                for product in basket()
+            ]
             + [(99, None, None, None)]
         ),
         "vendas_legado": repeated(legacy),

@@ -40,15 +40,12 @@ def assert_same_rows(actual, expected) -> None:
 
 def ask(folder: str | Path, query: str) -> pa.Table:
     """Run SQL, which may use the definitions, in DuckDB over the tables in a folder."""
-    with duckdb.connect() as database:
-        for path in Path(folder).glob("*.parquet"):
-            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return database.sql(statement(query)).to_arrow_table()
+    return _run(folder, statement(query))
 
 
 def defined(folder: str | Path, name: str) -> pa.Table:
     """What the SQL definition of that name gives for the tables in a folder."""
-    return ask(folder, definition(name))
+    return _run(folder, definition(name))
 
 
 class Stopped(Exception):
@@ -68,6 +65,13 @@ def stop_before_write(monkeypatch, table: str, occurrence: int = 1) -> None:
     monkeypatch.setattr(Store, "_write", failing_write)
 
 
+def _run(folder: str | Path, sql: str) -> pa.Table:
+    with duckdb.connect() as database:
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return database.sql(sql).to_arrow_table()
+
+
 def _order(row: tuple) -> str:
     return repr([f"{value + 0.0:.6g}" if isinstance(value, float) else value for value in row])
 

@@ -32,7 +32,10 @@ def test_distinct_counts_at_every_level(spark, folder):
 def test_ticket_quantiles_are_tickets_of_about_the_right_rank(spark, folder):
     per_state = """-- Uses: sales_model
         SELECT state, list(ticket ORDER BY ticket)
-        FROM (SELECT state, order_id, sum(line_revenue)::DOUBLE AS ticket FROM sales_model WHERE status NOT NULL GROUP BY ALL)
+        FROM (
+            SELECT state, order_id, sum(line_revenue)::DOUBLE AS ticket
+            FROM sales_model WHERE status NOT NULL GROUP BY ALL
+        )
         GROUP BY state"""
     tickets = dict(rows_of(ask(folder, per_state)))
     found = rows_of(sales.approx_ticket_quantiles(spark, folder))

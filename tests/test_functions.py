@@ -31,7 +31,8 @@ def check(frame):
 def test_numbers_are_read_without_regard_to_locale(check):
     readable = {" 12.5\t": "12.5", "1e3": "1000", "125E-2": "1.25", "-0.00005": "-0.0001", "+.5": "0.5", "7.": "7"}
     tiny = {"1e-999999999": "0", "0e999999999": "0", "0." + "0" * 60 + "1": "0"}
-    unreadable = ["12,50", "R$ 5", "3d", "NaN", "inf", "", ".", "1e", "١٢", "\xa01", "1e14", "9e30", "1e999999999", None]
+    unreadable = ["12,50", "R$ 5", "3d", "NaN", "inf", "", ".", "1e", "١٢", "\xa01", None]
+    unreadable += ["1e14", "9e30", "1e999999999"]
     check(read_number, {key: Decimal(value) for key, value in (readable | tiny).items()} | dict.fromkeys(unreadable))
 
 
@@ -62,7 +63,8 @@ def test_dates_are_read_month_first_with_fallbacks(check):
     }
     unreadable = [
         "31/02/2021", "2/29/2023", "13/13/2021", "0/1/2021", "1/7/21", "2021-03", "1/7/2021 24:00", "1/7/2021 1:2",
-        "1/7/2021 1:02:60", "2021/3/4T10:11:12", "2021-03-04T10:11", "2021-03-04 10:11:12Z", "\t1/7/2021", "x", "", None,
+        "1/7/2021 1:02:60", "2021/3/4T10:11:12", "2021-03-04T10:11", "2021-03-04 10:11:12Z", "\t1/7/2021",
+        "x", "", None,
     ]
     check(read_date, readable | dict.fromkeys(unreadable))
 
@@ -78,13 +80,16 @@ def test_free_form_dates_are_recovered_only_when_they_name_a_day(frame):
         "20210304": datetime(2021, 3, 4),
         "2021.03.04": datetime(2021, 3, 4),
         "2021-03-04T10:11:12.5-03:00": datetime(2021, 3, 4, 10, 11, 12, 500000),
-    } | dict.fromkeys(["31 de abril de 2023", "4/31/23", "maio de 2023", "0000-00-00", "1/2/2023 24:00", "ontem", "", None])
+        **dict.fromkeys(["31 de abril de 2023", "4/31/23", "0000-00-00", "1/2/2023 24:00"]),
+        **dict.fromkeys(["maio de 2023", "ontem", "", None]),
+    }
     written = frame("written string", [(value,) for value in cases])
     assert dict(rows_of(with_free_form_date(written, "written", "moment", current_year=2025))) == cases
 
 
 def test_accent_repair_keeps_its_lossy_last_step_and_is_idempotent(check):
-    cases = {"RaÃ§Ã£o": "Ração", "RobÃ´ CafÃ© ChÃ¡": "Robô Café Chá", "SÃO": "SáO", "PÃ£o": "Pá£o", "Pão": "Pão", None: None}
+    restored = {"RaÃ§Ã£o": "Ração", "RobÃ´ CafÃ© ChÃ¡": "Robô Café Chá"}
+    cases = restored | {"SÃO": "SáO", "PÃ£o": "Pá£o", "Pão": "Pão", None: None}
     check(text.repair_accents, cases)
     check(lambda value: text.repair_accents(text.repair_accents(value)), cases)
 
@@ -94,27 +99,37 @@ def test_undoing_a_wrong_decoding(check):
 
 
 def test_strip_removes_unicode_white_space_only(check):
-    check(text.strip, {"\t\xa0a b　\n": "a b", "​a": "​a", " ": "", None: None})
+    check(text.strip, {"\t\xa0a b\u3000\n": "a b", "\u200ba": "\u200ba", " ": "", None: None})
 
 
 def test_folding_and_trigrams_work_on_code_points(check):
-    names = ["Café  FORTE\xa0", "😀a😀a😀", "ab", "a\nb c"]
+    names = ["Cafe\u0301  FORTE\xa0", "😀a😀a😀", "ab", "a\nb c"]
     folded = {name: " ".join(unicodedata.normalize("NFC", name).lower().split()) for name in names}
     check(text.fold, folded | {None: None})
-    check(text.trigrams, {name: list(dict.fromkeys(name[at : at + 3] for at in range(len(name) - 2))) for name in names})
+    pieces = {name: list(dict.fromkeys(name[at : at + 3] for at in range(len(name) - 2))) for name in names}
+    check(text.trigrams, pieces)
 
 
 def test_figures_are_displayed_with_halves_rounded_to_even(check):
     check(display.count_text, {0: "0", 1234567: "1.234.567"}, "bigint")
-    amounts = {"1234.565": "R$ 1.234,56", "0.575": "R$ 0,58", "-0.5": "R$ -0,50", "0": "R$ 0,00", "0.0050001": "R$ 0,01"}
+    amounts = {
+        "1234.565": "R$ 1.234,56",
+        "0.575": "R$ 0,58",
+        "-0.5": "R$ -0,50",
+        "0": "R$ 0,00",
+        "0.0050001": "R$ 0,01",
+    }
     check(display.money_text, {Decimal(amount): shown for amount, shown in amounts.items()}, "decimal(38,7)")
     check(lambda count: display.ratio_text(count, F.lit(8), 2), {1: "0.12", 3: "0.38", 16000: "2000.00"}, "bigint")
-    check(lambda count: display.percent_text(F.lit(1), count, 1), {3: "33.3%", 16: "6.2%", 2000: "0.0%", 0: "0.0%"}, "bigint")
+    one_in = {3: "33.3%", 16: "6.2%", 2000: "0.0%", 0: "0.0%"}
+    check(lambda count: display.percent_text(F.lit(1), count, 1), one_in, "bigint")
 
 
 def test_rounded_ratios_are_exact(frame):
     chance = random.Random(2)
-    cases = [(chance.randint(-(10**17), 10**17), chance.choice([2, 8, 200, chance.randint(1, 10**12)])) for _ in range(500)]
+    cases = [
+        (chance.randint(-(10**17), 10**17), chance.choice([2, 8, 200, chance.randint(1, 10**12)])) for _ in range(500)
+    ]
     ratios = frame("part bigint, whole bigint", cases).select(rounded_ratio(F.col("part"), F.col("whole"), 2))
     assert [Fraction(value) for (value,) in rows_of(ratios)] == [round(Fraction(*case), 2) for case in cases]
 
@@ -126,6 +141,7 @@ def test_an_amount_times_a_count_keeps_all_places(frame):
 
 def test_fractions_that_doubles_confuse_are_ordered_exactly(frame):
     large = 7 * 10**12
-    cases = [(large - 1 - step, large - step) for step in range(50)] + [(1, 3), (large // 7, large // 7 * 3), (0, 5), (5, 5)]
+    neighbours = [(large - 1 - step, large - step) for step in range(50)]
+    cases = [*neighbours, (1, 3), (large // 7, large // 7 * 3), (0, 5), (5, 5)]
     ordered = frame("part bigint, whole bigint", cases).orderBy(*fraction_keys("part", "whole"), F.desc("whole"))
     assert rows_of(ordered) == sorted(cases, key=lambda case: (Fraction(*case), -case[1]))

@@ -24,7 +24,7 @@ def exports(tmp_path) -> Path:
 
 
 def test_quoting_short_records_and_missing_values(exports, store):
-    (exports / "Notas.csv").write_bytes('﻿id,"te,xto",ok\r\n1,"a""b",TRUE\r\n\r\n 2 ,NA\r\n3,a\rb,false'.encode())
+    (exports / "Notas.csv").write_bytes('\ufeffid,"te,xto",ok\r\n1,"a""b",TRUE\r\n\r\n 2 ,NA\r\n3,a\rb,false'.encode())
     assert rows_of(ingest_folder(str(exports), store)) == [("Notas.csv", "notas", "loaded", 3, 3, 2, None)]
     assert store.read("notas").dtypes == [("id", "bigint"), ("te,xto", "string"), ("ok", "boolean")]
     assert_same_rows(store.read("notas"), [(1, 'a"b', True), (2, None, None), (3, "a\rb", False)])
@@ -53,7 +53,7 @@ def test_only_csv_files_directly_in_the_folder_are_taken(exports, store):
 
 
 def test_awkward_names_of_files_and_columns(exports, store):
-    (exports / "a b*%[1].csv").write_text("x,X,,x,`y.z`\n1,2,3,4,5\n")
+    (exports / "a b*%[1].csv").write_text("\n \nx,X,,x,`y.z`\n1,2,3,4,5\n")
     (exports / "_hidden.csv").write_text("x\n1\n")
     assert rows_of(ingest_folder(str(exports), store).select("outcome")) == [("skipped",), ("loaded",)]
     assert store.read("a b*%[1]").columns == ["x", "X.1", "Unnamed: 2", "x.2", "`y.z`"]
@@ -66,7 +66,8 @@ def test_a_file_is_read_and_numbered_in_many_splits(exports, store, configure):
     assert_same_rows(list_exports(store.spark, str(exports))[0].read(), [line.split(",") for line in lines[1:]])
     lines[700], lines[701], lines[1999] = "", "1,2,3", "1,2,3"
     (exports / "bad.csv").write_text("\n".join(lines))
-    assert_same_rows(quarantine_lines(str(exports), store), [("bad.csv", number, 2, 3, "1,2,3") for number in (702, 2000)])
+    rejected = quarantine_lines(str(exports), store)
+    assert_same_rows(rejected, [("bad.csv", number, 2, 3, "1,2,3") for number in (702, 2000)])
 
 
 def test_an_archive_unpacks_to_its_exact_bytes(spark, odd_folder, exports):
@@ -91,7 +92,8 @@ def test_an_archive_cannot_write_outside_its_folder(frame, exports):
 def test_outcomes_agree_with_the_lines_of_the_files(spark, odd_folder, sample_tables):
     for folder in (odd_folder, str(sample_tables / "sf0.001")):
         expected = """-- Uses: csv_files, stream_csv_ingest, csv_infer_schema
-            SELECT file_name, f.table_name, if(width > 0, 'loaded', 'skipped'), loaded_rows, width, null_cells, width IS NULL
+            SELECT file_name, f.table_name, if(width > 0, 'loaded', 'skipped'),
+                   loaded_rows, width, null_cells, width IS NULL
             FROM csv_files f
             LEFT JOIN (
                 SELECT file_name, loaded_rows, null_cells, count(*) AS width

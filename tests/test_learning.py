@@ -1,4 +1,4 @@
-"""Learned results beat their baselines on held-out data, keep their shape on odd data, and see nothing they must not."""
+"""Learned results hold up on held-out data, keep their shape on odd data, and see nothing they must not."""
 
 import math
 import random
@@ -28,12 +28,15 @@ on_both = pytest.mark.parametrize("tables", ["sample", "odd"])
 def planted_shop() -> dict[str, list[tuple]]:
     """Three occasions with six products each. Each also needs one of two rival drinks, and half the orders a bag."""
     chance = random.Random(3)
-    products = [(10 * occasion + number, f"{occasion}-{number}", "Bebidas" if number > 5 else "Mercearia", None) for occasion in range(3) for number in range(8)]
-    lines = [
-        (order, product, None, None)
-        for order in range(600)
-        for product in [*(10 * (order % 3) + number for number in [*chance.sample(range(6), 4), chance.choice([6, 7])]), chance.choice([99, None])]
+    products = [
+        (10 * occasion + number, f"{occasion}-{number}", "Bebidas" if number > 5 else "Mercearia", None)
+        for occasion in range(3)
+        for number in range(8)
     ]
+    lines = []
+    for order in range(600):
+        chosen = [10 * (order % 3) + number for number in [*chance.sample(range(6), 4), chance.choice([6, 7])]]
+        lines += [(order, product, None, None) for product in [*chosen, chance.choice([99, None])]]
     return {
         "produtos": [*products, (99, "Sacola", None, None), (98, "Sozinho", "Bebidas", None), (97, None, None, None)],
         "pedidos": [(order, None, None, None, "Entregue") for order in [*range(602), 0, None]],
@@ -75,7 +78,10 @@ def test_recommendations_are_new_to_the_customer_and_hit_as_often_as_best_seller
     best_sellers = sorted(buyers, key=lambda name: (-buyers[name], name))
     offers = {
         "model": {customer: {name for _, name, _ in entries} for customer, entries in lists.items()},
-        "baseline": {customer: set(islice((name for name in best_sellers if name not in own), 10)) for customer, own in earlier.items()},
+        "baseline": {
+            customer: set(islice((name for name in best_sellers if name not in own), 10))
+            for customer, own in earlier.items()
+        },
     }
     quality = store.read(models.RECOMMENDATION_QUALITY).first()
     for kind, offered in offers.items():
@@ -88,7 +94,8 @@ def test_recommendations_are_new_to_the_customer_and_hit_as_often_as_best_seller
 @on_both
 def test_linked_products_get_close_vectors(learned, tables):
     rows, folder, _ = learned("product_embeddings", tables)
-    assert_same_rows([row[:2] for row in rows], [row[:2] for row in rows_of(defined(folder, "item_frequency")) if row[1] >= 5])
+    common = [row[:2] for row in rows_of(defined(folder, "item_frequency")) if row[1] >= 5]
+    assert_same_rows([row[:2] for row in rows], common)
     place = {row[0]: number for number, row in enumerate(rows)}
     vectors = np.array([row[2] for row in rows])
     assert vectors.shape[1] == 32 and np.allclose(np.linalg.norm(vectors, axis=1), 1)
@@ -137,7 +144,7 @@ def test_a_prediction_ignores_the_label_of_its_own_name(frame):
     schema = "product_name string, category string"
     others = [("Suco uva", "Bebidas"), ("Suco caju", "Bebidas"), ("Bala uva", "Doces")]
     variants = [frame(schema, [*others, ("Suco de uva", label)]) for label in ("Doces", "Only here", None)]
-    predictions = {predict_categories(products).where("product_name = 'Suco de uva'").first()[2:] for products in variants}
+    predictions = {predict_categories(table).where("product_name = 'Suco de uva'").first()[2:] for table in variants}
     assert [category for category, _ in predictions] == ["Bebidas"]
     assert rows_of(predict_categories(frame(schema, others[:1]))) == [("Suco uva", "Bebidas", None, None)]
 
@@ -146,7 +153,8 @@ def test_a_prediction_ignores_the_label_of_its_own_name(frame):
 def test_cancelled_orders_score_higher(learned, tables):
     rows, folder, store = learned("cancellation_risk", tables)
     scored = """-- Uses: silver_orders, status_readings
-        SELECT order_id, bool_or(lower(stripped) = 'cancelado') FROM silver_orders JOIN status_readings ON raw_text = status
+        SELECT order_id, bool_or(lower(stripped) = 'cancelado')
+        FROM silver_orders JOIN status_readings ON raw_text = status
         WHERE order_id NOT NULL AND ordered_at NOT NULL GROUP BY ALL HAVING min(ordered_at) >= DATE '2024-10-01'"""
     assert_same_rows([row[:2] for row in rows], ask(folder, scored))
     assert all(0 <= probability <= 1 for _, _, probability in rows)
@@ -179,7 +187,9 @@ def test_what_happens_after_the_cutoff_influences_no_risk_and_no_forecast(spark,
     risks, folder, _ = learned("cancellation_risk", "odd")
     forecasts, *_ = learned("revenue_forecast", "odd")
     scored, tables = {row[0] for row in risks}, odd_tables.rows()
-    cancelled = [(*row[:4], "Cancelado") if row[0] in scored and row[4] is not None else row for row in tables["pedidos"]]
+    cancelled = [
+        (*row[:4], "Cancelado") if row[0] in scored and row[4] is not None else row for row in tables["pedidos"]
+    ]
     changed = models.cancellation_risk(spark, odd_tables.write(tmp_path / "statuses", tables | {"pedidos": cancelled}))
     assert dict(rows_of(changed.drop("cancelled"))) == pytest.approx({row[0]: row[2] for row in risks})
     dearer = [(*row[:2], "9", "999") if row[0] in scored else row for row in tables["itens_pedido"]]

@@ -32,7 +32,8 @@ def test_no_placeholder_is_added_twice(inputs, store, odd_folder):
     for _ in range(2):
         maintenance.append_unknown_customers(store, inputs.table("pedidos"), RUN_DATE)
     assert_same_rows(store.read("clientes"), defined(odd_folder, "append_unknown_customers"))
-    assert_same_rows(clean_customers(store.read("clientes"), inputs.orders, RUN_DATE), defined(odd_folder, "silver_customers"))
+    cleaned = clean_customers(store.read("clientes"), inputs.orders, RUN_DATE)
+    assert_same_rows(cleaned, defined(odd_folder, "silver_customers"))
 
 
 def test_a_stopped_merge_harms_nothing_and_a_repeated_one_changes_nothing(inputs, store, odd_folder, monkeypatch):
@@ -68,5 +69,6 @@ def test_stored_counts_outlast_a_change_of_the_catalogue(store, frame):
     for order_id, (load_name, products) in enumerate(loads.items()):
         counts = rule_refresh.RuleCounts(store, frame("product_id bigint, product_name string", products))
         lines = frame("order_id bigint, product_id bigint", [(order_id, product_id) for product_id, _ in products])
-        counts.add(load_name, counts.catalogue.with_items(lines))
-    assert_same_rows(store.read(rule_refresh.RULES), [("milk", "tea", 2, 100.0, 100.0), ("tea", "milk", 2, 100.0, 100.0)])
+        counts.add(load_name, counts.catalogue.items_of(lines))
+    both_ways = [("milk", "tea", 2, 100.0, 100.0), ("tea", "milk", 2, 100.0, 100.0)]
+    assert_same_rows(store.read(rule_refresh.RULES), both_ways)

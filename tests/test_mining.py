@@ -63,7 +63,8 @@ def test_an_order_that_holds_a_huge_catalogue_is_never_paired_up(spark):
     everything = spark.range(300_000).selectExpr("0L AS order_id", "id AS item")
     small_orders = spark.range(100).selectExpr("1 + id DIV 2 AS order_id", "id AS item")
     rules = mine_rules(Baskets.of(everything.union(small_orders)))
-    assert_same_rows(rules.select("antecedent", "consequent", "pair_count"), [(item, item ^ 1, 2) for item in range(100)])
+    neighbours = [(item, item ^ 1, 2) for item in range(100)]
+    assert_same_rows(rules.select("antecedent", "consequent", "pair_count"), neighbours)
 
 
 def test_tallies_stay_exact_while_baskets_grow_into_giants(frame, monkeypatch):
@@ -125,7 +126,8 @@ def test_centrality_is_the_limit_of_the_walk(spark, tmp_path):
     weights = np.zeros((len(names), len(names)))
     for antecedent, consequent, pair_count, *_ in rules:
         weights[names.index(consequent), names.index(antecedent)] = pair_count
-    limit = np.linalg.solve(np.eye(len(names)) - 0.85 * weights / weights.sum(0), np.full(len(names), 0.15 / len(names)))
+    jumps = np.full(len(names), 0.15 / len(names))
+    limit = np.linalg.solve(np.eye(len(names)) - 0.85 * weights / weights.sum(0), jumps)
     found = sorted(rows_of(patterns.product_centrality(spark, folder)))
     assert [row[:2] for row in found] == list(zip(names, (weights > 0).sum(0)))
     assert [row[2] for row in found] == pytest.approx(limit, rel=1e-8)
@@ -150,7 +152,9 @@ def test_near_duplicate_names_against_all_pairs(spark, odd_folder, sample_tables
         names = set(defined(folder, "silver_products")["product_name"].drop_null().to_pylist())
         folded = {name: " ".join(unicodedata.normalize("NFC", name).lower().split()) for name in names}
         pieces = {name: {text[at : at + 3] for at in range(len(text) - 2)} for name, text in folded.items() if text[2:]}
-        similarity = {(a, b): len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b]) for a, b in combinations(sorted(pieces), 2)}
+        similarity = {
+            (a, b): len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b]) for a, b in combinations(sorted(pieces), 2)
+        }
         expected = {(*pair, value) for pair, value in similarity.items() if value >= 0.8}
         equal = {row for row in expected if folded[row[0]] == folded[row[1]]}
         found = rows_of(patterns.near_duplicate_names(spark, folder))

@@ -131,9 +131,15 @@ def test_each_selection_gets_its_own_report_and_a_rerun_replaces_it(spark, clean
             (5, "Todos os status", "0", "R$ 0,00", "R$ 0,00", "0.00", 0, 0),
         ],
     )
+    best = cleaned.read(report.TOP_RULES).where("filter_id = 1")
     assert_same_rows(
-        cleaned.read(report.TOP_RULES).where("filter_id = 1").select("rank", "antecedent", "consequent", "confidence_text"),
-        [(1, "Chá", "Café", "100.0%"), (2, "Ração", "Café", "100.0%"), (3, "Café", "Chá", "50.0%"), (4, "Café", "Ração", "50.0%")],
+        best.select("rank", "antecedent", "consequent", "confidence_text"),
+        [
+            (1, "Chá", "Café", "100.0%"),
+            (2, "Ração", "Café", "100.0%"),
+            (3, "Café", "Chá", "50.0%"),
+            (4, "Café", "Ração", "50.0%"),
+        ],
     )
     sales = sales_summary(load_silver(cleaned), *FACETS).checkpoint()
     assert_same_rows(
@@ -202,7 +208,8 @@ def test_the_same_figures_come_from_an_archive(spark, tmp_path):
     files = [(name, content.splitlines()[0], "\n") for name, content in EXPORTS.items()]
     lines = [(name, line) for name, content in EXPORTS.items() for line in content.splitlines()[1:]]
     numbered = [(number, *line) for number, line in enumerate(lines)]
-    assert_same_rows(csv_to_report(spark, odd_tables.write(tmp_path, {"arquivos": files, "arquivo_linhas": numbered})), FIGURES)
+    folder = odd_tables.write(tmp_path, {"arquivos": files, "arquivo_linhas": numbered})
+    assert_same_rows(csv_to_report(spark, folder), FIGURES)
 
 
 def test_the_command_line_runs_the_stages(exports, store, capsys):

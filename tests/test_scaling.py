@@ -28,16 +28,18 @@ def plan_of(capsys):
 
 def test_a_hot_group_is_ranked_in_several_runs(frame, many_partitions):
     chance = random.Random(1)
-    groups = {group: [chance.choice([None, 1, 2, 7]) for _ in range(size)] for group, size in [("a", 3), ("hot", 300), (None, 90), ("z", 1)]}
+    sizes = {"a": 3, "hot": 300, None: 90, "z": 1}
+    groups = {group: [chance.choice([None, 1, 2, 7]) for _ in range(size)] for group, size in sizes.items()}
     rows = [(group, place, value) for group, values in groups.items() for place, value in enumerate(values)]
     runs = SortedRuns.of(frame("key string, place int, value int", chance.sample(rows, len(rows))), ["key"], ["place"])
     assert runs.runs.where("key = 'hot'").select("_run").distinct().count() > 3
-    found = runs.with_running_sums(total=F.zeroifnull("value")).with_previous("value", "before").with_next("value", "after")
-    expected = [
-        (group, place, *columns)
-        for group, values in groups.items()
-        for place, columns in enumerate(zip(values, accumulate(value or 0 for value in values), [None, *values], [*values[1:], None]))
-    ]
+    found = runs.with_running_sums(total=F.zeroifnull("value"))
+    found = found.with_previous("value", "before").with_next("value", "after")
+    expected = []
+    for group, values in groups.items():
+        totals = accumulate(value or 0 for value in values)
+        columns = zip(values, totals, [None, *values], [*values[1:], None])
+        expected += [(group, place, *row) for place, row in enumerate(columns)]
     assert_same_rows(found.rows, expected)
 
 

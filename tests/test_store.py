@@ -27,8 +27,9 @@ def test_a_table_can_be_replaced_by_a_result_of_itself(store, frame):
 
 def test_a_failed_write_leaves_the_table_as_it_was(store, frame):
     store.replace("people", frame(PEOPLE, [(1, "a")]))
+    failing = store.read("people").withColumn("name", F.raise_error("stopped midway").cast("string"))
     with pytest.raises(Exception, match="stopped midway"):
-        store.replace("people", store.read("people").withColumn("name", F.raise_error("stopped midway").cast("string")), "load")
+        store.replace("people", failing, "load")
     assert_same_rows(store.read("people"), [(1, "a")])
     assert not store.applied("people", "load")
 
