@@ -6,7 +6,7 @@ so exports are read as lines and split with these expressions, in batch and in s
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.numbers import INTEGER, NUMBER
@@ -23,6 +23,11 @@ TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 _COMMA_AND_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 _QUOTED_AND_REST = rf"(?s)\A{_QUOTED}(.*)"
+_UNQUOTED = f"""CASE WHEN startswith({{field}}, '"')
+    THEN replace(regexp_extract({{field}}, r'{_QUOTED_AND_REST}', 1), '""', '"')
+         || regexp_extract({{field}}, r'{_QUOTED_AND_REST}', 2)
+    ELSE {{field}} END"""
+_BOOLEAN = r"(?i)\A(?:true|false)\z"
 
 
 def is_blank(line: Column) -> Column:
@@ -36,11 +41,9 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field. Only a quote that opens the field is special."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_AND_REST, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_AND_REST, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+def unquote(field: str) -> Column:
+    """The text of the column `field`. Only a quote that opens the field is special."""
+    return F.expr(_UNQUOTED.format(field=field))
 
 
 def null_if_missing(name: str) -> Column:
@@ -49,19 +52,20 @@ def null_if_missing(name: str) -> Column:
     return F.expr(f"CASE WHEN {name} NOT IN ({tokens}) THEN {name} END")
 
 
-def header_names(line: Column) -> Column:
-    """The column names on a header line, without quotes or byte-order mark."""
-    return F.transform(split_fields(F.regexp_replace(line, "\\A\ufeff", "")), unquote)
+def with_header_names(rows: DataFrame, line: str) -> DataFrame:
+    """Add the `names` on the header line in the column `line`, without quotes or byte-order mark."""
+    split = rows.withColumn("names", split_fields(F.regexp_replace(line, "\\A\ufeff", "")))
+    return split.withColumn("names", F.expr(f"transform(names, name -> {_UNQUOTED.format(field='name')})"))
 
 
-def fitting_types(value: Column) -> Column:
-    """The `TYPE_BITS` of the types that can hold a value; null for null, which fits all."""
-    is_integer = value.rlike(INTEGER) & value.try_cast("bigint").isNotNull()
-    return (
-        F.when(is_integer, TYPE_BITS["bigint"] | TYPE_BITS["double"])
-        .when(value.rlike(NUMBER), TYPE_BITS["double"])
-        .when(value.rlike(r"(?i)\A(?:true|false)\z"), TYPE_BITS["boolean"])
-        .when(value.isNotNull(), 0)
+def fitting_types(name: str) -> Column:
+    """The `TYPE_BITS` of the types that can hold the text in the column `name`; null for null, which fits all."""
+    bigint, double, boolean = TYPE_BITS.values()
+    return F.expr(
+        f"""CASE WHEN {name} RLIKE r'{INTEGER}' AND try_cast({name} AS BIGINT) IS NOT NULL THEN {bigint | double}
+                 WHEN {name} RLIKE r'{NUMBER}' THEN {double}
+                 WHEN {name} RLIKE r'{_BOOLEAN}' THEN {boolean}
+                 WHEN {name} IS NOT NULL THEN 0 END"""
     )
 
 

@@ -29,7 +29,7 @@ def predict_categories(products: DataFrame, smoothing: float = 0.1) -> DataFrame
     words = F.split(fold(F.col("product_name")), " ")
     # The first word names the article, so it also counts apart from the same word elsewhere.
     features = F.array_union(words, F.array(F.concat(F.lit(" "), words[0]), F.lit(_ANY_NAME)))
-    names = spread(known_categories(products), "product_name").withColumn("words", features)
+    names = spread(known_categories(products), F.xxhash64("product_name")).withColumn("words", features)
     names = scratch_table(names.withColumn("name_id", F.monotonically_increasing_id()))
 
     uses = names.select("name_id", "known_category", F.size("words").alias("length"), F.explode("words").alias("word"))

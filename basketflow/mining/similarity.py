@@ -33,27 +33,7 @@ def shared_buyers(purchases: DataFrame, min_similarity: Fraction, min_buyers: in
     breadth = bought.groupBy("customer_id").agg(F.count("*").alias("breadth"))
     listed = lookup(lookup(bought, sizes, "item"), breadth, "customer_id")
     lists = SortedRuns.of(listed, ["item"], ["breadth", "customer_id"]).with_running_sums(place=F.lit(1)).rows
-
-    meetings = min(2, ceil(min_buyers * min_similarity))
-    entries = lists.selectExpr("customer_id", "struct(buyers, item, buyers - place AS later) AS item")
-    most_shared, buyers = F.col("item.later") + meetings, F.col("item.buyers")
-    early = entries.where(
-        at_least(most_shared, buyers, min_similarity)
-        & _overlap_suffices(most_shared, buyers + min_buyers, min_similarity)
-    )
-    met = Baskets.of(early, "customer_id").pairs().selectExpr(
-        "item_a.item AS item_a",
-        "item_b.item AS item_b",
-        "item_a.buyers + item_b.buyers AS sizes",
-        "least(item_a.later, item_b.later) AS later",
-    )
-    candidates = scratch_table(
-        met.where(_overlap_suffices(F.col("later") + meetings, F.col("sizes"), min_similarity))
-        .groupBy(*PAIR, "sizes")
-        .agg(F.count("*").alias("met"), F.min("later").alias("later"))
-        .where(F.col("met") >= meetings)
-        .where(_overlap_suffices(F.col("met") + F.col("later"), F.col("sizes"), min_similarity))
-    )
+    candidates = scratch_table(_possible_pairs(lists, min_similarity, min_buyers))
 
     of_rarer = lookup(bought.withColumnRenamed("item", "item_a"), candidates, "item_a")
     of_both = lookup(of_rarer, bought.withColumnRenamed("item", "item_b"), ["item_b", "customer_id"], "left_semi")
@@ -98,6 +78,32 @@ def similar_spellings(names: Vocabulary, min_similarity: Fraction, bands: int =
     return union_all([same, in_item_order(alike).select(*same.columns)])
 
 
+def _possible_pairs(lists: DataFrame, min_similarity: Fraction, min_buyers: int) -> DataFrame:
+    """The pairs, rarer item first, that would be similar if they shared every buyer after their last early meeting."""
+    meetings = min(2, ceil(min_buyers * min_similarity))
+    buyers, later = F.col("buyers"), F.col("buyers") - F.col("place")
+    early = lists.where(
+        at_least(later + meetings, buyers, min_similarity)
+        & _overlap_suffices(later + meetings, buyers + min_buyers, min_similarity)
+    )
+    entries = early.select("customer_id", F.struct(buyers, "item", later.alias("later")).alias("item"))
+    met = (
+        Baskets.of(entries, "customer_id")
+        .pairs()
+        .where(at_least("item_a.buyers", "item_b.buyers", min_similarity))
+        .selectExpr(
+            "item_a.item AS item_a",
+            "item_b.item AS item_b",
+            "item_a.buyers + item_b.buyers AS sizes",
+            "least(item_a.later, item_b.later) AS later",
+        )
+        .groupBy(*PAIR, "sizes")
+        .agg(F.count("*").alias("met"), F.min("later").alias("later"))
+    )
+    could_suffice = _overlap_suffices(F.col("met") + F.col("later"), F.col("sizes"), min_similarity)
+    return met.where((F.col("met") >= meetings) & could_suffice).select(*PAIR, "sizes")
+
+
 def _overlap_suffices(shared: Column, sizes: Column, min_similarity: Fraction) -> Column:
     """Whether two sets whose sizes add up to `sizes` are similar enough if they have `shared` members in common."""
     return at_least(shared, sizes - shared, min_similarity)

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.mining.rules import RULE, by_confidence
-from basketflow.operators.joins import lookup, spread, union_all
+from basketflow.operators.joins import lookup, task_count, union_all
 from basketflow.operators.ordering import SortedRuns, top_k, with_sort_key
 from basketflow.sources.scratch import scratch_table
 
-PAGE_SIZE = 12
+PAGE_SIZE = 6
 
 # Priorities that come before and after that of every rule.
 _OWNED = -1
@@ -43,7 +43,9 @@ class RuleIndex:
 
     def suggest(self, contents: DataFrame, owner: str, k: int) -> DataFrame:
         """For each `owner` in `contents`, the `k` best items it lacks, by `rank`, each with the rule that gives it."""
-        owned = scratch_table(spread(contents.selectExpr(owner, "item AS antecedent").distinct(), owner, "antecedent"))
+        owned = contents.selectExpr(owner, "item AS antecedent").distinct()
+        # Ranges keep an owner's rules together, so that they combine before the shuffle, yet split a hot owner.
+        owned = scratch_table(owned.repartitionByRange(task_count(owned.sparkSession), owner, "antecedent"))
         first_pages = self.rules.where(F.col("place") < self.page_size)
         so_far = scratch_table(_best(lookup(owned, first_pages, "antecedent"), owned, owner, k))
         best = _best(union_all([so_far, self._further_pages(owned, so_far, owner, k)]), owned, owner, k)

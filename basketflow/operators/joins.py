@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -49,14 +49,18 @@ def with_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> D
     return rows.withColumns({name: totals.select(name).scalar() for name in totals.columns})
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out over all tasks by `keys`, ahead of a step that makes many rows out of each.
 
-    Left alone, Spark sizes tasks by their input and would give such a step to a few of them.
+    Left alone, Spark sizes tasks by their input and would give such a step to a few of them. Rows
+    that were just grouped by the same keys would stay where they are; give a hash of the keys then.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to occupy every core, and no fewer than the session's shuffles have."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

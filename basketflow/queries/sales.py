@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketflow.operators import customers, metrics, model, selections, sketches, trends
 from basketflow.operators.changes import latest_versions, with_versions_applied
 from basketflow.operators.cleaning import clean_orders, conform
-from basketflow.operators.selections import FACETS, Selection
+from basketflow.operators.selections import Selection
 from basketflow.plans.report import build_report
 from basketflow.plans.silver import silver_tables
 from basketflow.queries.inputs import RUN_DATE, Inputs
@@ -64,7 +64,7 @@ def filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures of every combination of status, state and category, with all subtotals."""
-    return metrics.kpi_cube(model.sales_summary(Inputs(spark, folder).silver, *FACETS))
+    return metrics.kpi_cube(Inputs(spark, folder).silver)
 
 
 def line_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,7 +72,7 @@ class CsvExport:
             .agg(
                 F.count_if(F.size("fields") > width).alias("too_long"),
                 F.count_if(~F.col("is_utf8")).alias("not_utf8"),
-                F.array(*(F.bit_and(csv.fitting_types(F.col(cell))) for cell in cells)).alias("types"),
+                F.array(*(F.bit_and(csv.fitting_types(cell)) for cell in cells)).alias("types"),
                 F.array(*(F.count_if(F.isnull(cell)) for cell in cells)).alias("nulls"),
             )
             .first()
@@ -108,9 +108,8 @@ class CsvExport:
 
     @cached_property
     def _header_line(self) -> Row | None:
-        line = F.col("line")
-        filled = self._part_lines(self.paths[:1]).where(~csv.is_blank(line))
-        return filled.select("serial", csv.header_names(line).alias("names")).first()
+        filled = self._part_lines(self.paths[:1]).where(~csv.is_blank(F.col("line")))
+        return csv.with_header_names(filled, "line").select("serial", "names").first()
 
     def _records(self) -> DataFrame:
         return split_records(self._lines().where(~F.col("is_header")))
@@ -180,7 +179,7 @@ def _cell_names(width: int) -> list[str]:
 def _with_cells(records: DataFrame, width: int) -> DataFrame:
     cells = _cell_names(width)
     written = records.selectExpr("*", *(f"get(fields, {position}) AS {cell}" for position, cell in enumerate(cells)))
-    unquoted = written.withColumns({cell: csv.unquote(F.col(cell)) for cell in cells})
+    unquoted = written.withColumns({cell: csv.unquote(cell) for cell in cells})
     return unquoted.withColumns({cell: csv.null_if_missing(cell) for cell in cells})
 
 

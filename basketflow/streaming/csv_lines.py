@@ -24,7 +24,7 @@ _COUNTS = ("loaded_rows", "quarantined_rows", "null_cells")
 
 def export_headers(files: DataFrame) -> dict[str, list[str]]:
     """The column names of each export in a listing of `path` and `header`, leaving out files without a header."""
-    listed = files.where(~csv.is_blank(F.col("header"))).select("path", csv.header_names(F.col("header")))
+    listed = csv.with_header_names(files.where(~csv.is_blank(F.col("header"))), "header").select("path", "names")
     return {path: names for path, names in sorted(listed.collect()) if is_export(path)}
 
 
