@@ -42,15 +42,16 @@ class Baskets:
     def of(
         cls, lines: DataFrame, key: str = "order_id", by: Sequence[str] = (), block_size: int = BLOCK_SIZE
     ) -> Baskets:
-        """Gather the non-null `item` column of `lines`, which may hold repeats, into baskets."""
+        """Gather `item` into baskets. The `lines` may hold repeats, but no nulls in the columns that are used.
+
+        Baskets are measured before they are cut. If the lines have `is_bulk`, only those where it is true are.
+        """
         basket = [*by, key]
-        lines = lines.select(*basket, "item")
-        blocks_needed = F.ceil(F.approx_count_distinct("item", rsd=0.25) / block_size).cast("int")
-        sizes = lines.groupBy(*basket).agg(blocks_needed.alias("block_count"), F.min(F.hash("item")).alias("offset"))
+        is_bulk = F.col("is_bulk") if "is_bulk" in lines.columns else F.lit(True)
+        small = lines.where(~is_bulk).selectExpr(*basket, "item", "0 AS block", "1 AS block_count")
         blocks = (
-            lookup(lines, sizes.where("block_count > 1"), basket, "left")
-            .withColumn("block", F.expr("zeroifnull(int((bigint(hash(item)) - offset) % block_count))"))
-            .groupBy(*basket, "block", F.expr("coalesce(block_count, 1) AS block_count"))
+            union_all([small, _cut(lines.where(is_bulk).select(*basket, "item"), basket, block_size)])
+            .groupBy(*basket, "block", "block_count")
             .agg(F.sort_array(F.collect_set("item")).alias("items"))
         )
         blocks, found = measured_table(blocks, most_blocks=F.max("block_count"))
@@ -157,6 +158,17 @@ def in_item_order(pairs: DataFrame, first: str = "item_a", second: str = "item_b
     return pairs.withColumns({"item_a": F.least(first, second), "item_b": F.greatest(first, second)})
 
 
+def _cut(lines: DataFrame, basket: list[str], block_size: int) -> DataFrame:
+    """Add each line's `block` and its basket's `block_count`. The item with the least hash goes to block 0."""
+    blocks_needed = F.ceil(F.approx_count_distinct("item", rsd=0.25) / block_size).cast("int")
+    sizes = lines.groupBy(*basket).agg(blocks_needed.alias("block_count"), F.min(F.hash("item")).alias("offset"))
+    return lookup(lines, sizes.where("block_count > 1"), basket, "left").selectExpr(
+        *lines.columns,
+        "zeroifnull(int((bigint(hash(item)) - offset) % block_count)) AS block",
+        "coalesce(block_count, 1) AS block_count",
+    )
+
+
 def _paired(tiles: DataFrame) -> DataFrame:
     firsts = tiles.withColumn("item_a", F.explode("items_a")).drop("items_a")
     return firsts.withColumn("item_b", F.explode("items_b")).drop("items_b")

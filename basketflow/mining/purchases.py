@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.mining.baskets import Baskets
+from basketflow.mining.baskets import BLOCK_SIZE, Baskets
 from basketflow.mining.vocabulary import Vocabulary
-from basketflow.operators.joins import lookup
+from basketflow.operators.joins import lookup, union_all
 from basketflow.operators.selections import FACETS, SelectedSales, Selection
 from basketflow.schema import Layer
 from basketflow.sources.scratch import scratch_table
@@ -36,12 +36,9 @@ class Catalogue:
         return Catalogue(scratch_table(entries), self.vocabulary)
 
     def items_of(self, lines: DataFrame, key: str = "order_id") -> DataFrame:
-        """The `key` and `item` of the lines whose product is known and has a name.
-
-        Repeated lines are dropped before any join. They would compress so well in a shuffle that
-        Spark, which goes by bytes, could overlook a hot key. Two ids of one name still give two rows.
-        """
-        return lookup(lines.select(key, "product_id").distinct(), self.entries, "product_id").drop("product_id")
+        """The `key`, `item` and `is_bulk` of the lines whose product is known and has a name. Rows may repeat."""
+        marked = _with_bulk_marked(lines.select(key, "product_id"), key, self.entries)
+        return lookup(marked, self.entries, "product_id").drop("product_id")
 
 
 def placed_orders(orders: DataFrame) -> DataFrame:
@@ -55,7 +52,7 @@ def placed_orders(orders: DataFrame) -> DataFrame:
 
 
 def purchases(orders: DataFrame, items: DataFrame, catalogue: Catalogue) -> DataFrame:
-    """`order_id`, `item`, `customer_id` and `ordered_at` for each product in a placed order. Rows may repeat."""
+    """The `Catalogue.items_of` the placed orders, with each order's `customer_id` and `ordered_at`."""
     return lookup(catalogue.items_of(items), placed_orders(orders), "order_id")
 
 
@@ -75,11 +72,31 @@ def selection_baskets(silver: Layer[DataFrame], selections: DataFrame) -> tuple[
     """The multi-item baskets of each selection, by `filter_id`. A category filter shrinks the baskets."""
     numbered, vocabulary = _with_item_numbers(silver)
     needed = [name for name in numbered.items.columns if name in ("order_id", "product_id", "item", *FACETS)]
-    selected = SelectedSales.of(numbered._replace(items=numbered.items.select(needed).distinct()), selections, "item")
+    items = _with_bulk_marked(numbered.items.select(needed), "order_id", numbered.products)
+    selected = SelectedSales.of(numbered._replace(items=items), selections, "item", "is_bulk")
     baskets = Baskets.of(selected.sides.lines.where("item IS NOT NULL"), by=["scope"]).multi_item()
     return baskets.grouped_by("filter_id", selected.chosen_orders()), vocabulary
 
 
+def _with_bulk_marked(lines: DataFrame, key: str, products: DataFrame) -> DataFrame:
+    """Add `is_bulk`, which is false where a `key` has too few lines to outgrow one block, and drop bulk repeats.
+
+    The repeated lines of a hot key must go before any join. They compress so well in a shuffle that
+    Spark, which goes by bytes, could overlook the key and leave it to one task.
+    """
+    most_items = F.col("count")
+    if "product_id" in products.columns:
+        rows_per_id = products.where("product_id IS NOT NULL").groupBy("product_id").count()
+        most_items *= F.coalesce(rows_per_id.agg(F.max("count")).scalar(), F.lit(1))
+    bulk = scratch_table(lines.groupBy(key).count().where(most_items > BLOCK_SIZE).select(key))
+    return union_all(
+        [
+            lookup(lines, bulk, key, "left_anti").withColumn("is_bulk", F.lit(False)),
+            lookup(lines, bulk, key, "left_semi").distinct().withColumn("is_bulk", F.lit(True)),
+        ]
+    )
+
+
 def _with_item_numbers(silver: Layer[DataFrame]) -> tuple[Layer[DataFrame], Vocabulary]:
     """The layer with `item` in place of the product names, which the lines or else the products carry."""
     owner = "items" if "product_name" in silver.items.columns else "products"

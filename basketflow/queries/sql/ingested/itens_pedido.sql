@@ -1,4 +1,4 @@
 -- Uses: csv_records
-SELECT cells[1]::BIGINT AS id_pedido, cells[2]::BIGINT AS id_produto, cells[3] AS quantidade, cells[4] AS preco_unitario
+SELECT ids[1] AS id_pedido, ids[2] AS id_produto, cells[3] AS quantidade, cells[4] AS preco_unitario
 FROM csv_records
 WHERE table_name = 'itens_pedido'

@@ -40,8 +40,8 @@ def keep_rules_current(
 
     def apply(batch: DataFrame, label: str) -> None:
         orders_of_batch = runner.rows_for(batch, placed, "order_id")
-        added = lookup(counts.catalogue.items_of(batch), orders_of_batch, "order_id", "left_semi").distinct()
-        held = None
+        lines = lookup(counts.catalogue.items_of(batch), orders_of_batch, "order_id", "left_semi")
+        added, held = lines.select("order_id", "item").distinct(), None
         if store.has(ORDER_MEMBERS):
             held = scratch_table(runner.rows_for(batch, store.read(ORDER_MEMBERS), "order_id"))
             added = added.join(held, added.columns, "left_anti")

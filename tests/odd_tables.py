@@ -46,6 +46,13 @@ FILES = {
         '1,"a,b",Pet,1.5', "", '2,"a""b",NA,', "   ", "3,curta", '4,"aberta,Pet,2', '5,10",x\\,"NaN"', '6,"a"b,"", 7 ',
         "3,curta", "id_produto,nome_produto,categoria,preco", "\t",
     ],
+    ("Clientes.csv", "id_cliente,nome,estado,data_cadastro", "\n"): ["1,Ana,SP,1/5/2022", "1,Ana", ",Lia,RJ,x"],
+    ("Pedidos.csv", "id_pedido,id_cliente,data_pedido,valor_total,status", "\n"): [
+        "1,1,1/2/2024,3,Entregue", '2,NA,25/2/2024,"1,5", ', "3,8,ontem,,Cancelado", "4,1,1/2/2024,3", ",1,,,Entregue",
+    ],
+    ("Itens_Pedido.csv", "id_pedido,id_produto,quantidade,preco_unitario", "\n"): [
+        "1,1,2,1.5", "1,3,1,2e1", "1,3,1,2e1", " 2 ,1,dois,1", "2,3,-1,0.00005", "3,1,1", "3,2,1,4", "4,77,1,1", "9,,1",
+    ],
     ("Tipos [1].csv", 'inteiro,"real",enorme,lógico,vazio,a.b', "\n"): [
         " 1 ,1,9223372036854775807,TRUE,,x", "+2,1e400,9223372036854775808,false,NA,1", "NA,.5,1,null",
     ],

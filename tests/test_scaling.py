@@ -6,6 +6,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from basketflow.mining.baskets import BLOCK_SIZE, Baskets
+from basketflow.mining.purchases import Catalogue
 from basketflow.operators.joins import lookup
 from basketflow.operators.metrics import sales_totals
 from basketflow.operators.model import sales_summary
@@ -68,6 +70,17 @@ def test_copies_of_one_key_in_every_table_are_not_multiplied_out(spark):
     assert sales_totals(sales_summary(silver, "state", "category")).first() == (1, 10**16, 10**16 // 2)
 
 
+def test_no_block_grows_with_a_hot_order_or_with_the_names_of_one_id(spark):
+    products = spark.range(6000).selectExpr("least(id, 3000) AS product_id", "string(id) AS product_name")
+    hot_order = spark.range(90_000).selectExpr("1L AS order_id", "id % 3000 AS product_id")
+    single_lines = spark.range(2999, 3001).selectExpr("id AS order_id", "id AS product_id")
+    lines = Catalogue.of(products).items_of(hot_order.union(single_lines))
+    assert lines.count() == 6001
+    baskets = Baskets.of(lines)
+    assert baskets.blocks.agg(F.max(F.size("items"))).first()[0] <= 2 * BLOCK_SIZE
+    assert_same_rows(baskets.size_counts().drop("pair_count"), [(3000, 2), (1, 1)])
+
+
 def test_groups_are_trimmed_to_their_best_rows_before_the_shuffle(spark, plan_of):
     best = top_k(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 3)
     assert "row_number(), 3, Partial" in plan_of(best)
