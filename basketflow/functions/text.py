@@ -37,6 +37,7 @@ def strip(text: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """The form in which spellings are compared: NFC, lower case, single spaces between words."""
+    # Spark has no function for Unicode normalisation, but it ships ICU for its collations.
     composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
     spaced = F.regexp_replace(F.lower(composed), f"[{WHITE_SPACE}]+", " ")
     return F.when(text.isNotNull(), F.trim(spaced))

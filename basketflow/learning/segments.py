@@ -34,8 +34,8 @@ def customer_segments(counts: DataFrame, k: int = 8, seed: int = 0, max_dimensio
     dimensions = 1 + (found["last"] or 0)
     profile = elementwise("sum(if(slot = {i}, line_count, 0)) / sum(line_count)", dimensions).alias("profile")
     profiles = lookup(counts, slots, "category").groupBy("customer_id").agg(F.sum("line_count").alias("lines"), profile)
-    segments = with_clusters(scratch_table(profiles), "profile", "segment", k, seed, iterations=30)
-    return scratch_table(segments.selectExpr("customer_id", "lines AS line_count", "segment"))
+    segments = with_clusters(scratch_table(profiles), "customer_id", "profile", k, seed, iterations=30)
+    return scratch_table(segments.selectExpr("customer_id", "lines AS line_count", "cluster AS segment"))
 
 
 def segment_centres(counts: DataFrame, segments: DataFrame) -> DataFrame:

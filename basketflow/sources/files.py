@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -52,14 +53,20 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"cannot move {source} to {target}")
 
-    def remove(self, folder: str) -> None:
-        """Remove a folder. Only for folders that the caller has itself made in this run."""
-        self._hadoop.cancelDeleteOnExit(self._path(folder))
-        self._hadoop.delete(self._path(folder), True)
 
-    def remove_at_exit(self, folder: str) -> None:
-        """Like `remove`, but when the application ends."""
-        self._hadoop.deleteOnExit(self._path(folder))
+class TemporaryFolder(FileSystem):
+    """A folder with a fresh name below `parent`, which goes when the application ends. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/table-{uuid.uuid4().hex}"
+        self.make_folder(self.path)
+        self._hadoop.deleteOnExit(self._path(self.path))
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._hadoop.cancelDeleteOnExit(self._path(self.path))
+        self._hadoop.delete(self._path(self.path), True)
 
 
 def literal_path(path: str) -> str:

@@ -13,11 +13,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.sources.files import FileSystem
+from basketflow.sources.files import FileSystem, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,10 +54,10 @@ def scratch_table(rows: DataFrame, partition_by: Sequence[str] = (), session: Sp
     It is read back in `session`, if one is given.
     """
     spark = session or rows.sparkSession
-    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _short_lived.get([]).append(folder)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    FileSystem(spark, path).remove_at_exit(path)
-    _short_lived.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -71,14 +71,14 @@ def measured_table(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame,
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, as a job that never ends must."""
-    made: list[str] = []
+    made: list[TemporaryFolder] = []
     outer = _short_lived.set(made)
     try:
         yield
     finally:
         _short_lived.reset(outer)
-        for path in made:
-            FileSystem(spark, path).remove(path)
+        for folder in made:
+            folder.remove()
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         {
             **local_settings(8),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # The inputs are too small to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # A zone with daylight saving time, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/Santiago",
         }

@@ -183,8 +183,8 @@ def test_forecasts_beat_the_mean(learned, tables):
     assert tables == "odd" or errors[0] < errors[1]
 
 
-def test_what_happens_after_the_cutoff_influences_no_risk_and_no_forecast(spark, learned, tmp_path):
-    risks, folder, _ = learned("cancellation_risk", "odd")
+def test_what_happens_after_the_cutoff_influences_no_model(spark, learned, tmp_path):
+    risks, *_ = learned("cancellation_risk", "odd")
     forecasts, *_ = learned("revenue_forecast", "odd")
     scored, tables = {row[0] for row in risks}, odd_tables.rows()
     cancelled = [
@@ -195,6 +195,11 @@ def test_what_happens_after_the_cutoff_influences_no_risk_and_no_forecast(spark,
     dearer = [(*row[:2], "9", "999") if row[0] in scored else row for row in tables["itens_pedido"]]
     changed = models.revenue_forecast(spark, odd_tables.write(tmp_path / "prices", tables | {"itens_pedido": dearer}))
     assert_same_rows(changed.drop("actual_revenue"), [(*row[:2], row[3]) for row in forecasts])
+    fewer = [row for row in tables["itens_pedido"] if row[0] not in scored]
+    folder = odd_tables.write(tmp_path / "lines", tables | {"itens_pedido": fewer})
+    changed = models.personal_recommendations(spark, folder)
+    recommended, *_ = learned("personal_recommendations", "odd")
+    assert_same_rows(changed.drop("score"), [row[:3] for row in recommended])
 
 
 def test_planted_occasions_come_back_as_themes(spark, store, tmp_path):
