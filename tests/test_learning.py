@@ -202,6 +202,25 @@ def test_what_happens_after_the_cutoff_influences_no_model(spark, learned, tmp_p
     assert_same_rows(changed.drop("score"), [row[:3] for row in recommended])
 
 
+def test_a_shop_with_one_customer_is_enough_to_learn_from(spark, pool, tmp_path):
+    tables = {
+        "clientes": [(1, "Ana", "SP", None)],
+        "produtos": [(1, "Suco", "Bebidas", None), (2, "Bala", "Doces", None)],
+        "pedidos": [(1, 1, "9/1/2024", "2", "Entregue"), (2, 1, "11/1/2024", None, "Cancelado")],
+        "itens_pedido": [(1, 1, "1", "1"), (1, 2, "1", "1")],
+    }
+    folder = odd_tables.write(tmp_path, tables)
+    row_counts = {
+        "customer_segments": 1,
+        "basket_themes": 1,
+        "personal_recommendations": 0,
+        "cancellation_risk": 1,
+        "revenue_forecast": 3,
+    }
+    found = pool.map(lambda name: len(rows_of(getattr(models, name)(spark, folder))), row_counts)
+    assert dict(zip(row_counts, found)) == row_counts
+
+
 def test_planted_occasions_come_back_as_themes(spark, store, tmp_path):
     rows = rows_of(models.basket_themes(spark, odd_tables.write(tmp_path, planted_shop()), store.root, theme_count=3))
     assert sorted(row[0] for row in rows) == list(range(601))
