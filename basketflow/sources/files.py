@@ -19,11 +19,13 @@ class Entry(NamedTuple):
 
 
 class FileSystem:
-    """The file system that holds `location`. Only metadata passes through it, never table rows."""
+    """The file system that holds `location`. Table rows never pass through it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._hadoop = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
@@ -36,6 +38,10 @@ class FileSystem:
         listed = self._hadoop.listStatus(self._path(folder))
         return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in listed)
 
+    def has_entry_starting(self, folder: str, prefix: str) -> bool:
+        """Whether anything in `folder` has a name that starts with `prefix`."""
+        return bool(self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{literal_path(prefix)}*")))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and any missing parents."""
         self._hadoop.mkdirs(self._path(path))
@@ -53,6 +59,11 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"cannot move {source} to {target}")
 
+    def copy_from(self, source: FileSystem, path: str, target: str) -> None:
+        """Copy a file of another file system to this one. An existing target is never replaced."""
+        copy = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(source._hadoop, self._path(path), self._hadoop, self._path(target), False, False, self._settings)
+
 
 class TemporaryFolder(FileSystem):
     """A folder with a fresh name below `parent`, which goes when the application ends. Nothing else is ever removed."""

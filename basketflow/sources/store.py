@@ -5,6 +5,9 @@ folder, `<root>/<table>/<number>-<mode>[-<label>]`, and counts only once Spark h
 complete. A table is its last replacement plus the appends and upserts after it. So a table can be
 replaced by a result computed from itself, and a write that stops midway changes nothing.
 
+So that a table does not fall into ever more pieces, an append or upsert now and then takes in the ones
+just before it that are about its size. Its mode then ends in `+<number>`, the first write it stands for.
+
 A write may carry a label, such as the name of a load. A label is applied once, which makes retries
 safe. A table takes one writer at a time.
 """
@@ -12,6 +15,8 @@ safe. A table takes one writer at a time.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -22,14 +27,16 @@ from pyspark.sql.types import StructType
 from basketflow.operators.joins import lookup, union_all
 from basketflow.schema import column_named
 from basketflow.sources.files import SUCCESS_MARKER, FileSystem, literal_path
-from basketflow.sources.scratch import scratch_folder
+from basketflow.sources.scratch import scratch_folder, small_table
+
+Compaction = Callable[[DataFrame], DataFrame]
 
 DELIVERED_SUFFIX = ".parquet"
 
-# Readers merge upserts into the table. After this many writes, the next upsert does it for them.
-MAX_UNMERGED_WRITES = 16
+# So many writes of about the same size become one. A row is thus rewritten once each time the table grows that much.
+MAX_UNMERGED_WRITES = 8
 
-_WRITE_FOLDER = re.compile(r"(\d+)-(replace|append|upsert)(?:\.(\w+))?(?:-(.+))?")
+_WRITE_FOLDER = re.compile(r"(\d+)-(create|replace|append|upsert)(?:\.(\w+))?(?:\+(\d+))?(?:-(.+))?")
 
 
 class MissingStoreError(FileNotFoundError):
@@ -46,6 +53,7 @@ class _Write(NamedTuple):
     mode: str = "replace"
     key: str | None = None
     label: str | None = None
+    first: int = 0
 
 
 class Store:
@@ -59,6 +67,8 @@ class Store:
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
         self._schemas: dict[str, StructType] = {}
+        self._listed: dict[str, list[_Write]] = {}
+        self._complete: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Store:
@@ -83,34 +93,43 @@ class Store:
         if not writes:
             self.require(name)
             raise MissingTableError(f"table {name} at {self.root} has no write labelled {as_of}")
-        first = writes[0].path
-        if first not in self._schemas:
-            self._schemas[first] = self.spark.read.parquet(literal_path(first)).schema
-        reader = self.spark.read.schema(self._schemas[first])
-        if any(write.mode == "upsert" for write in writes[1:]):
-            return _merged({write: reader.parquet(literal_path(write.path)) for write in writes})
-        return reader.parquet(*(literal_path(write.path) for write in writes))
+        return self._rows_of(writes)
+
+    def create(self, name: str, schema: StructType | str) -> None:
+        """Let a table that does not exist yet be read as empty until its first write."""
+        if not self.has(name):
+            columns = schema if isinstance(schema, str) else schema.simpleString().removeprefix("struct<")[:-1]
+            self._write(name, small_table(self.spark, [], columns), "create", None)
 
     def replace(self, name: str, rows: DataFrame, label: str | None = None) -> None:
         """Replace the table's rows and schema."""
         if not self.applied(name, label):
             self._write(name, rows, "replace", label)
 
-    def append(self, name: str, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows by column name, with nulls for the columns that are not supplied."""
+    def append(self, name: str, rows: DataFrame, label: str | None = None, compact: Compaction | None = None) -> None:
+        """Add rows by column name, with nulls for the columns that are not supplied.
+
+        When several appends become one, `compact` may sort their rows or sum them up.
+        """
         if not self.applied(name, label):
-            self._write(name, self._aligned(name, rows), "append", label)
+            rows, earlier = self._aligned(name, rows), self._due_for_merging(name, "append", None)
+            if earlier:
+                rows = self._rows_of(earlier).unionByName(rows)
+            self._write(name, compact(rows) if compact and earlier else rows, _mode("append", earlier), label)
 
     def upsert(self, name: str, rows: DataFrame, key: str, label: str | None = None) -> None:
         """Like `append`, but the rows take the place of all stored rows with the same `key`, null included."""
-        if self.applied(name, label):
-            return
-        rows = self._aligned(name, rows)
-        if len(self._live_writes(name)) < MAX_UNMERGED_WRITES:
-            self._write(name, rows, f"upsert.{key}", label)
-        else:
-            untouched = lookup(self.read(name), rows.select(key).distinct(), key, "left_anti", match_nulls=True)
-            self._write(name, untouched.unionByName(rows), "replace", label)
+        if not self.applied(name, label):
+            rows, earlier = self._aligned(name, rows), self._due_for_merging(name, "upsert", key)
+            if earlier:
+                keys = rows.select(key).distinct()
+                rows = lookup(self._rows_of(earlier), keys, key, "left_anti", match_nulls=True).unionByName(rows)
+            self._write(name, rows, _mode(f"upsert.{key}", earlier), label)
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of the writes that the table no longer consists of, whose data files may be expired."""
+        live = self._live_writes(name)
+        return [write.path for write in self._writes(name) if live and write < live[-1] and write not in live]
 
     def applied(self, name: str, label: str | None) -> bool:
         """Whether a write with this label has completed on the table."""
@@ -128,10 +147,32 @@ class Store:
         """Where another system delivers a table, as one Parquet file or a folder of them."""
         return f"{self.root}/{name}{DELIVERED_SUFFIX}"
 
+    def _rows_of(self, writes: list[_Write]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema_of(writes[0]))
+        if any(write.mode == "upsert" for write in writes[1:]):
+            return _merged({write: reader.parquet(literal_path(write.path)) for write in writes})
+        return reader.parquet(*(literal_path(write.path) for write in writes))
+
+    def _schema_of(self, write: _Write) -> StructType:
+        if write.path not in self._schemas:
+            self._schemas[write.path] = self.spark.read.parquet(literal_path(write.path)).schema
+        return self._schemas[write.path]
+
+    def _due_for_merging(self, name: str, mode: str, key: str | None) -> list[_Write]:
+        """The latest writes that the next one of their kind takes in, as a carry does in counting."""
+        alike = list(takewhile(lambda write: (write.mode, write.key) == (mode, key), self._live_writes(name)[::-1]))
+        spans, taken = [write.number - write.first + 1 for write in alike], 0
+        while True:
+            peers = list(takewhile(lambda span: span < 2 * (1 + sum(spans[:taken])), spans[taken:]))
+            if len(peers) + 1 < MAX_UNMERGED_WRITES:
+                return alike[:taken][::-1]
+            taken += len(peers)
+
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
-        if not self.has(name):
+        writes = self._live_writes(name)
+        if not writes or writes[0].mode == "create":
             return rows
-        schema = self.read(name).schema
+        schema = self._schema_of(writes[0])
         if rows.schema.simpleString() == schema.simpleString():
             return rows
         unknown = [column for column in rows.columns if column not in schema.names]
@@ -147,24 +188,27 @@ class Store:
         suffix = "" if label is None else f"-{quote(label, safe='')}"
         path = f"{self.location(name)}/{number:08d}-{mode}{suffix}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._schemas[path] = rows.schema
+        self._schemas[path] = rows.schema.toNullable()
+        self._listed[name].append(_parsed(path))
 
     def _writes(self, name: str) -> list[_Write]:
-        folder = self.location(name)
-        matches = (_WRITE_FOLDER.fullmatch(entry.name) for entry in self._files.entries(folder))
-        return sorted(
-            _Write(int(match[1]), f"{folder}/{match[0]}", match[2], match[3], match[4] and unquote(match[4]))
-            for match in matches
-            if match
-        )
+        """All writes, complete or not. The folder is listed again only when one has been added from elsewhere."""
+        folder, known = self.location(name), self._listed.get(name)
+        if not known or self._files.has_entry_starting(folder, f"{known[-1].number + 1:08d}-"):
+            found = (_parsed(f"{folder}/{entry.name}") for entry in self._files.entries(folder))
+            self._listed[name] = sorted(filter(None, found))
+        return self._listed[name]
 
     def _is_complete(self, write: _Write) -> bool:
-        return self._files.exists(f"{write.path}/{SUCCESS_MARKER}")
+        if write.path not in self._complete and self._files.exists(f"{write.path}/{SUCCESS_MARKER}"):
+            self._complete.add(write.path)
+        return write.path in self._complete
 
     def _live_writes(self, name: str, as_of: str | None = None) -> list[_Write]:
         live: list[_Write] = []
         for write in reversed(self._writes(name)):
-            if (live or as_of in (None, write.label)) and self._is_complete(write):
+            wanted = write.number < live[0].first and write.mode != "create" if live else as_of in (None, write.label)
+            if wanted and self._is_complete(write):
                 live.insert(0, write)
                 if write.mode == "replace":
                     return live
@@ -173,6 +217,17 @@ class Store:
         return live
 
 
+def _mode(kind: str, taken_in: list[_Write]) -> str:
+    return f"{kind}+{taken_in[0].first}" if taken_in else kind
+
+
+def _parsed(path: str) -> _Write | None:
+    if not (match := _WRITE_FOLDER.fullmatch(path.rpartition("/")[2])):
+        return None
+    number, mode, key, first, label = match.groups()
+    return _Write(int(number), path, mode, key, label and unquote(label), int(first or number))
+
+
 def _merged(parts: dict[_Write, DataFrame]) -> DataFrame:
     """The rows of all writes, without those whose key is in a later upsert."""
     numbered = {write: part.withColumn("_write", F.lit(write.number)) for write, part in parts.items()}

@@ -100,3 +100,16 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_merged_appends_keep_their_rows_and_labels_and_list_what_they_supersede(store, frame, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UNMERGED_WRITES", 2)
+    store.create("people", PEOPLE)
+    assert store.read("people").columns == ["id", "name"]
+    for number in range(5):
+        store.append("people", frame(PEOPLE, [(number, "a")]), str(number))
+    reopened = Store(store.spark, store.root)
+    assert_same_rows(reopened.read("people", as_of="2"), [(number, "a") for number in range(3)])
+    assert len(reopened.superseded("people")) == 4 and reopened.applied("people", "0")
+    reopened.append("people", frame(PEOPLE, [(5, "a")]))
+    assert_same_rows(store.read("people"), [(number, "a") for number in range(6)])
