@@ -3,6 +3,8 @@
 A basket is held as blocks of about `BLOCK_SIZE` items. Nearly all baskets are one block, and are
 paired up where they lie. A larger one is cut by hash into several, and each combination of two
 blocks is paired in a task of its own. So no row and no task grows with the largest basket.
+
+Giant baskets are not paired up in full when a pair has to occur more than once; see `Giants`.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.joins import lookup, spread, union_all
-from basketflow.operators.ordering import top_k
 from basketflow.sources.scratch import measured_table, scratch_table
 
 BLOCK_SIZE = 256
@@ -72,6 +73,10 @@ class Baskets:
         """The baskets with two or more items."""
         return self.where("size(items) > 1 OR block_count > 1")
 
+    def only(self, items: DataFrame) -> Baskets:
+        """The baskets cut down to those values of `item` that are listed for their group."""
+        return Baskets.of(lookup(self.members(), items, [*self.by, "item"], "left_semi"), self.key, self.by)
+
     def members(self) -> DataFrame:
         """One row per basket and `item`."""
         return self.blocks.select(*self.by, self.key, F.explode("items").alias("item"))
@@ -116,41 +121,89 @@ class Baskets:
         return _paired(tiles.select(*self.by, "items_a", "items_b"))
 
     def pair_counts(self, min_count: int = 1) -> DataFrame:
-        """Per group, the pairs that share at least `min_count` baskets, with their exact `pair_count`.
+        """Per group, the pairs that share at least `min_count` baskets, with their exact `pair_count`."""
+        if min_count == 1 or self.most_blocks < GIANT_BLOCKS:
+            return _counted(self.pairs()).where(F.col("pair_count") >= min_count)
+        giants = Giants.of(self.where(_is_giant()).members(), self.key, self.by, min_count)
+        return giants.added_to(self.where(~_is_giant()).pairs().withColumn("pair_count", F.lit(1)))
+
+    def pair_counts_with(self, others: Baskets, min_count: int = 1) -> DataFrame:
+        """Like `pair_counts`, for the pairs of `pairs_with`."""
+        if min_count == 1 or max(self.most_blocks, others.most_blocks) < GIANT_BLOCKS:
+            return _counted(self.pairs_with(others)).where(F.col("pair_count") >= min_count)
+        basket = [*self.by, self.key]
+        large = union_all(side.blocks.where(_is_giant()).select(*basket) for side in (self, others))
+        large = scratch_table(large.distinct())
 
-        A pair that needs two baskets must occur outside the largest one. So a giant basket is not
-        paired up at all: the pairs found elsewhere are looked up in it.
-        """
-        if min_count > 1 and self.most_blocks >= GIANT_BLOCKS:
-            giants, rest = self._giants_and_rest()
-            counts = giants._added_to(rest.pair_counts())
-        else:
-            counts = self.pairs().groupBy(*self.by, *PAIR).agg(F.count("*").alias("pair_count"))
-        return counts.where(F.col("pair_count") >= min_count)
+        def both_sides(how: str) -> list[Baskets]:
+            return [replace(side, blocks=lookup(side.blocks, large, basket, how)) for side in (self, others)]
+
+        ours, theirs = (Giants.of(side.members(), self.key, self.by, min_count) for side in both_sides("left_semi"))
+        return ours.added_to(Baskets.pairs_with(*both_sides("left_anti")).withColumn("pair_count", F.lit(1)), theirs)
 
     def with_pair_counts(self, pairs: DataFrame) -> DataFrame:
-        """Add the `pair_count`, possibly 0, to rows that have the `by` columns and `item_a` < `item_b`."""
-        giants, rest = self._giants_and_rest() if self.most_blocks >= GIANT_BLOCKS else (None, self)
-        counts = lookup(pairs, scratch_table(rest.pair_counts()), [*self.by, *PAIR], "left").fillna(0, ["pair_count"])
-        return giants._added_to(counts) if giants else counts
+        """Add the `pair_count`, possibly 0, to rows that have the `by` columns and `item_a` < `item_b`.
 
-    def _giants_and_rest(self) -> tuple[Baskets, Baskets]:
-        """Each group's largest basket, if it is a giant, and all the others."""
-        basket = [*self.by, self.key]
-        giants = self.blocks.where(F.col("block_count") >= GIANT_BLOCKS)
-        largest = top_k(giants, self.by, [F.desc("block_count"), self.key], 1).select(*basket)
-        return (
-            replace(self, blocks=lookup(giants, largest, basket, "left_semi")),
-            replace(self, blocks=lookup(self.blocks, largest, basket, "left_anti")),
-        )
+        Ordinary baskets are cut down to the items asked for before they are paired. In giants the pairs are looked up.
+        """
+        pairs, pair = scratch_table(pairs), [*self.by, *PAIR]
+        items = pairs.select(*self.by, F.explode(F.array(*PAIR)).alias("item")).distinct()
+        met = self.where(~_is_giant()).only(items).pairs()
+        if self.most_blocks >= GIANT_BLOCKS:
+            firsts, seconds = (self.where(_is_giant()).members().withColumnRenamed("item", side) for side in PAIR)
+            with_first = lookup(pairs.select(*pair).distinct(), firsts, [*self.by, "item_a"])
+            with_both = lookup(with_first, seconds, [*self.by, self.key, "item_b"], "left_semi")
+            met = met.unionByName(with_both.select(*pair))
+        return lookup(pairs, _counted(met), pair, "left").fillna(0, ["pair_count"])
 
-    def _added_to(self, counts: DataFrame) -> DataFrame:
-        """Raise the count of the pairs that a group's basket holds. There must be at most one basket per group."""
-        for side in PAIR:
-            held = self.members().selectExpr(*self.by, f"item AS {side}", f"1 AS has_{side}")
-            counts = lookup(counts, held, [*self.by, side], "left")
-        raised = counts.withColumn("pair_count", F.expr("pair_count + zeroifnull(has_item_a * has_item_b)"))
-        return raised.drop("has_item_a", "has_item_b")
+
+@dataclass(frozen=True)
+class Giants:
+    """Baskets that are too large to pair up, ready to be counted into pairs that need `min_count` baskets.
+
+    A pair that occurs in no ordinary basket needs that many giants, and so do both its items. Only such
+    `common` items are paired. A pair with a `rare` item is looked up in the few giants that hold that item.
+    """
+
+    members: DataFrame
+    common: Baskets
+    rare: DataFrame
+    min_count: int
+
+    @classmethod
+    def of(cls, members: DataFrame, key: str, by: Sequence[str], min_count: int) -> Giants:
+        """From one row per giant basket and `item`."""
+        item = [*by, "item"]
+        holders = members.groupBy(*item).agg((F.count("*") >= min_count).alias("is_common"))
+        marked = scratch_table(lookup(members, holders, item))
+        rare = marked.where("NOT is_common").groupBy(*item).agg(F.collect_list(key).alias("holders"))
+        return cls(marked.drop("is_common"), Baskets.of(marked.where("is_common"), key, by), rare, min_count)
+
+    def added_to(self, ordinary: DataFrame, partners: Giants | None = None) -> DataFrame:
+        """The pairs that reach `min_count` once the giants are added to the `pair_count` values in `ordinary`.
+
+        With `partners`, `item_a` comes from these giants and `item_b` from theirs with the same key.
+        """
+        by, key = self.common.by, self.common.key
+        listed = self.common.pairs_with(partners.common) if partners else self.common.pairs()
+        counts = union_all([ordinary, listed.withColumn("pair_count", F.lit(1))])
+        counts = counts.groupBy(*by, *PAIR).agg(F.sum("pair_count").alias("pair_count"))
+
+        sides = dict(zip(PAIR, (self, partners or self)))
+        for side, giants in sides.items():
+            counts = lookup(counts, giants.rare.toDF(*by, side, f"{side}_holders"), [*by, side], "left")
+        questions = counts.selectExpr(
+            *by,
+            *PAIR,
+            "pair_count",
+            "if(item_a_holders IS NULL, 'item_a', 'item_b') AS side",
+            "if(item_a_holders IS NULL, item_a, item_b) AS item",
+            f"explode_outer(coalesce(item_a_holders, item_b_holders)) AS {key}",
+        )
+        held = union_all(sides[side].members.selectExpr("*", f"'{side}' AS side", "1 AS held") for side in PAIR)
+        answers = lookup(questions, held, [*by, key, "side", "item"], "left").groupBy(*by, *PAIR)
+        totals = answers.agg((F.first("pair_count") + F.count("held")).alias("pair_count"))
+        return totals.where(F.col("pair_count") >= self.min_count)
 
 
 def in_item_order(pairs: DataFrame, first: str = "item_a", second: str = "item_b") -> DataFrame:
@@ -158,6 +211,14 @@ def in_item_order(pairs: DataFrame, first: str = "item_a", second: str = "item_b
     return pairs.withColumns({"item_a": F.least(first, second), "item_b": F.greatest(first, second)})
 
 
+def _is_giant() -> Column:
+    return F.col("block_count") >= GIANT_BLOCKS
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("pair_count"))
+
+
 def _cut(lines: DataFrame, basket: list[str], block_size: int) -> DataFrame:
     """Add each line's `block` and its basket's `block_count`. The item with the least hash goes to block 0."""
     blocks_needed = F.ceil(F.approx_count_distinct("item", rsd=0.25) / block_size).cast("int")

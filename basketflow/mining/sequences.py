@@ -26,13 +26,7 @@ def next_order_rules(purchases: DataFrame, min_support: int = MIN_SUPPORT) -> Da
     baskets = Baskets.of(dated)
     followed = lookup(baskets.blocks, in_time.rows.select("order_id", "next_order").dropna(), "order_id")
     earlier = replace(baskets, blocks=scratch_table(followed.withColumn("order_id", F.col("next_order"))))
-    counts = (
-        earlier.pairs_with(baskets)
-        .toDF(*RULE)
-        .groupBy(*RULE)
-        .agg(F.count("*").alias("transition_count"))
-        .where(F.col("transition_count") >= min_support)
-    )
+    counts = earlier.pair_counts_with(baskets, min_support).toDF(*RULE, "transition_count")
     rules = lookup(counts, earlier.item_counts().withColumnRenamed("item", "antecedent"), "antecedent", "left")
     return rules.select(*RULE, "transition_count", percent("transition_count", "basket_count").alias("confidence_pct"))
 

@@ -1,20 +1,20 @@
-"""The counts behind the rules, in a form that further orders and lines can be added to.
+"""The counts behind the rules, as changes that only have to be added up, so that a load writes what it touches.
 
-One table holds them all, so that they change together. `baskets` counts the baskets of a pair on a
-row with `item_a` and `item_b`, those of an item on a row with `item_a` only, and all baskets on the
-row with neither.
+One table holds them all, so that they change together. `baskets` counts the baskets of a pair on a row with `item_a`
+and `item_b`, those of an item on a row with `item_a` only, and all baskets on a row with neither.
 
-As in `Baskets.pair_counts`, one giant basket is never paired up. The row of all baskets names it as
-`giant`, and the row of each of its items says whether the item was `paired` with the others before
-the basket grew that large.
+The pairs of giant baskets are not tallied, and those of a basket that grows into one are taken back. Instead the rows of
+a giant's items name it in `giant`. Its pairs are derived from those when the tallies are read, for any threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.mining.baskets import BLOCK_SIZE, GIANT_BLOCKS, PAIR, Baskets, in_item_order
+from basketflow.mining.baskets import BLOCK_SIZE, GIANT_BLOCKS, PAIR, Baskets, Giants, in_item_order
 from basketflow.mining.rules import rules_from_counts
 from basketflow.operators.joins import lookup, union_all
 from basketflow.sources.scratch import measured_table
@@ -22,55 +22,56 @@ from basketflow.sources.scratch import measured_table
 GIANT_SIZE = BLOCK_SIZE * GIANT_BLOCKS
 
 
-def updated(tallies: DataFrame | None, added: DataFrame, held: DataFrame | None, min_support: int) -> DataFrame:
-    """The tallies after distinct rows of `order_id` and `item` are `added` to baskets that `held` others."""
-    members = union_all(rows.withColumn("is_new", F.lit(rows is added)) for rows in (added, held) if rows is not None)
-    # A basket starts to count, with all its members, when it gets its second one.
-    sizes = members.groupBy("order_id").agg(F.count("*").alias("size"), F.expr("count_if(NOT is_new) < 2 AS starts"))
-    largest = F.expr(f"max_by(order_id, if(size >= {GIANT_SIZE}, size, NULL))")
-    counted, found = measured_table(sizes.where("size > 1"), largest=largest)
-    giant = None if tallies is None else _giant_of(tallies)
-    if giant is None and min_support > 1:
-        giant = found["largest"]
-    giant = F.lit(giant).cast(added.schema["order_id"].dataType)
-    in_giant = F.col("order_id").eqNullSafe(giant)
-
-    additions = Baskets.of(added.where(~in_giant))
-    pairs = [additions.pairs()]
+def changes(added: DataFrame, held: DataFrame | None, key: str = "order_id", by: Sequence[str] = ()) -> DataFrame:
+    """What the tallies gain when distinct rows of `key` and `item` are `added` to baskets that `held` others."""
+    basket = [*by, key]
+    sides = [added] if held is None else [added, held]
+    members = union_all(rows.select(*basket, "item", F.lit(rows is added).alias("is_new")) for rows in sides)
+    sizes = members.groupBy(*basket).agg(F.count("*").alias("size"), F.count_if(~F.col("is_new")).alias("before"))
+    is_giant, was_giant = (F.col(size) >= GIANT_SIZE for size in ("size", "before"))
+    outgrown = is_giant & ~was_giant & ~F.col("is_new")
+    members, found = measured_table(lookup(members, sizes.where("size > 1"), basket), outgrown=F.count_if(outgrown))
+    members = members.withColumn("is_bulk", F.col("size") > BLOCK_SIZE)
+
+    additions = Baskets.of(members.where(~is_giant & F.col("is_new")), key, by)
+    pairs = [additions.pairs().withColumn("baskets", F.lit(1))]
     if held is not None:
-        pairs.append(in_item_order(additions.pairs_with(Baskets.of(held.where(~in_giant)))))
-    changes = [
-        union_all(pairs).withColumn("baskets", F.lit(1)),
-        lookup(members, counted, "order_id").select(
-            F.col("item").alias("item_a"),
-            F.expr("int(is_new OR starts) AS baskets"),
-            F.when(in_giant, ~F.col("is_new")).alias("paired"),
-        ),
-        counted.agg(F.count_if("starts").alias("baskets"), giant.alias("giant")),
-    ]
-    return (
-        union_all(changes if tallies is None else [tallies, *changes])
-        .groupBy(*PAIR)
-        .agg(F.sum("baskets").alias("baskets"), F.bool_and("paired").alias("paired"), F.max("giant").alias("giant"))
+        earlier = Baskets.of(members.where(~is_giant & ~F.col("is_new")), key, by)
+        pairs.append(in_item_order(additions.pairs_with(earlier)).withColumn("baskets", F.lit(1)))
+    if found["outgrown"]:
+        pairs.append(Baskets.of(members.where(outgrown), key, by).pairs().withColumn("baskets", F.lit(-1)))
+
+    # A basket starts to count, with all its members, when it gets its second one.
+    counts_now = F.expr("is_new OR before < 2")
+    items = members.where(counts_now | outgrown).select(
+        *by,
+        F.col("item").alias("item_a"),
+        counts_now.cast("int").alias("baskets"),
+        F.when(is_giant, F.col(key)).alias("giant"),
     )
+    started = sizes.where("size > 1 AND before < 2").select(*by, F.lit(1).alias("baskets"))
+    return summed(union_all([*pairs, items, started]))
+
+
+def summed(tallies: DataFrame) -> DataFrame:
+    """The same tallies in as few rows as possible."""
+    return tallies.groupBy(*tallies.drop("baskets").columns).agg(F.sum("baskets").alias("baskets"))
+
+
+def pair_counts(tallies: DataFrame, min_count: int, by: Sequence[str] = ()) -> DataFrame:
+    """What `Baskets.pair_counts` would find in all the baskets that have been tallied."""
+    pairs = tallies.where("item_b IS NOT NULL").selectExpr(*by, *PAIR, "baskets AS pair_count")
+    giants = tallies.where("giant IS NOT NULL").selectExpr(*by, "giant", "item_a AS item")
+    if not giants.isEmpty():
+        return Giants.of(giants, "giant", by, min_count).added_to(pairs)
+    return pairs.groupBy(*by, *PAIR).agg(F.sum("pair_count").alias("pair_count")).where(f"pair_count >= {min_count}")
 
 
 def rules_of(tallies: DataFrame, min_support: int) -> DataFrame:
     """The rules that `mine_rules` would find in all the baskets that have been tallied."""
-    items = tallies.where("item_a IS NOT NULL AND item_b IS NULL").withColumnRenamed("item_a", "item")
-    pairs = tallies.where("item_b IS NOT NULL").selectExpr(*PAIR, "baskets AS pair_count")
-    if _giant_of(tallies) is not None:
-        for side in PAIR:
-            marks = items.where("paired IS NOT NULL").selectExpr(f"item AS {side}", f"paired AS {side}_paired")
-            pairs = lookup(pairs, marks, side, "left")
-        uncounted = "int(item_a_paired) * int(item_b_paired) <=> 0"
-        pairs = pairs.selectExpr(*PAIR, f"pair_count + int({uncounted}) AS pair_count")
+    items = tallies.where("item_a IS NOT NULL AND item_b IS NULL").groupBy(F.col("item_a").alias("item"))
     return rules_from_counts(
-        pairs.where(F.col("pair_count") >= min_support),
-        items.selectExpr("item", "baskets AS basket_count"),
-        tallies.where("item_a IS NULL").selectExpr("baskets AS total_baskets"),
+        pair_counts(tallies, min_support),
+        items.agg(F.sum("baskets").alias("basket_count")),
+        tallies.where("item_a IS NULL").agg(F.sum("baskets").alias("total_baskets")),
     )
-
-
-def _giant_of(tallies: DataFrame) -> int | None:
-    return tallies.where("item_a IS NULL").select("giant").collect()[0].giant

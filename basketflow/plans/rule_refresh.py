@@ -19,14 +19,11 @@ RULES = "rules"
 
 UNDATED_LOAD = "undated"
 
-_PUBLISHED_SCHEMA = (
-    "load_name string, antecedent string, consequent string, "
-    "pair_count bigint, support_pct double, confidence_pct double"
-)
+RULE_SCHEMA = "antecedent string, consequent string, pair_count bigint, support_pct double, confidence_pct double"
 
 
 class RuleCounts:
-    """The stored tallies behind the stored rule table. A store must keep to one `min_support`."""
+    """The stored tallies behind the stored rule table. They do not depend on `min_support`, which may change."""
 
     def __init__(self, store: Store, products: DataFrame, min_support: int = MIN_SUPPORT):
         self.store = store
@@ -40,8 +37,7 @@ class RuleCounts:
         adds to orders of earlier loads, `held` has what those orders held, and `added` only the rest.
         """
         if not self.store.applied(COUNTS, load_name):
-            so_far = self.store.read(COUNTS) if self.store.has(COUNTS) else None
-            self.store.replace(COUNTS, tallies.updated(so_far, added, held, self.min_support), load_name)
+            self.store.append(COUNTS, tallies.changes(added, held), load_name, compact=tallies.summed)
         if not self.store.applied(RULES, load_name):
             rules = tallies.rules_of(self.store.read(COUNTS, as_of=load_name), self.min_support)
             self.store.replace(RULES, self.catalogue.vocabulary.decode(rules.select(*RULE_COLUMNS), *RULE), load_name)
@@ -53,7 +49,7 @@ def load_by_year(counts: RuleCounts, orders: DataFrame, items: DataFrame) -> Dat
     Loads that were finished before are passed over, so a stopped run goes on with the first unfinished one.
     """
     spark = counts.store.spark
-    published = [small_table(spark, [], _PUBLISHED_SCHEMA)]
+    published = [small_table(spark, [], f"load_name string, {RULE_SCHEMA}")]
     with short_lived_tables(spark):
         lines = purchases(orders, items, counts.catalogue).selectExpr("order_id", "item", "year(ordered_at) AS year")
         members = scratch_table(lines.distinct(), partition_by=["year"])
