@@ -16,6 +16,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Units of weight, volume, length and count on a pack.
+UNITS = ("mg", "g", "kg", "ml", "l", "mm", "cm", "m", "un")
+
 
 def repair_accents(text: Column, repairs: Sequence[tuple[str, str]] = ACCENT_REPAIRS) -> Column:
     """Apply each replacement in turn. The last default one is lossy: it turns 'PÃO' into 'PáO'."""
@@ -46,3 +49,9 @@ def fold(text: Column) -> Column:
 def trigrams(text: Column) -> Column:
     """The distinct overlapping runs of three code points; none for shorter text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+
+
+def pack_sizes(name: Column) -> Column:
+    """The numbers in a product name, each with its unit, in one spelling: 'Arroz 1,5 KG x2' gives '1.5kg 2'."""
+    sizes = F.regexp_extract_all(fold(name), F.lit(rf"\d+(?:[.,]\d+)*(?: ?(?:{'|'.join(UNITS)})(?!\p{{L}}))?"), 0)
+    return F.array_join(F.transform(sizes, lambda size: F.translate(size, ", ", ".")), " ")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.numbers import at_least, ratio
-from basketflow.functions.text import fold, trigrams
+from basketflow.functions.text import fold, pack_sizes, trigrams
 from basketflow.mining.baskets import PAIR, Baskets, in_item_order
 from basketflow.mining.vocabulary import Vocabulary
 from basketflow.operators.joins import lookup, spread, union_all
@@ -78,6 +78,15 @@ def similar_spellings(names: Vocabulary, min_similarity: Fraction, bands: int =
     return union_all([same, in_item_order(alike).select(*same.columns)])
 
 
+def same_articles(names: Vocabulary, min_similarity: Fraction) -> DataFrame:
+    """The pairs of `similar_spellings` that also agree in all numbers and units, which 500g and 5kg do not."""
+    pairs = similar_spellings(names, min_similarity)
+    sizes = names.entries.select("item", pack_sizes(F.col("name")))
+    for side in PAIR:
+        pairs = lookup(pairs, sizes.toDF(side, f"{side}_sizes"), side)
+    return pairs.where("item_a_sizes = item_b_sizes").select(*PAIR)
+
+
 def _possible_pairs(lists: DataFrame, min_similarity: Fraction, min_buyers: int) -> DataFrame:
     """The pairs, rarer item first, that would be similar if they shared every buyer after their last early meeting."""
     meetings = min(2, ceil(min_buyers * min_similarity))

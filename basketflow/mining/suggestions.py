@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.mining.rules import RULE, by_confidence
-from basketflow.operators.joins import lookup, task_count, union_all
+from basketflow.operators.joins import lookup, spread, task_count, union_all
 from basketflow.operators.ordering import SortedRuns, top_k, with_sort_key
 from basketflow.sources.scratch import scratch_table
 
@@ -53,20 +53,25 @@ class RuleIndex:
         return explained.select(owner, "rank", "consequent", "antecedent", "confidence_pct")
 
     def _further_pages(self, owned: DataFrame, so_far: DataFrame, owner: str, k: int) -> DataFrame:
-        """The rules beyond the first page that beat an owner's `k`-th suggestion so far.
+        """The rules beyond the first page that beat an owner's `k`-th suggestion so far."""
+        pages = self.rules.selectExpr(*RULE, "priority", f"place DIV {self.page_size} AS page")
+        wanted = self._page_requests(owned, so_far, owner, k)
+        return lookup(wanted, pages, ["antecedent", "page"]).where("priority < to_beat")
+
+    def _page_requests(self, owned: DataFrame, so_far: DataFrame, owner: str, k: int) -> DataFrame:
+        """Each `page` after the first that exists and that an owner must read, with the priority `to_beat`.
 
         Ahead of a rule that matters stand only owned items and better suggestions, which bounds the depth.
         """
         depths = owned.groupBy(owner).agg((F.count("*") + k - 1).alias("depth"))
         to_beat = so_far.where(F.col("rank") == k).selectExpr(owner, "priority AS to_beat")
         limits = depths.join(to_beat, owner, "left").withColumn("to_beat", F.coalesce("to_beat", F.lit(_UNLIMITED)))
-        next_up = self.rules.where(F.col("place") == self.page_size).select("antecedent", "priority")
-        unfinished = lookup(lookup(owned, next_up, "antecedent"), limits, owner)
-        wanted = unfinished.where(f"priority < to_beat AND depth > {self.page_size}").selectExpr(
-            owner, "antecedent", "to_beat", f"explode(sequence(1, (depth - 1) DIV {self.page_size})) AS page"
-        )
-        pages = self.rules.selectExpr(*RULE, "priority", f"place DIV {self.page_size} AS page")
-        return lookup(wanted, pages, ["antecedent", "page"]).where("priority < to_beat")
+        unread = self.rules.where(F.col("place") >= self.page_size).groupBy("antecedent")
+        unread = unread.agg(F.min("priority").alias("priority"), F.max("place").alias("last_place"))
+        unfinished = lookup(lookup(owned, unread, "antecedent"), limits, owner)
+        unfinished = spread(unfinished.where(f"priority < to_beat AND depth > {self.page_size}"), owner, "antecedent")
+        last_page = f"least(depth - 1, last_place) DIV {self.page_size}"
+        return unfinished.selectExpr(owner, "antecedent", "to_beat", f"explode(sequence(1, {last_page})) AS page")
 
 
 def _best(triggered: DataFrame, owned: DataFrame, owner: str, k: int) -> DataFrame:

@@ -100,7 +100,7 @@ def article_rules(
 ) -> DataFrame:
     """The association rules with all spellings of an article counted as one, under the first of them."""
     inputs = Inputs(spark, folder)
-    spellings = similarity.similar_spellings(inputs.catalogue.vocabulary, min_similarity).drop("similarity")
+    spellings = similarity.same_articles(inputs.catalogue.vocabulary, min_similarity)
     articles = inputs.catalogue.merged(network.families(spellings))
     found = mine_rules(Baskets.of(purchases(inputs.orders, inputs.items, articles)), min_support)
     return inputs.named(found.select(*RULE_COLUMNS), *RULE)

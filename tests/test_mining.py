@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from basketflow.mining import network, tallies
 from basketflow.mining.baskets import GIANT_BLOCKS, Baskets
 from basketflow.mining.rules import mine_rules
-from basketflow.mining.similarity import shared_buyers
+from basketflow.mining.similarity import same_articles, shared_buyers
 from basketflow.mining.suggestions import RuleIndex
-from basketflow.queries import patterns
+from basketflow.mining.vocabulary import Vocabulary
+from basketflow.operators.joins import union_all
+from basketflow.queries import patterns, streams
+from basketflow.queries.rules import association_rules, incremental_rule_refresh
+from basketflow.sources.scratch import scratch_table
 from tests import odd_tables
 from tests.support import assert_same_rows, defined, rows_of
 
@@ -67,19 +71,52 @@ def test_an_order_that_holds_a_huge_catalogue_is_never_paired_up(spark):
     assert_same_rows(rules.select("antecedent", "consequent", "pair_count"), neighbours)
 
 
-def test_tallies_stay_exact_while_baskets_grow_into_giants(frame, monkeypatch):
+def test_only_the_items_that_giants_share_are_paired(spark, monkeypatch):
+    listed, pairs = [], Baskets.pairs
+    monkeypatch.setattr(Baskets, "pairs", lambda baskets: listed.append(pairs(baskets)) or listed[-1])
+    overlapping_by_ten = spark.range(12_000).selectExpr("id DIV 4000 AS order_id", "id - 10 * (id DIV 4000) AS item")
+    assert Baskets.of(overlapping_by_ten).pair_counts(2).count() == 2 * 45
+    assert sum(rows.count() for rows in listed) == 45 + 190 + 45
+
+
+def test_three_giant_orders_give_exact_rules_in_every_job(spark, pool, tmp_path):
+    size = 100_000
+    baskets = {order: [0, 1, *range(order * size, (order + 1) * size - 2)] for order in (1, 2, 3)}
+    baskets |= {4: [size, size + 1, 2 * size], 5: [2 * size + 1]}
+    tables = {
+        "produtos": [(item, str(item), None, None) for item in set().union(*baskets.values())],
+        "pedidos": [(order, 1, f"{order}/1/{2023 + order // 3}", None, "Entregue") for order in baskets],
+        "itens_pedido": [(order, item, None, None) for order, items in baskets.items() for item in items],
+    }
+    folder = odd_tables.write(tmp_path, tables)
+    jobs = association_rules, streams.stream_association_rules, incremental_rule_refresh, patterns.next_order_rules
+    batch, streamed, refreshed, following = pool.map(lambda job: rows_of(job(spark, folder)), jobs)
+
+    expected = [("0", "1", 3, 75.0, 100.0), ("1", "0", 3, 75.0, 100.0)]
+    expected += [("100000", "100001", 2, 50.0, 100.0), ("100001", "100000", 2, 50.0, 100.0)]
+    assert_same_rows(batch, expected)
+    assert_same_rows(streamed, expected)
+    first_year = [("2023", *pair, 2, 100.0, 100.0) for pair in ("01", "10")]
+    assert_same_rows(refreshed, first_year + [("2024", *rule) for rule in expected])
+    transitions = [(*pair, 2) for pair in product("01", ["0", "1", "200000"])]
+    transitions += [("100000", "200001", 2), ("100001", "200001", 2)]
+    assert_same_rows([rule[:3] for rule in following], transitions)
+
+
+def test_tallies_stay_exact_at_any_threshold_while_baskets_grow_into_giants(frame, monkeypatch):
     monkeypatch.setattr(tallies, "GIANT_SIZE", 45)
     schema, chance = "order_id bigint, item bigint", random.Random(9)
     members = [(order, item) for (shop, order), items in random_baskets(9).items() if shop == 1 for item in items]
     chance.shuffle(members)
-    so_far, held = None, []
+    loads, held = [], []
     for load in range(3):
-        added = members[load::3]
-        so_far = tallies.updated(so_far, frame(schema, added), frame(schema, held), 2).checkpoint()
-        held += added
-    assert so_far.where("item_a IS NULL").first().giant == 0
-    assert {row.paired for row in so_far.collect()} == {True, False, None}
-    assert_same_rows(tallies.rules_of(so_far, 2), mine_rules(Baskets.of(frame(schema, members))))
+        loads.append(tallies.changes(frame(schema, members[load::3]), frame(schema, held)))
+        held += members[load::3]
+    so_far = scratch_table(tallies.summed(union_all(loads)))
+    assert {row.giant for row in so_far.collect()} == {0, 1, None}
+    baskets = Baskets.of(frame(schema, members))
+    for min_support in (1, 2, 3):
+        assert_same_rows(tallies.rules_of(so_far, min_support), mine_rules(baskets, min_support))
 
 
 def test_pairs_across_two_sets_of_baskets(frame):
@@ -89,6 +126,22 @@ def test_pairs_across_two_sets_of_baskets(frame):
     assert_same_rows(first.pairs_with(second), expected)
 
 
+def test_pairs_across_two_sets_are_counted_exactly_among_giants(frame):
+    ours, theirs = random_baskets(3, large=(80, 70, 3)), random_baskets(4, large=(75, 4, 60, 65))
+    first, second = (Baskets.of(frame(LINES, lines_of(side)), by=["shop"], block_size=4) for side in (ours, theirs))
+    counts = Counter((key[0], *pair) for key in ours for pair in product(ours[key], theirs[key]))
+    assert_same_rows(first.pair_counts_with(second, 2), [(*pair, count) for pair, count in counts.items() if count > 1])
+
+
+def test_an_owner_of_everything_asks_only_for_pages_that_exist_and_in_several_tasks(spark):
+    rules = spark.range(50_000 * 7).selectExpr("id DIV 7 AS antecedent", "id AS priority", "id % 7 AS place")
+    owned = spark.range(50_000, numPartitions=1).selectExpr("1 AS owner", "id AS antecedent")
+    nothing_yet = spark.range(0).selectExpr("1 AS owner", "id AS rank", "id AS priority")
+    requests = RuleIndex(rules)._page_requests(owned, nothing_yet, "owner", 10)
+    per_task = [count for _, count in rows_of(requests.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 50_000 and max(per_task) < 50_000 / 4
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_suggestions_are_exact_however_deep_they_lie(frame, many_partitions, k):
     rules = mine_rules(Baskets.of(frame(LINES, lines_of(random_baskets(5, large=(60, 50)))).where("shop = 1")))
@@ -173,3 +226,10 @@ def test_spellings_of_one_article_pool_their_rules(spark, tmp_path):
     }
     rules = patterns.article_rules(spark, odd_tables.write(tmp_path, tables))
     assert_same_rows(rules, [(names[1], "Pão", 3, 100.0, 100.0), ("Pão", names[1], 3, 100.0, 100.0)])
+
+
+def test_different_pack_sizes_are_different_articles(frame):
+    names = [f"Arroz agulhinha tipo especial da fazenda {size}" for size in ("500g", "5kg", "5 KG", "5g")]
+    vocabulary = Vocabulary.of(frame("product_name string", zip(names)))
+    pairs = vocabulary.decode(same_articles(vocabulary, Fraction(4, 5)), "item_a", "item_b")
+    assert rows_of(pairs) == [(names[2], names[1])]
