@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketflow.functions.dates import day_of
-from basketflow.mining.baskets import PAIR, Baskets
+from basketflow.mining import tallies
+from basketflow.mining.baskets import PAIR, in_item_order
 from basketflow.mining.purchases import Catalogue, placed_orders
 from basketflow.mining.rules import MIN_SUPPORT
 from basketflow.mining.suggestions import RuleIndex
+from basketflow.mining.vocabulary import Vocabulary
 from basketflow.operators.cleaning import conform
 from basketflow.operators.joins import lookup, union_all
 from basketflow.operators.ordering import top_k
-from basketflow.plans.rule_refresh import RuleCounts
+from basketflow.plans.rule_refresh import RULE_SCHEMA, RULES, RuleCounts
 from basketflow.sources.scratch import scratch_table
 from basketflow.sources.store import Store
 from basketflow.streaming import runner
@@ -27,6 +29,8 @@ from basketflow.streaming import runner
 ORDER_MEMBERS = "rule_baskets"
 CART_CONTENTS = "cart_contents"
 CART_SUGGESTIONS = "cart_suggestions"
+TRENDING_ITEMS = "trending_items"
+DAILY_COUNTS = "trending_counts"
 DAILY_MEMBERS = "trending_carts"
 TRENDING_PAIRS = "trending_pairs"
 
@@ -36,18 +40,15 @@ def keep_rules_current(
 ) -> StreamingQuery:
     """Count a stream of raw order lines into `counts`, which publishes the rules after every batch."""
     store = counts.store
+    store.create(RULES, RULE_SCHEMA)
     placed = placed_orders(orders).select("order_id")
 
     def apply(batch: DataFrame, label: str) -> None:
         orders_of_batch = runner.rows_for(batch, placed, "order_id")
         lines = lookup(counts.catalogue.items_of(batch), orders_of_batch, "order_id", "left_semi")
-        added, held = lines.select("order_id", "item").distinct(), None
-        if store.has(ORDER_MEMBERS):
-            held = scratch_table(runner.rows_for(batch, store.read(ORDER_MEMBERS), "order_id"))
-            added = added.join(held, added.columns, "left_anti")
-        added = scratch_table(added)
+        added, held = _added_and_held(lines.select("order_id", "item"), batch, store, ORDER_MEMBERS, "order_id")
         counts.add(label, added, held)
-        store.append(ORDER_MEMBERS, added, label)
+        runner.remember(store, ORDER_MEMBERS, added, "order_id", label)
 
     return runner.start("rules", conform(items).select("order_id", "product_id"), store, apply, every)
 
@@ -56,6 +57,7 @@ def keep_suggestions_current(
     additions: DataFrame, catalogue: Catalogue, index: RuleIndex, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep each cart's size and best next product in `CART_SUGGESTIONS`, from a stream of raw cart additions."""
+    store.create(CART_SUGGESTIONS, "cart_id bigint, cart_size int, consequent string, confidence_pct double")
 
     def apply(batch: DataFrame, label: str) -> None:
         products = union_all([batch, runner.history_for(batch, store, CART_CONTENTS, "cart_id", batch)])
@@ -65,7 +67,7 @@ def keep_suggestions_current(
         carts = batch.select("cart_id").distinct().join(sizes, "cart_id", "left").fillna(0, ["cart_size"])
         suggested = catalogue.vocabulary.decode(carts.join(best, "cart_id", "left"), "consequent")
         store.upsert(CART_SUGGESTIONS, suggested, "cart_id", label)
-        store.append(CART_CONTENTS, batch.distinct(), label)
+        runner.remember(store, CART_CONTENTS, batch.distinct(), "cart_id", label)
 
     return runner.start("cart_suggestions", conform(additions).select("cart_id", "product_id"), store, apply, every)
 
@@ -80,18 +82,34 @@ def keep_trending_pairs_current(
 ) -> StreamingQuery:
     """Keep in `TRENDING_PAIRS` the `k` pairs of names that were added to the most carts on each day.
 
-    A batch has the lists of its own days made again, and leaves the other days alone.
+    A batch counts in only the pairs that its own rows bring about, and has the lists of its days made again.
     """
-    names = products.selectExpr("product_id", "product_name AS item").dropna().distinct()
+    store.create(TRENDING_PAIRS, "day date, rank int, product_a string, product_b string, cart_count bigint")
+    catalogue = Catalogue.of(products, vocabulary=Vocabulary.stored(store, TRENDING_ITEMS, products))
 
     def apply(batch: DataFrame, label: str) -> None:
-        store.append(DAILY_MEMBERS, lookup(batch, names, "product_id").drop("product_id").distinct(), label)
-        members = runner.rows_for(batch, store.read(DAILY_MEMBERS), "day")
-        counts = Baskets.of(members, "cart_id", ["day"]).pair_counts(min_carts)
-        lists = top_k(counts, ["day"], [F.desc("pair_count"), *PAIR], k).selectExpr(
+        members = lookup(batch.distinct(), catalogue.entries, "product_id").drop("product_id")
+        added, held = _added_and_held(members, batch, store, DAILY_MEMBERS, "cart_id")
+        changes = tallies.changes(added, held, "cart_id", ["day"])
+        store.append(DAILY_COUNTS, changes, label, compact=lambda merged: tallies.summed(merged).orderBy("day"))
+        counts = tallies.pair_counts(runner.rows_for(batch, store.read(DAILY_COUNTS), "day"), min_carts, ["day"])
+        named = in_item_order(catalogue.vocabulary.decode(counts, *PAIR))
+        lists = top_k(named, ["day"], [F.desc("pair_count"), *PAIR], k).selectExpr(
             "day", "rank", "item_a AS product_a", "item_b AS product_b", "pair_count AS cart_count"
         )
         store.upsert(TRENDING_PAIRS, lists, "day", label)
+        runner.remember(store, DAILY_MEMBERS, added, "cart_id", label)
 
     dated = conform(additions).select(day_of("added_at").alias("day"), "cart_id", "product_id").dropna()
     return runner.start("trending_pairs", dated, store, apply, every)
+
+
+def _added_and_held(
+    members: DataFrame, batch: DataFrame, store: Store, name: str, key: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct `members` that the table `name` lacks, and what it holds of the batch's baskets, if it exists."""
+    added, held = members.distinct(), None
+    if store.has(name):
+        held = scratch_table(runner.rows_for(batch, store.read(name), key))
+        added = added.join(held, added.columns, "left_anti")
+    return scratch_table(added), held

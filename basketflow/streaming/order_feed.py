@@ -24,6 +24,7 @@ DAILY_QUALITY = "feed_quality"
 def store_messages(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each message, cleaned, to `MESSAGES` once, however far apart its copies arrive."""
     messages = clean_orders(feed).dropDuplicates(["message_id"])
+    store.create(MESSAGES, messages.schema)
     return runner.start("messages", messages, store, lambda batch, label: store.append(MESSAGES, batch, label), every)
 
 
@@ -34,6 +35,7 @@ def keep_orders_current(feed: DataFrame, store: Store, every: str | None = None)
         store.upsert(CURRENT_ORDERS, clean_orders(changed), "order_id", label)
 
     versions = latest_versions(conform(feed).drop("received_at"))
+    store.create(CURRENT_ORDERS, clean_orders(versions).schema)
     return runner.start("current_orders", versions, store, apply, every, output_mode="update")
 
 
@@ -65,6 +67,7 @@ def watch_quality(
         ]
     )
     daily = marks.groupBy("day").agg(*(F.count_if(name).alias(name) for name in marks.columns[1:]))
+    store.create(DAILY_QUALITY, daily.schema)
 
     def apply(changed: DataFrame, label: str) -> None:
         store.upsert(DAILY_QUALITY, changed, "day", label)

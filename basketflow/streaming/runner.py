@@ -7,8 +7,10 @@ for good it keeps either in Spark's state store, one small row per key, or in a
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +20,7 @@ from basketflow.sources.scratch import scratch_table, short_lived_tables
 from basketflow.sources.store import Store
 
 BATCH_BYTES = 16 * 2**30
+MAX_KEY_RANGES = 16
 
 
 def read_stream(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -54,16 +57,38 @@ def start(
     return writer.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch).start()
 
 
+def remember(store: Store, name: str, rows: DataFrame, key: str, label: str) -> None:
+    """Add rows to a table that later batches look up by `key`. When its pieces are merged, they are sorted by that."""
+    store.append(name, rows, label, compact=lambda merged: merged.orderBy(key))
+
+
 def rows_for(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose `key` occurs in the batch.
+    """The rows of a large table whose `key`, a number or a day, occurs in the batch.
 
-    Ids rise with time, so the batch's range of ids lets Parquet statistics skip most older files.
+    Keys rise with time, so the batch's ranges of keys let Parquet statistics skip most of the table.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    in_range = table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return lookup(in_range, batch.select(key).distinct(), key, "left_semi")
+    return lookup(table.where(key_ranges(batch, key)), batch.select(key).distinct(), key, "left_semi")
 
 
 def history_for(batch: DataFrame, store: Store, name: str, key: str, like: DataFrame) -> DataFrame:
     """`rows_for` in a stored table. Until that exists, there are no rows, with the columns of `like`."""
     return rows_for(batch, store.read(name), key) if store.has(name) else like.limit(0)
+
+
+def key_ranges(batch: DataFrame, key: str) -> Column:
+    """A condition that all keys of the batch meet: a few ranges, parted at the widest gaps.
+
+    A very late row thus opens its own stretch of the history, not everything since. Keys are gathered in
+    bins that widen with the distance from the batch's middle, of which there are about a thousand at most.
+    """
+    number = F.unix_date(key) if dict(batch.dtypes)[key] == "date" else F.col(key)
+    keys = batch.select(key, number.cast("double").alias("number")).dropna()
+    offset = F.col("number") - keys.agg(F.percentile_approx("number", 0.5, 100)).scalar()
+    bins = keys.withColumn("bin", F.signum(offset) * F.ceil(8 * F.log2(1 + F.abs(offset)))).groupBy("bin")
+    spans = sorted(bins.agg(F.min(key), F.max(key)).drop("bin").collect())
+    if not spans:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    starts = [0, *sorted(by_gap[: MAX_KEY_RANGES - 1])]
+    ends = [*starts[1:], len(spans)]
+    return reduce(or_, (F.col(key).between(spans[start][0], spans[end - 1][1]) for start, end in zip(starts, ends)))

@@ -27,6 +27,8 @@ ARRIVED_LINES = "joined_lines_lines"
 TREND = "monthly_trend"
 COUNTED_ORDERS = "monthly_trend_orders"
 
+_TREND_SCHEMA = "month date, order_count bigint, line_count bigint, revenue decimal(38,7), average_ticket double"
+
 
 def keep_customers_current(
     orders: DataFrame, customers: DataFrame, store: Store, run_date: date, every: str | None = None
@@ -56,6 +58,7 @@ def join_lines_to_orders(orders: DataFrame, items: DataFrame, store: Store, ever
     orders = clean_orders(orders).select("order_id", "customer_id", "ordered_at", "status")
     lines = with_line_revenue(clean_items(items)).select("order_id", "product_id", "line_revenue")
     both = union_all([orders.withColumn("is_line", F.lit(False)), lines.withColumn("is_line", F.lit(True))])
+    store.create(JOINED_LINES, lookup(lines, orders, "order_id").schema)
 
     def apply(batch: DataFrame, label: str) -> None:
         new_orders = batch.where("NOT is_line").select(*orders.columns)
@@ -65,8 +68,8 @@ def join_lines_to_orders(orders: DataFrame, items: DataFrame, store: Store, ever
         waiting_lines = runner.history_for(new_orders, store, ARRIVED_LINES, "order_id", new_lines)
         joined = union_all([lookup(new_lines, all_orders, "order_id"), lookup(waiting_lines, new_orders, "order_id")])
         store.append(JOINED_LINES, joined, label)
-        store.append(ARRIVED_ORDERS, new_orders, label)
-        store.append(ARRIVED_LINES, new_lines, label)
+        runner.remember(store, ARRIVED_ORDERS, new_orders, "order_id", label)
+        runner.remember(store, ARRIVED_LINES, new_lines, "order_id", label)
 
     return runner.start("joined_lines", both.where("order_id IS NOT NULL"), store, apply, every)
 
@@ -83,6 +86,7 @@ def keep_trend_current(silver: Layer[DataFrame], store: Store, every: str | None
         silver.products.select("product_id"),
     )
     customers, orders, products = concurrently(store.spark, scratch_table, needed)
+    store.create(TREND, _TREND_SCHEMA)
 
     def apply(lines: DataFrame, label: str) -> None:
         sales = sales_summary(Layer(customers, runner.rows_for(lines, orders, "order_id"), products, lines), "month")
@@ -90,11 +94,9 @@ def keep_trend_current(silver: Layer[DataFrame], store: Store, every: str | None
         seen = sales.select("order_id", "month").distinct()
         counted = runner.history_for(lines, store, COUNTED_ORDERS, "order_id", seen)
         uncounted = seen.join(counted, seen.columns, "left_anti")
-        parts = [sales, uncounted.withColumn("order_count", F.lit(1))]
-        if store.has(TREND):
-            parts.append(store.read(TREND))
+        parts = [sales, uncounted.withColumn("order_count", F.lit(1)), store.read(TREND)]
         trend = union_all(parts).groupBy("month").agg(*(F.sum(name).alias(name) for name in TOTALS))
         store.replace(TREND, trend.withColumn("average_ticket", ratio("revenue", "order_count")), label)
-        store.append(COUNTED_ORDERS, uncounted, label)
+        runner.remember(store, COUNTED_ORDERS, uncounted, "order_id", label)
 
     return runner.start("trend", with_line_revenue(silver.items), store, apply, every)

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 from basketflow.plans import rule_refresh
 from basketflow.queries import streams
 from basketflow.schema import SILVER_TABLES
+from basketflow.sources import store as store_module
+from basketflow.sources.files import FileSystem
 from basketflow.sources.store import Store
-from basketflow.streaming import baskets, csv_lines, order_feed, sales
-from basketflow.streaming.runner import read_stream
+from basketflow.streaming import baskets, csv_lines, order_feed, runner, sales
 from tests import odd_tables
-from tests.support import Stopped, assert_same_rows, defined
+from tests.support import Stopped, assert_same_rows, defined, rows_of
 
 # Each job with the tables that it streams, and the table before whose second write it is stopped.
 JOBS = {
@@ -36,12 +37,12 @@ def outcomes(request, spark, pool, tmp_path_factory):
     tables, write, writes = odd_tables.rows(), Store._write, Counter()
     root = tmp_path_factory.mktemp("streams")
 
-    def stopping_write(store, name, *arguments):
+    def stopping_write(store, name, rows, mode, label):
         job = store.root.split("/")[-2]
-        writes[job, name] += 1
+        writes[job, name] += mode != "create"
         if job in JOBS and name == JOBS[job][1] and writes[job, name] == 2:
             raise Stopped(name)
-        write(store, name, *arguments)
+        write(store, name, rows, mode, label)
 
     def run(job):
         folder, streamed, stops = root / job, JOBS[job][0], 0
@@ -72,7 +73,7 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(outcomes, job):
 def test_a_running_stream_takes_in_new_files(spark, store, tmp_path):
     feed = odd_tables.rows()["pedidos_reenvio"]
     odd_tables.deliver(tmp_path, "pedidos_reenvio", feed[:50])
-    messages = read_stream(spark, f"{tmp_path}/pedidos_reenvio.parquet", odd_tables.SCHEMAS["pedidos_reenvio"])
+    messages = runner.read_stream(spark, f"{tmp_path}/pedidos_reenvio.parquet", odd_tables.SCHEMAS["pedidos_reenvio"])
     query = order_feed.store_messages(messages, store, every="100 milliseconds")
     try:
         query.processAllAvailable()
@@ -82,3 +83,36 @@ def test_a_running_stream_takes_in_new_files(spark, store, tmp_path):
         assert store.read(order_feed.MESSAGES).count() == len({message[0] for message in feed})
     finally:
         query.stop()
+
+
+def test_a_stream_whose_folder_is_still_empty_gives_its_columns_and_no_rows(spark, pool, tmp_path):
+    tables = odd_tables.rows()
+    full_folder = odd_tables.write(tmp_path / "full", tables)
+
+    def run(job):
+        folder, streamed = tmp_path / job, JOBS[job][0]
+        odd_tables.write(folder, {name: rows for name, rows in tables.items() if name not in streamed})
+        for name in streamed:
+            (folder / f"{name}.parquet").mkdir()
+        result = getattr(streams, job)(spark, str(folder))
+        assert result.columns == defined(full_folder, job).column_names
+        assert result.isEmpty() or job in ("stream_csv_ingest", "stream_silver_customers")
+
+    list(pool.map(run, JOBS))
+
+
+def test_a_batch_with_one_very_late_row_costs_no_more_as_the_history_grows(spark, store, frame, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UNMERGED_WRITES", 3)
+    calls = Counter()
+    for name in ("exists", "entries", "has_entry_starting"):
+        method = getattr(FileSystem, name)
+        monkeypatch.setattr(FileSystem, name, lambda *given, call=method: calls.update([number]) or call(*given))
+    files = []
+    for number in range(28):
+        runner.remember(store, "history", spark.range(100 * number, 100 * number + 100, 1, 1), "id", str(number))
+        files.append(len(store.read("history").inputFiles()))
+    assert max(files) <= 6 and files[27] == files[3] and calls[27] == calls[3]
+
+    batch, history = frame("id bigint", zip([5, *range(2750, 2850), None])), store.read("history")
+    assert history.where(runner.key_ranges(batch, "id")).count() == 51
+    assert sorted(rows_of(runner.rows_for(batch, history, "id"))) == list(zip([5, *range(2750, 2800)]))
