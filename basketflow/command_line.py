@@ -46,13 +46,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = Store.at(spark, options.store)
     match options.command:
         case "ingest":
-            return ingest_folder(options.exports, store)
+            return ingest_folder(options.exports, store, options.multiline)
         case "clean":
-            return build_silver(store, options.run_date)
+            return build_silver(store, options.run_date, date_forms=options.date_forms)
         case "report":
             return report_on(store, options.statuses, options.states, options.categories, options.min_support)
         case "all":
-            return run_all(options.exports, store, options.run_date)
+            return run_all(options.exports, store, options.run_date, options.multiline, options.date_forms)
     analysis = analyses()[options.name]
     offered = {"target": store.root, "run_date": options.run_date, "cutoff": options.cutoff}
     accepted = inspect.signature(analysis).parameters
@@ -75,6 +75,11 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (ingest, everything):
         command.add_argument("exports", help="the folder of CSV files")
+        command.add_argument("--multiline", action="store_true", help="let quoted fields hold line breaks")
+    for command in (clean, everything):
+        command.add_argument(
+            "--date-forms", nargs="+", default=(), metavar="FORM", help="further forms of dates, such as d/M/yy"
+        )
     analyse.add_argument("name", choices=analyses(), metavar="NAME")
     analyse.add_argument("tables", help="the store or folder that holds the raw tables")
     analyse.add_argument("--cutoff", type=date.fromisoformat, help="models learn from the orders before this day")

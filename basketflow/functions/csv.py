@@ -23,6 +23,8 @@ TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 _COMMA_AND_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 _QUOTED_AND_REST = rf"(?s)\A{_QUOTED}(.*)"
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTE = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 _UNQUOTED = f"""CASE WHEN startswith({{field}}, '"')
     THEN replace(regexp_extract({{field}}, r'{_QUOTED_AND_REST}', 1), '""', '"')
          || regexp_extract({{field}}, r'{_QUOTED_AND_REST}', 2)
@@ -41,6 +43,12 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
+def ends_in_quote(line: Column, starts_in_quote: bool) -> Column:
+    """Whether a quoted field is open at the end of a line, given whether one was at its start."""
+    with_opening = F.concat(F.lit('"'), line) if starts_in_quote else line
+    return F.when(line.contains('"'), with_opening.rlike(_ENDS_IN_QUOTE)).otherwise(starts_in_quote)
+
+
 def unquote(field: str) -> Column:
     """The text of the column `field`. Only a quote that opens the field is special."""
     return F.expr(_UNQUOTED.format(field=field))

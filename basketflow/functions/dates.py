@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,19 +21,31 @@ DATE_FORMS = (
     (rf"{_DAY}/{_MONTH}/{_YEAR}{_TIME}", "$3-$2-$1$4"),
 )
 
+# The Portuguese month names, January to December.
+MONTHS = "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro dezembro".split()
+# A two-digit year falls in the hundred years from this one on.
+FIRST_SHORT_YEAR = 1975
+
+# The fields from which a further form is made, and what each matches.
+_FIELDS = {"yyyy": _YEAR, "yy": r"(\d\d)", "MMMM": f"({'|'.join(MONTHS)})", "M": _MONTH, "d": _DAY}
+
 
-def read_date(text: Column) -> Column:
+def read_date(text: Column, further_forms: Sequence[str] = ()) -> Column:
     """Read a date, month first where it is ambiguous; null if it has no accepted form or does not exist.
 
     The form is chosen by pattern and parsed once. Trying one parser after another would raise
     and catch an exception for every miss.
+
+    What that leaves unread is tried against the `further_forms` in turn, such as 'd/M/yy' or
+    'd de MMMM de yyyy'. They describe a day, at midnight, and ignore case.
     """
     text = F.trim(text)
     readings = []
     for pattern, rewriting in DATE_FORMS:
         whole_text = rf"\A{pattern}\z"
         readings.append(F.when(text.rlike(whole_text), F.regexp_replace(text, whole_text, rewriting)))
-    return F.coalesce(*readings).try_cast("timestamp_ntz")
+    moment = F.coalesce(*readings).try_cast("timestamp_ntz")
+    return F.coalesce(moment, *(_read_form(F.lower(text), form) for form in further_forms))
 
 
 def day_of(moment: str) -> Column:
@@ -51,3 +66,19 @@ def quarter_of(moment: str) -> Column:
 def month_number(moment: Column | str) -> Column:
     """Months since the year 0, so that a difference is a number of calendar months."""
     return F.year(moment) * 12 + F.month(moment) - 1
+
+
+def _read_form(text: Column, form: str) -> Column:
+    words = re.findall(r"[^\W\d_]+|.", form)
+    fields = [word for word in words if word in _FIELDS]
+    if sorted(field[0] for field in fields) != ["M", "d", "y"]:
+        raise ValueError(f"the date form {form!r} needs one each of d, M or MMMM, and yy or yyyy")
+    pattern = "".join(_FIELDS.get(word) or re.escape(word.lower()) for word in words)
+    numbers = {}
+    for group, field in enumerate(fields, 1):
+        written = F.regexp_extract(text, rf"\A{pattern}\z", group)
+        if field == "MMMM":
+            written = F.nullifzero(F.array_position(F.lit(MONTHS), written))
+        number = written.try_cast("int")
+        numbers[field[0]] = FIRST_SHORT_YEAR + F.pmod(number - FIRST_SHORT_YEAR, 100) if field == "yy" else number
+    return F.try_make_timestamp_ntz(numbers["y"], numbers["M"], numbers["d"], *[F.lit(0)] * 3)

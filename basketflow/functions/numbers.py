@@ -24,6 +24,13 @@ def read_number(text: Column, decimal_type: str = MONEY) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), value).when(text.rlike(NUMBER), with_exponent)
 
 
+def canonical_id(text: Column) -> Column:
+    """An id in the one form in which ids of different types are compared: '2.0' and ' 2' are '2', and 'x' stays."""
+    number = read_number(text, "decimal(38,18)")
+    whole = F.when(number == F.floor(number), F.floor(number).cast("string"))
+    return F.coalesce(whole, number.cast("double").cast("string"), text)
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """`part / whole` as a double; null when `whole` is 0."""
     return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))

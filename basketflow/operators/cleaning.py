@@ -7,14 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.dates import read_date
-from basketflow.functions.numbers import read_number
+from basketflow.functions.numbers import canonical_id, read_number
 from basketflow.functions.text import ACCENT_REPAIRS, repair_accents
 from basketflow.operators.joins import lookup, union_all, unmatched
 from basketflow.schema import HEADERS, MONEY, RELATIONS, Layer, header_for
@@ -39,7 +37,7 @@ def conform_layer(raw: Layer[DataFrame]) -> Layer[DataFrame]:
         types = {dict(tables[name].dtypes).get(key) for name in (parent, child)}
         if len(types) == 2 and "string" in types and None not in types:
             for name in (parent, child):
-                tables[name] = tables[name].withColumn(key, F.col(key).cast("string"))
+                tables[name] = tables[name].withColumn(key, canonical_id(F.col(key).cast("string")))
     return Layer(**tables)
 
 
@@ -50,13 +48,13 @@ def with_numbers(table: DataFrame, name: str, decimal_type: str = MONEY) -> Data
     return table.withColumn(name, read_number(F.col(name).cast("string"), decimal_type))
 
 
-def with_dates(table: DataFrame, name: str) -> DataFrame:
+def with_dates(table: DataFrame, name: str, further_forms: Sequence[str] = ()) -> DataFrame:
     """Make a column a zone-less timestamp, with null for what cannot be read."""
     if name not in table.columns:
         return table
     if dict(table.dtypes)[name] in _TEMPORAL_TYPES:
         return table.withColumn(name, F.col(name).cast("timestamp_ntz"))
-    return table.withColumn(name, read_date(F.col(name).cast("string")))
+    return table.withColumn(name, read_date(F.col(name).cast("string"), further_forms))
 
 
 def clean_products(products: DataFrame, repairs: Sequence[tuple[str, str]] = ACCENT_REPAIRS) -> DataFrame:
@@ -67,9 +65,9 @@ def clean_products(products: DataFrame, repairs: Sequence[tuple[str, str]] = ACC
     return with_numbers(repaired, "list_price")
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
+def clean_orders(orders: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
     """Read order dates and make order totals numeric, in any table that carries them."""
-    return with_numbers(with_dates(conform(orders), "ordered_at"), "order_total")
+    return with_numbers(with_dates(conform(orders), "ordered_at", date_forms), "order_total")
 
 
 def clean_items(items: DataFrame) -> DataFrame:
@@ -91,17 +89,14 @@ def first_orders(orders: DataFrame) -> DataFrame:
 def placeholders(customers: DataFrame, buyers: DataFrame, run_date: date) -> DataFrame:
     """A stand-in, registered on `run_date`, for each buyer that `customers` lacks.
 
-    Guest orders share one stand-in with a null id. A customer who merely lacks an id does not take its place.
+    Guest orders share one stand-in with a null id. Null equals nothing, so no customer takes its place.
     """
     values = {name: F.lit(value) for name, value in UNKNOWN_CUSTOMER.items()}
-    matches = (F.col(name) == value for name, value in values.items() if name in customers.columns)
-    is_stand_in = reduce(and_, matches, F.lit(True))
-    known = customers.where(F.col("customer_id").isNotNull() | is_stand_in)
-    unknown = unmatched(buyers, known, "customer_id", match_nulls=True)
+    unknown = unmatched(buyers, customers, "customer_id")
     return unknown.withColumns({**values, "registered_at": F.lit(run_date.isoformat()).cast("timestamp_ntz")})
 
 
-def read_customers(customers: DataFrame) -> DataFrame:
+def read_customers(customers: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
     """The customers as exported, with standard names and readable registration dates."""
     customers = conform(customers)
     texts = {
@@ -109,7 +104,7 @@ def read_customers(customers: DataFrame) -> DataFrame:
         for name, kind in customers.dtypes
         if name in UNKNOWN_CUSTOMER and kind != "string"
     }
-    return with_dates(customers.withColumns(texts) if texts else customers, "registered_at")
+    return with_dates(customers.withColumns(texts) if texts else customers, "registered_at", date_forms)
 
 
 def reconcile_customers(customers: DataFrame, buyers: DataFrame, run_date: date) -> DataFrame:
@@ -120,18 +115,26 @@ def reconcile_customers(customers: DataFrame, buyers: DataFrame, run_date: date)
     return backdated.drop(*(set(backdated.columns) - set(customers.columns)))
 
 
-def clean_customers(customers: DataFrame, orders: DataFrame, run_date: date) -> DataFrame:
+def clean_customers(
+    customers: DataFrame, orders: DataFrame, run_date: date, date_forms: Sequence[str] = ()
+) -> DataFrame:
     """The raw customers, reconciled with the cleaned `orders` as of `run_date`."""
-    customers = read_customers(customers)
+    customers = read_customers(customers, date_forms)
     if "customer_id" not in customers.columns or "customer_id" not in orders.columns:
         return customers
     return reconcile_customers(customers, buyers_of(orders), run_date)
 
 
-def clean_layer(raw: Layer[DataFrame], run_date: date) -> Layer[DataFrame]:
-    """The four silver tables."""
+def customer_states(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Just the `customer_id` and `state` of `clean_customers`, for which no date has to be read or joined."""
+    states = read_customers(customers).select("customer_id", "state")
+    unknown = unmatched(orders.select("customer_id").distinct(), states, "customer_id")
+    return states.unionByName(unknown.withColumn("state", F.lit(UNKNOWN_CUSTOMER["state"])))
+
+
+def clean_layer(raw: Layer[DataFrame], run_date: date, date_forms: Sequence[str] = ()) -> Layer[DataFrame]:
+    """The four silver tables. `date_forms` are the further forms in which `read_date` accepts dates."""
     raw = conform_layer(raw)
-    orders = clean_orders(raw.orders)
-    return Layer(
-        clean_customers(raw.customers, orders, run_date), orders, clean_products(raw.products), clean_items(raw.items)
-    )
+    orders = clean_orders(raw.orders, date_forms)
+    customers = clean_customers(raw.customers, orders, run_date, date_forms)
+    return Layer(customers, orders, clean_products(raw.products), clean_items(raw.items))

@@ -32,14 +32,13 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def unmatched(totals: DataFrame, table: DataFrame, key: str, match_nulls: bool = False) -> DataFrame:
+def unmatched(totals: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of `totals`, which has one per `key`, whose key does not occur in `table`.
 
     Written as an anti-join, Spark may move it below the grouping, where a hot key is still many rows.
     """
     known = table.select(key, F.lit(True).alias("_known")).distinct()
-    joined = lookup(totals, known, key, "left", match_nulls=True) if match_nulls else totals.join(known, key, "left")
-    return joined.where("_known IS NULL").drop("_known")
+    return totals.join(known, key, "left").where("_known IS NULL").drop("_known")
 
 
 def with_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

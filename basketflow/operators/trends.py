@@ -73,3 +73,22 @@ def restatement(silver: Layer[DataFrame], corrected_orders: DataFrame, selection
         for version in versions
     )
     return monthly_trend(sales, "version").groupBy("month").agg(*figures)
+
+
+def dated_rows(silver: Layer[DataFrame], recovered_orders: DataFrame) -> DataFrame:
+    """Per month, the order and customer rows dated in it and its sales. Undated rows make up a null month."""
+
+    def counted(rows: DataFrame, moment: str, name: str) -> DataFrame:
+        return rows.groupBy(month_of(moment).alias("month")).agg(F.count("*").alias(name))
+
+    sales = sales_summary(silver._replace(orders=Selection().apply(silver.orders)), "ordered_at")
+    totals = sales_totals(sales, month_of("ordered_at").alias("month"))
+    figures = union_all(
+        [
+            counted(silver.orders, "ordered_at", "order_rows"),
+            counted(recovered_orders, "ordered_at", "recovered_order_rows"),
+            counted(silver.customers, "registered_at", "customer_rows"),
+            totals.select("month", F.col("revenue").cast("double"), "order_count"),
+        ]
+    )
+    return figures.groupBy("month").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns[1:]))

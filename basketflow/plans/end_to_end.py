@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,13 +16,15 @@ from basketflow.sources.store import Store
 _KPIS = ["order_count", "revenue", "average_ticket", "items_per_basket"]
 
 
-def run_all(folder: str, store: Store, run_date: date) -> DataFrame:
+def run_all(
+    folder: str, store: Store, run_date: date, multiline: bool = False, date_forms: Sequence[str] = ()
+) -> DataFrame:
     """Ingest, clean and report with the default selection, and return `report_figures`.
 
     Every stage replaces whole tables, so a run that stopped anywhere is completed by running again.
     """
-    ingest_folder(folder, store)
-    build_silver(store, run_date)
+    ingest_folder(folder, store, multiline)
+    build_silver(store, run_date, date_forms=date_forms)
     report.report_on(store)
     return report_figures(store)
 

@@ -29,16 +29,21 @@ _COLUMN_SCHEMA = "file_name string, position int, column_name string, data_type
 log = logging.getLogger(__name__)
 
 
-def ingest_folder(folder: str, store: Store) -> DataFrame:
+def ingest_folder(folder: str, store: Store, multiline: bool = False, infer_types: bool = True) -> DataFrame:
     """Replace one raw table per export in `folder`, and return each file's outcome.
 
     A file is validated in full before its table is touched. One that cannot be read is reported
-    and skipped, which leaves its earlier table as it was.
+    and skipped, which leaves its earlier table as it was. With `multiline`, quoted fields may hold line breaks.
+    Without `infer_types`, all columns are stored as text.
     """
     by_table = defaultdict(list)
-    for export in list_exports(store.spark, folder):
+    for export in list_exports(store.spark, folder, multiline):
         by_table[export.table_name].append(export)
-    outcomes = concurrently(store.spark, lambda exports: [_ingest(each, store) for each in exports], by_table.values())
+
+    def load(exports: list[CsvExport]) -> list[dict[str, Any]]:
+        return [_ingest(export, store, infer_types) for export in exports]
+
+    outcomes = concurrently(store.spark, load, by_table.values())
     return small_table(store.spark, (outcome for table in outcomes for outcome in table), _OUTCOME_SCHEMA)
 
 
@@ -65,11 +70,11 @@ def quarantine_lines(folder: str, store: Store) -> DataFrame:
     return store.read(QUARANTINE)
 
 
-def _ingest(export: CsvExport, store: Store) -> dict[str, Any]:
+def _ingest(export: CsvExport, store: Store, infer_types: bool) -> dict[str, Any]:
     names = {"file_name": export.file_name, "table_name": export.table_name}
     try:
         store.location(export.table_name)
-        records = export.read()
+        records = export.read(infer_types)
     except (ValueError, PySparkException, Py4JJavaError) as error:
         log.warning("skipping %s: %s", export.file_name, error)
         return {**names, "outcome": "skipped", "error": str(error)}

@@ -1,4 +1,4 @@
-"""Reading CSV exports: UTF-8, commas, a header line, and no field that spans lines.
+"""Reading CSV exports: UTF-8, commas, a header line, and by default no field that spans lines.
 
 Files are read as splittable text, so one large file is parsed by many tasks.
 """
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from basketflow.functions import csv
 from basketflow.operators.joins import union_all
 from basketflow.schema import column_named
-from basketflow.sources.files import FileSystem, literal_path
+from basketflow.sources.files import FileSystem, TemporaryFolder, literal_path
+from basketflow.sources.multiline import joined_records
+from basketflow.sources.scratch import shared_folder
 
 CSV_SUFFIX = ".csv"
 
@@ -61,8 +63,6 @@ class CsvExport:
     @cached_property
     def profile(self) -> list[ColumnProfile]:
         """Validate the whole file and infer its column types, in one pass."""
-        if self.file_name.startswith(_HIDDEN_PREFIXES):
-            raise UnreadableExportError("Spark does not read files whose name starts with '_' or '.'")
         if not self.header:
             raise UnreadableExportError("the file has no header")
         width = len(self.header)
@@ -108,27 +108,59 @@ class CsvExport:
 
     @cached_property
     def _header_line(self) -> Row | None:
-        filled = self._part_lines(self.paths[:1]).where(~csv.is_blank(F.col("line")))
+        filled = self._part_lines(self._readable_paths[:1]).where(~csv.is_blank(F.col("line")))
         return csv.with_header_names(filled, "line").select("serial", "names").first()
 
     def _records(self) -> DataFrame:
         return split_records(self._lines().where(~F.col("is_header")))
 
+    @cached_property
+    def _readable_paths(self) -> tuple[str, ...]:
+        """Spark overlooks a file whose name starts with '_' or '.', so that is read from a copy in the shared folder."""
+        if not any(path.rpartition("/")[2].startswith(_HIDDEN_PREFIXES) for path in self.paths):
+            return self.paths
+        staging = TemporaryFolder(self.spark, shared_folder(self.spark))
+        staging.copy_from(FileSystem(self.spark, self.paths[0]), self.paths[0], f"{staging.path}/export")
+        return (f"{staging.path}/export",)
+
     def _lines(self) -> DataFrame:
-        parts = [self._part_lines(self.paths[:1]).withColumn("is_header", F.col("serial") == self._header_line.serial)]
-        if self.paths[1:]:
-            parts.append(self._part_lines(self.paths[1:]).withColumn("is_header", F.lit(False)))
+        first, *others = self._readable_paths
+        parts = [self._part_lines([first]).withColumn("is_header", F.col("serial") == self._header_line.serial)]
+        if others:
+            parts.append(self._part_lines(others).withColumn("is_header", F.lit(False)))
         return union_all(parts)
 
     def _part_lines(self, paths: Sequence[str]) -> DataFrame:
+        return _as_lines(self._raw_lines(paths))
+
+    def _raw_lines(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.text(list(map(literal_path, paths)), lineSep="\n").selectExpr(
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-            "is_valid_utf8(value) AS is_utf8",
-            "struct(_metadata.file_name, _metadata.file_block_start) AS split",
+            "value",
+            "struct(length(_metadata.file_name), _metadata.file_name, _metadata.file_block_start) AS split",
             "monotonically_increasing_id() AS serial",
         )
 
 
+class MultilineCsvExport(CsvExport):
+    """An export in which a quoted field runs to its closing quote, across any number of lines."""
+
+    @cached_property
+    def _header_line(self) -> Row | None:
+        first = self._whole_records.where(~csv.is_blank(F.col("line"))).orderBy("serial").limit(1)
+        return csv.with_header_names(first, "line").select("serial", "names").first()
+
+    @cached_property
+    def _whole_records(self) -> DataFrame:
+        records, ends_in_quote = joined_records(self._raw_lines(self._readable_paths))
+        if ends_in_quote:
+            raise UnreadableExportError("a quoted field is never closed")
+        return _as_lines(records)
+
+    def _lines(self) -> DataFrame:
+        is_header = F.col("serial") == self._header_line.serial
+        return self._whole_records.withColumns({"split": F.lit(0), "is_header": is_header})
+
+
 def is_export(path: str) -> bool:
     """Whether a path within an export folder is one that ingestion takes."""
     return path.endswith(CSV_SUFFIX) and "/" not in path
@@ -139,20 +171,20 @@ def table_name_of(file_name: str) -> str:
     return file_name.removesuffix(CSV_SUFFIX).lower()
 
 
-def list_exports(spark: SparkSession, folder: str) -> list[CsvExport]:
+def list_exports(spark: SparkSession, folder: str, multiline: bool = False) -> list[CsvExport]:
     """The exports that lie directly in `folder`, by name."""
     files = FileSystem(spark, folder)
     if not files.exists(folder):
         raise FileNotFoundError(f"there is no export folder at {folder}")
-    exports = []
+    exports, kind = [], MultilineCsvExport if multiline else CsvExport
     for entry in files.entries(folder):
         path = f"{folder}/{entry.name}"
         if not is_export(entry.name):
             continue
         if not entry.is_folder:
-            exports.append(CsvExport(spark, entry.name, (path,)))
+            exports.append(kind(spark, entry.name, (path,)))
         elif files.exists(f"{path}/{PARTS_MARKER}"):
-            exports.append(CsvExport(spark, entry.name, tuple(part_paths(files, path))))
+            exports.append(kind(spark, entry.name, tuple(part_paths(files, path))))
     return exports
 
 
@@ -172,6 +204,11 @@ def as_columns(records: DataFrame, header: Sequence[str]) -> DataFrame:
     return _with_cells(records, len(header)).select(*_cell_names(len(header))).toDF(*_storable(header))
 
 
+def _as_lines(raw: DataFrame) -> DataFrame:
+    line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return raw.withColumns({"line": line, "is_utf8": F.is_valid_utf8("value")}).drop("value")
+
+
 def _cell_names(width: int) -> list[str]:
     return [f"cell_{position}" for position in range(width)]
 

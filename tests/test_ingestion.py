@@ -1,12 +1,17 @@
 """Reading CSV exports into raw tables. The malformed files are made up for the tests."""
 
+import csv
+import io
+import random
 from pathlib import Path
 
 import pytest
 
-from basketflow.plans.ingestion import ingest_folder, quarantine_lines
+from basketflow.command_line import main
+from basketflow.plans.ingestion import inferred_schemas, ingest_folder, quarantine_lines
 from basketflow.queries.ingestion import ingest_csv_folder
 from basketflow.queries.inputs import Inputs
+from basketflow.queries.streams import stream_csv_ingest
 from basketflow.sources.archive import Archive
 from basketflow.sources.csv_exports import list_exports
 from tests import odd_tables
@@ -54,11 +59,52 @@ def test_only_csv_files_directly_in_the_folder_are_taken(exports, store):
 
 def test_awkward_names_of_files_and_columns(exports, store):
     (exports / "a b*%[1].csv").write_text("\n \nx,X,,x,`y.z`\n1,2,3,4,5\n")
-    (exports / "_hidden.csv").write_text("x\n1\n")
-    assert rows_of(ingest_folder(str(exports), store).select("outcome")) == [("skipped",), ("loaded",)]
+    assert rows_of(ingest_folder(str(exports), store).select("outcome")) == [("loaded",)]
     assert store.read("a b*%[1]").columns == ["x", "X.1", "Unnamed: 2", "x.2", "`y.z`"]
 
 
+def test_files_that_spark_would_overlook_are_taken_and_left_in_place(exports, store):
+    files = {"_extra.csv": "x\n1\n", ".dotted.csv": "y\nz\n", "_bad.csv": "a\n1,2\n"}
+    for name, content in files.items():
+        (exports / name).write_text(content)
+    outcomes = ingest_folder(str(exports), store).select("file_name", "outcome")
+    assert_same_rows(outcomes, [("_extra.csv", "loaded"), (".dotted.csv", "loaded"), ("_bad.csv", "skipped")])
+    assert rows_of(store.read("_extra")) == [(1,)] and rows_of(store.read(".dotted")) == [("z",)]
+    columns = [("_extra.csv", 1, "x", "bigint", 0), (".dotted.csv", 1, "y", "string", 0)]
+    assert_same_rows(inferred_schemas(store.spark, str(exports)), columns)
+    assert rows_of(quarantine_lines(str(exports), store)) == [("_bad.csv", 2, 1, 2, "1,2")]
+    assert {path.name: path.read_text() for path in exports.iterdir()} == files
+
+
+def test_the_batch_and_the_stream_take_the_same_files(spark, tmp_path):
+    tables = {"arquivos": [("_extra.csv", "x", "\n")], "arquivo_linhas": [(1, "_extra.csv", "1")]}
+    folder = odd_tables.write(tmp_path, tables)
+    assert rows_of(ingest_csv_folder(spark, folder).select("file_name", "row_count")) == [("_extra.csv", 1)]
+    assert rows_of(stream_csv_ingest(spark, folder).select("file_name", "loaded_rows")) == [("_extra.csv", 1)]
+
+
+def test_quoted_line_breaks_are_kept_on_request_and_bad_files_skipped(exports, store):
+    (exports / "notes.csv").write_bytes(b'\nid,"two\nlines"\r\n1,"a\r\n\r\nid,b"\r\n2,10"\r\n3,"c\n""\n"')
+    assert rows_of(ingest_folder(str(exports), store).select("row_count")) == [(7,)]
+    assert main(["ingest", str(exports), store.root, "--multiline"]) == 0
+    expected = [(1, "a\r\n\r\nid,b"), (2, '10"'), (3, 'c\n"\n')]
+    assert store.read("notes").columns == ["id", "two\nlines"]
+    for content, error in [('a\n"never\nclosed\n', "never closed"), ('a\n"one\ntwo",3\n', "more than")]:
+        (exports / "notes.csv").write_text(content)
+        assert error in ingest_folder(str(exports), store, multiline=True).first().error
+    assert_same_rows(store.read("notes"), expected)
+
+
+def test_records_that_span_lines_may_also_span_many_splits(exports, store, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "0"})
+    chance, text = random.Random(1), io.StringIO()
+    records = [["".join(chance.choices('ab,"\n\r', k=chance.randint(1, 8))) for _ in range(3)] for _ in range(500)]
+    records[200][1] = "x,y,z\n" * 800
+    csv.writer(text).writerows([["x", "y", "z"], *records])
+    (exports / "torn.csv").write_text(text.getvalue(), newline="")
+    assert_same_rows(list_exports(store.spark, str(exports), multiline=True)[0].read(), records)
+
+
 def test_a_file_is_read_and_numbered_in_many_splits(exports, store, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "0"})
     lines = ["a,b"] + ["a,b" if number % 3 else f"{number},x" for number in range(2000)]

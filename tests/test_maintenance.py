@@ -32,8 +32,17 @@ def test_no_placeholder_is_added_twice(inputs, store, odd_folder):
     for _ in range(2):
         maintenance.append_unknown_customers(store, inputs.table("pedidos"), RUN_DATE)
     assert_same_rows(store.read("clientes"), defined(odd_folder, "append_unknown_customers"))
-    cleaned = clean_customers(store.read("clientes"), inputs.orders, RUN_DATE)
-    assert_same_rows(cleaned, defined(odd_folder, "silver_customers"))
+
+
+def test_a_customer_who_looks_like_the_guest_placeholder_does_not_replace_it(store, frame):
+    lookalike = (None, "Desconhecido", "DC", None)
+    customers, orders = frame(SCHEMAS["clientes"], [lookalike]), frame(SCHEMAS["pedidos"], [(1, *[None] * 4)])
+    cleaned = clean_customers(customers, clean_orders(orders), RUN_DATE)
+    assert_same_rows(cleaned, [lookalike, (*lookalike[:3], datetime(2025, 1, 1))])
+    store.replace("clientes", customers)
+    for _ in range(2):
+        maintenance.append_unknown_customers(store, orders, RUN_DATE)
+    assert_same_rows(store.read("clientes"), [lookalike, (*lookalike[:3], "01/01/2025")])
 
 
 def test_a_stopped_merge_harms_nothing_and_a_repeated_one_changes_nothing(inputs, store, odd_folder, monkeypatch):

@@ -15,7 +15,7 @@ from basketflow.plans.end_to_end import run_all
 from basketflow.plans.ingestion import ingest_folder
 from basketflow.plans.silver import ORPHAN_AUDIT, build_silver
 from basketflow.queries.ingestion import csv_to_report
-from basketflow.schema import SILVER_TABLES
+from basketflow.schema import RAW_TABLES, SILVER_TABLES
 from basketflow.sources.layers import load_silver, replace_tables
 from basketflow.sources.store import MissingTableError, Store
 from tests import odd_tables
@@ -184,6 +184,27 @@ def test_absent_columns_skip_their_steps_and_unknown_ones_pass_through(store, fr
     assert rows_of(headline) == [(1, "Todos os status", "1", "R$ 2,50", "R$ 2,50", "2.00", 0, 0)]
 
 
+def test_ids_match_whatever_type_each_export_was_given(tmp_path, store):
+    further_lines = {"Clientes.csv": "\nx,Outro,SP,", "pedidos.csv": "\n107,2.0"}
+    for name, content in EXPORTS.items():
+        (tmp_path / name).write_text(content + further_lines.get(name, ""), encoding="utf-8")
+    ingest_folder(str(tmp_path), store)
+    build_silver(store, RUN_DATE)
+    assert_same_rows(store.read(ORPHAN_AUDIT), [("products", 1), ("orders", 1), ("customers", 1)])
+    states = sales_model(load_silver(store)).select("customer_id", "state").distinct()
+    assert_same_rows(states, [("1", "SP"), ("2", "RJ"), ("3", "MG"), ("99", "DC"), (None, "DC")])
+
+
+def test_further_date_forms_reach_orders_and_backdated_registrations(cleaned, store, frame):
+    texts = ["13/2/74", " 7 de MARÇO de 2021 ", "2/30/23", "1/2/75", "7 de mar de 2021"]
+    orders = frame("id_cliente bigint, data_pedido string", zip([2, 1, 2, 3, 2], texts))
+    replace_tables(store, {name: cleaned.read(name) for name in RAW_TABLES} | {"pedidos": orders})
+    assert main(["clean", store.root, "--date-forms", "M/d/yy", "d/M/yy", "d de MMMM de yyyy"]) == 0
+    moments = [datetime(2074, 2, 13), datetime(2021, 3, 7), None, datetime(1975, 1, 2), None]
+    assert_same_rows(store.read(SILVER_TABLES.orders).select("ordered_at"), zip(moments))
+    assert store.read(SILVER_TABLES.customers).where("customer_id = 1").first().registered_at == moments[1]
+
+
 def test_an_empty_model_is_reported_as_such(cleaned, store, caplog):
     store.replace(SILVER_TABLES.orders, cleaned.read(SILVER_TABLES.orders))
     assert rows_of(report.report_on(store)) == [(1, "Todos os status", "0", "R$ 0,00", "R$ 0,00", "0.00", 0, 0)]
