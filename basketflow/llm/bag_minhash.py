@@ -21,7 +21,7 @@ _NEVER = np.iinfo(np.int64).max
 
 
 def signatures(bags: np.ndarray, elements: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """A row of `size` times for each bag. Bag `bags[i]` holds the 64-bit `elements[i]` with whole weight `weights[i]`."""
+    """A row of `size` times for each bag. Bag `bags[i]` holds the 64-bit `elements[i]` `weights[i]` times."""
     totals = np.bincount(bags, weights)
     level_counts = np.frexp(weights - 1)[1] + 1
     element, level = owners_of(level_counts), ranges(0, level_counts)

@@ -1,8 +1,8 @@
 """Language identification with error-correcting output codes (Dietterich and Bakiri, 1995).
 
 Each language has a codeword, and each bit has a logistic classifier on hashed byte n-grams. A text gets the language
-whose codeword is nearest to the predicted bits under loss-weighted decoding (Escalera et al., 2010): a bit's loss counts
-by how reliable its classifier is for that language. A few wrong bits are thus outvoted.
+whose codeword is nearest to the predicted bits under loss-weighted decoding (Escalera et al., 2010): a bit's loss
+counts by how reliable its classifier is for that language. A few wrong bits are thus outvoted.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ _PREDICTION = "lang_pred string, score double, runner_up string, ambiguous boole
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The classifiers are fitted on at most `max_examples` whole documents, of which each language has an equal share."""
+    """The classifiers are fitted on at most `max_examples` whole documents, shared equally by the languages."""
 
     max_examples: int = 3000
     epochs: int = 4

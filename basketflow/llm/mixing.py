@@ -53,7 +53,7 @@ def mix(
     """One row for each time that a document is drawn into the mixture; `tokens` is the size of a document.
 
     To the columns of `docs` come, in place of any with their names: the `exponent`, the source's `weight`, the `epoch`
-    from 0, the document's `block`, and `block_order`, by which to sort the blocks of all sources and epochs for reading.
+    from 0, the document's `block`, and `block_order`, the order in which to read the blocks of all sources and epochs.
 
     A source never exceeds its budget, and misses it by less than one document. Rows that agree in the `identity`
     columns are drawn or left together, as one document. Null is a source like any other. Documents without tokens go

@@ -38,7 +38,7 @@ class IndexSettings:
     """The centroids are fitted on at most `sample_vectors` vectors, and there is one for every `list_vectors` in all.
 
     A centroid needs `min_sample_per_list` vectors of the sample, which bounds their number. `replication` is how far a
-    vector is posted. The reach of queries is set on `trial_queries` of them. A task holds two blocks of `block_vectors`.
+    vector is posted. The reach of queries is set on `trial_queries`. A task holds two blocks of `block_vectors`.
     """
 
     sample_vectors: int = 1 << 15
@@ -57,9 +57,9 @@ def nearest_neighbours(
     """For each query, the `k` nearest vectors found: `query_id`, `rank` from 1, `vec_id` and the cosine as `score`.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. A query never finds its own id, and ties go to
-    the smaller id. It gets all candidates if there are no more than `k`. Rows take no part if their id is null, or their
-    vector is null, empty or zero or holds a null or non-finite value. Only vectors of equal length are compared. An id
-    that repeats counts once, at its best score. If either table is empty, so is the result.
+    the smaller id. It gets all candidates if there are no more than `k`. Rows take no part if their id is null, or
+    their vector is null, empty or zero or holds a null or non-finite value. Only vectors of equal length are compared.
+    An id that repeats counts once, at its best score. If either table is empty, so is the result.
     """
     embeddings, queries = _usable(embeddings), scratch_table(_usable(queries).distinct())
     found = [small_table(queries.sparkSession, [], "query_id: long, rank: int, vec_id: long, score: double")]

@@ -63,7 +63,7 @@ class Splitter:
 
 
 def _hold_back(chunk: str, pieces: list[str]) -> tuple[str, str]:
-    """Take from `pieces` those that later text may change. Returns a head that is certain, and the text to split again."""
+    """Take from `pieces` those that later text may change. Returns a certain head, and the text to split again."""
     start = end = len(chunk)
     while pieces and start > len(chunk) - _CONTEXT:
         piece = pieces.pop()

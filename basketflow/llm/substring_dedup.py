@@ -105,7 +105,7 @@ class _Steps:
     def report(self, block: pa.Table, estimates: pa.Table) -> Columns:
         """The fingerprints and numbers of the block's suspect windows, for each shard.
 
-        A third occurrence within the block needs no confirming. Those go, without fingerprints, to a shard of their own.
+        A third occurrence within the block needs no confirming. Those go without fingerprints, as a shard apart.
         """
         words = Words.of(block.sort_by("text")["text"])
         hashes = words.window_hashes(self.width)

@@ -1,8 +1,8 @@
 """Byte-pair encoding as a streaming transducer, and the state machine that turns tokens back into text.
 
 What comes later in a text can change how an earlier part is merged, but only up to a distance that follows from the
-merge list (Berglund and van der Merwe, 2023). Tokens further back than that lookahead are stable and are emitted, so the
-encoder's memory does not depend on the length of a text, or of a word in it.
+merge list (Berglund and van der Merwe, 2023). Tokens further back than that lookahead are stable and are emitted, so
+the encoder's memory does not depend on the length of a text, or of a word in it.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ from basketflow.sources.store import Store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that are more likely toxic than not. Null and empty texts stay."""
+    """Learn from the labels, and drop the documents that are more likely toxic than not. Null and empty texts stay."""
     return ToxicityModel.fit(docs, toxicity_labels(spark, sf_dir)).drop_toxic(docs)
 
 

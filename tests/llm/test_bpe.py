@@ -119,5 +119,6 @@ def test_the_query_digests_ids_and_decoded_text(spark, sample_tables):
     expected = []
     for doc_id, text in rows_of(spark.read.parquet(str(folder / "documents.parquet")).select("doc_id", "text")):
         ids, decoded = by_library(library, text)
-        expected.append((doc_id, len(ids) // 4, *(hashlib.sha256(each).hexdigest() for each in (ids, decoded.encode()))))
+        digests = (hashlib.sha256(each).hexdigest() for each in (ids, decoded.encode()))
+        expected.append((doc_id, len(ids) // 4, *digests))
     assert_same_rows(token_digests(spark, str(folder)), expected)

@@ -14,8 +14,10 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, r
 
 
 def write_tables(folder, texts, labels):
-    sources = {doc_id: "large" if doc_id % 5 else None for doc_id in texts}
-    rows = [(key, text, None, sources[key], None if text is None else len(text), 1, 2, 3, 4) for key, text in texts.items()]
+    rows = [
+        (doc_id, text, None, "large" if doc_id % 5 else None, None if text is None else len(text), 1, 2, 3, 4)
+        for doc_id, text in texts.items()
+    ]
     pq.write_table(arrow_table(COLUMNS, rows + rows[-1:]), folder / "documents.parquet")
     pq.write_table(arrow_table("doc_id long, toxic int", labels), folder / "labels.parquet")
     return rows

@@ -40,7 +40,7 @@ def test_a_change_of_capacity_moves_keys_only_into_the_subtrees_that_grew():
     assert set(after[(before < 2) & (before != after)]) == {12}
 
 
-@pytest.mark.parametrize("shards", [[], [LAYOUT[0]] * 2, [replace(LAYOUT[0], weight=4)], [replace(LAYOUT[0], weight=0)]])
+@pytest.mark.parametrize("shards", [[], [LAYOUT[0]] * 2, *([replace(LAYOUT[0], weight=weight)] for weight in (0, 4))])
 def test_an_impossible_layout_is_refused(shards):
     with pytest.raises(ValueError):
         HashTree.of(shards)
