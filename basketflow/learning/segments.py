@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions.vectors import elementwise
-from basketflow.learning.clusters import with_clusters
+from basketflow.learning.clusters import sparse_vector, with_clusters
 from basketflow.operators.joins import lookup
 from basketflow.operators.ordering import SortedRuns
 from basketflow.sources.scratch import measured_table, scratch_table
 
-# K-means sends its centres to every task, so their length has to be bounded.
-MAX_DIMENSIONS = 256
-
 
 def category_counts(sales: DataFrame) -> DataFrame:
     """The `line_count` per customer and category, where both are known."""
@@ -21,20 +17,19 @@ def category_counts(sales: DataFrame) -> DataFrame:
     return scratch_table(known.groupBy("customer_id", "category").agg(F.sum("line_count").alias("line_count")))
 
 
-def customer_segments(counts: DataFrame, k: int = 8, seed: int = 0, max_dimensions: int = MAX_DIMENSIONS) -> DataFrame:
+def customer_segments(counts: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
     """Each customer's `line_count` and `segment`, by k-means on the share of their lines in each category.
 
-    Every category has a dimension of its own. Beyond `max_dimensions`, the rarer ones double up.
+    Every category has a dimension of its own. Profiles are sparse, so only the `k` centres hold them all.
     """
-    categories = counts.groupBy("category").agg(F.sum("line_count").alias("lines"))
-    ranked = SortedRuns.of(categories, [], [F.desc("lines"), "category"]).with_running_sums(rank=F.lit(1)).rows
-    slots, found = measured_table(
-        ranked.selectExpr("category", f"int((rank - 1) % {max_dimensions}) AS slot"), last=F.max("slot")
-    )
-    dimensions = 1 + (found["last"] or 0)
-    profile = elementwise("sum(if(slot = {i}, line_count, 0)) / sum(line_count)", dimensions).alias("profile")
-    profiles = lookup(counts, slots, "category").groupBy("customer_id").agg(F.sum("line_count").alias("lines"), profile)
-    segments = with_clusters(scratch_table(profiles), "customer_id", "profile", k, seed, iterations=30)
+    numbered = SortedRuns.of(counts.select("category").distinct(), [], ["category"]).with_running_sums(rank=F.lit(1))
+    slots, found = measured_table(numbered.rows.selectExpr("category", "int(rank - 1) AS slot"), count=F.count("*"))
+    entries = F.sort_array(F.collect_list(F.struct("slot", "line_count"))).alias("entries")
+    profiles = lookup(counts, slots, "category").groupBy("customer_id").agg(F.sum("line_count").alias("lines"), entries)
+    shares = F.transform("entries", lambda entry: entry["line_count"] / F.col("lines"))
+    profile = sparse_vector(found["count"], F.col("entries.slot"), shares).alias("profile")
+    profiles = scratch_table(profiles.select("customer_id", "lines", profile))
+    segments = with_clusters(profiles, "customer_id", F.col("profile"), k, seed, iterations=30)
     return scratch_table(segments.selectExpr("customer_id", "lines AS line_count", "cluster AS segment"))
 
 

@@ -2,54 +2,82 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
+from math import log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions.numbers import at_least
+from basketflow.functions.numbers import ratio
+from basketflow.functions.text import fold, trigrams
 from basketflow.mining.baskets import PAIR, Baskets
-from basketflow.mining.rules import rules_with_lift
-from basketflow.operators.joins import lookup
+from basketflow.mining.rules import significant_rules
+from basketflow.operators.joins import lookup, union_all
 from basketflow.operators.ordering import top_k
 from basketflow.sources.scratch import scratch_table
 
 
-def substitutes(
-    baskets: Baskets, kinds: DataFrame, k: int = 5, min_confidence: Fraction = Fraction(1, 50)
-) -> DataFrame:
-    """For each `item`, its `k` best `substitute` items within the `category` that `kinds` gives it, by `rank`.
+def substitutes(baskets: Baskets, products: DataFrame, k: int = 5, risk: float = 0.001) -> DataFrame:
+    """For each `item`, its `k` best `substitute` items by `rank`. `products` gives each a `category` and a `name`.
 
-    An item's companions are those that make it likelier and lead to it with `min_confidence`,
-    weighted by the logarithm of the lift. `similarity` is the cosine between two items' companions.
-    `expected_together` is how often the two would meet in one companion's baskets by chance, and
-    `score` is the similarity times the part of those meetings that fails to happen.
+    An item's companions are all those with a significant rule to it, weighted by the logarithm of the lift. Two items
+    of one category must share a companion, and meet less often than `expected_together`, as they would by chance in
+    one companion's baskets. Rare items never meet anyway, so that takes one of two kinds of `evidence`:
+
+    - 'avoidance': independent items would meet so seldom with a probability of at most `risk`;
+    - 'name': they never meet, and their names start with the same word, which names the article.
+
+    The `score` is the cosine of their companions, the `similarity`, times the mean of their `name_similarity` and the
+    part of the expected meetings that fails to happen.
     """
-    rules = rules_with_lift(baskets).where("lift > 1").where(at_least("pair_count", "antecedent_count", min_confidence))
-    companions = scratch_table(rules.withColumnRenamed("consequent", "item").withColumn("weight", F.log("lift")))
-    lengths = companions.groupBy("item").agg(F.expr("sqrt(sum(weight * weight)) AS length")).join(kinds, "item")
-    entries = lookup(companions, lengths, "item").selectExpr(
-        "category", "antecedent", "struct(item, weight / length AS weight, pair_count, antecedent_count) AS item"
-    )
-    alike = (
-        Baskets.of(entries, "antecedent", ["category"])
-        .pairs()
-        .groupBy("category", *(F.col(f"{side}.item").alias(f"_{side}") for side in PAIR))
-        .agg(
-            F.count("*").alias("shared_companions"),
-            F.expr("sum(item_a.weight * item_b.weight) AS similarity"),
-            F.expr("max(item_a.pair_count / item_a.antecedent_count * item_b.pair_count) AS expected_together"),
-        )
-        .withColumnsRenamed({f"_{side}": side for side in PAIR})
-    )
-    avoided = baskets.with_pair_counts(alike).where("pair_count < expected_together")
-    both_ways = avoided.selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (item, substitute)",
-        "category",
+    needed = -log(risk)
+    name = fold(F.col("name"))
+    products = products.withColumns({"article": F.split(name, " ")[0], "pieces": trigrams(name)}).drop("name")
+    rules = significant_rules(baskets).withColumnRenamed("consequent", "item").withColumn("weight", F.log("lift"))
+    rules = scratch_table(rules.select("antecedent", "item", "weight", "pair_count", "antecedent_count"))
+    lengths = rules.groupBy("item").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    products = scratch_table(products.join(lengths, "item"))
+    companions = lookup(rules, products.drop("pieces"), "item").withColumn("weight", F.expr("weight / length"))
+    companions = scratch_table(companions)
+
+    pairs = baskets.with_pair_counts(_compared(_candidates(companions, needed), companions))
+    for side in PAIR:
+        pairs = lookup(pairs, products.select("item", F.struct("*")).toDF(side, f"{side}_product"), side)
+    # The Chernoff bound on a Poisson count as low as this.
+    surprise = F.expr("expected_together - pair_count + pair_count * ln(greatest(pair_count, 1) / expected_together)")
+    same_article = F.expr("pair_count = 0 AND item_a_product.article = item_b_product.article")
+    pieces = "item_a_product.pieces", "item_b_product.pieces"
+    name_similarity = F.zeroifnull(ratio(F.size(F.array_intersect(*pieces)), F.size(F.array_union(*pieces))))
+    both_ways = pairs.where("pair_count < expected_together").select(
+        F.expr("stack(2, item_a, item_b, item_b, item_a) AS (item, substitute)"),
+        "item_a_product.category",
+        F.when(surprise >= needed, "avoidance").when(same_article, "name").alias("evidence"),
         "shared_companions",
         "similarity",
-        "pair_count AS baskets_together",
+        name_similarity.alias("name_similarity"),
+        F.col("pair_count").alias("baskets_together"),
         "expected_together",
-        "similarity * (expected_together - pair_count) / (expected_together + 1) AS score",
     )
-    return top_k(both_ways, ["item"], [F.desc("score"), "substitute"], k).select("item", "rank", *both_ways.columns[1:])
+    score = "similarity * (name_similarity + (expected_together - baskets_together) / (expected_together + 1)) / 2"
+    scored = both_ways.dropna(subset=["evidence"]).withColumn("score", F.expr(score))
+    return top_k(scored, ["item"], [F.desc("score"), "substitute"], k).select("item", "rank", *scored.columns[1:])
+
+
+def _candidates(companions: DataFrame, needed: float) -> DataFrame:
+    """The pairs that could have either kind of evidence. Avoidance takes at least `needed` expected meetings."""
+    group = ["category", "antecedent"]
+    commonest = companions.groupBy(*group).agg(F.max("pair_count").alias("commonest"))
+    could_avoid = lookup(companions, commonest, group).where(f"pair_count / antecedent_count * commonest >= {needed}")
+    entries = union_all([companions, could_avoid.withColumn("article", F.lit(" "))])
+    return Baskets.of(entries, "antecedent", ["category", "article"]).pairs().select(*PAIR).distinct()
+
+
+def _compared(pairs: DataFrame, companions: DataFrame) -> DataFrame:
+    """Each pair with what all its shared companions say."""
+    facts = companions.select("antecedent", "item", F.struct("weight", "pair_count", "antecedent_count"))
+    of_first = lookup(pairs, facts.toDF("antecedent", "item_a", "a"), "item_a")
+    of_both = lookup(of_first, facts.toDF("antecedent", "item_b", "b"), ["antecedent", "item_b"])
+    return of_both.groupBy(*PAIR).agg(
+        F.count("*").alias("shared_companions"),
+        F.expr("sum(a.weight * b.weight) AS similarity"),
+        F.expr("max(a.pair_count / a.antecedent_count * b.pair_count) AS expected_together"),
+    )

@@ -8,7 +8,9 @@ from itertools import islice
 import numpy as np
 import pytest
 
+from basketflow.learning import recommendations
 from basketflow.learning.categories import predict_categories
+from basketflow.learning.segments import customer_segments
 from basketflow.queries import models
 from basketflow.sources.store import Store
 from tests import odd_tables
@@ -91,6 +93,31 @@ def test_recommendations_are_new_to_the_customer_and_hit_as_often_as_best_seller
         assert quality.model_hits >= 0.9 * quality.baseline_hits and quality.model_items > quality.baseline_items
 
 
+@on_both
+def test_every_list_is_the_best_ten_of_the_stored_model(learned, tables):
+    rows, folder, store = learned("personal_recommendations", tables)
+    customers, tastes = zip(*rows_of(store.read(recommendations.CUSTOMER_TASTES)))
+    names, traits = zip(*rows_of(store.read(recommendations.PRODUCT_TRAITS)))
+    tastes = np.array(tastes) / np.linalg.norm(tastes, axis=1, keepdims=True)
+    scores = dict(zip(customers, (tastes + tastes.mean(axis=0)) / 2 @ np.array(traits).T))
+    place, listed = {name: number for number, name in enumerate(names)}, defaultdict(list)
+    for _, customer, ordered_at, name, _ in rows_of(defined(folder, "basket_members")):
+        if customer is not None and ordered_at is not None and ordered_at.date() < models.CUTOFF:
+            scores[customer][place[name]] = -np.inf
+    for customer, _, _, score in sorted(rows):
+        listed[customer].append(score)
+    for customer, own in scores.items():
+        assert listed[customer] == pytest.approx(np.sort(own[np.isfinite(own)])[::-1][:10].tolist())
+
+
+def test_groups_without_a_common_category_stay_apart_however_many_categories_there_are(frame):
+    # The groups' main categories lie 256 places apart in the order of names and of frequency.
+    counts = [(customer, f"{256 * (customer % 8):04d}", 10**6 - 256 * (customer % 8)) for customer in range(800)]
+    counts += [(800, f"{other:04d}", 100 * (10**6 - other)) for other in range(2048) if other % 256]
+    found = customer_segments(frame("customer_id bigint, category string, line_count bigint", counts), k=9)
+    assert len({segment for customer, _, segment in rows_of(found) if customer < 800}) == 8
+
+
 @on_both
 def test_linked_products_get_close_vectors(learned, tables):
     rows, folder, _ = learned("product_embeddings", tables)
@@ -232,6 +259,16 @@ def test_planted_occasions_come_back_as_themes(spark, store, tmp_path):
 
 
 def test_planted_rivals_come_back_as_substitutes(spark, tmp_path):
-    found = models.product_substitutes(spark, odd_tables.write(tmp_path, planted_shop())).where("score > 0.5")
+    found = models.product_substitutes(spark, odd_tables.write(tmp_path, planted_shop()))
     rivals = [(f"{occasion}-{one}", 1, f"{occasion}-{other}") for occasion in range(3) for one, other in ("67", "76")]
     assert_same_rows(found.select("product_name", "rank", "substitute"), rivals)
+
+
+def test_independent_purchases_give_no_substitutes(spark, tmp_path):
+    chance = random.Random(4)
+    tables = {
+        "produtos": [(number, f"Suco {number}", "Bebidas", None) for number in range(200)],
+        "pedidos": [(order, None, None, None, "Entregue") for order in range(2000)],
+        "itens_pedido": [(order, item, None, None) for order in range(2000) for item in chance.sample(range(200), 4)],
+    }
+    assert rows_of(models.product_substitutes(spark, odd_tables.write(tmp_path, tables))) == []
