@@ -124,15 +124,15 @@ class Baskets:
         """Per group, the pairs that share at least `min_count` baskets, with their exact `pair_count`."""
         if min_count == 1 or self.most_blocks < GIANT_BLOCKS:
             return _counted(self.pairs()).where(F.col("pair_count") >= min_count)
-        giants = Giants.of(self.where(_is_giant()).members(), self.key, self.by, min_count)
-        return giants.added_to(self.where(~_is_giant()).pairs().withColumn("pair_count", F.lit(1)))
+        giants = Giants.of(self.where(is_giant()).members(), self.key, self.by, min_count)
+        return giants.added_to(self.where(~is_giant()).pairs().withColumn("pair_count", F.lit(1)))
 
     def pair_counts_with(self, others: Baskets, min_count: int = 1) -> DataFrame:
         """Like `pair_counts`, for the pairs of `pairs_with`."""
         if min_count == 1 or max(self.most_blocks, others.most_blocks) < GIANT_BLOCKS:
             return _counted(self.pairs_with(others)).where(F.col("pair_count") >= min_count)
         basket = [*self.by, self.key]
-        large = union_all(side.blocks.where(_is_giant()).select(*basket) for side in (self, others))
+        large = union_all(side.blocks.where(is_giant()).select(*basket) for side in (self, others))
         large = scratch_table(large.distinct())
 
         def both_sides(how: str) -> list[Baskets]:
@@ -148,9 +148,9 @@ class Baskets:
         """
         pairs, pair = scratch_table(pairs), [*self.by, *PAIR]
         items = pairs.select(*self.by, F.explode(F.array(*PAIR)).alias("item")).distinct()
-        met = self.where(~_is_giant()).only(items).pairs()
+        met = self.where(~is_giant()).only(items).pairs()
         if self.most_blocks >= GIANT_BLOCKS:
-            firsts, seconds = (self.where(_is_giant()).members().withColumnRenamed("item", side) for side in PAIR)
+            firsts, seconds = (self.where(is_giant()).members().withColumnRenamed("item", side) for side in PAIR)
             with_first = lookup(pairs.select(*pair).distinct(), firsts, [*self.by, "item_a"])
             with_both = lookup(with_first, seconds, [*self.by, self.key, "item_b"], "left_semi")
             met = met.unionByName(with_both.select(*pair))
@@ -211,7 +211,8 @@ def in_item_order(pairs: DataFrame, first: str = "item_a", second: str = "item_b
     return pairs.withColumns({"item_a": F.least(first, second), "item_b": F.greatest(first, second)})
 
 
-def _is_giant() -> Column:
+def is_giant() -> Column:
+    """Whether a block belongs to a basket that is too large to pair up."""
     return F.col("block_count") >= GIANT_BLOCKS
 
 

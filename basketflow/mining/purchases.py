@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.mining.baskets import BLOCK_SIZE, Baskets
+from basketflow.mining.shared_baskets import SharedBaskets
 from basketflow.mining.vocabulary import Vocabulary
 from basketflow.operators.joins import lookup, union_all
+from basketflow.operators.model import SalesSides
 from basketflow.operators.selections import FACETS, SelectedSales, Selection
 from basketflow.schema import Layer
-from basketflow.sources.scratch import scratch_table
+from basketflow.session import concurrently
+from basketflow.sources.scratch import measured_table, scratch_table
+
+# A line is taken to bring this many items, unless its product id has even more rows in the catalogue.
+_ITEMS_PER_LINE = 4
+# From this many items on, a basket's repeated lines are worth a pass of their own to remove.
+_HOT_BASKET_ITEMS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -36,8 +44,15 @@ class Catalogue:
         return Catalogue(scratch_table(entries), self.vocabulary)
 
     def items_of(self, lines: DataFrame, key: str = "order_id") -> DataFrame:
-        """The `key`, `item` and `is_bulk` of the lines whose product is known and has a name. Rows may repeat."""
-        marked = _with_bulk_marked(lines.select(key, "product_id"), key, self.entries)
+        """The `key`, `item` and `is_bulk` of the lines whose product is known and has a name. Rows may repeat.
+
+        The repeated lines of a hot key go before the join. They compress so well in a shuffle that
+        Spark, which goes by bytes, could overlook the key and leave it to one task.
+        """
+        bulk = _BulkKeys.of(lines, key, self.entries)
+        marked = bulk.marked(lines.select(key, "product_id"))
+        if bulk.most_items >= _HOT_BASKET_ITEMS:
+            marked = union_all([marked.where("NOT is_bulk"), marked.where("is_bulk").distinct()])
         return lookup(marked, self.entries, "product_id").drop("product_id")
 
 
@@ -68,33 +83,43 @@ def named_baskets(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
     return placed_orders(orders).join(baskets, "order_id").withColumn("basket_size", F.size("products"))
 
 
-def selection_baskets(silver: Layer[DataFrame], selections: DataFrame) -> tuple[Baskets, Vocabulary]:
-    """The multi-item baskets of each selection, by `filter_id`. A category filter shrinks the baskets."""
-    numbered, vocabulary = _with_item_numbers(silver)
-    needed = [name for name in numbered.items.columns if name in ("order_id", "product_id", "item", *FACETS)]
-    items = _with_bulk_marked(numbered.items.select(needed), "order_id", numbered.products)
-    selected = SelectedSales.of(numbered._replace(items=items), selections, "item", "is_bulk")
+def numbered_sides(silver: Layer[DataFrame], *attributes: str) -> tuple[SalesSides, Vocabulary]:
+    """The sides of the sales model with the facets and the `attributes`, and with `item` and `is_bulk` on the lines."""
+    steps = (lambda: _with_item_numbers(silver), lambda: _BulkKeys.of(silver.items, "order_id", silver.products))
+    (numbered, vocabulary), bulk = concurrently(silver.items.sparkSession, lambda step: step(), steps)
+    marked = numbered._replace(items=bulk.marked(numbered.items))
+    return SalesSides.of(marked, *FACETS, "item", "is_bulk", *attributes), vocabulary
+
+
+def selection_baskets(selected: SelectedSales) -> SharedBaskets:
+    """The multi-item baskets of each selection over `numbered_sides`. A category filter shrinks the baskets."""
     baskets = Baskets.of(selected.sides.lines.where("item IS NOT NULL"), by=["scope"]).multi_item()
-    return baskets.grouped_by("filter_id", selected.chosen_orders()), vocabulary
+    return SharedBaskets.of(baskets, "filter_id", selected.selections, selected.chosen_orders())
+
 
+@dataclass(frozen=True)
+class _BulkKeys:
+    """The values of `key` whose lines could outgrow one block, and the most items that any could have."""
 
-def _with_bulk_marked(lines: DataFrame, key: str, products: DataFrame) -> DataFrame:
-    """Add `is_bulk`, which is false where a `key` has too few lines to outgrow one block, and drop bulk repeats.
+    keys: DataFrame
+    key: str
+    most_items: int
 
-    The repeated lines of a hot key must go before any join. They compress so well in a shuffle that
-    Spark, which goes by bytes, could overlook the key and leave it to one task.
-    """
-    most_items = F.col("count")
-    if "product_id" in products.columns:
-        rows_per_id = products.where("product_id IS NOT NULL").groupBy("product_id").count()
-        most_items *= F.coalesce(rows_per_id.agg(F.max("count")).scalar(), F.lit(1))
-    bulk = scratch_table(lines.groupBy(key).count().where(most_items > BLOCK_SIZE).select(key))
-    return union_all(
-        [
-            lookup(lines, bulk, key, "left_anti").withColumn("is_bulk", F.lit(False)),
-            lookup(lines, bulk, key, "left_semi").distinct().withColumn("is_bulk", F.lit(True)),
-        ]
-    )
+    @classmethod
+    def of(cls, lines: DataFrame, key: str, products: DataFrame) -> _BulkKeys:
+        items = F.lit(_ITEMS_PER_LINE)
+        if "product_id" in products.columns and "product_id" in lines.columns:
+            crowded = products.groupBy("product_id").count().where(F.col("count") > _ITEMS_PER_LINE)
+            lines = lookup(lines.select(key, "product_id"), scratch_table(crowded), "product_id", "left")
+            items = F.coalesce("count", items)
+        sizes = lines.groupBy(key).agg(F.sum(items).alias("items")).where(F.col("items") > BLOCK_SIZE)
+        bulk, found = measured_table(sizes.dropna(), most_items=F.max("items"))
+        return cls(bulk.select(key), key, found["most_items"] or 0)
+
+    def marked(self, lines: DataFrame) -> DataFrame:
+        """The lines with `is_bulk`."""
+        flagged = lookup(lines, self.keys.withColumn("_bulk", F.lit(True)), self.key, "left")
+        return flagged.withColumn("is_bulk", F.isnotnull("_bulk")).drop("_bulk")
 
 
 def _with_item_numbers(silver: Layer[DataFrame]) -> tuple[Layer[DataFrame], Vocabulary]:

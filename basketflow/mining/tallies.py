@@ -3,8 +3,8 @@
 One table holds them all, so that they change together. `baskets` counts the baskets of a pair on a row with `item_a`
 and `item_b`, those of an item on a row with `item_a` only, and all baskets on a row with neither.
 
-The pairs of giant baskets are not tallied, and those of a basket that grows into one are taken back. Instead the rows of
-a giant's items name it in `giant`. Its pairs are derived from those when the tallies are read, for any threshold.
+The pairs of giant baskets are not tallied, and those of a basket that grows into one are taken back. Instead the rows
+of a giant's items name it in `giant`. Its pairs are derived from those when the tallies are read, for any threshold.
 """
 
 from __future__ import annotations

@@ -127,9 +127,12 @@ def clean_customers(
 
 def customer_states(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Just the `customer_id` and `state` of `clean_customers`, for which no date has to be read or joined."""
-    states = read_customers(customers).select("customer_id", "state")
-    unknown = unmatched(orders.select("customer_id").distinct(), states, "customer_id")
-    return states.unionByName(unknown.withColumn("state", F.lit(UNKNOWN_CUSTOMER["state"])))
+    customers = read_customers(customers)
+    if "customer_id" not in customers.columns or "customer_id" not in orders.columns:
+        return customers
+    unknown = unmatched(orders.select("customer_id").distinct(), customers, "customer_id")
+    everyone = union_all([customers, unknown.withColumn("state", F.lit(UNKNOWN_CUSTOMER["state"]))])
+    return everyone.select(*(name for name in ("customer_id", "state") if name in customers.columns))
 
 
 def clean_layer(raw: Layer[DataFrame], run_date: date, date_forms: Sequence[str] = ()) -> Layer[DataFrame]:

@@ -16,6 +16,7 @@ from basketflow.functions.numbers import times
 from basketflow.operators.cleaning import with_numbers
 from basketflow.operators.joins import lookup
 from basketflow.schema import MONEY, QUANTITY, REVENUE, Layer, column_named
+from basketflow.sources.scratch import scratch_table
 
 MEASURE_TYPES = {"quantity": QUANTITY, "unit_price": MONEY, "order_total": MONEY}
 
@@ -107,16 +108,26 @@ class SalesSides:
 
     def joined(self) -> DataFrame:
         """The attributes of both sides with `line_count` and `revenue`, which add up to those of the model."""
-        measures = [name for name in ("line_count", "revenue") if name in self.lines.columns]
-        lines = self.lines.groupBy(*(name for name in self.lines.columns if name not in measures))
-        sales = lookup(lines.agg(*(F.sum(name).alias(name) for name in measures)), self.orders, "order_id")
+        sales = lookup(_summed(self.lines), self.orders, "order_id")
         line_count = F.col("line_count") * F.col("copies")
-        if "revenue" in measures:
+        if "revenue" in self.lines.columns:
             revenue = times(F.col("revenue"), F.col("copies"))
         else:
             sales, revenue = with_line_revenue(sales), times(_exact_revenue(), line_count)
         return sales.withColumns({"line_count": line_count, "revenue": revenue}).drop("copies", "line_revenue")
 
+    def stored(self) -> SalesSides:
+        """Join the sides now and store the result, for a job that derives several things from them."""
+        orders = scratch_table(self.orders)
+        return _JoinedSides(scratch_table(SalesSides(self.lines, orders).joined()), orders)
+
+
+class _JoinedSides(SalesSides):
+    """Sides whose lines already carry the attributes of their orders."""
+
+    def joined(self) -> DataFrame:
+        return _summed(self.lines)
+
 
 def sales_summary(silver: Layer[DataFrame], *attributes: str) -> DataFrame:
     """The sales model in brief: `order_id`, the `attributes` that exist, `line_count` and `revenue`."""
@@ -143,6 +154,11 @@ def revenue_by_source(lines: DataFrame) -> DataFrame:
     return fill_measures(lines).groupBy("order_id").agg(F.count("*").alias("line_count"), *sums)
 
 
+def _summed(lines: DataFrame) -> DataFrame:
+    measures = [name for name in ("line_count", "revenue") if name in lines.columns]
+    return lines.groupBy(*lines.drop(*measures).columns).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def _line_revenue(lines: DataFrame) -> Column:
     match revenue_source(lines.columns):
         case (quantity, price):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.text import strip
 from basketflow.operators.joins import union_all, with_totals
-from basketflow.operators.model import SalesSides, sales_summary
+from basketflow.operators.model import SalesSides
 from basketflow.operators.ordering import SortedRuns
 from basketflow.schema import Layer
 from basketflow.sources.scratch import scratch_table, small_table
@@ -94,8 +94,12 @@ class SelectedSales:
     @classmethod
     def of(cls, silver: Layer[DataFrame], selections: DataFrame, *attributes: str) -> SelectedSales:
         """Prepare the sides of the sales model, with the `attributes` and with `scope` on the lines."""
-        sides = SalesSides.of(silver, *FACETS, *attributes)
-        facets = _facets_of(sides.lines)
+        return cls.over(SalesSides.of(silver, *FACETS, *attributes), selections)
+
+    @classmethod
+    def over(cls, sides: SalesSides, selections: DataFrame) -> SelectedSales:
+        """Add `scope` to the lines of sides that have the facets."""
+        facets = [facet for facet in _facets_of(sides.lines) if facet not in sides.orders.columns]
         lists = [_chosen(facet).alias(FACETS[facet]) for facet in facets]
         scope = F.xxhash64(F.to_json(F.struct(*lists))).alias("scope")
         selections = selections.select("filter_id", *FACETS.values(), scope)
@@ -111,9 +115,8 @@ class SelectedSales:
         return slices(self.sides.orders, self.selections, _facets_of(self.sides.orders))
 
 
-def facet_cells(silver: Layer[DataFrame]) -> DataFrame:
-    """The distinct combinations of status, state and category in the sales model, with the `line_count` of each."""
-    sales = sales_summary(silver, *FACETS)
+def facet_cells(sales: DataFrame) -> DataFrame:
+    """The distinct combinations of status, state and category in a sales summary, with the `line_count` of each."""
     cells = sales.groupBy(*(facet_value(facet).alias(facet) for facet in _facets_of(sales)))
     return scratch_table(cells.agg(F.sum("line_count").alias("line_count")).where("line_count > 0"))
 

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.mining.baskets import Baskets
 from basketflow.mining.purchases import Catalogue, purchases
-from basketflow.operators.cleaning import clean_items, clean_layer, clean_orders, clean_products, conform
+from basketflow.operators.cleaning import (
+    clean_items,
+    clean_layer,
+    clean_orders,
+    clean_products,
+    conform,
+    conform_layer,
+    customer_states,
+)
 from basketflow.operators.model import sales_summary
 from basketflow.operators.selections import SelectedSales, Selection
 from basketflow.schema import (
@@ -23,6 +31,7 @@ from basketflow.schema import (
 )
 from basketflow.sources.archive import Archive
 from basketflow.sources.layers import load_raw
+from basketflow.sources.scratch import scratch_table
 from basketflow.sources.store import Store
 from basketflow.streaming.runner import read_stream
 
@@ -58,6 +67,12 @@ class Inputs:
         """The four core tables, cleaned on the fly."""
         return clean_layer(self.raw, self.run_date)
 
+    @cached_property
+    def for_reports(self) -> Layer[DataFrame]:
+        """The silver tables with the customers cut down to their states, and those worked out only once."""
+        raw = conform_layer(self.raw)
+        return self.silver._replace(customers=scratch_table(customer_states(raw.customers, raw.orders)))
+
     @cached_property
     def orders(self) -> DataFrame:
         """The cleaned orders."""
@@ -95,7 +110,7 @@ class Inputs:
 
     def sliced_sales(self, *attributes: str) -> DataFrame:
         """The `sales_summary` of every saved selection, by `filter_id`."""
-        return SelectedSales.of(self.silver, self.selections, *attributes).sales()
+        return SelectedSales.of(self.for_reports, self.selections, *attributes).sales()
 
     @cached_property
     def catalogue(self) -> Catalogue:

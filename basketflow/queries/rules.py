@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.mining import rules
 from basketflow.mining.baskets import Baskets
-from basketflow.mining.purchases import Catalogue, named_baskets, purchases, selection_baskets
+from basketflow.mining.purchases import Catalogue, named_baskets, numbered_sides, purchases, selection_baskets
 from basketflow.mining.rules import MIN_SUPPORT, RULE, RULE_COLUMNS, mine_rules
 from basketflow.mining.suggestions import RuleIndex
 from basketflow.operators.cleaning import conform
 from basketflow.operators.model import SalesSides
+from basketflow.operators.selections import SelectedSales
 from basketflow.plans.report import MATRIX_CELL_COUNT, TOP_RULE_COUNT
 from basketflow.plans.rule_refresh import RuleCounts, load_by_year
 from basketflow.queries.inputs import CUTOFF, Inputs
@@ -77,7 +78,8 @@ def cross_sell_matrix(spark: SparkSession, folder: str, k: int = MATRIX_CELL_COU
 def top_rules(spark: SparkSession, folder: str, k: int = TOP_RULE_COUNT) -> DataFrame:
     """The most confident rules of every saved selection, mined from its own lines."""
     inputs = Inputs(spark, folder)
-    baskets, vocabulary = selection_baskets(inputs.silver, inputs.selections)
+    sides, vocabulary = numbered_sides(inputs.for_reports)
+    baskets = selection_baskets(SelectedSales.over(sides, inputs.selections))
     best = rules.best_rules(mine_rules(baskets), k, ["filter_id"])
     return vocabulary.decode(best.select("filter_id", "rank", *RULE, "confidence_pct", "confidence_text"), *RULE)
 

@@ -53,18 +53,18 @@ def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     """The statuses, states and categories on offer per saved selection, each narrowed by the filters before it."""
     inputs = Inputs(spark, folder)
-    return selections.filter_options(selections.facet_cells(inputs.silver), inputs.selections)
+    return selections.filter_options(_facet_cells(inputs), inputs.selections)
 
 
 def filter_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines are left after each filter of every saved selection, to see which one empties a report."""
     inputs = Inputs(spark, folder)
-    return selections.filter_funnel(selections.facet_cells(inputs.silver), inputs.selections)
+    return selections.filter_funnel(_facet_cells(inputs), inputs.selections)
 
 
 def kpi_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures of every combination of status, state and category, with all subtotals."""
-    return metrics.kpi_cube(Inputs(spark, folder).silver)
+    return metrics.kpi_cube(Inputs(spark, folder).for_reports)
 
 
 def line_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +125,10 @@ def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.ticket_quantiles(Inputs(spark, folder).sales("state"), "state")
 
 
+def _facet_cells(inputs: Inputs) -> DataFrame:
+    return selections.facet_cells(model.sales_summary(inputs.for_reports, *selections.FACETS))
+
+
 def _silver_store(spark: SparkSession, folder: str, target: str | None, run_date: date) -> Store:
     store = Store.at(spark, target)
     replace_tables(store, silver_tables(Inputs(spark, folder).raw, run_date))

@@ -116,7 +116,7 @@ class CsvExport:
 
     @cached_property
     def _readable_paths(self) -> tuple[str, ...]:
-        """Spark overlooks a file whose name starts with '_' or '.', so that is read from a copy in the shared folder."""
+        """Spark overlooks a file whose name starts with '_' or '.', so it is read from a shared copy."""
         if not any(path.rpartition("/")[2].startswith(_HIDDEN_PREFIXES) for path in self.paths):
             return self.paths
         staging = TemporaryFolder(self.spark, shared_folder(self.spark))
