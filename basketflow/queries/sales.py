@@ -10,6 +10,7 @@ from basketflow.operators import customers, metrics, model, selections, sketches
 from basketflow.operators.changes import latest_versions, with_versions_applied
 from basketflow.operators.cleaning import clean_orders, conform
 from basketflow.operators.selections import Selection
+from basketflow.plans.gold import build_gold, gold_sales
 from basketflow.plans.report import build_report
 from basketflow.plans.silver import silver_tables
 from basketflow.queries.inputs import RUN_DATE, Inputs
@@ -25,6 +26,16 @@ def sales_model(spark: SparkSession, folder: str, target: str | None = None, run
     return model.sales_model(load_silver(_silver_store(spark, folder, target, run_date)))
 
 
+def build_gold_layer(
+    spark: SparkSession, folder: str, target: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Publish checked tables with each customer, order and product once, and give their order lines."""
+    store = _silver_store(spark, folder, target, run_date)
+    build_gold(store)
+    described = "customer_id", "ordered_at", "status", "product_name", "category", "state"
+    return gold_sales(store).select("order_id", "product_id", *described, "line_revenue")
+
+
 def filtered_report(
     spark: SparkSession, folder: str, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:

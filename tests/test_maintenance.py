@@ -5,10 +5,11 @@ from datetime import date, datetime
 import pytest
 
 from basketflow.operators.cleaning import clean_customers, clean_orders
-from basketflow.plans import maintenance, rule_refresh
+from basketflow.plans import gold, maintenance, rule_refresh
 from basketflow.queries.inputs import Inputs
 from basketflow.queries.rules import incremental_rule_refresh
 from basketflow.schema import SILVER_TABLES
+from basketflow.sources.layers import replace_tables
 from tests.odd_tables import SCHEMAS
 from tests.support import Stopped, assert_same_rows, defined, stop_before_write
 
@@ -81,3 +82,33 @@ def test_stored_counts_outlast_a_change_of_the_catalogue(store, frame):
         counts.add(load_name, counts.catalogue.items_of(lines))
     both_ways = [("milk", "tea", 2, 100.0, 100.0), ("tea", "milk", 2, 100.0, 100.0)]
     assert_same_rows(store.read(rule_refresh.RULES), both_ways)
+
+
+def test_a_gold_layer_is_published_only_when_whole_and_valid(store, frame, monkeypatch):
+    silver = [
+        frame("customer_id bigint, state string", [(1, None), (1, "SP"), (1, "RJ"), (None, "DC")]),
+        frame("order_id bigint, customer_id bigint", [(7, 1), (7, 1), (8, None)]),
+        frame("product_id bigint", [(5,)]),
+        frame("order_id bigint, product_id bigint, line_revenue double", [(7, 5, 2.0), (8, 6, 3.0), (9, 5, 4.0)]),
+    ]
+    replace_tables(store, dict(zip(SILVER_TABLES, silver)))
+    gold.build_gold(store)
+    store.replace(SILVER_TABLES.items, silver[3].limit(1))
+    with monkeypatch.context() as patches, pytest.raises(gold.InvalidLayerError, match="unique order_id"):
+        patches.setattr(gold, "most_complete_rows", lambda table, key: table)
+        gold.build_gold(store)
+    stop_before_write(monkeypatch, gold.GOLD_TABLES.orders)
+    with pytest.raises(Stopped):
+        gold.build_gold(store)
+
+    assert_same_rows(gold.gold_sales(store).select("state", "line_revenue"), [("RJ", 2.0), ("DC", 3.0)])
+    assert_same_rows(
+        gold.published(store).read(gold.QUARANTINE),
+        [
+            ("clientes_silver", "repeated id", '{"customer_id":1,"state":null}'),
+            ("clientes_silver", "repeated id", '{"customer_id":1,"state":"SP"}'),
+            ("clientes_silver", "no id", '{"customer_id":null,"state":"DC"}'),
+            ("pedidos_silver", "repeated id", '{"order_id":7,"customer_id":1}'),
+            ("itens_pedido_silver", "no order", '{"order_id":9,"product_id":5,"line_revenue":4.0}'),
+        ],
+    )
