@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from fractions import Fraction
 
@@ -12,7 +13,9 @@ from basketflow.mining.baskets import Baskets
 from basketflow.mining.purchases import Catalogue, named_baskets, numbered_sides, purchases, selection_baskets
 from basketflow.mining.rules import MIN_SUPPORT, RULE, RULE_COLUMNS, mine_rules
 from basketflow.mining.suggestions import RuleIndex
+from basketflow.mining.tuning import support_trials
 from basketflow.operators.cleaning import conform
+from basketflow.operators.joins import lookup
 from basketflow.operators.model import SalesSides
 from basketflow.operators.selections import SelectedSales
 from basketflow.plans.report import MATRIX_CELL_COUNT, TOP_RULE_COUNT
@@ -161,6 +164,15 @@ def cart_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
     return inputs.named(RuleIndex.of(mine_rules(inputs.baskets)).suggest(contents, "cart_id", k), *RULE)
 
 
+def support_tuning(
+    spark: SparkSession, folder: str, thresholds: Sequence[int] = (2, 5, 20, 100), k: int = 10
+) -> DataFrame:
+    """For each `min_support`, how often the cart suggestions foresee the product added last, beside best sellers."""
+    inputs = Inputs(spark, folder)
+    additions = lookup(conform(inputs.table(CART_ADDITIONS)), inputs.catalogue.entries, "product_id")
+    return support_trials(inputs.baskets, additions, thresholds, k)
+
+
 def customer_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Products that each customer has never bought, from the rules that their purchases trigger."""
     inputs = Inputs(spark, folder)
