@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.dates import day_of
-from basketflow.functions.numbers import ratio
 from basketflow.functions.text import strip
+from basketflow.learning import classifiers
 from basketflow.operators.joins import lookup, union_all, with_totals
 from basketflow.operators.model import as_sales
 from basketflow.schema import Layer
@@ -35,8 +34,6 @@ _FEATURES = (
 # A group's rate is drawn towards the overall one as if it had this many more orders at that rate.
 _PRIOR_ORDERS = 10
 
-_SCORE_STEPS = 10_000
-
 
 def order_features(silver: Layer[DataFrame], cutoff: date) -> DataFrame:
     """Per dated order with a status: whether it was `cancelled`, its `features`, and a `label` if before `cutoff`.
@@ -70,31 +67,19 @@ def order_features(silver: Layer[DataFrame], cutoff: date) -> DataFrame:
 
 
 def train(features: DataFrame) -> LogisticRegressionModel:
-    """Fit the labelled orders. One blank example of each outcome keeps the fit defined even if there are none."""
-    blanks = features.sparkSession.range(2, numPartitions=1).selectExpr(
-        "double(id) AS label", f"array_repeat(0D, {len(_FEATURES)}) AS features"
-    )
-    examples = union_all([features.where("label IS NOT NULL").select(*blanks.columns), blanks])
-    return LogisticRegression(regParam=1e-3, maxIter=30).fit(_as_vectors(examples))
+    """Fit the labelled orders."""
+    return classifiers.fit(features, len(_FEATURES))
 
 
 def score(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
     """The `probability` of cancellation of each order that was not learned from, beside what happened."""
-    scored = model.transform(_as_vectors(features.where("label IS NULL")))
-    return scored.select("order_id", "cancelled", vector_to_array(F.col("probability"))[1].alias("probability"))
+    return classifiers.with_probability(model, features.where("label IS NULL")).drop("label")
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """The `auc`: how often a cancelled order scores above another one, with scores rounded to four places."""
-    steps = scored.groupBy(F.floor(F.col("probability") * _SCORE_STEPS).alias("step")).agg(
-        F.count_if("cancelled").alias("cancelled"), F.count_if(~F.col("cancelled")).cast("double").alias("others")
-    )
-    beaten = steps.withColumn("beaten", F.sum("others").over(Window.orderBy("step")) - F.col("others") / 2)
-    return beaten.agg(
-        F.expr("bigint(zeroifnull(sum(cancelled + others))) AS scored_orders"),
-        F.zeroifnull(F.sum("cancelled")).alias("cancelled_orders"),
-        ratio(F.expr("sum(cancelled * beaten)"), F.expr("sum(cancelled) * sum(others)")).alias("auc"),
-    )
+    """The `auc`: how often a cancelled order scores above another one."""
+    counts = scored.agg(F.count("*").alias("scored_orders"), F.count_if("cancelled").alias("cancelled_orders"))
+    return counts.withColumn("auc", classifiers.concordance(scored, "probability", "cancelled").scalar())
 
 
 def _group_risks(orders: DataFrame, spending: DataFrame) -> DataFrame:
@@ -117,7 +102,3 @@ def _group_risks(orders: DataFrame, spending: DataFrame) -> DataFrame:
 
 def _log_odds(rate: Column) -> Column:
     return F.log(rate / (1 - rate))
-
-
-def _as_vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.col("features")))

@@ -9,8 +9,7 @@ and then:
 2. Only the windows with that bit are grouped exactly, by a 128-bit fingerprint of their words.
 3. Each block cuts out the windows that were confirmed.
 
-A block reports no window more than twice, so a passage in a third of all documents makes no hot key. The texts are
-shuffled once, and all three steps read that shuffle.
+Both exchanges go through a `MergeTree`. The texts are shuffled once, and all three steps read that shuffle.
 """
 
 from __future__ import annotations
@@ -20,16 +19,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.llm.arrays import bytes_of, combined, list_column, owners_of, run_sums
+from basketflow.llm.arrays import combined, list_column, owners_of, run_sums
+from basketflow.llm.merge_tree import QUESTION, Keys, MergeTree, bits_of, notes_of
 from basketflow.llm.tasks import Columns, map_cogroups, map_groups
 from basketflow.llm.words import Words
 
-_ADDRESS = "block long, shard long"
+# The bits of a hash that select a window's counters within its shard of the sketch.
+_CELL_BITS = 30
 _RESULT = "n_words long, n_removed long, text string, removed array<struct<start: long, end: long>>"
 
 
@@ -37,8 +36,9 @@ _RESULT = "n_words long, n_removed long, text string, removed array<struct<start
 class SketchLayout:
     """How the work is cut up, by bytes of text, and how large the sketch is. No result depends on any of it."""
 
-    block_bytes: int = 4 << 20
-    shard_bytes: int = 8 << 20
+    block_bytes: int = 8 << 20
+    shard_bytes: int = 16 << 20
+    fan_out: int = 4096
     depth: int = 3
     cells_per_window: float = 4.0
 
@@ -59,15 +59,14 @@ def remove_repeats(docs: DataFrame, width: int = 35, layout: SketchLayout = Sket
     size = docs.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     block_count, shard_count = (max(cores, math.ceil(size / each)) for each in (layout.block_bytes, layout.shard_bytes))
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)))
-    steps = _Steps(width, shard_count, layout)
+    blocks = docs.withColumn("sender", F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)))
+    tree = MergeTree.of(block_count, shard_count, layout.fan_out)
+    steps = _Steps(width, tree, layout)
 
-    sketches = map_groups(blocks, ["block"], steps.sketch, f"{_ADDRESS}, keys binary")
-    estimates = map_groups(sketches, ["shard"], steps.merge, f"{_ADDRESS}, suspect array<boolean>")
-    suspects = map_cogroups(blocks, estimates, ["block"], steps.report, f"{_ADDRESS}, prints binary, windows binary")
-    repeats = map_groups(suspects, ["shard"], steps.confirm, "block long, windows binary")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_cogroups(blocks, repeats, ["block"], steps.cut, f"doc_id {id_type}, {_RESULT}")
+    estimates = tree.answered(map_groups(blocks, ["sender"], steps.sketch, QUESTION), steps.estimated_twice)
+    suspects = map_cogroups(blocks, estimates, ["sender"], steps.report, f"{QUESTION}, windows binary")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_RESULT}"
+    return map_cogroups(blocks, tree.answered(suspects, _occur_twice), ["sender"], steps.cut, schema)
 
 
 def count_min_estimates(keys: np.ndarray, depth: int, cells: int) -> np.ndarray:
@@ -84,68 +83,35 @@ class _Steps:
     """What tasks do with one block or one shard. Windows are numbered within their block, with its texts sorted."""
 
     width: int
-    shard_count: int
+    tree: MergeTree
     layout: SketchLayout
 
     def sketch(self, block: pa.Table) -> Columns:
-        """The block's sketch for each shard, in sparse form: the 32-bit keys that select the counters to raise."""
-        addresses = np.sort(self._addresses(Words.of(block["text"]).window_hashes(self.width)))
-        addresses = addresses[~_third_or_later(addresses)]
-        shards, parts = _runs(addresses >> np.uint64(32))
-        keys = [_packed(addresses[part].astype(np.uint32)) for part in parts]
-        return {"block": _number_of(block, len(shards)), "shard": shards, "keys": keys}
-
-    def merge(self, sketches: pa.Table) -> Columns:
-        """Add up one shard of all sketches, and tell each block which of its keys are estimated to repeat."""
-        sizes, keys = _unpacked(sketches["keys"])
+        """The block's sketch in sparse form: the short keys that select the counters to raise."""
+        keys = self._sketch_keys(Words.of(block["text"]).window_hashes(self.width))
+        return keys.questions(block["sender"][0].as_py(), self.tree.shard_counts[0])
+
+    def estimated_twice(self, keys: np.ndarray) -> np.ndarray:
+        """Add up one shard of all sketches, and read it for each of their keys."""
         cells = math.ceil(self.layout.cells_per_window * len(keys))
-        suspect = count_min_estimates(keys.astype(np.uint64), self.layout.depth, cells) > 1
-        return {"block": sketches["block"], "shard": sketches["shard"], "suspect": list_column(sizes, suspect)}
+        return count_min_estimates(keys[:, 0], self.layout.depth, cells) > 1
 
     def report(self, block: pa.Table, estimates: pa.Table) -> Columns:
-        """The fingerprints and numbers of the block's suspect windows, for each shard.
-
-        A third occurrence within the block needs no confirming. Those go without fingerprints, as a shard apart.
-        """
+        """The fingerprints of the block's suspect windows, each noted with twice its number, plus 1 if it was sent."""
         words = Words.of(block.sort_by("text")["text"])
         hashes = words.window_hashes(self.width)
-        addresses = self._addresses(hashes)
-        order = np.argsort(addresses)
-        answers = pc.list_flatten(estimates.sort_by("shard")["suspect"]).to_numpy().astype(bool)
-        windows = order[answers[np.cumsum(~_third_or_later(addresses[order])) - 1]]
-
-        prints = np.column_stack([hashes, words.window_hashes(self.width, seed=1)])
-        windows = windows[np.lexsort(prints[windows].T)]
-        certain = _third_or_later(prints[windows, 0]) & _third_or_later(prints[windows, 1])
-        doubtful = np.sort(windows[~certain])
-        doubtful = doubtful[np.argsort(addresses[doubtful] >> np.uint64(32), kind="stable")]
-        shards, parts = _runs(addresses[doubtful] >> np.uint64(32))
-        return {
-            "block": _number_of(block, len(shards) + 1),
-            "shard": np.append(shards, -1 - block["block"][0].as_py()),
-            "prints": [*(prints[doubtful[part]].tobytes() for part in parts), None],
-            "windows": [*(_packed(doubtful[part]) for part in parts), _packed(np.sort(windows[certain]))],
-        }
+        suspects = np.flatnonzero(self._sketch_keys(hashes).verdicts(estimates))
+        prints = Keys(np.column_stack([hashes[suspects], words.window_hashes(self.width, seed=1)[suspects]]))
+        windows = 2 * suspects[prints.order] + prints.is_sent
+        return prints.questions(block["sender"][0].as_py(), self.tree.shard_counts[0], windows=windows)
 
-    def confirm(self, suspects: pa.Table) -> Columns:
-        """Group one shard's suspects by fingerprint, and tell each block which of its windows do repeat."""
-        if suspects["prints"].null_count:
-            return {"block": suspects["block"], "windows": suspects["windows"]}
-        sizes, windows = _unpacked(suspects["windows"])
-        prints = bytes_of(suspects["prints"])[0].view(np.uint64).reshape(-1, 2)
-        order = np.lexsort(prints.T)
-        equal_to_next = (prints[order[1:]] == prints[order[:-1]]).all(axis=1)
-        repeated = np.zeros(len(windows), bool)
-        repeated[order[1:][equal_to_next]] = repeated[order[:-1][equal_to_next]] = True
-        senders, parts = _runs(owners_of(sizes)[repeated])
-        windows = windows[repeated]
-        return {"block": suspects["block"].take(senders), "windows": [_packed(windows[part]) for part in parts]}
-
-    def cut(self, block: pa.Table, repeats: pa.Table) -> Columns:
-        """The block's documents without the words of the repeated windows."""
+    def cut(self, block: pa.Table, answers: pa.Table) -> Columns:
+        """The block's documents without the windows that were confirmed, or were too frequent in it to be sent."""
         block = block.sort_by("text")
         words = Words.of(block["text"])
-        starts = words.window_starts(self.width)[_unpacked(repeats["windows"])[1]]
+        windows, was_sent = np.divmod(notes_of(answers, "windows"), 2)
+        repeated = np.concatenate([windows[was_sent == 0], windows[was_sent == 1][bits_of(answers)]])
+        starts = words.window_starts(self.width)[repeated]
         change = np.zeros(len(words.starts) + 1, np.int32)
         change[starts] += 1
         change[starts + self.width] -= 1
@@ -158,9 +124,18 @@ class _Steps:
             "removed": _word_ranges(words, removed),
         }
 
-    def _addresses(self, hashes: np.ndarray) -> np.ndarray:
-        """Each window's shard in the high 32 bits, and its key within the shard in the low ones."""
-        return hashes % np.uint64(self.shard_count << 32)
+    def _sketch_keys(self, hashes: np.ndarray) -> Keys:
+        unused = np.uint64(max(0, 64 - _CELL_BITS - self.tree.shard_counts[-1].bit_length()))
+        return Keys((hashes >> unused << unused)[:, None])
+
+
+def _occur_twice(prints: np.ndarray) -> np.ndarray:
+    """Group one shard's fingerprints exactly."""
+    order = np.lexsort(prints.T)
+    equal_to_next = (prints[order[1:]] == prints[order[:-1]]).all(axis=1)
+    repeated = np.zeros(len(prints), bool)
+    repeated[order[1:][equal_to_next]] = repeated[order[:-1][equal_to_next]] = True
+    return repeated
 
 
 def _word_ranges(words: Words, marked: np.ndarray) -> pa.Array:
@@ -172,34 +147,3 @@ def _word_ranges(words: Words, marked: np.ndarray) -> pa.Array:
     origins = words.offsets[owners[firsts]]
     spans = pa.StructArray.from_arrays([firsts - origins, lasts + 1 - origins], ["start", "end"])
     return list_column(np.bincount(owners[firsts], minlength=len(words.counts)), spans)
-
-
-def _number_of(block: pa.Table, times: int) -> np.ndarray:
-    return np.full(times, block["block"][0].as_py())
-
-
-def _third_or_later(values: np.ndarray) -> np.ndarray:
-    """Which of some sorted values equal the one two places before."""
-    later = np.zeros(len(values), bool)
-    later[2:] = values[2:] == values[:-2]
-    return later
-
-
-def _runs(numbers: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """The distinct ones of some sorted numbers, and the slice that each fills."""
-    numbers = numbers.astype(np.int64)
-    starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    return numbers[starts], [slice(*edges) for edges in zip(starts, [*starts[1:], len(numbers)])]
-
-
-def _packed(rising: np.ndarray) -> bytes:
-    """Sorted 32-bit numbers as their compressed differences, with bytes of the same significance together."""
-    steps = np.diff(rising, prepend=0).astype("<u4")
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpacked(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """How many numbers each `_packed` value holds, and all the numbers."""
-    planes = (np.frombuffer(zstandard.decompress(value), np.uint8).reshape(4, -1) for value in column.to_pylist())
-    parts = [np.cumsum(plane.T.copy().view("<u4").ravel(), dtype=np.int64) for plane in planes]
-    return np.array([len(part) for part in parts], np.int64), np.concatenate([np.zeros(0, np.int64), *parts])

@@ -28,8 +28,8 @@ def test_the_sketch_never_underestimates_and_clears_most_single_windows():
     assert (estimates >= counts).all() and np.mean(estimates[counts == 1] > 1) < 0.03
 
 
-@pytest.mark.parametrize("layout", [SketchLayout(), SketchLayout(40_000, 60_000, depth=1, cells_per_window=0.01)])
-def test_odd_rows_equal_brute_force_even_with_a_saturated_sketch(frame, layout):
+@pytest.mark.parametrize("layout", [SketchLayout(10_000, 20_000, fan_out=3), SketchLayout(cells_per_window=0.01)])
+def test_odd_rows_equal_brute_force_through_relays_and_with_a_saturated_sketch(frame, layout):
     passage, long = prose(1, 35), prose(2, 60_000)
     texts = [prose(seed, seed % 40) + passage + prose(-seed, seed % 7) for seed in range(100, 160)]
     texts += [prose(3, 20) + passage[:34], ["la"] * 35, ["ra"] * 36, long + long[1000:1050], prose(4, 34), prose(4, 34)]
@@ -46,7 +46,8 @@ def test_the_removed_ranges_are_reported(frame):
     assert dict(rows_of(found)) == {1: [{"start": 0, "end": 3}, {"start": 4, "end": 6}], 2: [{"start": 0, "end": 2}]}
 
 
-def test_no_rows(frame):
+def test_no_rows_and_no_windows(frame):
+    assert rows_of(remove_repeats(frame(DOCUMENTS, [(1, "a a")]))) == [(1, 2, 0, "a a", [])]
     assert rows_of(remove_repeats(frame(DOCUMENTS, []))) == []
 
 

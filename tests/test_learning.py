@@ -22,6 +22,7 @@ MODELS = [
     "customer_segments",
     "category_imputation",
     "cancellation_risk",
+    "reorder_prediction",
     "revenue_forecast",
 ]
 on_both = pytest.mark.parametrize("tables", ["sample", "odd"])
@@ -187,10 +188,29 @@ def test_cancelled_orders_score_higher(learned, tables):
     assert all(0 <= probability <= 1 for _, _, probability in rows)
     cancelled, others = (np.array([row[2] for row in rows if row[1] == outcome]) for outcome in (True, False))
     auc = (np.sign(cancelled[:, None] - others).mean() + 1) / 2
-    assert store.read(models.CANCELLATION_QUALITY).first().auc == pytest.approx(auc, abs=0.01)
+    assert store.read(models.CANCELLATION_QUALITY).first().auc == pytest.approx(auc)
     assert tables == "odd" or auc >= 0.7
 
 
+@on_both
+def test_reorders_are_ranked_better_than_by_basket_counts(learned, tables):
+    rows, folder, store = learned("reorder_prediction", tables)
+    histories = """-- Uses: basket_members
+        SELECT customer_id, product_name, count(*) FILTER (ordered_at < '2024-10-01') AS basket_count,
+               bool_or(ordered_at >= '2024-10-01' AND ordered_at < '2025-01-01')
+        FROM basket_members WHERE customer_id NOT NULL GROUP BY ALL HAVING basket_count > 0"""
+    assert_same_rows([row[:4] for row in rows], ask(folder, histories))
+    counts, reordered, chances = (np.array([row[place] for row in rows]) for place in (2, 3, 4))
+
+    def concordance(scores):
+        others = np.sort(scores[~reordered])
+        return np.mean([np.searchsorted(others, scores[reordered], side) for side in ("left", "right")]) / len(others)
+
+    measures = np.mean((chances - reordered) ** 2), reordered.var(), concordance(chances), concordance(counts)
+    assert_same_rows(store.read(models.REORDER_QUALITY), [measures])
+    assert tables == "odd" or (measures[0] < measures[1] and measures[2] >= measures[3] + 0.1)
+
+
 @on_both
 def test_forecasts_beat_the_mean(learned, tables):
     rows, folder, store = learned("revenue_forecast", tables)
@@ -227,6 +247,8 @@ def test_what_happens_after_the_cutoff_influences_no_model(spark, learned, tmp_p
     changed = models.personal_recommendations(spark, folder)
     recommended, *_ = learned("personal_recommendations", "odd")
     assert_same_rows(changed.drop("score"), [row[:3] for row in recommended])
+    chances = {row[:2]: row[4] for row in rows_of(models.reorder_prediction(spark, folder))}
+    assert chances == pytest.approx({row[:2]: row[4] for row in learned("reorder_prediction", "odd")[0]}, abs=1e-6)
 
 
 def test_a_shop_with_one_customer_is_enough_to_learn_from(spark, pool, tmp_path):
@@ -242,6 +264,7 @@ def test_a_shop_with_one_customer_is_enough_to_learn_from(spark, pool, tmp_path)
         "basket_themes": 1,
         "personal_recommendations": 0,
         "cancellation_risk": 1,
+        "reorder_prediction": 2,
         "revenue_forecast": 3,
     }
     found = pool.map(lambda name: len(rows_of(getattr(models, name)(spark, folder))), row_counts)
