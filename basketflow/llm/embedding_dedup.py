@@ -4,49 +4,33 @@ A vector is described by its nearest reference points, the pivots, in order (Ch
 2008). It is posted in inverted lists under the first of them. Two vectors of a list are candidates if their
 descriptions share enough pivots, and candidates are verified by their exact cosine.
 
-The pivots are Gaussian and nearness to them is the inner product. The chance of finding a pair then depends on its
-cosine alone, whatever the dimension or the other vectors. Pivots drawn from the data would crowd into a large group of
-near copies and tell its members apart by their noise.
+The lists hold descriptions only; a vector is fetched just to where it has a candidate. Equal vectors are indexed once.
+A crowd of near copies makes its lists long, and those of it within half the linking angle of its centre are all linked
+to each other. Such a clique is counted, not compared. Tasks return counts and a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.llm.arrays import list_column, matrix_of, ranges
-from basketflow.llm.components import LINK, roots, with_components
-from basketflow.llm.tasks import Columns, broadcast_if_small, map_batches, map_groups
-from basketflow.llm.vectors import cosines, has_direction, nearest_points, vectors_of
+from basketflow.llm.components import LINK, with_components
+from basketflow.llm.pivots import PivotIndex, PivotSettings
+from basketflow.llm.tasks import Columns, broadcast_if_small, map_batches, map_groups, schema_of, stored_for_lookup
+from basketflow.llm.vectors import cosine_to_unit, has_direction, unit, vectors_of
 from basketflow.operators.joins import lookup, spread
+from basketflow.operators.ordering import top_k
 from basketflow.sources.scratch import measured_table, scratch_table
 
-_LIST = ["dimension", "pivot", "section"]
-_TILE = [*_LIST, "low_block", "high_block"]
-
-
-@dataclass(frozen=True)
-class PivotSettings:
-    """A description has `described` pivots. Candidates share `min_shared` of them, and two of the first `posted`.
-
-    The defaults find over 99% of the pairs at a cosine of 0.95, and more above it. A task compares two blocks of about
-    `block_vectors` vectors at a time.
-    """
-
-    described: int = 20
-    posted: int = 10
-    min_shared: int = 5
-    max_pivots: int = 1 << 15
-    block_vectors: int = 512
-    seed: int = 0
+_TILE = ["list", "low_block", "high_block"]
+# A crowd's centre is estimated from so many of its vectors. Any centre gives right results, and a good one less work.
+_CENTRE_SAMPLE = 256
+# Far more than the rounding error of a cosine.
+_SLACK = 1e-9
 
 
 def embedding_classes(
@@ -58,25 +42,21 @@ def embedding_classes(
     with that id is `kept`. An `embedding` that is null, empty or zero, or holds a null or non-finite value, links with
     nothing, and vectors of different lengths never link. Repeated rows are copies like any other. A row without an id
     takes part but is never kept. Other columns are ignored, and no rows give no rows.
-
-    Equal vectors are indexed once. Tasks return counts and a spanning forest, never the pairs themselves.
     """
     rows = embeddings.select("vec_id", F.when(has_direction("embedding"), F.col("embedding")).alias("embedding"))
     distinct = rows.dropna(subset=["embedding"]).groupBy("embedding")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes, found = measured_table(distinct.withColumn("node", F.monotonically_increasing_id()), count=F.count("*"))
-
-    index = _Index.sized_for(found["count"], threshold, settings)
-    tiles = spread(_tiles(nodes, index), *_TILE)
-    linked = scratch_table(map_groups(tiles, _TILE, index.link, f"{LINK}, links long"))
+    linked = scratch_table(_links(nodes, PivotIndex.sized_for(found["count"], threshold, settings)))
 
     degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    classed = with_components(nodes.join(degrees, "node", "left"), linked).where("copies > 1 OR links > 0")
+    classed = nodes.select("node", "first_id", "copies", _digest()).join(degrees, "node", "left")
+    classed = with_components(classed.where("copies > 1 OR links > 0"), linked)
     first_ids = classed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     outcomes = lookup(classed, first_ids, "component").selectExpr(
-        "embedding", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
+        "digest", "copies - 1 + coalesce(links, 0) AS n_links", "component_id"
     )
-    return lookup(rows, outcomes, "embedding", "left").selectExpr(
+    return lookup(rows.select("vec_id", _digest()), stored_for_lookup(outcomes), "digest", "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
         "coalesce(component_id, vec_id) AS component_id",
@@ -84,103 +64,74 @@ def embedding_classes(
     )
 
 
-def _tiles(nodes: DataFrame, index: _Index) -> DataFrame:
-    """The entries of the inverted lists. A long list is cut into blocks, and each two blocks make a tile."""
-    vector_type = nodes.schema["embedding"].dataType.simpleString()
-    schema = f"node long, copies long, embedding {vector_type}, description array<int>, lists array<long>"
-    described = scratch_table(map_batches(nodes.drop("first_id"), index.describe, schema))
-    entries = described.withColumn("lists", F.explode("lists")).withColumns(
-        {
-            "dimension": F.size("embedding"),
-            "pivot": F.expr(f"lists DIV {index.sections}"),
-            "section": F.col("lists") % index.sections,
-        }
+def _digest() -> Column:
+    halves = (F.xxhash64(F.lit(seed), "embedding") for seed in range(2))
+    return F.when(F.isnotnull("embedding"), F.array(*halves)).alias("digest")
+
+
+def _links(nodes: DataFrame, index: PivotIndex) -> DataFrame:
+    """Rows of `node`, `other` and `links`: a spanning forest, and amounts that add up to each node's linked rows."""
+    schema = "node long, description array<short>, lists array<long>"
+    described = scratch_table(map_batches(nodes.select("node", "embedding"), index.describe, schema))
+    cliques, found = measured_table(_cliques(nodes, described, index), count=F.count("*"))
+    described = lookup(described, broadcast_if_small(cliques, 64 * found["count"]), "node", "left")
+    # A vector outside all cliques is one by itself.
+    entries = described.selectExpr("node", "description", "coalesce(other, node) AS clique", "explode(lists) AS list")
+
+    tiles = _tiles(entries, index.settings.block_vectors)
+    shortlisted = map_groups(spread(tiles, *_TILE), _TILE, index.shortlist, schema_of(tiles))
+    shortlisted = lookup(shortlisted, nodes.drop("first_id"), "node")
+    return map_groups(spread(shortlisted, *_TILE), _TILE, index.link, f"{LINK}, links long").unionByName(cliques)
+
+
+def _cliques(nodes: DataFrame, described: DataFrame, index: PivotIndex) -> DataFrame:
+    """Each `node` of a clique, with the clique's first as `other`, and its number of `links` to the rest of it.
+
+    A crowd is the vectors whose longest list is the same and does not fit into a block.
+    """
+    entries = described.select("node", F.explode("lists").alias("list"))
+    long_lists = stored_for_lookup(entries.groupBy("list").count().where(F.col("count") > index.settings.block_vectors))
+    crowds = lookup(entries, long_lists, "list").groupBy("node").agg(F.expr("max(struct(count, list)).list AS crowd"))
+    crowded = scratch_table(nodes.join(stored_for_lookup(crowds), "node"))
+
+    def centre(sample: pa.Table) -> Columns:
+        vectors = unit(vectors_of(sample.sort_by("rank")["embedding"]))
+        near = vectors @ vectors.T >= index.threshold
+        return {"crowd": sample["crowd"][:1], "centre": [unit(vectors[near[np.argmax(near.sum(axis=1))]].sum(axis=0))]}
+
+    samples = top_k(crowded.select("crowd", "embedding"), ["crowd"], [F.xxhash64("embedding")], _CENTRE_SAMPLE)
+    centres = map_groups(samples, ["crowd"], centre, "crowd long, centre array<double>")
+    at_half_the_angle = math.sqrt((1 + index.threshold) / 2) + _SLACK
+    members = lookup(crowded, centres, "crowd").where(cosine_to_unit("embedding", "centre") >= at_half_the_angle)
+    members = scratch_table(members.select("crowd", "node", "copies"))
+    totals = members.groupBy("crowd").agg(F.min("node").alias("other"), F.sum("copies").alias("rows"))
+    return lookup(members, totals, "crowd").selectExpr("node", "other", "rows - copies AS links")
+
+
+def _tiles(entries: DataFrame, block_vectors: int) -> DataFrame:
+    """The entries of the inverted lists. A long list is cut into blocks, and each two blocks make a tile.
+
+    The largest clique of a long list gets blocks of its own after the loose ones, and these do not meet each other.
+    """
+    largest = F.expr("max(struct(count, clique)) FILTER (WHERE count > 1) AS main")
+    lists = entries.groupBy("list", "clique").count().groupBy("list").agg(F.sum("count").alias("length"), largest)
+    long_lists = lists.where(F.col("length") > block_vectors).selectExpr(
+        "list",
+        "main.clique AS main_clique",
+        f"ceil(zeroifnull(main.count) / {block_vectors}) AS main_blocks",
+        f"ceil((length - zeroifnull(main.count)) / {block_vectors}) AS loose_blocks",
+    )
+    entries = lookup(entries, stored_for_lookup(long_lists), "list", "left")
+    entries = entries.fillna({"loose_blocks": 1, "main_blocks": 0})
+    in_main = "clique <=> main_clique"
+    placed = entries.selectExpr(
+        "list",
+        "node",
+        "description",
+        "clique",
+        f"if({in_main}, loose_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), loose_blocks)) AS block",
+        f"loose_blocks + if({in_main}, 0, main_blocks) AS partners",
     )
-    blocks = entries.groupBy(*_LIST).agg(F.ceil(F.count("*") / index.settings.block_vectors).alias("blocks"))
-    long_lists, found = measured_table(blocks.where("blocks > 1"), count=F.count("*"))
-    entries = lookup(entries, broadcast_if_small(long_lists, 128 * found["count"]), _LIST, "left").fillna({"blocks": 1})
-    entries = entries.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    entries = entries.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.where("partners > 0").withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
     ends = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    return entries.withColumns(ends).drop("lists", "blocks", "partner")
-
-
-@dataclass(frozen=True)
-class _Index:
-    """A pivot's list is divided into `sections` by a second pivot, so that lists stay short as the table grows."""
-
-    pivot_count: int
-    sections: int
-    threshold: float
-    settings: PivotSettings
-
-    @classmethod
-    def sized_for(cls, vector_count: int, threshold: float, settings: PivotSettings) -> _Index:
-        pivot_count = min(max(256, 8 * math.isqrt(vector_count)), settings.max_pivots)
-        blocks_per_pivot = vector_count * settings.posted / pivot_count / settings.block_vectors
-        sections = 1 if blocks_per_pivot <= 1 else min(pivot_count, math.ceil(blocks_per_pivot * settings.posted))
-        return cls(pivot_count, sections, threshold, settings)
-
-    def describe(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """Each vector's `description`, and the `lists` of all pairs of its posted pivots."""
-        dimensions = pc.list_value_length(batch["embedding"]).to_numpy()
-        for dimension in np.unique(dimensions):
-            part = batch.filter(dimensions == dimension)
-            pivots = _pivots(self.pivot_count, int(dimension), self.settings.seed)
-            description = nearest_points(vectors_of(part["embedding"]), pivots, self.settings.described)
-            posted = np.sort(description[:, : self.settings.posted], axis=1)
-            first, second = np.triu_indices(posted.shape[1], 1)
-            lists = np.sort(posted[:, first] * self.sections + posted[:, second] % self.sections, axis=1)
-            new = np.diff(lists, axis=1, prepend=-1) != 0
-            yield {
-                **dict(zip(part.column_names, part.columns)),
-                "description": list_column(np.full(len(part), description.shape[1]), description.astype("i4").ravel()),
-                "lists": list_column(new.sum(axis=1), lists[new]),
-            }
-
-    def link(self, tile: pa.Table) -> Columns:
-        """For each linked `node` of a tile, its number of `links` to rows, and an `other` that stands for its group."""
-        pivot, section, low_block, high_block = (tile[name][0].as_py() for name in _TILE[1:])
-        blocks, descriptions = tile["block"].to_numpy(), matrix_of(tile["description"])
-        lows, highs = np.flatnonzero(blocks == low_block), np.flatnonzero(blocks == high_block)
-        further = descriptions[descriptions != pivot].reshape(len(tile), -1)
-        low, high = np.nonzero(1 + shared_pivot_counts(further[lows], further[highs]) >= self.settings.min_shared)
-        once = (low < high) | (low_block < high_block)
-        left, right = lows[low[once]], highs[high[once]]
-
-        # A pair meets in several lists, and belongs to that of the two lowest pivots that both have posted.
-        first, second = self._lowest_common(descriptions[:, : self.settings.posted], left, right)
-        owned = (first == pivot) & (second < self.pivot_count) & (second % self.sections == section)
-        left, right = left[owned], right[owned]
-        vectors = vectors_of(tile["embedding"])
-        close = cosines(vectors, vectors, left, right) >= self.threshold
-        left, right = left[close], right[close]
-
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links = np.zeros(len(tile), np.int64)
-        np.add.at(links, np.concatenate([left, right]), copies[np.concatenate([right, left])])
-        linked = links > 0
-        return {"node": nodes[linked], "other": nodes[roots(len(tile), left, right)[linked]], "links": links[linked]}
-
-    def _lowest_common(self, posted: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The two lowest pivots that each pair has in common, with `pivot_count` where there is none."""
-        pivots, numbers = np.unique(posted, return_inverse=True)
-        has = np.zeros((len(posted), len(pivots)), bool)
-        np.put_along_axis(has, numbers, True, axis=1)
-        common = np.where(has[right[:, None], numbers[left]], posted[left], self.pivot_count)
-        return np.sort(common, axis=1)[:, :2].T
-
-
-def shared_pivot_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many pivots each left description shares with each right one, read off inverted lists of the right ones."""
-    order = np.argsort(right, axis=None)
-    lengths = np.bincount(right.ravel(), minlength=left.max(initial=0) + 1)
-    starts, sizes = (np.cumsum(lengths) - lengths)[left.ravel()], lengths[left.ravel()]
-    asking = np.repeat(np.arange(left.size) // left.shape[1] * len(right), sizes)
-    listed = (order // right.shape[1])[ranges(starts, sizes)]
-    return np.bincount(asking + listed, minlength=len(left) * len(right)).reshape(len(left), len(right))
-
-
-@lru_cache(maxsize=1)
-def _pivots(count: int, dimension: int, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((count, dimension), np.float32)
+    return placed.withColumns(ends).drop("partners", "partner")

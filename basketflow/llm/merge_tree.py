@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import bytes_of, offsets_of, ranges, tallied
-from basketflow.llm.tasks import Columns, map_cogroups, map_groups
+from basketflow.llm.tasks import Columns, columns_of, map_cogroups, map_groups, schema_of
 
 QUESTION = "sender long, shard long, size long, keys binary"
 
@@ -69,8 +69,7 @@ class MergeTree:
 
     def answered(self, questions: DataFrame, judge: Callable[[np.ndarray], np.ndarray], level: int = 0) -> DataFrame:
         """The questions with `bits` in place of `keys`. `judge` says which of all the keys of a shard repeat."""
-        kept = ", ".join(f"{name} {kind}" for name, kind in questions.drop("keys").dtypes)
-        schema = f"{kept}, bits binary"
+        schema = f"{schema_of(questions.drop('keys'))}, bits binary"
         if level + 1 == len(self.shard_counts):
             return map_groups(questions, ["shard"], lambda asked: _answers(asked, judge(_keys_of(asked))), schema)
 
@@ -106,7 +105,7 @@ def _keys_of(questions: pa.Table) -> np.ndarray:
 
 def _answers(questions: pa.Table, verdicts: np.ndarray) -> Columns:
     runs = np.split(verdicts, offsets_of(questions["size"].to_numpy())[1:-1])
-    return dict(zip(questions.column_names, questions.columns), bits=[np.packbits(run).tobytes() for run in runs])
+    return {**columns_of(questions), "bits": [np.packbits(run).tobytes() for run in runs]}
 
 
 def _packed(numbers: np.ndarray) -> bytes:

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketflow.schema import column_named
+from basketflow.sources.scratch import measured_table
 
 Columns = Mapping[str, Any]
 
@@ -86,9 +87,31 @@ def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
+def is_small(size_in_bytes: int | None) -> bool:
+    """Whether a table of that measured size may be broadcast. The sum over no rows is null."""
+    return (size_in_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, size_in_bytes: int | None) -> DataFrame:
-    """Have joins broadcast a table whose measured size is at most `MAX_BROADCAST_BYTES`, and shuffle a larger one."""
-    return F.broadcast(table) if (size_in_bytes or 0) <= MAX_BROADCAST_BYTES else table
+    """Have joins broadcast a table that `is_small`, and shuffle a larger one."""
+    return F.broadcast(table) if is_small(size_in_bytes) else table
+
+
+def stored_for_lookup(table: DataFrame, long_values: Column | None = None) -> DataFrame:
+    """Store a table and measure it for `broadcast_if_small`. `long_values` is the bytes of a row's texts and lists."""
+    row_bytes = 32 * len(table.columns) + F.zeroifnull(F.lit(long_values).cast("long"))
+    stored, size = measured_table(table, bytes=F.sum(row_bytes))
+    return broadcast_if_small(stored, size["bytes"])
+
+
+def columns_of(rows: pa.Table | pa.RecordBatch) -> Columns:
+    """The columns by name."""
+    return dict(zip(rows.column_names, rows.columns))
+
+
+def schema_of(rows: DataFrame) -> str:
+    """The columns' plain names and types, to declare a result that has them too."""
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
 def unpacked(packed: DataFrame, /, **added: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,16 @@ def has_direction(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
+def cosine_to_unit(vector: str, direction: str) -> Column:
+    """The cosine of a vector with one of length 1. It is null if the vector's squares overflow or vanish."""
+
+    def total(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), operator.add)
+
+    length = F.sqrt(total(F.transform(vector, lambda value: F.pow(value, 2))))
+    return F.when(length.between(1e-100, 1e100), total(F.zip_with(vector, direction, operator.mul)) / length)
+
+
 def vectors_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors in double precision, each scaled by a power of two so that its squares neither overflow nor vanish."""
     vectors = matrix_of(column).astype(np.float64)

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from basketflow.llm.embedding_dedup import PivotSettings, embedding_classes, shared_pivot_counts
+from basketflow.llm import embedding_dedup
+from basketflow.llm.embedding_dedup import embedding_classes
+from basketflow.llm.pivots import PivotSettings, shared_pivot_counts
 from tests.llm.corpora import EMBEDDINGS, UNUSABLE_VECTORS, all_cosines, smallest_reachable
 from tests.support import assert_same_rows, rows_of
 
@@ -13,11 +15,12 @@ def test_shared_pivots_are_counted():
     assert counts.tolist() == [[2, 0, 1], [0, 0, 1]]
 
 
-@pytest.mark.parametrize("settings", [PivotSettings(), PivotSettings(max_pivots=40, block_vectors=64)])
+@pytest.mark.parametrize("settings", [PivotSettings(), PivotSettings(max_pivots=64, block_vectors=48)])
 def test_links_and_components_equal_brute_force_with_a_third_of_all_rows_in_one_group(frame, settings):
     random = np.random.default_rng(1)
     scattered = random.normal(size=(300, 32))
-    crowd = scattered[0] + 0.08 * random.normal(size=(170, 32))
+    # Some of these are near enough to their centre to form a clique, and others too far to be linked at all.
+    crowd = scattered[0] + np.linspace(0.02, 0.3, 170)[:, None] * random.normal(size=(170, 32))
     angles = 0.2 * np.arange(12)
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 30)))
     vectors = random.permutation(np.vstack([scattered, crowd, chain, crowd[:5], [scattered[1]] * 9])).astype("f4")
@@ -28,6 +31,19 @@ def test_links_and_components_equal_brute_force_with_a_third_of_all_rows_in_one_
     assert_same_rows(embedding_classes(frame(EMBEDDINGS, enumerate(vectors.tolist())), settings=settings), expected)
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_being_compared(frame, monkeypatch):
+    random = np.random.default_rng(3)
+    scattered = random.normal(size=(1000, 32))
+    vectors = np.vstack([scattered[0] + 0.03 * random.normal(size=(10_000, 32)), scattered[1:]])
+    tiles, tiled = embedding_dedup._tiles, []
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *arguments: tiled.append(tiles(*arguments)) or tiled[0])
+
+    found = embedding_classes(frame(EMBEDDINGS, enumerate(vectors.tolist())))
+    expected = [(row, 9999, 0, row == 0) if row < 10_000 else (row, 0, row, True) for row in range(len(vectors))]
+    assert_same_rows(found, expected)
+    assert tiled[0].count() < 10 * len(vectors)
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(frame):
     random = np.random.default_rng(2)
     first, aside = np.linalg.qr(random.normal(size=(1000, 64, 2)))[0].transpose(2, 0, 1)
