@@ -17,7 +17,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.llm.tasks import broadcast_if_small, unpacked
+from basketflow.llm.tasks import is_small, stored_for_lookup, unpacked
 from basketflow.operators.joins import lookup
 from basketflow.sources.scratch import measured_table
 from basketflow.sources.store import Store
@@ -92,13 +92,7 @@ def update_ledger(versions: DataFrame, store: Store, rules: Sequence[Rule] = RUL
 
     The ledger gains all of them in one write or, if the job is stopped, none.
     """
-    blobs = versions.groupBy(_blob().alias("blob")).agg(F.first("text").alias("text"))
-    due = F.lit([rule.version for rule in rules])
-    if store.has(LEDGER):
-        done = store.read(LEDGER).groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("done"))
-        blobs = blobs.join(done, "blob", "left")
-        due = F.coalesce(F.array_except(due, "done"), due)
-    unseen = blobs.withColumn("rule_versions", due).where(F.size("rule_versions") > 0)
+    unseen = _unseen(versions.select(_blob().alias("blob"), "text"), store, rules)
     matches = F.flatten(F.array(*map(_matches, rules))).alias("matches")
     scans, found = measured_table(unseen.select("blob", "rule_versions", matches), pairs=F.sum(F.size("rule_versions")))
     if found["pairs"] or not store.has(LEDGER):
@@ -106,6 +100,20 @@ def update_ledger(versions: DataFrame, store: Store, rules: Sequence[Rule] = RUL
     return found["pairs"] or 0
 
 
+def _unseen(texts: DataFrame, store: Store, rules: Sequence[Rule]) -> DataFrame:
+    """One `text` of each `blob` that has `rule_versions` due. If those blobs are few, no other text is shuffled."""
+    wanted = F.lit([rule.version for rule in rules])
+    if not store.has(LEDGER):
+        return texts.dropDuplicates(["blob"]).withColumn("rule_versions", wanted)
+    done = store.read(LEDGER).groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("done"))
+    due = F.coalesce(F.array_except(wanted, "done"), wanted).alias("rule_versions")
+    pending = texts.select("blob").distinct().join(done, "blob", "left").select("blob", due)
+    pending, size = measured_table(pending.where("size(rule_versions) > 0"), bytes=F.sum(96 + 64 * F.size(wanted)))
+    if is_small(size["bytes"]):
+        return texts.join(F.broadcast(pending), "blob").dropDuplicates(["blob"])
+    return texts.dropDuplicates(["blob"]).join(pending, "blob")
+
+
 def _with_spans(versions: DataFrame, store: Store | None, rules: Sequence[Rule]) -> DataFrame:
     """Each `row` with its `spans`. Only blobs with findings take part in the join."""
     store = store or Store.at(versions.sparkSession, None)
@@ -115,9 +123,8 @@ def _with_spans(versions: DataFrame, store: Store | None, rules: Sequence[Rule])
     kind = F.element_at(F.lit([rule.kind for rule in rules]), F.col("rule")).alias("kind")
     in_order = F.sort_array(F.collect_set(F.struct("start", "rule", F.struct(kind, "start", "end").alias("span"))))
     per_blob = findings.groupBy("blob").agg(in_order["span"].alias("spans"))
-    per_blob, size = measured_table(per_blob, bytes=F.sum(96 + 64 * F.size("spans").cast("long")))
     rows = versions.select(F.struct("*").alias("row"), _blob().alias("blob"))
-    joined = lookup(rows, broadcast_if_small(per_blob, size["bytes"]), "blob", "left")
+    joined = lookup(rows, stored_for_lookup(per_blob, 64.0 * F.size("spans")), "blob", "left")
     return joined.select("row", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 

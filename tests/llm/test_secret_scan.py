@@ -5,6 +5,9 @@ import random
 import re
 from dataclasses import replace
 
+import pytest
+
+from basketflow.llm import tasks
 from basketflow.llm.queries import secret_findings
 from basketflow.llm.secret_scan import BASE_RULES, RULES, find_secrets, redact_secrets, update_ledger
 from tests.llm.corpora import DOCUMENTS
@@ -33,7 +36,9 @@ def test_spans_equal_a_plain_search_on_odd_rows(frame):
     assert_same_rows(found.drop("text"), [(doc_id, 1, 2, base_spans(text)) for doc_id, text in rows])
 
 
-def test_only_unseen_blobs_and_changed_rules_are_scanned(frame, store):
+@pytest.mark.parametrize("broadcast_bytes", [0, tasks.MAX_BROADCAST_BYTES])
+def test_only_unseen_blobs_and_changed_rules_are_scanned(frame, store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tasks, "MAX_BROADCAST_BYTES", broadcast_bytes)
     schema = "path string, revision int, text string"
     history = [("a", 1, HEX), ("a", 2, "clean"), ("b", 1, HEX)]
     assert update_ledger(frame(schema, history), store, BASE_RULES) == 2 * 3
