@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.llm.tasks import broadcast_if_small, unpacked
+from basketflow.llm.tasks import stored_for_lookup, unpacked
 from basketflow.llm.words import WORD_PATTERN
 from basketflow.operators.joins import lookup
 from basketflow.operators.ordering import SortedRuns
-from basketflow.sources.scratch import measured_table, scratch_table
+from basketflow.sources.scratch import scratch_table
 
 
 @dataclass(frozen=True)
@@ -137,15 +137,14 @@ def _with_cuts(quotas: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame
     last_blocks = last_blocks.selectExpr("source", "cut_order", "left - (reached - tokens) AS room")
 
     inside = lookup(placed, _stored_per_source(last_blocks), ["source", "cut_order"], match_nulls=True)
+    inside = inside.groupBy("source", "cut_order", "room", "key").agg(F.sum("tokens").alias("tokens"))
     inside = inside.withColumn("reached", F.sum("tokens").over(Window.partitionBy("source").orderBy("key")))
     cuts = inside.where("reached > room").groupBy("source", "cut_order").agg(F.min("key").alias("cut_key"))
     return _stored_per_source(lookup(cuts, quotas, "source", match_nulls=True))
 
 
 def _stored_per_source(rows: DataFrame) -> DataFrame:
-    name_bytes = F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0))
-    table, size = measured_table(rows, bytes=F.sum(128 + name_bytes))
-    return broadcast_if_small(table, size["bytes"])
+    return stored_for_lookup(rows, F.octet_length(F.col("source").cast("string")))
 
 
 def _with_block(rows: DataFrame, per_source: DataFrame) -> DataFrame:
