@@ -19,12 +19,12 @@ from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import combined, exponential, uniform
-from basketflow.llm.tasks import column_function, unpacked
-from basketflow.operators.ordering import SortedRuns
+from basketflow.llm.tasks import column_function, stored_for_lookup, unpacked
+from basketflow.operators.joins import lookup
 from basketflow.sources.scratch import scratch_table
 
 _LEVELS = ("region", "rack", "number")
@@ -128,11 +128,29 @@ def with_shard(rows: DataFrame, tree: HashTree, key: str = "doc_id", name: str =
 def assign_shards(rows: DataFrame, tree: HashTree, key: str = "doc_id") -> DataFrame:
     """Every row with its `shard`, and its `slot` there: 0, 1, 2, ... by rising key, with nulls first.
 
-    Repeated keys and rows get a slot each, in the order of a hash of the row. The two columns replace any with their
-    names, and no rows give no rows. Slots are counted over even ranges, so no task holds a whole shard.
+    Repeated keys and rows get a slot each, in the order of a hash of the row. Texts, of any length or null, are just
+    carried along. The two columns replace any with their names, and no rows give no rows.
+
+    The rows are sorted once, into even ranges, so no task holds a whole shard. A row's slot is its place in its range
+    plus the rows that its shard has in earlier ones.
     """
     whole_row = F.struct("*")
     packed = rows.select(F.col(key).alias("key"), F.xxhash64(F.to_json(whole_row)).alias("tie"), whole_row.alias("row"))
-    runs = SortedRuns.of(scratch_table(with_shard(packed, tree, "key")), ["shard"], ["key", "tie"])
-    numbered = runs.with_running_sums(number=F.lit(1)).rows
-    return unpacked(numbered, shard=F.col("shard"), slot=F.col("number") - 1)
+    ordered = with_shard(packed, tree, "key").orderBy("shard", "key", "tie")
+    places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    ordered = scratch_table(ordered.withColumns(places).drop("key", "tie"))
+
+    runs = ordered.groupBy("shard", "range").agg(F.min("place").alias("first"), F.count("*").alias("rows"))
+    earlier = F.sum("rows").over(Window.partitionBy("shard").orderBy("range")) - F.col("rows")
+    shifts = stored_for_lookup(runs.select("shard", "range", (earlier - F.col("first")).alias("shift")))
+    return unpacked(lookup(ordered, shifts, ["shard", "range"]), shard=F.col("shard"), slot=F.expr("place + shift"))
+
+
+def write_shards(rows: DataFrame, tree: HashTree, path: str, key: str = "doc_id") -> None:
+    """Write the rows with their slots into a new folder, which gets a subfolder `shard=N` of Parquet files for each."""
+    assign_shards(rows, tree, key).sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+
+
+def moves(rows: DataFrame, before: HashTree, after: HashTree, key: str = "doc_id") -> DataFrame:
+    """The rows that a change of the layout moves, with their `shard` and their `new_shard`. Nothing is shuffled."""
+    return with_shard(with_shard(rows, before, key), after, key, "new_shard").where("shard <> new_shard")

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from basketflow.llm.queries import document_shards
-from basketflow.llm.sharding import HashTree, Shard, assign_shards
+from basketflow.llm.sharding import HashTree, Shard, assign_shards, moves, write_shards
 from tests.llm.corpora import DOCUMENTS
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 KEYS = np.random.default_rng(0).integers(1 << 63, size=60_000).astype(np.uint64)
 LAYOUT = [Shard(number, f"region {number // 4}", f"rack {number // 2}", 1 + number % 3, 3) for number in range(12)]
@@ -60,6 +60,19 @@ def test_slots_are_gapless_with_odd_rows_a_hot_key_and_clashing_columns(frame, m
     assert rows_of(assign_shards(docs.limit(0), HashTree.even(6))) == []
 
 
+def test_written_shards_and_their_moves_give_the_new_layout(spark, frame, tmp_path):
+    docs, before, after = frame(DOCUMENTS, [(key, f"text {key}") for key in range(200)]), *map(HashTree.even, (3, 4))
+    write_shards(docs, before, str(tmp_path / "shards"))
+    assert sorted(path.name for path in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1", "shard=2"]
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert_same_rows(written.select(*docs.columns), docs)
+
+    shards = dict(rows_of(written.select("doc_id", "shard")))
+    moved = dict(rows_of(moves(written, before, after).select("doc_id", "new_shard")))
+    assert set(moved.values()) == {3}
+    assert shards | moved == dict(rows_of(assign_shards(docs, after).select("doc_id", "shard")))
+
+
 def test_the_query_describes_every_document(spark, sample_tables):
     folder = str(sample_tables / "sf0.01")
     texts = dict(rows_of(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")))
