@@ -3,11 +3,14 @@
 Two texts are linked if they share a band and the weighted Jaccard similarity of their word shingles reaches the
 threshold. Only the classes that the links form are wanted, so pairs are never listed:
 
-1. Equal texts become one node. Nodes that are connected by shared bands form a neighbourhood.
-2. A neighbourhood is verified in one tile, which skips any two texts that it has already connected.
-3. One that is too large for that is dealt over several tiles, and each text brings along the first one of its largest
+1. Equal texts become one node. Nodes with an equal band share a bucket.
+2. A passage that many texts quote crowds their buckets. A node stays in such a bucket only if common shingles alone
+   could link it; else it meets its partners through its rarest shingles, which loses no link.
+3. Nodes that are connected by buckets form a neighbourhood. It is verified in one tile, which skips any two texts that
+   it has already connected.
+4. One that is too large for that is dealt over several tiles, and each text brings along the first one of its largest
    bucket. These anchors tie a huge group of near copies together in linear time.
-4. Whatever then still shares a bucket across tiles and classes is compared block against block, so no link is lost.
+5. Whatever then still shares a bucket across tiles and classes is compared block against block, so no link is lost.
 """
 
 from __future__ import annotations
@@ -21,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.llm.arrays import bytes_of, combined, offsets_of, owners_of, ranges, run_sums, tallied
+from basketflow.llm.arrays import bytes_of
 from basketflow.llm.bag_minhash import signatures
 from basketflow.llm.components import LINK, with_components
-from basketflow.llm.tasks import MAX_SLICE_ROWS, Columns, broadcast_if_small, map_groups, map_texts
-from basketflow.llm.words import Words
-from basketflow.operators.joins import lookup, spread
+from basketflow.llm.shingles import Bags, rare_shingle_buckets, weighted_shingles
+from basketflow.llm.tasks import Columns, map_groups, map_texts, stored_for_lookup
+from basketflow.operators.joins import lookup, spread, union_all
 from basketflow.sources.scratch import measured_table, scratch_table
 
 # What a text costs a tile besides its shingles, so that a tile of tiny texts does not hold too many.
@@ -37,12 +40,16 @@ _DOUBT = 5.5
 
 @dataclass(frozen=True)
 class MinHashSettings:
-    """With the defaults, 99.99% of the pairs at the threshold share a band. A tile holds about `tile_shingles`."""
+    """With the defaults, 99.99% of the pairs at the threshold share a band.
+
+    A bucket of more than `crowd` texts is crowded, and a tile holds about `tile_shingles`. No result depends on these.
+    """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_rows: int = 6
+    crowd: int = 64
     tile_shingles: int = 1 << 20
 
 
@@ -78,30 +85,15 @@ def _signed(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Each document's `digest`, its `cost` in shingles, and a `signature` of one byte per component."""
 
     def sign(texts: pa.Array) -> Columns:
-        sizes, hashes = shingles(texts, settings.shingle_words)
-        owner_bits = np.uint64(MAX_SLICE_ROWS.bit_length())
-        keys, weights = tallied(owners_of(sizes).astype(np.uint64) << (64 - owner_bits) | hashes >> owner_bits)
-        owners, elements = (keys >> (64 - owner_bits)).view(np.int64), keys << owner_bits
+        owners, elements, weights = weighted_shingles(texts, settings.shingle_words)
         times = signatures(owners, elements, weights, settings.bands * settings.band_rows)
+        sizes = np.bincount(owners, weights).astype(np.int64)
         return {"cost": sizes + _TEXT_COST, "signature": [row.tobytes() for row in times.astype(np.uint8)]}
 
     keyed = docs.select("doc_id", "text", _digest())
     return scratch_table(map_texts(keyed, sign, "cost long, signature binary", keep=["doc_id", "digest"]))
 
 
-def shingles(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of shingles in each text, which is at least 1, and a 64-bit hash of each, text after text."""
-    words = Words.of(texts)
-    short = words.counts < width
-    sizes = np.maximum(words.window_counts(width), 1)
-    of_short = np.repeat(short, sizes)
-    hashes = np.empty(len(of_short), np.uint64)
-    hashes[~of_short] = words.window_hashes(width)
-    few = Words.of(texts.filter(short))
-    hashes[of_short] = run_sums(combined(few.hashes(), ranges(0, few.counts)), few.offsets)
-    return sizes, hashes
-
-
 def _classes(docs: DataFrame, signed: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Per `digest` in a class of several rows: its `component`, `class_id`, `class_size` and `class_tied`.
 
@@ -119,22 +111,23 @@ def _classes(docs: DataFrame, signed: DataFrame, settings: MinHashSettings) -> D
         F.sum("rows").alias("class_size"),
         (F.coalesce(F.min_by("rows", "doc_id"), F.sum("rows")) > 1).alias("class_tied"),
     )
-    classes, found = measured_table(lookup(classed, totals.where("class_size > 1"), "component"), count=F.count("*"))
-    return broadcast_if_small(classes, 128 * found["count"])
+    return stored_for_lookup(lookup(classed, totals.where("class_size > 1"), "component"))
 
 
 def _links(docs: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Verified links between nodes, enough of them to connect every class."""
-    members = _bucket_members(nodes, settings)
+    members, found = measured_table(_shared(_band_buckets(nodes, settings)), largest=F.max("size"))
+    wanted = stored_for_lookup(nodes.select("digest", "node").join(members.select("node").distinct(), "node"))
+    texts = lookup(docs.select("text", _digest()), wanted, "digest").groupBy("node").agg(F.first("text").alias("text"))
+    texts = scratch_table(texts.join(nodes.select("node", "signature"), "node"))
+    if (found["largest"] or 0) > settings.crowd:
+        members = scratch_table(_shared(_thinned(members, texts, settings)))
+
     suspects = members.groupBy("node").agg(F.max_by("first", "size").alias("anchor"))
-    suspects = suspects.join(nodes.select("node", "digest", "cost"), "node")
+    suspects = suspects.join(nodes.select("node", "cost"), "node")
     suspects = with_components(suspects, members.selectExpr("node", "first AS other").distinct(), "neighbourhood")
     suspects = _dealt(scratch_table(suspects), ["neighbourhood"], "tile", settings.tile_shingles)
-    suspects, found = measured_table(suspects, count=F.count("*"), most_parts=F.max("parts"))
-
-    wanted = broadcast_if_small(suspects.select("digest", "node"), 64 * found["count"])
-    texts = lookup(docs.select("text", _digest()), wanted, "digest").groupBy("node").agg(F.first("text").alias("text"))
-    texts = scratch_table(texts.join(nodes.select("node", "signature"), "node"))
+    suspects, found = measured_table(suspects, most_parts=F.max("parts"))
 
     def verified(seats: DataFrame) -> DataFrame:
         tiles = spread(lookup(seats.distinct(), texts, "node"), "tile")
@@ -149,16 +142,27 @@ def _links(docs: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> Data
     return links.union(verified(_seats_across_tiles(crowded, members, settings)))
 
 
-def _bucket_members(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Each `node` of each `bucket` with two or more, with the bucket's `size` and `first` node."""
+def _band_buckets(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
     bands = (
         F.xxhash64(F.lit(band), F.substring("signature", 1 + band * settings.band_rows, settings.band_rows))
         for band in range(settings.bands)
     )
-    entries = nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    return nodes.select("node", F.explode(F.array(*bands)).alias("bucket"))
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """Each `node` of each `bucket` with two or more, with the bucket's `size` and `first` node."""
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-    shared, found = measured_table(buckets.where("size > 1"), count=F.count("*"))
-    return scratch_table(lookup(entries, broadcast_if_small(shared, 64 * found["count"]), "bucket"))
+    return lookup(entries, stored_for_lookup(buckets.where("size > 1")), "bucket")
+
+
+def _thinned(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Each `node` and `bucket`, with small buckets of rare shingles in place of crowded ones wherever those will do."""
+    is_crowded = F.col("size") > settings.crowd
+    of_crowds = texts.join(members.where(is_crowded).select("node").distinct(), "node")
+    rare = scratch_table(rare_shingle_buckets(of_crowds, settings.shingle_words, settings.threshold, settings.crowd))
+    staying = members.where(is_crowded).join(rare.where("bucket IS NULL"), "node", "left_semi")
+    return union_all([members.where(~is_crowded), staying, rare.dropna()]).select("node", "bucket")
 
 
 def _dealt(nodes: DataFrame, by: Sequence[str], name: str, limit: int) -> DataFrame:
@@ -198,7 +202,7 @@ def _tile_links(tile: pa.Table, settings: MinHashSettings) -> Columns:
     signs = bytes_of(tile["signature"])[0].reshape(len(tile), -1)
     spread_of_estimate = math.sqrt(settings.threshold * (1 - settings.threshold) / signs.shape[1])
     least_agreement = (settings.threshold - _DOUBT * spread_of_estimate) * signs.shape[1]
-    bags = _Bags(*shingles(tile["text"], settings.shingle_words))
+    bags = Bags(tile["text"], settings.shingle_words)
     links: list[tuple[int, int]] = []
     for row in range(len(tile) - 1):
         others = row + 1 + np.flatnonzero(components[row + 1 :] != components[row])
@@ -210,24 +214,3 @@ def _tile_links(tile: pa.Table, settings: MinHashSettings) -> Columns:
             components[np.isin(components, joined)] = components[row]
             links += [(nodes[row], component) for component in joined]
     return dict(zip(("node", "other"), np.array(links, np.int64).reshape(-1, 2).T))
-
-
-class _Bags:
-    """Multisets of shingles, turned into sets by numbering each shingle's occurrences within its text."""
-
-    def __init__(self, sizes: np.ndarray, hashes: np.ndarray):
-        self._sizes, self._starts = sizes, offsets_of(sizes)[:-1]
-        hashes = hashes[np.lexsort((hashes, owners_of(sizes)))]
-        first = np.append(True, hashes[1:] != hashes[:-1])
-        first[self._starts] = True
-        occurrence = ranges(0, np.diff(np.flatnonzero(first), append=len(hashes)))
-        distinct, self._members = np.unique(combined(hashes, occurrence), return_inverse=True)
-        self._marked = np.zeros(len(distinct), bool)
-
-    def similarities(self, row: int, others: np.ndarray) -> np.ndarray:
-        """The weighted Jaccard similarity of one bag to each of some others."""
-        own, sizes = self._members[self._starts[row] :][: self._sizes[row]], self._sizes[others]
-        self._marked[own] = True
-        overlaps = run_sums(self._marked[self._members[ranges(self._starts[others], sizes)]], offsets_of(sizes))
-        self._marked[own] = False
-        return overlaps / (len(own) + sizes - overlaps)

@@ -5,10 +5,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import combined
 from basketflow.llm.bag_minhash import signatures
 from basketflow.llm.minhash_dedup import MinHashSettings, drop_near_duplicates, duplicate_classes
+from basketflow.llm.shingles import rare_shingle_buckets
 from tests.llm.corpora import DOCUMENTS, edited, prose, shingle_bag, smallest_reachable, weighted_jaccard
 from tests.support import assert_same_rows, rows_of
 
@@ -37,8 +39,8 @@ def test_a_signature_does_not_depend_on_the_other_bags():
     assert (signatures_of([bag], 64)[0] == signatures_of([dict.fromkeys(range(500), 3), bag], 64)[1]).all()
 
 
-@pytest.mark.parametrize("tile_shingles", [1 << 20, 12_000])
-def test_classes_equal_brute_force_however_small_the_tiles(frame, tile_shingles):
+@pytest.mark.parametrize("settings", [MinHashSettings(crowd=3), MinHashSettings(crowd=1000, tile_shingles=12_000)])
+def test_classes_equal_brute_force_however_the_work_is_cut_up(frame, settings):
     texts = [edited(prose(1, 200), 1 + seed % 7, seed) for seed in range(1, 150)]
     chain = [prose(2, 150)]
     for seed in range(1, 25):
@@ -52,10 +54,19 @@ def test_classes_equal_brute_force_however_small_the_tiles(frame, tile_shingles)
     links = [pair for pair in combinations(range(len(bags)), 2) if weighted_jaccard(*(bags[i] for i in pair)) >= 0.8]
     smallest = smallest_reachable(range(len(texts)), links)
     sizes = Counter(smallest.values())
-    found = duplicate_classes(frame(DOCUMENTS, enumerate(texts)), MinHashSettings(tile_shingles=tile_shingles))
+    found = duplicate_classes(frame(DOCUMENTS, enumerate(texts)), settings)
     assert_same_rows(found, [(row, first, sizes[first], row == first) for row, first in smallest.items()])
 
 
+def test_a_passage_in_most_texts_brings_together_only_those_that_could_be_near_copies(frame):
+    passage = prose(1, 80)
+    texts = [passage + prose(seed, 30) for seed in range(100, 400)]
+    texts += [edited(texts[0], 1, 1), passage + ["one"], passage + ["two"]]
+    found = rare_shingle_buckets(frame("node long, text string", enumerate(map(" ".join, texts))), 5, 0.8, 10)
+    buckets = found.groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    assert_same_rows(buckets.select(F.isnull("bucket"), "nodes"), [(False, [0, 300]), (True, [301, 302])])
+
+
 def test_odd_rows_and_clashing_columns(frame):
     long = prose(6, 150_000)
     # These two share 8 of 10 shingles, which is exactly the threshold.
