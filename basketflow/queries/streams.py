@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 
 from basketflow.mining.rules import mine_rules
 from basketflow.mining.suggestions import RuleIndex
-from basketflow.operators.cleaning import clean_items
+from basketflow.operators.cleaning import clean_layer
 from basketflow.plans.rule_refresh import RULES, RuleCounts
 from basketflow.queries.inputs import RUN_DATE, Inputs
-from basketflow.schema import ARCHIVE_HEADERS, ARCHIVE_LINES, CART_ADDITIONS, ORDER_FEED, RAW_TABLES, SILVER_TABLES
+from basketflow.schema import (
+    ARCHIVE_FILES,
+    ARCHIVE_HEADERS,
+    ARCHIVE_LINES,
+    CART_ADDITIONS,
+    ORDER_FEED,
+    RAW_TABLES,
+    SILVER_TABLES,
+    Layer,
+)
 from basketflow.sources.store import Store
 from basketflow.streaming import baskets, csv_lines, order_feed, sales
 
@@ -23,7 +32,7 @@ from basketflow.streaming import baskets, csv_lines, order_feed, sales
 def stream_csv_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load CSV lines into raw tables as they arrive, and count per file what was loaded and set aside."""
     inputs, store = Inputs(spark, folder), Store.at(spark, target)
-    headers = csv_lines.export_headers(inputs.archive.files)
+    headers = csv_lines.export_headers(inputs.table(ARCHIVE_FILES).withColumnsRenamed(ARCHIVE_HEADERS))
     lines = inputs.stream(ARCHIVE_LINES).withColumnsRenamed(ARCHIVE_HEADERS)
     csv_lines.load_lines(lines, headers, store).awaitTermination()
     return csv_lines.load_counts(headers, store)
@@ -75,8 +84,8 @@ def stream_order_line_join(spark: SparkSession, folder: str, target: str | None
 def stream_monthly_trend(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Monthly revenue, orders and average ticket, kept current as order lines arrive."""
     inputs, store = Inputs(spark, folder), Store.at(spark, target)
-    silver = inputs.silver._replace(items=clean_items(inputs.stream(RAW_TABLES.items)))
-    sales.keep_trend_current(silver, store).awaitTermination()
+    raw = Layer(*(inputs.stream(name) if name == RAW_TABLES.items else inputs.table(name) for name in RAW_TABLES))
+    sales.keep_trend_current(clean_layer(raw, inputs.run_date), store).awaitTermination()
     return store.read(sales.TREND).select(
         "month", F.col("revenue").cast("double"), "line_count", "order_count", "average_ticket"
     )
