@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.mining.baskets import BLOCK_SIZE, Baskets
-from basketflow.mining.shared_baskets import SharedBaskets
+from basketflow.mining.shared_baskets import Masks, SharedBaskets
 from basketflow.mining.vocabulary import Vocabulary
 from basketflow.operators.joins import lookup, union_all
 from basketflow.operators.model import SalesSides
 from basketflow.operators.selections import FACETS, SelectedSales, Selection
 from basketflow.schema import Layer
-from basketflow.session import concurrently
+from basketflow.session import side_by_side
 from basketflow.sources.scratch import measured_table, scratch_table
 
 # A line is taken to bring this many items, unless its product id has even more rows in the catalogue.
@@ -85,16 +85,23 @@ def named_baskets(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
 
 def numbered_sides(silver: Layer[DataFrame], *attributes: str) -> tuple[SalesSides, Vocabulary]:
     """The sides of the sales model with the facets and the `attributes`, and with `item` and `is_bulk` on the lines."""
-    steps = (lambda: _with_item_numbers(silver), lambda: _BulkKeys.of(silver.items, "order_id", silver.products))
-    (numbered, vocabulary), bulk = concurrently(silver.items.sparkSession, lambda step: step(), steps)
+    (numbered, vocabulary), bulk = side_by_side(
+        silver.items.sparkSession,
+        lambda: _with_item_numbers(silver),
+        lambda: _BulkKeys.of(silver.items, "order_id", silver.products),
+    )
     marked = numbered._replace(items=bulk.marked(numbered.items))
     return SalesSides.of(marked, *FACETS, "item", "is_bulk", *attributes), vocabulary
 
 
 def selection_baskets(selected: SelectedSales) -> SharedBaskets:
     """The multi-item baskets of each selection over `numbered_sides`. A category filter shrinks the baskets."""
-    baskets = Baskets.of(selected.sides.lines.where("item IS NOT NULL"), by=["scope"]).multi_item()
-    return SharedBaskets.of(baskets, "filter_id", selected.selections, selected.chosen_orders())
+    baskets, masks = side_by_side(
+        selected.selections.sparkSession,
+        lambda: Baskets.of(selected.sides.lines.where("item IS NOT NULL"), by=["scope"]).multi_item(),
+        lambda: Masks.of("filter_id", selected.selections, selected.chosen_orders(), "order_id", ["scope"]),
+    )
+    return SharedBaskets.of(baskets, masks)
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ counters, one per bit. Only the counts that reach the threshold are then spelled
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
@@ -20,29 +21,45 @@ MAX_MASK_BITS = 16
 
 
 @dataclass(frozen=True)
-class SharedBaskets:
-    """Stands in for `Baskets` when rules are mined. `seats` has the `panel` and the `bit` of each group."""
+class Masks:
+    """`seats` has the `panel` and the `bit` of each `group`, and `of_baskets` each basket's `mask` in each panel."""
 
-    masked: Baskets
+    group: str
     seats: DataFrame
-    by: tuple[str]
     bits: int
+    of_baskets: DataFrame
 
     @classmethod
-    def of(cls, baskets: Baskets, group: str, groups: DataFrame, memberships: DataFrame) -> SharedBaskets:
-        """`groups` lists the values of `group` for each of the baskets' own groups, and `memberships` their baskets."""
-        number = F.row_number().over(Window.partitionBy(*baskets.by).orderBy(group)) - 1
-        seats = groups.select(*baskets.by, group).withColumn("number", number)
-        panel = F.min(group).over(Window.partitionBy(*baskets.by, F.expr(f"number DIV {MAX_MASK_BITS}")))
+    def of(cls, group: str, groups: DataFrame, memberships: DataFrame, key: str, by: Sequence[str]) -> Masks:
+        """`groups` lists the values of `group` within the baskets' own groups `by`, and `memberships` their baskets."""
+        number = F.row_number().over(Window.partitionBy(*by).orderBy(group)) - 1
+        seats = groups.select(*by, group).withColumn("number", number)
+        panel = F.min(group).over(Window.partitionBy(*by, F.expr(f"number DIV {MAX_MASK_BITS}")))
         seats = seats.withColumns({"panel": panel, "bit": F.col("number") % MAX_MASK_BITS})
         seats, found = measured_table(seats, last_bit=F.max("bit"))
 
-        basket = [*baskets.by, baskets.key]
-        seated = lookup(memberships.select(*basket, group), seats, [*baskets.by, group])
-        masks = seated.groupBy(*basket, "panel").agg(F.expr("bit_or(shiftleft(1, bit)) AS mask"))
-        blocks = scratch_table(lookup(baskets.blocks, masks, basket).drop(*baskets.by))
-        masked = replace(baskets, blocks=blocks, by=("panel", "mask"))
-        return cls(masked, seats.select("panel", "bit", group), (group,), 1 + (found["last_bit"] or 0))
+        seated = lookup(memberships.select(*by, key, group), seats, [*by, group])
+        masks = scratch_table(seated.groupBy(*by, key, "panel").agg(F.expr("bit_or(shiftleft(1, bit)) AS mask")))
+        return cls(group, seats.select("panel", "bit", group), 1 + (found["last_bit"] or 0), masks)
+
+
+@dataclass(frozen=True)
+class SharedBaskets:
+    """Stands in for `Baskets` when rules are mined."""
+
+    masked: Baskets
+    masks: Masks
+
+    @classmethod
+    def of(cls, baskets: Baskets, masks: Masks) -> SharedBaskets:
+        """The baskets in the groups of their masks, and no longer in their former ones."""
+        blocks = scratch_table(lookup(baskets.blocks, masks.of_baskets, [*baskets.by, baskets.key]).drop(*baskets.by))
+        return cls(replace(baskets, blocks=blocks, by=("panel", "mask")), masks)
+
+    @property
+    def by(self) -> tuple[str]:
+        """The column that names the groups."""
+        return (self.masks.group,)
 
     def multi_item(self) -> SharedBaskets:
         """The baskets with two or more items."""
@@ -67,9 +84,9 @@ class SharedBaskets:
     def _counted(self, rows: DataFrame, name: str, min_count: int = 1) -> DataFrame:
         """Per group, how many `rows` with its bit in their mask agree in all other columns."""
         keys = rows.drop("panel", "mask").columns
-        counters = F.array(*(F.sum(F.expr(f"shiftright(mask, {bit}) & 1")) for bit in range(self.bits)))
+        counters = F.array(*(F.sum(F.expr(f"shiftright(mask, {bit}) & 1")) for bit in range(self.masks.bits)))
         counts = rows.groupBy("panel", *keys).agg(counters.alias("counters"))
         reached = counts.where(F.array_max("counters") >= min_count)
         per_bit = reached.select("panel", *keys, F.posexplode("counters").alias("bit", name))
-        per_group = lookup(per_bit.where(F.col(name) >= min_count), self.seats, ["panel", "bit"])
+        per_group = lookup(per_bit.where(F.col(name) >= min_count), self.masks.seats, ["panel", "bit"])
         return per_group.select(*self.by, *keys, name)

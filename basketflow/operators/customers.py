@@ -19,7 +19,11 @@ def customer_value(sales: DataFrame, run_date: date) -> DataFrame:
     totals = (
         sales.where("customer_id IS NOT NULL")
         .groupBy("customer_id")
-        .agg(*total_columns(), F.min("ordered_at").alias("first_order_at"), F.max("ordered_at").alias("last_order_at"))
+        .agg(
+            *total_columns(sales),
+            F.min("ordered_at").alias("first_order_at"),
+            F.max("ordered_at").alias("last_order_at"),
+        )
     )
     return with_kpis(totals).select(
         "customer_id",

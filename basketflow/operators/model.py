@@ -6,10 +6,10 @@ lines out. `sales_summary` gives the same totals from far fewer rows, and is wha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.numbers import times
@@ -106,9 +106,9 @@ class SalesSides:
             orders.groupBy(*kept(orders, "order_id")).agg(F.sum("_copies").alias("copies")),
         )
 
-    def joined(self) -> DataFrame:
+    def joined(self, join: Callable[..., DataFrame] = lookup) -> DataFrame:
         """The attributes of both sides with `line_count` and `revenue`, which add up to those of the model."""
-        sales = lookup(_summed(self.lines), self.orders, "order_id")
+        sales = join(_summed(self.lines), self.orders, "order_id")
         line_count = F.col("line_count") * F.col("copies")
         if "revenue" in self.lines.columns:
             revenue = times(F.col("revenue"), F.col("copies"))
@@ -116,16 +116,29 @@ class SalesSides:
             sales, revenue = with_line_revenue(sales), times(_exact_revenue(), line_count)
         return sales.withColumns({"line_count": line_count, "revenue": revenue}).drop("copies", "line_revenue")
 
+    def cells(self, *apart: str) -> DataFrame:
+        """`joined`, with the ordinary orders added up, for figures that never span two values of the `apart` columns.
+
+        An order with just one row there gives up its id and counts among the `single_orders` of its cell. The others
+        keep theirs, to be counted once when cells are combined.
+
+        The attributes must have few values, as facets and months do. No order then has many rows, so the join needs no
+        splitting, and shares its shuffle with the count of those rows.
+        """
+        sales = self.joined(lambda lines, orders, key: lines.join(orders, key))
+        is_repeated = F.count("*").over(Window.partitionBy("order_id", *apart)) > 1
+        sales = sales.withColumn("order_id", F.when(is_repeated, F.col("order_id")))
+        return _summed(sales.withColumn("single_orders", F.isnull("order_id").cast("long")))
+
     def stored(self) -> SalesSides:
         """Join the sides now and store the result, for a job that derives several things from them."""
-        orders = scratch_table(self.orders)
-        return _JoinedSides(scratch_table(SalesSides(self.lines, orders).joined()), orders)
+        return _JoinedSides(scratch_table(self.joined()), self.orders)
 
 
 class _JoinedSides(SalesSides):
     """Sides whose lines already carry the attributes of their orders."""
 
-    def joined(self) -> DataFrame:
+    def joined(self, join: Callable[..., DataFrame] = lookup) -> DataFrame:
         return _summed(self.lines)
 
 
@@ -155,7 +168,7 @@ def revenue_by_source(lines: DataFrame) -> DataFrame:
 
 
 def _summed(lines: DataFrame) -> DataFrame:
-    measures = [name for name in ("line_count", "revenue") if name in lines.columns]
+    measures = [name for name in ("line_count", "revenue", "single_orders") if name in lines.columns]
     return lines.groupBy(*lines.drop(*measures).columns).agg(*(F.sum(name).alias(name) for name in measures))
 
 

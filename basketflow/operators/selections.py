@@ -84,8 +84,8 @@ class SelectedSales:
     """The sales under many selections at once.
 
     Most selections choose whole orders. Those that filter the lines in the same way, or not at all,
-    form one `scope`. An order's lines are summed up once per scope, and only that sum is repeated
-    for the selections that choose the order.
+    form one `scope`. The orders are summed up into cells once per scope, and only the cells are
+    repeated for the selections that choose them.
     """
 
     sides: SalesSides
@@ -107,8 +107,8 @@ class SelectedSales:
         return cls(replace(sides, lines=lines.drop(*facets).withColumnRenamed("filter_id", "scope")), selections)
 
     def sales(self) -> DataFrame:
-        """The `sales_summary` of every selection, by `filter_id`."""
-        return slices(self.sides.joined(), self.selections, _facets_of(self.sides.orders), on=["scope"])
+        """The `SalesSides.cells` of every selection, by `filter_id`."""
+        return slices(self.sides.cells("scope"), self.selections, _facets_of(self.sides.orders), on=["scope"])
 
     def chosen_orders(self) -> DataFrame:
         """The `order_id` values that each `filter_id` chooses, with its `scope`. Rows may repeat."""

@@ -20,6 +20,12 @@ def with_month(sales: DataFrame) -> DataFrame:
     return sales.where("ordered_at IS NOT NULL").withColumn("month", month_of("ordered_at"))
 
 
+def dated_by_month(silver: Layer[DataFrame]) -> Layer[DataFrame]:
+    """The layer with each order date moved to the first of its month, which is all that a trend needs of it."""
+    month = month_of("ordered_at")
+    return Layer(*(rows.withColumn("ordered_at", month) if "ordered_at" in rows.columns else rows for rows in silver))
+
+
 def monthly_trend(sales: DataFrame, *by: str) -> DataFrame:
     """Revenue and distinct orders per group and month that has sales; no rows if there is no date column."""
     if "ordered_at" not in sales.columns:

@@ -20,6 +20,7 @@ from basketflow.operators.cleaning import (
 )
 from basketflow.operators.model import sales_summary
 from basketflow.operators.selections import SelectedSales, Selection
+from basketflow.operators.trends import dated_by_month
 from basketflow.schema import (
     ARCHIVE_FILES,
     ARCHIVE_HEADERS,
@@ -31,7 +32,6 @@ from basketflow.schema import (
 )
 from basketflow.sources.archive import Archive
 from basketflow.sources.layers import load_raw
-from basketflow.sources.scratch import scratch_table
 from basketflow.sources.store import Store
 from basketflow.streaming.runner import read_stream
 
@@ -69,9 +69,9 @@ class Inputs:
 
     @cached_property
     def for_reports(self) -> Layer[DataFrame]:
-        """The silver tables with the customers cut down to their states, and those worked out only once."""
+        """The silver tables with the customers cut down to their states."""
         raw = conform_layer(self.raw)
-        return self.silver._replace(customers=scratch_table(customer_states(raw.customers, raw.orders)))
+        return self.silver._replace(customers=customer_states(raw.customers, raw.orders))
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -109,8 +109,8 @@ class Inputs:
         return sales_summary(self.with_status, *attributes)
 
     def sliced_sales(self, *attributes: str) -> DataFrame:
-        """The `sales_summary` of every saved selection, by `filter_id`."""
-        return SelectedSales.of(self.for_reports, self.selections, *attributes).sales()
+        """The sales of every saved selection, by `filter_id`, with dates as months."""
+        return SelectedSales.of(dated_by_month(self.for_reports), self.selections, *attributes).sales()
 
     @cached_property
     def catalogue(self) -> Catalogue:

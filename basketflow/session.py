@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -56,3 +56,8 @@ def concurrently(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), value) for value in inputs]
         return [each.result() for each in running]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, which are run at the same time."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -1,22 +1,24 @@
 """The properties that let the jobs grow: hot keys are split, scans are pruned, and rows stay in the JVM."""
 
 import random
+import re
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from basketflow.mining import shared_baskets
 from basketflow.mining.baskets import BLOCK_SIZE, Baskets
 from basketflow.mining.purchases import Catalogue
 from basketflow.operators.joins import lookup
 from basketflow.operators.metrics import sales_totals
-from basketflow.operators.model import sales_summary
+from basketflow.operators.model import SalesSides, sales_summary
 from basketflow.operators.ordering import SortedRuns, top_k
 from basketflow.operators.selections import Selection
 from basketflow.queries.index import analyses
 from basketflow.queries.inputs import Inputs
 from basketflow.schema import Layer
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, defined
 
 
 @pytest.fixture
@@ -70,6 +72,20 @@ def test_copies_of_one_key_in_every_table_are_not_multiplied_out(spark):
     assert sales_totals(sales_summary(silver, "state", "category")).first() == (1, 10**16, 10**16 // 2)
 
 
+def test_ordinary_orders_are_added_up_in_the_shuffle_of_their_join(spark, many_partitions, plan_of):
+    lines = spark.range(3000).selectExpr("id % 1000 AS order_id", "id % 2 AS scope", "1 line_count", "2BD AS revenue")
+    orders = spark.range(1001).selectExpr("id % 1000 AS order_id", "if(id < 1000, 'a', 'b') AS status", "1L AS copies")
+    cells = SalesSides(lines, orders).cells("scope")
+    assert len(re.findall(r"hashpartitioning\(order_id#\w+, scope#\w+, \d+\)", plan_of(cells))) == 1
+    assert cells.count() == 4
+    assert_same_rows(sales_totals(cells, "scope"), [(0, 500, 1503, 3006), (1, 500, 1500, 3000)])
+
+
+def test_more_selections_than_a_mask_has_bits(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(shared_baskets, "MAX_MASK_BITS", 2)
+    assert_same_rows(analyses()["top_rules"](spark, odd_folder), defined(odd_folder, "top_rules"))
+
+
 def test_no_block_grows_with_a_hot_order_or_with_the_names_of_one_id(spark):
     products = spark.range(6000).selectExpr("least(id, 3000) AS product_id", "string(id) AS product_name")
     hot_order = spark.range(90_000).selectExpr("1L AS order_id", "id % 3000 AS product_id")
