@@ -10,8 +10,8 @@ from tests.support import ask, assert_same_rows, defined, rows_of
 
 
 @pytest.fixture(params=["sample", "odd"])
-def folder(request, sample_tables, odd_folder) -> str:
-    return odd_folder if request.param == "odd" else str(sample_tables / "sf0.01")
+def folder(request, odd_folder) -> str:
+    return odd_folder if request.param == "odd" else str(request.getfixturevalue("sample_tables") / "sf0.01")
 
 
 def test_distinct_counts_at_every_level(spark, folder):
