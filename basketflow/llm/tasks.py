@@ -25,6 +25,9 @@ SLICE_BYTES = 1 << 19
 MAX_SLICE_ROWS = 1 << 13
 MAX_BROADCAST_BYTES = 32 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 
 def map_batches(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
     """The rows that `compute` yields, as columns by name, for each batch of `rows`."""
@@ -73,9 +76,21 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: s
     return inputs.mapInArrow(run, StructType([*(docs.schema[name] for name in kept), *StructType.fromDDL(schema)]))
 
 
+def filter_texts(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose `text` passes, null being empty, with their columns as they are."""
+    _prepare_workers(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                yield part.filter(passes(part["text"].fill_null("")))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def column_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
     """`compute` as a function on Spark columns, whose results have the type `kind`."""
-    _share_package(spark)
+    _prepare_workers(spark)
     return F.arrow_udf(compute, kind)
 
 
@@ -126,12 +141,17 @@ def unpacked(packed: DataFrame, /, **added: Column) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, schema: str) -> pa.Schema:
-    _share_package(spark)
+    _prepare_workers(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _share_package(spark: SparkSession) -> None:
-    """Let the workers of a single-machine session import this package. A cluster gets it through `--py-files`."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Have workers sent small batches, unless the session says otherwise, and let local ones import this package.
+
+    A batch is held several times over, all outside the executor's heap. A cluster gets the package by `--py-files`.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     root = str(Path(__file__).resolve().parents[2])
     known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]

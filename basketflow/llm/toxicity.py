@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import list_column, owners_of, tallied
 from basketflow.llm.ordinal import OrdinalModel, SparseRows
-from basketflow.llm.tasks import Columns, broadcast_if_small, map_batches, map_texts, text_slices
+from basketflow.llm.tasks import Columns, broadcast_if_small, filter_texts, map_batches, map_texts, text_slices
 from basketflow.llm.words import Words
 from basketflow.operators.joins import lookup
 from basketflow.sources.scratch import measured_table
@@ -71,24 +71,23 @@ class ToxicityModel:
         and from `threshold` on the document is `toxic`. Whole texts are read. A null or empty text scores like one
         without any telling word, equal texts score the same, and no rows give no rows.
         """
-
-        def score(texts: pa.Array) -> Columns:
-            grades = self.regression.grades
-            chances = self.regression.probabilities(_feature_matrix(texts, self.features))
-            p_toxic = np.minimum(chances[:, grades > 0].sum(axis=1), 1)
-            return {
-                "severity": (chances * grades).sum(axis=1),
-                "grade": grades[(np.cumsum(chances, axis=1) > 0.5).argmax(axis=1)].astype(np.int32),
-                "p_toxic": p_toxic,
-                "toxic": p_toxic >= threshold,
-            }
-
-        return map_texts(docs, score, _SCORES, keep=docs.columns if keep is None else keep)
+        keep = docs.columns if keep is None else keep
+        return map_texts(docs, lambda texts: self._scores(texts, threshold), _SCORES, keep)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that `score` does not call toxic, with their columns as they are."""
-        packed = docs.select(F.struct("*").alias("row"), "text")
-        return self.score(packed, threshold, keep=["row"]).where("NOT toxic").select("row.*")
+        return filter_texts(docs, lambda texts: ~self._scores(texts, threshold)["toxic"])
+
+    def _scores(self, texts: pa.Array, threshold: float) -> Columns:
+        grades = self.regression.grades
+        chances = self.regression.probabilities(_feature_matrix(texts, self.features))
+        p_toxic = np.minimum(chances[:, grades > 0].sum(axis=1), 1)
+        return {
+            "severity": (chances * grades).sum(axis=1),
+            "grade": grades[(np.cumsum(chances, axis=1) > 0.5).argmax(axis=1)].astype(np.int32),
+            "p_toxic": p_toxic,
+            "toxic": p_toxic >= threshold,
+        }
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

@@ -22,7 +22,7 @@ from basketflow.llm.arrays import bytes_of
 from basketflow.llm.pieces import Splitter
 
 CHUNK_CHARS = 1 << 16
-_REMEMBERED_PIECES = 1 << 19
+_REMEMBERED_PIECES = 1 << 18
 _REMEMBERED_PIECE_CHARS = 32
 
 
