@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import list_column, offsets_of, run_sums, tallied
 from basketflow.llm.ordinal import logistic
+from basketflow.llm.sampling import bounded_sample
 from basketflow.llm.tasks import MAX_SLICE_ROWS, Columns, broadcast_if_small, map_texts
 from basketflow.llm.words import SPACE, letters_of
-from basketflow.operators.ordering import top_k
 from basketflow.sources.scratch import scratch_table
 
 UNDETERMINED = "und"
@@ -134,7 +134,7 @@ def _examples(docs: DataFrame, limit: int) -> pa.Table:
     language_count = texts.select("lang").distinct().count()
     if language_count > limit:
         raise ValueError(f"{language_count} languages cannot be learned from {limit} examples")
-    chosen = top_k(texts, ["lang"], ["luck"], limit // max(language_count, 1)).drop("rank")
+    chosen = bounded_sample(texts, F.col("luck"), limit // max(language_count, 1), by=["lang"])
     sample = docs.join(broadcast_if_small(chosen, 128 * limit), ["lang", "luck"])
 
     def describe(texts: pa.Array) -> Columns:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import list_column, owners_of, tallied
 from basketflow.llm.ordinal import OrdinalModel, SparseRows
+from basketflow.llm.sampling import bounded_sample
 from basketflow.llm.tasks import Columns, broadcast_if_small, filter_texts, map_batches, map_texts, text_slices
 from basketflow.llm.words import Words
 from basketflow.operators.joins import lookup
-from basketflow.sources.scratch import measured_table
+from basketflow.sources.scratch import measured_table, scratch_table
 
 # A word gives a feature as a whole, and one for each of these numbers of leading bytes, which its inflections share.
 _STEM_BYTES = (4, 5, 6, 7)
@@ -94,8 +95,9 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """The `text` and `grade` of up to `limit` labelled documents, chosen by a hash of their id."""
     graded = labels.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna()
     graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    graded = graded.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(limit)
-    texts = lookup(docs.select("doc_id", "text").dropna(), broadcast_if_small(graded, 64 * limit), "doc_id")
+    graded = scratch_table(graded.join(docs.select("doc_id").distinct(), "doc_id"))
+    chosen = broadcast_if_small(bounded_sample(graded, F.xxhash64("doc_id"), limit), 64 * limit)
+    texts = lookup(docs.select("doc_id", "text").dropna(), chosen, "doc_id")
     texts = texts.groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
     return texts.groupBy("text").agg(F.max("grade").alias("grade"))
 

@@ -6,12 +6,22 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from basketflow.llm.components import LINK, components
-from basketflow.llm.tasks import MAX_BROADCAST_BYTES, MAX_SLICE_ROWS, broadcast_if_small, text_slices
+from basketflow.llm.sampling import bounded_sample
+from basketflow.llm.tasks import (
+    BATCH_BYTES,
+    BATCH_BYTES_SETTING,
+    MAX_BROADCAST_BYTES,
+    MAX_SLICE_ROWS,
+    broadcast_if_small,
+    map_batches,
+    text_slices,
+)
 from basketflow.llm.words import Words
 from tests.llm.corpora import smallest_reachable, words_of
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @settings(deadline=None, database=None)
@@ -36,12 +46,31 @@ def test_slices_hold_all_rows_and_never_too_many():
     assert sum(sizes) == len(batch) and max(sizes) <= MAX_SLICE_ROWS
 
 
+def test_workers_get_small_batches_unless_the_session_says_otherwise(spark, configure):
+    texts = spark.range(1000, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+
+    def largest_batch():
+        return max(rows_of(map_batches(texts, lambda batch: [{"bytes": [batch.nbytes]}], "bytes long")))[0]
+
+    assert largest_batch() < 1.1 * BATCH_BYTES
+    configure({BATCH_BYTES_SETTING: "64m"})
+    assert largest_batch() > 10_000_000
+
+
 def test_only_a_small_table_is_broadcast(spark):
     table = spark.range(1)
     assert broadcast_if_small(table, MAX_BROADCAST_BYTES + 1) is table
     assert broadcast_if_small(table, MAX_BROADCAST_BYTES) is not table
 
 
+def test_a_sample_is_the_luckiest_rows_of_each_group_whatever_its_size(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id < 5, NULL, 'hot') AS key", "xxhash64(id) AS luck")
+    by_luck = sorted(rows_of(rows), key=lambda row: row[2])
+    assert_same_rows(bounded_sample(rows, F.col("luck"), 20), by_luck[:20])
+    expected = [row for row in by_luck if row[1]][:20] + [row for row in by_luck if not row[1]]
+    assert_same_rows(bounded_sample(rows, F.col("luck"), 20, by=["key"]), expected)
+
+
 def test_components_when_no_task_holds_all_links(frame):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((leaf, 700) for leaf in range(500, 900)), (1000, 1001), (1001, 1000), (7, 7)]
