@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from basketflow.llm.queries import toxicity_labels
 from basketflow.llm.secret_scan import redact_secrets
 from basketflow.llm.tasks import unpacked
 from basketflow.llm.toxicity import ToxicityModel
-from basketflow.sources.scratch import scratch_table
+from basketflow.session import start_session
+from basketflow.sources.scratch import short_lived_tables
 from basketflow.sources.store import Store
 
 
@@ -55,12 +58,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """The tokens of the cleaned and mixed `documents` in a folder of tables.
 
+    Each stage's result is a Parquet table under its name in the store at `target`, by default a new one. A stage that
+    is there already is passed over, so a stopped run goes on where it was; other documents need another `target`.
     Every stage passes further columns on as they are, and gives no rows for no rows.
     """
-    docs = Store(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    docs, store = Store(spark, sf_dir).read("documents"), Store.at(spark, target)
+    for name, stage in STAGES:
+        if not store.has(name):
+            with short_lived_tables(spark):
+                store.replace(name, stage(spark, docs, sf_dir))
+        docs = store.read(name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds the tables documents and labels")
+    parser.add_argument("target", help="the folder to store each stage's result in")
+    options = parser.parse_args()
+    run(start_session(), options.tables, options.target)
