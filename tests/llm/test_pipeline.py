@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from basketflow.sources.scratch import scratch_table
 from tests.llm.corpora import edited, prose
-from tests.support import arrow_table, assert_same_rows, rows_of
+from tests.support import Stopped, arrow_table, assert_same_rows, rows_of, stop_before_write
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, row int, epoch int, toxic int, spans int"
 
@@ -23,18 +24,21 @@ def write_tables(folder, texts, labels):
     return rows
 
 
-def test_each_stage_does_its_part_and_leaves_clean_documents_alone(spark, tmp_path):
+def test_each_stage_does_its_part_once_and_leaves_clean_documents_alone(spark, tmp_path, store, monkeypatch):
     words = {doc_id: random.Random(doc_id).choices(prose(0, 400), k=100) for doc_id in range(200)}
     words |= {doc_id: words[doc_id] + ["zweeb", "zweeb"] for doc_id in range(30)}
     words |= {200: words[50], 201: edited(words[51], 1, 1), 202: ["use", "password=made-up", "now"]}
     texts = {203: None, 204: ""} | {doc_id: " ".join(each) for doc_id, each in words.items()}
     rows = write_tables(tmp_path, texts, [(doc_id, int(doc_id < 30)) for doc_id in range(0, 200, 2)])
 
-    docs, results = spark.read.parquet(str(tmp_path / "documents.parquet")), {}
-    for name, stage in corpus_pipeline.STAGES:
-        assert [" ".join(column) for column in docs.dtypes] == COLUMNS.replace("long", "bigint").split(", ")
-        docs = scratch_table(stage(spark, docs, str(tmp_path)))
-        results[name] = rows_of(docs)
+    stop_before_write(monkeypatch, "secrets")
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, str(tmp_path), store.root)
+    tokens = corpus_pipeline.run(spark, str(tmp_path), store.root)
+    results = {}
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        assert store.read(name).schema == StructType.fromDDL(COLUMNS) and not store.superseded(name)
+        results[name] = rows_of(store.read(name))
 
     clean = [row for row in rows if row[0] >= 30]
     assert_same_rows(results["toxicity"], clean + rows[-1:])
@@ -44,7 +48,7 @@ def test_each_stage_does_its_part_and_leaves_clean_documents_alone(spark, tmp_pa
     assert_same_rows(results["secrets"], masked)
     assert set(results["mixing"]) < set(masked)
     assert 0.3 < Counter(row[3] for row in results["mixing"])[None] / len(results["mixing"]) < 0.4
-    assert sorted(row[0] for row in results["tokens"]) == sorted(row[0] for row in results["mixing"])
+    assert sorted(row[0] for row in rows_of(tokens)) == sorted(row[0] for row in results["mixing"])
 
 
 def test_no_rows(spark, tmp_path):
