@@ -1,10 +1,11 @@
-"""Bringing the hashes of all blocks of a corpus together, and telling each block which of its own occur twice.
+"""Bringing the hashes of all blocks of a corpus together, and telling each block how often its own occur.
 
-Hashes travel as sorted, compressed runs, one question per range of hashes, and come back as one bit each. If every
-block wrote to every range, the runs would shrink to single hashes as the corpus grows. So a sender writes to a bounded
-number of wide ranges, where relays merge the runs of many senders and ask again in narrower ones.
+A row per hash would weigh several times as much as the texts. So hashes travel as sorted, compressed runs, one question
+per range of hashes, and come back as counts that stop at a small limit. If every block wrote to every range, the runs
+would shrink to single hashes as the corpus grows. So a sender writes to a bounded number of wide ranges, where relays
+merge the runs of many senders and ask again in narrower ones.
 
-Nobody sends a hash more than twice, so even one that fills a third of the corpus makes no hot key.
+Nobody sends a hash more often than the limit, so even one that fills a third of the corpus makes no hot key.
 """
 
 from __future__ import annotations
@@ -19,93 +20,137 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.llm.arrays import bytes_of, offsets_of, ranges, tallied
+from basketflow.llm.arrays import offsets_of, tallied
 from basketflow.llm.tasks import Columns, columns_of, map_cogroups, map_groups, schema_of
+from basketflow.operators.joins import task_count
 
-QUESTION = "sender long, shard long, size long, keys binary"
+QUESTION = "sender int, shard int, size long, keys binary"
 
 
-class Keys:
-    """One sender's keys, each a row of 64-bit hashes. Of those in sorted `order`, the ones in `is_sent` are sent."""
-
-    def __init__(self, keys: np.ndarray):
-        self.order = np.argsort(keys[:, 0]) if keys.shape[1] == 1 else np.lexsort(keys.T[::-1])
-        self._sorted = keys[self.order]
-        self.is_sent = np.ones(len(keys), bool)
-        self.is_sent[2:] = (self._sorted[2:] != self._sorted[:-2]).any(axis=1)
-
-    def questions(self, sender: int, shard_count: int, **notes: np.ndarray) -> Columns:
-        """One row per shard that has keys. `notes`, a number per key in sorted order, come back with the answer."""
-        shards, counts = tallied((self._sorted[:, 0] >> np.uint64(32)) * np.uint64(shard_count) >> np.uint64(32))
-        parts = [slice(end - count, end) for end, count in zip(np.cumsum(counts), counts)]
-        runs = [self._sorted[part][self.is_sent[part]] for part in parts]
-        return {
-            "sender": np.full(len(shards), sender),
-            "shard": shards.astype(np.int64),
-            "size": [len(run) for run in runs],
-            "keys": [_packed(np.diff(run, axis=0, prepend=np.uint64(0))) for run in runs],
-            **{name: [_packed(values[part, None]) for part in parts] for name, values in notes.items()},
-        }
+@dataclass(frozen=True)
+class BlockLayout:
+    """The bytes of text per block and per shard of hashes, and the most questions that a task asks."""
 
-    def verdicts(self, answers: pa.Table) -> np.ndarray:
-        """What the answers to all questions say about each key, in the keys' own order."""
-        verdicts = np.empty(len(self.order), bool)
-        verdicts[self.order] = bits_of(answers.sort_by("shard"))[np.cumsum(self.is_sent) - 1]
-        return verdicts
+    block_bytes: int = 8 << 20
+    shard_bytes: int = 16 << 20
+    fan_out: int = 4096
 
 
 @dataclass(frozen=True)
 class MergeTree:
-    """The number of senders, and that of the shards on each level, from theirs to the last."""
+    """The number of blocks, that of the shards on each level from theirs to the last, and the `limit` of counts."""
 
-    senders: int
+    block_count: int
     shard_counts: tuple[int, ...]
+    limit: int
 
     @classmethod
-    def of(cls, senders: int, shards: int, fan_out: int) -> MergeTree:
-        """The flattest tree that ends in at least `shards`, with no task asking more than `fan_out` questions."""
-        levels = max(1, math.ceil(math.log(shards, fan_out)))
-        return cls(senders, tuple(math.ceil(shards ** (1 / levels)) ** level for level in range(1, levels + 1)))
-
-    def answered(self, questions: DataFrame, judge: Callable[[np.ndarray], np.ndarray], level: int = 0) -> DataFrame:
-        """The questions with `bits` in place of `keys`. `judge` says which of all the keys of a shard repeat."""
-        schema = f"{schema_of(questions.drop('keys'))}, bits binary"
+    def over(cls, texts: DataFrame, limit: int, layout: BlockLayout = BlockLayout()) -> MergeTree:
+        """The flattest tree for the measured size of a column `text`, with work for every core."""
+        size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        blocks, shards = (max(cores, math.ceil(size / each)) for each in (layout.block_bytes, layout.shard_bytes))
+        levels = max(1, math.ceil(math.log(shards, layout.fan_out)))
+        return cls(blocks, tuple(math.ceil(shards ** (1 / levels)) ** level for level in range(1, levels + 1)), limit)
+
+    def map_blocks(
+        self, texts: DataFrame, step: Callable[..., Columns], schema: str, answers: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows that `step` returns for each block of `texts`, whose number is `sender`, and any `answers` to it.
+
+        The steps of one plan all read the same shuffle of the texts.
+        """
+        numbered = texts.withColumn("sender", F.pmod(F.hash(*texts.columns), F.lit(self.block_count)))
+        blocks = _in_turn(numbered, "sender", self.block_count)
+        if answers is None:
+            return map_groups(blocks, ["sender"], step, schema)
+        return map_cogroups(blocks, _in_turn(answers, "sender", self.block_count), ["sender"], step, schema)
+
+    def answered(self, questions: DataFrame, count: Callable[[np.ndarray], np.ndarray], level: int = 0) -> DataFrame:
+        """The questions with `counts` in place of `keys`. `count` is given all the keys of a shard."""
+        schema = f"{schema_of(questions.drop('keys'))}, counts binary"
+
+        def settle(asked: pa.Table) -> Columns:
+            return _answers(asked, np.minimum(count(_keys_of(asked)), self.limit))
+
         if level + 1 == len(self.shard_counts):
-            return map_groups(questions, ["shard"], lambda asked: _answers(asked, judge(_keys_of(asked))), schema)
+            return map_groups(_in_turn(questions, "shard", self.shard_counts[level]), ["shard"], settle, schema)
 
         def ask(asked: pa.Table) -> Columns:
-            return Keys(_keys_of(asked)).questions(asked["relay"][0].as_py(), self.shard_counts[level + 1])
+            return Keys(_keys_of(asked), self).questions(asked["relay"][0].as_py(), level + 1)
 
         def answer(asked: pa.Table, replies: pa.Table) -> Columns:
-            return _answers(asked, Keys(_keys_of(asked)).verdicts(replies))
+            return _answers(asked, Keys(_keys_of(asked), self).counts(replies))
 
-        relays = math.ceil(self.senders / self.shard_counts[level])
+        relays = math.ceil(self.block_count / self.shard_counts[level])
         relayed = questions.withColumn("relay", F.col("shard") * relays + F.col("sender") % relays)
-        replies = self.answered(map_groups(relayed, ["relay"], ask, QUESTION), judge, level + 1)
+        replies = self.answered(map_groups(relayed, ["relay"], ask, QUESTION), count, level + 1)
         return map_cogroups(relayed, replies.withColumnRenamed("sender", "relay"), ["relay"], answer, schema)
 
 
-def bits_of(answers: pa.Table) -> np.ndarray:
-    """The verdict on each key that was sent, answer after answer."""
-    data, offsets = bytes_of(answers["bits"])
-    return np.unpackbits(data)[ranges(8 * offsets[:-1], answers["size"].to_numpy())].astype(bool)
+class Keys:
+    """One sender's keys, each a row of 64-bit hashes. Of those in sorted `order`, the ones in `is_sent` are sent."""
 
+    def __init__(self, keys: np.ndarray, tree: MergeTree):
+        self.order = _sorting(keys)
+        self._sorted, self._tree = keys[self.order], tree
+        self.is_sent = np.ones(len(keys), bool)
+        self.is_sent[tree.limit :] = (self._sorted[tree.limit :] != self._sorted[: -tree.limit]).any(axis=1)
 
-def notes_of(answers: pa.Table, name: str) -> np.ndarray:
-    """The notes of that name, answer after answer."""
+    def questions(self, sender: int, level: int = 0, **notes: np.ndarray) -> Columns:
+        """One row per shard that has keys. `notes`, a number per key in sorted order, come back with the answer."""
+        shard_count = np.uint64(self._tree.shard_counts[level])
+        shards, counts = tallied((self._sorted[:, 0] >> np.uint64(32)) * shard_count >> np.uint64(32))
+        parts = [slice(end - count, end) for end, count in zip(np.cumsum(counts), counts)]
+        runs = [self._sorted[part][self.is_sent[part]] for part in parts]
+        return {
+            "sender": np.full(len(shards), sender, np.int32),
+            "shard": shards.astype(np.int32),
+            "size": [len(run) for run in runs],
+            "keys": [_packed(np.diff(run, axis=0, prepend=np.uint64(0))) for run in runs],
+            **{name: [_packed(values[part, None]) for part in parts] for name, values in notes.items()},
+        }
+
+    def counts(self, answers: pa.Table) -> np.ndarray:
+        """What the answers to all questions say about each key, in the keys' own order."""
+        counts = np.empty(len(self.order), np.int64)
+        counts[self.order] = numbers_of(answers.sort_by("shard"), "counts")[np.cumsum(self.is_sent) - 1]
+        return counts
+
+
+def exact_counts(keys: np.ndarray) -> np.ndarray:
+    """For each key of a shard, the size of its group of equal keys."""
+    order = _sorting(keys)
+    groups = offsets_of((keys[order[1:]] != keys[order[:-1]]).any(axis=1))
+    counts = np.empty(len(keys), np.int64)
+    counts[order] = np.bincount(groups)[groups]
+    return counts
+
+
+def numbers_of(answers: pa.Table, name: str) -> np.ndarray:
+    """The `counts` of the keys that were sent, or the notes of that name, answer after answer."""
     runs = (_unpacked(value, lanes=1).ravel() for value in answers[name].to_pylist())
     return np.concatenate([np.zeros(0, np.uint64), *runs]).view(np.int64)
 
 
+def _in_turn(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Deal `count` large groups to the tasks by their `number`. Hashing would give some tasks many and others none."""
+    return rows.repartitionById(min(count, task_count(rows.sparkSession)), F.col(number))
+
+
+def _sorting(keys: np.ndarray) -> np.ndarray:
+    return np.argsort(keys[:, 0]) if keys.shape[1] == 1 else np.lexsort(keys.T[::-1])
+
+
 def _keys_of(questions: pa.Table) -> np.ndarray:
     runs = questions["keys"].to_pylist()
     lanes = zstandard.frame_content_size(runs[0]) // (8 * questions["size"][0].as_py())
     return np.concatenate([np.cumsum(_unpacked(run, lanes), axis=0) for run in runs])
 
 
-def _answers(questions: pa.Table, verdicts: np.ndarray) -> Columns:
-    runs = np.split(verdicts, offsets_of(questions["size"].to_numpy())[1:-1])
-    return {**columns_of(questions), "bits": [np.packbits(run).tobytes() for run in runs]}
+def _answers(questions: pa.Table, counts: np.ndarray) -> Columns:
+    runs = np.split(counts, offsets_of(questions["size"].to_numpy())[1:-1])
+    return {**columns_of(questions), "counts": [_packed(run[:, None]) for run in runs]}
 
 
 def _packed(numbers: np.ndarray) -> bytes:

@@ -4,9 +4,9 @@ Most windows of words occur once, and it would be wasteful to group them all. So
 and then:
 
 1. Each block sketches its windows, and the sketches are merged. The merged sketch grows with the corpus, so it is cut
-   into shards by hash, and no machine holds all of it. A shard answers each block with one bit per window: whether
-   its estimate is 2 or more. An estimate is never too low, so no repeated window is lost.
-2. Only the windows with that bit are grouped exactly, by a 128-bit fingerprint of their words.
+   into shards by hash, and no machine holds all of it. A block fills so few counters that it sends its own in sparse
+   form, and it gets back an estimate for each window. That is never too low, so no repeated window is lost.
+2. Only the windows estimated to occur twice are grouped exactly, by a 128-bit fingerprint of their words.
 3. Each block cuts out the windows that were confirmed.
 
 Both exchanges go through a `MergeTree`. The texts are shuffled once, and all three steps read that shuffle.
@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import combined, list_column, owners_of, run_sums
-from basketflow.llm.merge_tree import QUESTION, Keys, MergeTree, bits_of, notes_of
-from basketflow.llm.tasks import Columns, map_cogroups, map_groups
+from basketflow.llm.merge_tree import QUESTION, BlockLayout, Keys, MergeTree, exact_counts, numbers_of
+from basketflow.llm.tasks import Columns, schema_of
 from basketflow.llm.words import Words
 
 # The bits of a hash that select a window's counters within its shard of the sketch.
@@ -33,12 +33,9 @@ _RESULT = "n_words long, n_removed long, text string, removed array<struct<start
 
 
 @dataclass(frozen=True)
-class SketchLayout:
-    """How the work is cut up, by bytes of text, and how large the sketch is. No result depends on any of it."""
+class SketchLayout(BlockLayout):
+    """How the work is cut up, and how large the sketch is. No result depends on any of it."""
 
-    block_bytes: int = 8 << 20
-    shard_bytes: int = 16 << 20
-    fan_out: int = 4096
     depth: int = 3
     cells_per_window: float = 4.0
 
@@ -56,17 +53,11 @@ def remove_repeats(docs: DataFrame, width: int = 35, layout: SketchLayout = Sket
     if width < 1:
         raise ValueError("a window needs at least one word")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    block_count, shard_count = (max(cores, math.ceil(size / each)) for each in (layout.block_bytes, layout.shard_bytes))
-    blocks = docs.withColumn("sender", F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)))
-    tree = MergeTree.of(block_count, shard_count, layout.fan_out)
+    tree = MergeTree.over(docs, limit=2, layout=layout)
     steps = _Steps(width, tree, layout)
-
-    estimates = tree.answered(map_groups(blocks, ["sender"], steps.sketch, QUESTION), steps.estimated_twice)
-    suspects = map_cogroups(blocks, estimates, ["sender"], steps.report, f"{QUESTION}, windows binary")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_RESULT}"
-    return map_cogroups(blocks, tree.answered(suspects, _occur_twice), ["sender"], steps.cut, schema)
+    estimates = tree.answered(tree.map_blocks(docs, steps.sketch, QUESTION), steps.estimate)
+    counts = tree.answered(tree.map_blocks(docs, steps.report, f"{QUESTION}, windows binary", estimates), exact_counts)
+    return tree.map_blocks(docs, steps.cut, f"{schema_of(docs.drop('text'))}, {_RESULT}", counts)
 
 
 def count_min_estimates(keys: np.ndarray, depth: int, cells: int) -> np.ndarray:
@@ -89,28 +80,28 @@ class _Steps:
     def sketch(self, block: pa.Table) -> Columns:
         """The block's sketch in sparse form: the short keys that select the counters to raise."""
         keys = self._sketch_keys(Words.of(block["text"]).window_hashes(self.width))
-        return keys.questions(block["sender"][0].as_py(), self.tree.shard_counts[0])
+        return keys.questions(block["sender"][0].as_py())
 
-    def estimated_twice(self, keys: np.ndarray) -> np.ndarray:
+    def estimate(self, keys: np.ndarray) -> np.ndarray:
         """Add up one shard of all sketches, and read it for each of their keys."""
         cells = math.ceil(self.layout.cells_per_window * len(keys))
-        return count_min_estimates(keys[:, 0], self.layout.depth, cells) > 1
+        return count_min_estimates(keys[:, 0], self.layout.depth, cells)
 
     def report(self, block: pa.Table, estimates: pa.Table) -> Columns:
         """The fingerprints of the block's suspect windows, each noted with twice its number, plus 1 if it was sent."""
         words = Words.of(block.sort_by("text")["text"])
         hashes = words.window_hashes(self.width)
-        suspects = np.flatnonzero(self._sketch_keys(hashes).verdicts(estimates))
-        prints = Keys(np.column_stack([hashes[suspects], words.window_hashes(self.width, seed=1)[suspects]]))
+        suspects = np.flatnonzero(self._sketch_keys(hashes).counts(estimates) > 1)
+        prints = Keys(np.column_stack([hashes[suspects], words.window_hashes(self.width, seed=1)[suspects]]), self.tree)
         windows = 2 * suspects[prints.order] + prints.is_sent
-        return prints.questions(block["sender"][0].as_py(), self.tree.shard_counts[0], windows=windows)
+        return prints.questions(block["sender"][0].as_py(), windows=windows)
 
     def cut(self, block: pa.Table, answers: pa.Table) -> Columns:
         """The block's documents without the windows that were confirmed, or were too frequent in it to be sent."""
         block = block.sort_by("text")
         words = Words.of(block["text"])
-        windows, was_sent = np.divmod(notes_of(answers, "windows"), 2)
-        repeated = np.concatenate([windows[was_sent == 0], windows[was_sent == 1][bits_of(answers)]])
+        windows, was_sent = np.divmod(numbers_of(answers, "windows"), 2)
+        repeated = np.concatenate([windows[was_sent == 0], windows[was_sent == 1][numbers_of(answers, "counts") > 1]])
         starts = words.window_starts(self.width)[repeated]
         change = np.zeros(len(words.starts) + 1, np.int32)
         change[starts] += 1
@@ -126,16 +117,7 @@ class _Steps:
 
     def _sketch_keys(self, hashes: np.ndarray) -> Keys:
         unused = np.uint64(max(0, 64 - _CELL_BITS - self.tree.shard_counts[-1].bit_length()))
-        return Keys((hashes >> unused << unused)[:, None])
-
-
-def _occur_twice(prints: np.ndarray) -> np.ndarray:
-    """Group one shard's fingerprints exactly."""
-    order = np.lexsort(prints.T)
-    equal_to_next = (prints[order[1:]] == prints[order[:-1]]).all(axis=1)
-    repeated = np.zeros(len(prints), bool)
-    repeated[order[1:][equal_to_next]] = repeated[order[:-1][equal_to_next]] = True
-    return repeated
+        return Keys((hashes >> unused << unused)[:, None], self.tree)
 
 
 def _word_ranges(words: Words, marked: np.ndarray) -> pa.Array:

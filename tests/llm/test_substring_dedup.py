@@ -46,6 +46,14 @@ def test_the_removed_ranges_are_reported(frame):
     assert dict(rows_of(found)) == {1: [{"start": 0, "end": 3}, {"start": 4, "end": 6}], 2: [{"start": 0, "end": 2}]}
 
 
+def test_the_texts_are_shuffled_once_and_dealt_to_the_tasks_in_turn(frame, capsys):
+    cleaned = remove_repeats(frame(DOCUMENTS, [(doc_id, "a b c") for doc_id in range(50)]), width=2)
+    cleaned.collect()
+    cleaned.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 2 and "hashpartitioning" not in plan
+
+
 def test_no_rows_and_no_windows(frame):
     assert rows_of(remove_repeats(frame(DOCUMENTS, [(1, "a a")]))) == [(1, 2, 0, "a a", [])]
     assert rows_of(remove_repeats(frame(DOCUMENTS, []))) == []
