@@ -79,13 +79,14 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: s
 def filter_texts(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows whose `text` passes, null being empty, with their columns as they are."""
     _prepare_workers(docs.sparkSession)
+    plain = docs.toDF(*("text" if name.lower() == "text" else f"kept_{at}" for at, name in enumerate(docs.columns)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 yield part.filter(passes(part["text"].fill_null("")))
 
-    return docs.mapInArrow(run, docs.schema)
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
 
 
 def column_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:

@@ -47,7 +47,7 @@ def test_held_out_texts_get_their_grade(frame, model):
 def test_odd_rows_and_clashing_columns(frame, model):
     long = " ".join(prose(0, 300) * 1000)
     rows = [(1, None), (2, ""), (3, long), (4, long + " “ZWEEBS”, qworx!"), (None, "zweeb"), (None, "zweeb")]
-    docs = frame(DOCUMENTS, rows).selectExpr("*", "'old' AS toxic", "1 AS row")
+    docs = frame(DOCUMENTS, rows).selectExpr("*", "'old' AS toxic", "1 AS `kept_0.x`")
     assert [row[0] for row in rows_of(model.score(docs).select("toxic"))] == [False, False, False, True, True, True]
     assert rows_of(model.drop_toxic(docs)) == [(*row, "old", 1) for row in rows[:3]]
     assert rows_of(model.score(frame(DOCUMENTS, []))) == []
