@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,23 +25,31 @@ _HOT_BASKET_ITEMS = 1 << 16
 
 @dataclass(frozen=True)
 class Catalogue:
-    """The `item` numbers of each `product_id`. Ids with one name share an item; an id with two names has two."""
+    """The `item` numbers of each `product_id`. Ids with one name share an item; an id with two names has two.
+
+    `crowded_ids` lists the ids that may have unusually many.
+    """
 
     entries: DataFrame
     vocabulary: Vocabulary
+    crowded_ids: DataFrame | None
 
     @classmethod
     def of(cls, products: DataFrame, column: str = "product_name", vocabulary: Vocabulary | None = None) -> Catalogue:
         """Treat each value of a column of the cleaned products, such as the name or the category, as an item."""
-        vocabulary = vocabulary or Vocabulary.of(products, column)
-        entries = vocabulary.encode(products.select("product_id", column), column).dropna().distinct()
-        return cls(scratch_table(entries), vocabulary)
+
+        def numbered() -> tuple[DataFrame, Vocabulary]:
+            names = vocabulary or Vocabulary.of(products, column)
+            return scratch_table(names.encode(products.select("product_id", column), column).dropna().distinct()), names
+
+        numbers, crowded_ids = side_by_side(products.sparkSession, numbered, lambda: _crowded_ids(products))
+        return cls(*numbers, crowded_ids)
 
     def merged(self, families: DataFrame) -> Catalogue:
         """The catalogue with each `item` that is listed in `families` replaced by its `family`."""
         entries = lookup(self.entries, families.select("item", "family"), "item", "left")
         entries = entries.selectExpr("product_id", "coalesce(family, item) AS item").distinct()
-        return Catalogue(scratch_table(entries), self.vocabulary)
+        return replace(self, entries=scratch_table(entries))
 
     def items_of(self, lines: DataFrame, key: str = "order_id") -> DataFrame:
         """The `key`, `item` and `is_bulk` of the lines whose product is known and has a name. Rows may repeat.
@@ -49,7 +57,7 @@ class Catalogue:
         The repeated lines of a hot key go before the join. They compress so well in a shuffle that
         Spark, which goes by bytes, could overlook the key and leave it to one task.
         """
-        bulk = _BulkKeys.of(lines, key, self.entries)
+        bulk = _BulkKeys.of(lines, key, self.crowded_ids)
         marked = bulk.marked(lines.select(key, "product_id"))
         if bulk.most_items >= _HOT_BASKET_ITEMS:
             marked = union_all([marked.where("NOT is_bulk"), marked.where("is_bulk").distinct()])
@@ -88,7 +96,7 @@ def numbered_sides(silver: Layer[DataFrame], *attributes: str) -> tuple[SalesSid
     (numbered, vocabulary), bulk = side_by_side(
         silver.items.sparkSession,
         lambda: _with_item_numbers(silver),
-        lambda: _BulkKeys.of(silver.items, "order_id", silver.products),
+        lambda: _BulkKeys.of(silver.items, "order_id", _crowded_ids(silver.products)),
     )
     marked = numbered._replace(items=bulk.marked(numbered.items))
     return SalesSides.of(marked, *FACETS, "item", "is_bulk", *attributes), vocabulary
@@ -113,11 +121,10 @@ class _BulkKeys:
     most_items: int
 
     @classmethod
-    def of(cls, lines: DataFrame, key: str, products: DataFrame) -> _BulkKeys:
+    def of(cls, lines: DataFrame, key: str, crowded_ids: DataFrame | None) -> _BulkKeys:
         items = F.lit(_ITEMS_PER_LINE)
-        if "product_id" in products.columns and "product_id" in lines.columns:
-            crowded = products.groupBy("product_id").count().where(F.col("count") > _ITEMS_PER_LINE)
-            lines = lookup(lines.select(key, "product_id"), scratch_table(crowded), "product_id", "left")
+        if crowded_ids is not None and "product_id" in lines.columns:
+            lines = lookup(lines.select(key, "product_id"), crowded_ids, "product_id", "left")
             items = F.coalesce("count", items)
         sizes = lines.groupBy(key).agg(F.sum(items).alias("items")).where(F.col("items") > BLOCK_SIZE)
         bulk, found = measured_table(sizes.dropna(), most_items=F.max("items"))
@@ -129,6 +136,14 @@ class _BulkKeys:
         return flagged.withColumn("is_bulk", F.isnotnull("_bulk")).drop("_bulk")
 
 
+def _crowded_ids(products: DataFrame) -> DataFrame | None:
+    """Each `product_id` with more rows than a line is taken to bring, and their `count`, if there is any such."""
+    if "product_id" not in products.columns:
+        return None
+    crowded = products.groupBy("product_id").count().where(F.col("count") > _ITEMS_PER_LINE).dropna()
+    return None if crowded.isEmpty() else scratch_table(crowded)
+
+
 def _with_item_numbers(silver: Layer[DataFrame]) -> tuple[Layer[DataFrame], Vocabulary]:
     """The layer with `item` in place of the product names, which the lines or else the products carry."""
     owner = "items" if "product_name" in silver.items.columns else "products"

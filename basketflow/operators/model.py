@@ -108,13 +108,7 @@ class SalesSides:
 
     def joined(self, join: Callable[..., DataFrame] = lookup) -> DataFrame:
         """The attributes of both sides with `line_count` and `revenue`, which add up to those of the model."""
-        sales = join(_summed(self.lines), self.orders, "order_id")
-        line_count = F.col("line_count") * F.col("copies")
-        if "revenue" in self.lines.columns:
-            revenue = times(F.col("revenue"), F.col("copies"))
-        else:
-            sales, revenue = with_line_revenue(sales), times(_exact_revenue(), line_count)
-        return sales.withColumns({"line_count": line_count, "revenue": revenue}).drop("copies", "line_revenue")
+        return self._multiplied(join(_summed(self.lines), self.orders, "order_id"))
 
     def cells(self, *apart: str) -> DataFrame:
         """`joined`, with the ordinary orders added up, for figures that never span two values of the `apart` columns.
@@ -131,8 +125,19 @@ class SalesSides:
         return _summed(sales.withColumn("single_orders", F.isnull("order_id").cast("long")))
 
     def stored(self) -> SalesSides:
-        """Join the sides now and store the result, for a job that derives several things from them."""
-        return _JoinedSides(scratch_table(self.joined()), self.orders)
+        """Join the sides now and store the result, for a job that derives several things from them.
+
+        Such a job needs so many attributes that hardly any lines are equal, so they are not summed first.
+        """
+        return _JoinedSides(scratch_table(self._multiplied(lookup(self.lines, self.orders, "order_id"))), self.orders)
+
+    def _multiplied(self, sales: DataFrame) -> DataFrame:
+        line_count = F.col("line_count") * F.col("copies")
+        if "revenue" in self.lines.columns:
+            revenue = times(F.col("revenue"), F.col("copies"))
+        else:
+            sales, revenue = with_line_revenue(sales), times(_exact_revenue(), line_count)
+        return sales.withColumns({"line_count": line_count, "revenue": revenue}).drop("copies", "line_revenue")
 
 
 class _JoinedSides(SalesSides):
