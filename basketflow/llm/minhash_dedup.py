@@ -159,7 +159,8 @@ def _shared(entries: DataFrame) -> DataFrame:
 def _thinned(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Each `node` and `bucket`, with small buckets of rare shingles in place of crowded ones wherever those will do."""
     is_crowded = F.col("size") > settings.crowd
-    of_crowds = texts.join(members.where(is_crowded).select("node").distinct(), "node")
+    crowded = stored_for_lookup(members.where(is_crowded).select("node").distinct())
+    of_crowds = scratch_table(texts.select("node", "text").join(crowded, "node"))
     rare = scratch_table(rare_shingle_buckets(of_crowds, settings.shingle_words, settings.threshold, settings.crowd))
     staying = members.where(is_crowded).join(rare.where("bucket IS NULL"), "node", "left_semi")
     return union_all([members.where(~is_crowded), staying, rare.dropna()]).select("node", "bucket")

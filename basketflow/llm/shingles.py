@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.arrays import combined, offsets_of, owners_of, ranges, run_sums, tallied
-from basketflow.llm.tasks import MAX_SLICE_ROWS, Columns, map_batches, stored_for_lookup, text_slices
+from basketflow.llm.merge_tree import QUESTION, BlockLayout, Keys, MergeTree, exact_counts
+from basketflow.llm.tasks import MAX_SLICE_ROWS, Columns, text_slices
 from basketflow.llm.words import Words
-from basketflow.operators.joins import lookup
 
-# Far more than the rounding error of a sum of shares.
-_ROUNDING = 1e-7
+_LAYOUT = BlockLayout(block_bytes=2 << 20, shard_bytes=4 << 20)
 
 
 def shingles(texts: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,25 +41,44 @@ def rare_shingle_buckets(texts: DataFrame, width: int, threshold: float, rare_up
 
     This is prefix filtering (Bayardo et al., 2007). With all shingles ordered from rare to common, the first that two
     such texts share leaves the `threshold` part of each still ahead. A text with enough words of its own beside a
-    common passage thus gets no bucket at all. Shingles with the same holders make one bucket, and all those with more
-    than `rare_up_to` holders make the bucket null.
+    common passage thus gets no bucket at all. Shingles that bring the same texts together make one bucket, and all
+    those with more than `rare_up_to` holders make the bucket null.
     """
-
-    def uses_in(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for part in text_slices(batch):
-            owners, hashes, weights = weighted_shingles(part["text"], width)
-            shares = weights / np.bincount(owners, weights)[owners]
-            yield {"node": part["node"].take(owners), "shingle": hashes.view(np.int64), "share": shares}
-
-    uses = map_batches(texts.select("node", "text"), uses_in, "node long, shingle long, share double")
-    shared = uses.groupBy("shingle").agg(
-        F.least(F.count("*"), F.lit(rare_up_to + 1)).alias("holders"),
-        F.when(F.count("*") <= rare_up_to, F.bit_xor(F.xxhash64("node"))).alias("bucket"),
-    )
-    held = lookup(uses, stored_for_lookup(shared.where("holders > 1")), "shingle")
-    held = held.groupBy("node", "holders", "bucket").agg(F.sum("share").alias("share"))
-    ahead = F.sum("share").over(Window.partitionBy("node").orderBy(F.desc("holders"), "bucket"))
-    return held.withColumn("ahead", ahead).where(F.col("ahead") >= threshold - _ROUNDING).select("node", "bucket")
+    texts = texts.select("node", "text")
+    tree = MergeTree.over(texts, limit=rare_up_to + 1, layout=_LAYOUT)
+
+    def ask(block: pa.Table) -> Columns:
+        return Keys(_block_shingles(block, width)[1][:, None], tree).questions(block["sender"][0].as_py())
+
+    def prefixes(block: pa.Table, answers: pa.Table) -> Columns:
+        nodes, hashes, weights = _block_shingles(block, width)
+        holders = Keys(hashes[:, None], tree).counts(answers)
+        order = np.lexsort((hashes, holders, nodes))
+        nodes, hashes, weights, holders = nodes[order], hashes[order].view(np.int64), weights[order], holders[order]
+        distinct = tallied(nodes)[1]
+        sizes = run_sums(weights, offsets_of(distinct))
+        ahead = np.repeat(np.cumsum(sizes), distinct) - offsets_of(weights)[:-1]
+        in_prefix = ahead / np.repeat(sizes, distinct) >= threshold
+        rare = in_prefix & (holders > 1) & (holders <= rare_up_to)
+        common = np.unique(nodes[in_prefix & (holders > rare_up_to)])
+        buckets = pa.concat_arrays([pa.array(hashes[rare]), pa.nulls(len(common), pa.int64())])
+        return {"node": np.concatenate([nodes[rare], common]), "bucket": buckets}
+
+    holders = tree.answered(tree.map_blocks(texts, ask, QUESTION), exact_counts)
+    entries = tree.map_blocks(texts, prefixes, "node long, bucket long", holders)
+    groups = entries.groupBy("bucket", F.when(F.isnull("bucket"), F.col("node")))
+    groups = groups.agg(F.sort_array(F.collect_list("node")).alias("nodes")).where("size(nodes) > 1 OR bucket IS NULL")
+    groups = groups.select("nodes", F.when(F.isnotnull("bucket"), F.xxhash64("nodes")).alias("bucket")).distinct()
+    return groups.select(F.explode("nodes").alias("node"), "bucket")
+
+
+def _block_shingles(block: pa.Table, width: int) -> list[np.ndarray]:
+    """The `weighted_shingles` of any number of texts, with each text's `node` in place of its number."""
+    parts = []
+    for part in text_slices(block.combine_chunks().to_batches()[0]):
+        owners, hashes, weights = weighted_shingles(part["text"], width)
+        parts.append((part["node"].to_numpy()[owners], hashes, weights))
+    return [np.concatenate(column) for column in zip(*parts)]
 
 
 class Bags:
