@@ -23,11 +23,10 @@ from basketflow.llm.pivots import PivotIndex, PivotSettings
 from basketflow.llm.tasks import Columns, broadcast_if_small, map_batches, map_groups, schema_of, stored_for_lookup
 from basketflow.llm.vectors import cosine_to_unit, has_direction, unit, vectors_of
 from basketflow.operators.joins import lookup, spread
-from basketflow.operators.ordering import top_k
 from basketflow.sources.scratch import measured_table, scratch_table
 
 _TILE = ["list", "low_block", "high_block"]
-# A crowd's centre is estimated from so many of its vectors. Any centre gives right results, and a good one less work.
+# A crowd's centre is estimated from about so many vectors. Any centre gives right results, and a good one less work.
 _CENTRE_SAMPLE = 256
 # Far more than the rounding error of a cosine.
 _SLACK = 1e-9
@@ -95,11 +94,12 @@ def _cliques(nodes: DataFrame, described: DataFrame, index: PivotIndex) -> DataF
     crowded = scratch_table(nodes.join(stored_for_lookup(crowds), "node"))
 
     def centre(sample: pa.Table) -> Columns:
-        vectors = unit(vectors_of(sample.sort_by("rank")["embedding"]))
+        vectors = unit(vectors_of(sample["embedding"]))
         near = vectors @ vectors.T >= index.threshold
         return {"crowd": sample["crowd"][:1], "centre": [unit(vectors[near[np.argmax(near.sum(axis=1))]].sum(axis=0))]}
 
-    samples = top_k(crowded.select("crowd", "embedding"), ["crowd"], [F.xxhash64("embedding")], _CENTRE_SAMPLE)
+    strides = crowded.groupBy("crowd").agg(F.ceil(F.count("*") / _CENTRE_SAMPLE).alias("stride"))
+    samples = lookup(crowded, strides, "crowd").where("pmod(xxhash64(embedding), stride) = 0")
     centres = map_groups(samples, ["crowd"], centre, "crowd long, centre array<double>")
     at_half_the_angle = math.sqrt((1 + index.threshold) / 2) + _SLACK
     members = lookup(crowded, centres, "crowd").where(cosine_to_unit("embedding", "centre") >= at_half_the_angle)
