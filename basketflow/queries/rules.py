@@ -91,7 +91,8 @@ def rules_by_state(spark: SparkSession, folder: str, min_support: int = MIN_SUPP
     """The rules of every customer state, mined in one run."""
     inputs = Inputs(spark, folder)
     states = SalesSides.of(inputs.with_status, "state").orders
-    baskets = Baskets.of(inputs.catalogue.items_of(inputs.silver.items)).multi_item().grouped_by("state", states)
+    lines = inputs.catalogue.items_of(inputs.silver.items.where("order_id IS NOT NULL"))
+    baskets = Baskets.of(lines).multi_item().grouped_by("state", states)
     return inputs.named(mine_rules(baskets, min_support).select("state", *RULE_COLUMNS), *RULE)
 
 
