@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, defined, rows_of
 SIZED = [
     "filtered_report",
     "rules_by_state",
+    "format_report",
 ]
 
 
