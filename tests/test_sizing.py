@@ -13,6 +13,7 @@ SIZED = [
     "filtered_report",
     "rules_by_state",
     "format_report",
+    "sales_kpis",
 ]
 
 
