@@ -14,6 +14,7 @@ SIZED = [
     "rules_by_state",
     "format_report",
     "sales_kpis",
+    "monthly_trend",
 ]
 
 
