@@ -15,6 +15,7 @@ SIZED = [
     "format_report",
     "sales_kpis",
     "monthly_trend",
+    "monthly_growth",
 ]
 
 
