@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.mining.rules import RULE, by_confidence
-from basketflow.operators.joins import lookup, spread, task_count, union_all
+from basketflow.operators.joins import lookup, spread, union_all
 from basketflow.operators.ordering import SortedRuns, top_k, with_sort_key
+from basketflow.operators.sizing import KeyLayout
 from basketflow.sources.scratch import scratch_table
 
 PAGE_SIZE = 6
@@ -43,12 +44,11 @@ class RuleIndex:
 
     def suggest(self, contents: DataFrame, owner: str, k: int) -> DataFrame:
         """For each `owner` in `contents`, the `k` best items it lacks, by `rank`, each with the rule that gives it."""
-        owned = contents.selectExpr(owner, "item AS antecedent").distinct()
-        # Ranges keep an owner's rules together, so that they combine before the shuffle, yet split a hot owner.
-        owned = scratch_table(owned.repartitionByRange(task_count(owned.sparkSession), owner, "antecedent"))
+        owned = scratch_table(contents.selectExpr(owner, "item AS antecedent").distinct())
+        layout = KeyLayout.of(owned, owner, growth=self.page_size + 1)
         first_pages = self.rules.where(F.col("place") < self.page_size)
-        so_far = scratch_table(_best(lookup(owned, first_pages, "antecedent"), owned, owner, k))
-        best = _best(union_all([so_far, self._further_pages(owned, so_far, owner, k)]), owned, owner, k)
+        so_far = scratch_table(_best(lookup(owned, first_pages, "antecedent"), owned, layout, k))
+        best = _best(union_all([so_far, self._further_pages(owned, so_far, owner, k)]), owned, layout, k)
         explained = lookup(best, self.rules.select("priority", "antecedent", "confidence_pct"), "priority", "left")
         return explained.select(owner, "rank", "consequent", "antecedent", "confidence_pct")
 
@@ -74,9 +74,13 @@ class RuleIndex:
         return unfinished.selectExpr(owner, "antecedent", "to_beat", f"explode(sequence(1, {last_page})) AS page")
 
 
-def _best(triggered: DataFrame, owned: DataFrame, owner: str, k: int) -> DataFrame:
+def _best(triggered: DataFrame, owned: DataFrame, layout: KeyLayout, k: int) -> DataFrame:
     """Rank the consequents by their best rule. Owned items take part with an unbeatable priority, which marks them."""
+    owner = layout.key
     marks = owned.selectExpr(owner, "antecedent AS consequent", f"{_OWNED} AS priority")
-    candidates = union_all([triggered.select(*marks.columns), marks]).groupBy(owner, "consequent")
-    lacking = candidates.agg(F.min("priority").alias("priority")).where(F.col("priority") != _OWNED)
-    return top_k(lacking, [owner], ["priority"], k)
+
+    def ranked(candidates: DataFrame) -> DataFrame:
+        best = candidates.groupBy(owner, "consequent").agg(F.min("priority").alias("priority"))
+        return top_k(best.where(F.col("priority") != _OWNED), [owner], ["priority"], k)
+
+    return layout.per_key(union_all([triggered.select(*marks.columns), marks]), ranked)

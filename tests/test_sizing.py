@@ -16,6 +16,7 @@ SIZED = [
     "sales_kpis",
     "monthly_trend",
     "monthly_growth",
+    "customer_suggestions",
 ]
 
 
