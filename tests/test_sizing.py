@@ -18,6 +18,7 @@ SIZED = [
     "monthly_growth",
     "customer_suggestions",
     "customer_segments",
+    "approx_distinct_rollup",
 ]
 
 
