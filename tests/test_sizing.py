@@ -19,6 +19,7 @@ SIZED = [
     "customer_suggestions",
     "customer_segments",
     "approx_distinct_rollup",
+    "filter_funnel",
 ]
 
 
