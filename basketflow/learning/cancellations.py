@@ -13,6 +13,7 @@ from basketflow.functions.text import strip
 from basketflow.learning import classifiers
 from basketflow.operators.joins import lookup, union_all, with_totals
 from basketflow.operators.model import as_sales
+from basketflow.operators.sizing import KeyLayout, hashed
 from basketflow.schema import Layer
 from basketflow.session import concurrently
 from basketflow.sources.scratch import scratch_table
@@ -53,16 +54,16 @@ def order_features(silver: Layer[DataFrame], cutoff: date) -> DataFrame:
         )
     )
     categories = silver.products.groupBy("product_id").agg(F.min("category").alias("category"))
-    spending = (
-        lookup(as_sales(silver.items, "product_id"), categories, "product_id", "left")
-        .groupBy("order_id", "category")
-        .agg(F.sum("line_count").alias("line_count"), F.sum("revenue").cast("double").alias("revenue"))
-    )
+    layout = KeyLayout.of(silver.items, "order_id")
+    categories = hashed(categories, silver.products.count())
+    lines = lookup(as_sales(silver.items, "product_id").dropna(subset=["order_id"]), categories, "product_id", "left")
+    spending = layout.combined(lines.drop("product_id"), lambda rows: _spent(rows, "order_id", "category"))
+    spending = spending.withColumn("revenue", F.col("revenue").cast("double"))
     orders, spending = concurrently(
         orders.sparkSession, scratch_table, [lookup(orders, states, "customer_id", "left"), spending]
     )
-    sizes = spending.groupBy("order_id").agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue"))
-    described = orders.join(sizes, "order_id", "left").join(_group_risks(orders, spending), "order_id", "left")
+    sizes, risks = _spent(layout.dealt(spending), "order_id"), _group_risks(orders, spending, layout)
+    described = layout.dealt(orders).join(sizes, "order_id", "left").join(risks, "order_id", "left")
     return described.select("order_id", "cancelled", "label", F.array(*map(F.expr, _FEATURES)).alias("features"))
 
 
@@ -82,10 +83,14 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     return counts.withColumn("auc", classifiers.concordance(scored, "probability", "cancelled").scalar())
 
 
-def _group_risks(orders: DataFrame, spending: DataFrame) -> DataFrame:
+def _spent(lines: DataFrame, *by: str) -> DataFrame:
+    return lines.groupBy(*by).agg(F.sum("line_count").alias("line_count"), F.sum("revenue").alias("revenue"))
+
+
+def _group_risks(orders: DataFrame, spending: DataFrame, layout: KeyLayout) -> DataFrame:
     """Per order and kind of group, the log-odds of cancellation among the other labelled orders of its groups."""
-    labels = orders.select("order_id", "label")
-    sources = (orders, orders, lookup(spending, labels, "order_id"))
+    labels, order_count = orders.select("order_id", "label"), orders.count()
+    sources = (orders, orders, lookup(spending, hashed(labels, order_count), "order_id"))
     members = union_all(
         rows.selectExpr("order_id", "label", f"{kind} AS kind", f"string({group}) AS value").where("value IS NOT NULL")
         for kind, (group, rows) in enumerate(zip(_GROUPS, sources))
@@ -94,8 +99,9 @@ def _group_risks(orders: DataFrame, spending: DataFrame) -> DataFrame:
     past = with_totals(past, labels.agg(F.expr("(zeroifnull(sum(label)) + 1) / (count(label) + 2) AS overall")))
     cancelled = F.expr(f"zeroifnull(cancelled) - zeroifnull(label) + {_PRIOR_ORDERS} * overall")
     rate = cancelled / F.expr(f"orders - int(label IS NOT NULL) + {_PRIOR_ORDERS}")
-    risks = lookup(members, past, ["kind", "value"]).withColumn("risk", _log_odds(rate) - _log_odds(F.col("overall")))
-    return risks.groupBy("order_id").agg(
+    risk = (_log_odds(rate) - _log_odds(F.col("overall"))).alias("risk")
+    risks = lookup(members, hashed(past, order_count), ["kind", "value"]).select("order_id", "kind", risk)
+    return layout.dealt(risks).groupBy("order_id").agg(
         *(F.expr(f"avg(risk) FILTER (WHERE kind = {kind}) AS {group}_risk") for kind, group in enumerate(_GROUPS))
     )
 
