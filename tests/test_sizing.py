@@ -21,6 +21,7 @@ SIZED = [
     "approx_distinct_rollup",
     "filter_funnel",
     "cancellation_risk",
+    "filter_options",
 ]
 
 
