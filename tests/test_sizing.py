@@ -22,6 +22,7 @@ SIZED = [
     "filter_funnel",
     "cancellation_risk",
     "filter_options",
+    "product_revenue_ranking",
 ]
 
 
