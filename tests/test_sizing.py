@@ -23,6 +23,7 @@ SIZED = [
     "cancellation_risk",
     "filter_options",
     "product_revenue_ranking",
+    "kpi_cube",
 ]
 
 
