@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basketflow.mining.baskets import BLOCK_SIZE, GIANT_BLOCKS, PAIR, Baskets, Giants, in_item_order
 from basketflow.mining.rules import rules_from_counts
 from basketflow.operators.joins import lookup, union_all
+from basketflow.operators.sizing import in_portions
 from basketflow.sources.scratch import measured_table
 
 GIANT_SIZE = BLOCK_SIZE * GIANT_BLOCKS
@@ -30,7 +31,11 @@ def changes(added: DataFrame, held: DataFrame | None, key: str = "order_id", by:
     sizes = members.groupBy(*basket).agg(F.count("*").alias("size"), F.count_if(~F.col("is_new")).alias("before"))
     is_giant, was_giant = (F.col(size) >= GIANT_SIZE for size in ("size", "before"))
     outgrown = is_giant & ~was_giant & ~F.col("is_new")
-    members, found = measured_table(lookup(members, sizes.where("size > 1"), basket), outgrown=F.count_if(outgrown))
+    members, found = measured_table(
+        lookup(members, sizes.where("size > 1"), basket),
+        outgrown=F.count_if(outgrown),
+        partners=F.sum(F.when(~is_giant & F.col("is_new"), F.col("size"))),
+    )
     members = members.withColumn("is_bulk", F.col("size") > BLOCK_SIZE)
 
     additions = Baskets.of(members.where(~is_giant & F.col("is_new")), key, by)
@@ -50,7 +55,8 @@ def changes(added: DataFrame, held: DataFrame | None, key: str = "order_id", by:
         F.when(is_giant, F.col(key)).alias("giant"),
     )
     started = sizes.where("size > 1 AND before < 2").select(*by, F.lit(1).alias("baskets"))
-    return summed(union_all([*pairs, items, started]))
+    gained = summed(in_portions(union_all(pairs), (found["partners"] or 0) // 2, *by, *PAIR))
+    return union_all([gained, summed(union_all([items, started]))])
 
 
 def summed(tallies: DataFrame) -> DataFrame:
@@ -63,7 +69,8 @@ def pair_counts(tallies: DataFrame, min_count: int, by: Sequence[str] = ()) -> D
     pairs = tallies.where("item_b IS NOT NULL").selectExpr(*by, *PAIR, "baskets AS pair_count")
     giants = tallies.where("giant IS NOT NULL").selectExpr(*by, "giant", "item_a AS item")
     if not giants.isEmpty():
-        return Giants.of(giants, "giant", by, min_count).added_to(pairs)
+        return Giants.of(giants, "giant", by, min_count).added_to(pairs, counters=tallies.count())
+    pairs = in_portions(pairs, tallies.count(), *by, *PAIR)
     return pairs.groupBy(*by, *PAIR).agg(F.sum("pair_count").alias("pair_count")).where(f"pair_count >= {min_count}")
 
 

@@ -24,6 +24,7 @@ SIZED = [
     "filter_options",
     "product_revenue_ranking",
     "kpi_cube",
+    "incremental_rule_refresh",
 ]
 
 
