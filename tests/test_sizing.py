@@ -25,6 +25,7 @@ SIZED = [
     "product_revenue_ranking",
     "kpi_cube",
     "incremental_rule_refresh",
+    "top_rules",
 ]
 
 
