@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.dates import day_of
 from basketflow.learning import classifiers
 from basketflow.operators.joins import lookup, with_totals
+from basketflow.operators.sizing import hashed, in_portions
 from basketflow.sources.scratch import scratch_table
 
 HORIZON_MONTHS = 3
@@ -70,7 +71,8 @@ def _described(members: DataFrame, today: Column) -> DataFrame:
     """Each customer's earlier items with `features` as of `today`, and whether they were then `reordered`."""
     known = members.where(F.col("day") < F.add_months(today, HORIZON_MONTHS))
     known = known.withColumn("age", F.datediff(today, "day"))
-    pairs = known.groupBy("customer_id", "item").agg(
+    pair = "customer_id", "item"
+    pairs = in_portions(known.select(*pair, "age"), members.count(), *pair).groupBy(*pair).agg(
         F.expr("count_if(age > 0) AS basket_count"),
         F.expr("min(if(age > 0, age, NULL)) AS days_since_item"),
         F.expr("bool_or(age <= 0) AS reordered"),
@@ -86,7 +88,8 @@ def _described(members: DataFrame, today: Column) -> DataFrame:
         F.count("*").alias("item_buyers"),
         F.expr("count_if(basket_count > 1) AS item_repeaters"),
     )
-    items = with_totals(items, customers.agg(F.sum("baskets").alias("all_baskets")))
+    items = scratch_table(with_totals(items, customers.agg(F.sum("baskets").alias("all_baskets"))))
+    customers, items = (hashed(table, table.count()) for table in (customers, items))
     features = F.array(*(F.expr(feature).cast("double") for feature in _FEATURES)).alias("features")
     described = lookup(lookup(pairs, customers, "customer_id"), items, "item")
     return described.select("customer_id", "item", "basket_count", "reordered", features)
