@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.cleaning import UNKNOWN_CUSTOMER
-from basketflow.operators.joins import lookup, union_all
+from basketflow.operators.joins import lookup, union_all, unmatched
 from basketflow.operators.keys import most_complete_rows
 from basketflow.operators.model import as_sales, sales_model
+from basketflow.operators.sizing import hashed
 from basketflow.schema import RELATIONS, SILVER_TABLES, Layer
 from basketflow.sources.layers import load_silver, replace_tables
 from basketflow.sources.scratch import scratch_table, short_lived_tables, small_table
@@ -49,7 +50,9 @@ def published(store: Store) -> Store:
 
 def gold_sales(store: Store) -> DataFrame:
     """The sales model of the published layer. Guests have no customer row there, and get the placeholder's state."""
-    model = sales_model(Layer(*map(published(store).read, GOLD_TABLES)))
+    gold = Layer(*map(published(store).read, GOLD_TABLES))
+    customers, products = (hashed(table, table.count()) for table in (gold.customers, gold.products))
+    model = sales_model(gold._replace(customers=customers, products=products))
     state = F.when(F.isnull("customer_id"), UNKNOWN_CUSTOMER["state"]).otherwise(F.col("state"))
     return model.withColumn("state", state)
 
@@ -61,8 +64,10 @@ def _sorted_out(silver: Layer[DataFrame]) -> tuple[Layer[DataFrame], DataFrame]:
         rows = getattr(silver, parent)
         kept[parent] = scratch_table(most_complete_rows(rows, key))
         rejected[parent] = rows.exceptAll(kept[parent]), F.when(F.isnull(key), "no id").otherwise("repeated id")
-    kept["items"] = lookup(silver.items, kept["orders"].select("order_id"), "order_id", "left_semi")
-    orphans = lookup(silver.items, kept["orders"].select("order_id"), "order_id", "left_anti")
+    # Lines without an order are few, so the lines look their ids up rather than those of all the orders.
+    unknown = scratch_table(unmatched(silver.items.select("order_id").distinct(), kept["orders"], "order_id"))
+    kept["items"] = lookup(silver.items, unknown, "order_id", "left_anti", match_nulls=True)
+    orphans = lookup(silver.items, unknown, "order_id", "left_semi", match_nulls=True)
     rejected["items"] = orphans, F.lit("no order")
     record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record")
     return Layer(**kept), union_all(
@@ -74,8 +79,9 @@ def _sorted_out(silver: Layer[DataFrame]) -> tuple[Layer[DataFrame], DataFrame]:
 def _failed_checks(silver: Layer[DataFrame], draft: Store) -> DataFrame:
     """Each `check` is a balance of amounts from the silver tables and the stored draft, which must come to 0."""
     gold = Layer(*map(draft.read, GOLD_TABLES))
-    with_order = lookup(silver.items, silver.orders.select("order_id").distinct(), "order_id", "left_semi")
-    entries = [("revenue", as_sales(with_order), "sum(revenue)"), ("revenue", as_sales(gold.items), "-sum(revenue)")]
+    revenues = as_sales(silver.items).groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+    with_order = revenues.join(silver.orders.select("order_id").distinct(), "order_id")
+    entries = [("revenue", with_order, "sum(revenue)"), ("revenue", as_sales(gold.items), "-sum(revenue)")]
     for name, before, after in zip(SILVER_TABLES, silver, gold):
         rejected = draft.read(QUARANTINE).where(F.col("table_name") == name)
         entries += [(f"rows of {name}", rows, "-count(*)") for rows in (after, rejected)]
