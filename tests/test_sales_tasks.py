@@ -6,8 +6,9 @@ import pytest
 
 from basketflow.operators import sizing
 from basketflow.operators.model import SalesSides
+from basketflow.queries.index import analyses
 from basketflow.queries.inputs import Inputs
-from tests.support import assert_same_rows
+from tests.support import Stopped, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +50,24 @@ def test_orders_are_not_sorted_to_find_their_customers(spark, large_folder, sort
     orders = SalesSides.of(Inputs(spark, large_folder).for_reports, "state").orders
     assert "order_id" not in sorted_columns(orders)
     assert_same_rows(orders, [(order, "SP", 1) for order in range(400)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sales_kpis",
+        "monthly_trend",
+    ],
+)
+def test_sales_are_joined_without_a_sort_of_lines_or_orders(spark, large_folder, sorted_columns, monkeypatch, name):
+    join = SalesSides.joined
+
+    def stop_at_join(sides):
+        raise Stopped(join(sides))
+
+    monkeypatch.setattr(SalesSides, "joined", stop_at_join)
+    # The saved selections stay small however large the sales get.
+    monkeypatch.setattr(Inputs, "selections", Inputs(spark, large_folder).selections.hint("broadcast"))
+    with pytest.raises(Stopped) as stop:
+        analyses()[name](spark, large_folder)
+    assert "order_id" not in sorted_columns(stop.value.args[0])
