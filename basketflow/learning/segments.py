@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from basketflow.learning.clusters import sparse_vector, with_clusters
 from basketflow.operators.joins import lookup
 from basketflow.operators.ordering import SortedRuns
+from basketflow.operators.sizing import hashed, in_portions
 from basketflow.sources.scratch import measured_table, scratch_table
 
 
-def category_counts(sales: DataFrame) -> DataFrame:
-    """The `line_count` per customer and category, where both are known."""
-    known = sales.dropna(subset=["customer_id", "category"])
+def category_counts(sales: DataFrame, size: int = 0) -> DataFrame:
+    """The `line_count` per customer and category, where both are known. `size` is about the rows of `sales`."""
+    known = in_portions(sales.dropna(subset=["customer_id", "category"]), size, "customer_id", "category")
     return scratch_table(known.groupBy("customer_id", "category").agg(F.sum("line_count").alias("line_count")))
 
 
@@ -25,7 +26,8 @@ def customer_segments(counts: DataFrame, k: int = 8, seed: int = 0) -> DataFrame
     numbered = SortedRuns.of(counts.select("category").distinct(), [], ["category"]).with_running_sums(rank=F.lit(1))
     slots, found = measured_table(numbered.rows.selectExpr("category", "int(rank - 1) AS slot"), count=F.count("*"))
     entries = F.sort_array(F.collect_list(F.struct("slot", "line_count"))).alias("entries")
-    profiles = lookup(counts, slots, "category").groupBy("customer_id").agg(F.sum("line_count").alias("lines"), entries)
+    slotted = in_portions(lookup(counts, slots, "category"), counts.count(), "customer_id")
+    profiles = slotted.groupBy("customer_id").agg(F.sum("line_count").alias("lines"), entries)
     shares = F.transform("entries", lambda entry: entry["line_count"] / F.col("lines"))
     profile = sparse_vector(found["count"], F.col("entries.slot"), shares).alias("profile")
     profiles = scratch_table(profiles.select("customer_id", "lines", profile))
@@ -35,7 +37,7 @@ def customer_segments(counts: DataFrame, k: int = 8, seed: int = 0) -> DataFrame
 
 def segment_centres(counts: DataFrame, segments: DataFrame) -> DataFrame:
     """Per segment, its number of `customers` and the mean `share` of their lines in each category."""
-    members = lookup(counts, segments.withColumnRenamed("line_count", "lines"), "customer_id")
+    members = lookup(counts, hashed(segments.withColumnRenamed("line_count", "lines"), segments.count()), "customer_id")
     shares = members.groupBy("segment", "category").agg(F.expr("sum(line_count / lines) AS shares"))
     sizes = segments.groupBy("segment").agg(F.count("*").alias("customers"))
     return shares.join(sizes, "segment").selectExpr("segment", "customers", "category", "shares / customers AS share")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from basketflow.learning import segments
 from basketflow.operators import sizing
 from basketflow.operators.model import SalesSides
 from basketflow.queries.index import analyses
@@ -58,6 +59,7 @@ def test_orders_are_not_sorted_to_find_their_customers(spark, large_folder, sort
         "sales_kpis",
         "monthly_trend",
         "monthly_growth",
+        "customer_segments",
     ],
 )
 def test_sales_are_joined_without_a_sort_of_lines_or_orders(spark, large_folder, sorted_columns, monkeypatch, name):
@@ -72,3 +74,12 @@ def test_sales_are_joined_without_a_sort_of_lines_or_orders(spark, large_folder,
     with pytest.raises(Stopped) as stop:
         analyses()[name](spark, large_folder)
     assert "order_id" not in sorted_columns(stop.value.args[0])
+
+
+def test_customer_profiles_are_made_in_more_tasks_as_they_grow(spark, large_folder, monkeypatch):
+    stored, store = [], segments.scratch_table
+    monkeypatch.setattr(segments, "scratch_table", lambda rows: stored.append(store(rows)) or stored[-1])
+    found = analyses()["customer_segments"](spark, large_folder, k=1)
+    assert_same_rows(found, [(customer, 8, 0) for customer in range(200)])
+    counts, profiles, _ = stored
+    assert min(len(counts.inputFiles()), len(profiles.inputFiles())) > spark.sparkContext.defaultParallelism
