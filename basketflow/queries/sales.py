@@ -126,14 +126,14 @@ def registration_cohorts(spark: SparkSession, folder: str, run_date: date = RUN_
 def approx_distinct_rollup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store a sketch per month, state and category, and estimate orders and customers at every level from those."""
     store = Store.at(spark, target)
-    sales = Inputs(spark, folder).sales("ordered_at", "state", "category", "customer_id")
+    sales = Inputs(spark, folder).sales("ordered_at", "state", "category", "customer_id", by_hash=False)
     store.replace(CELL_SKETCHES, sketches.cell_sketches(sales))
     return sketches.distinct_rollup(store.read(CELL_SKETCHES))
 
 
 def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The median and upper order values per state, which the average ticket hides."""
-    return sketches.ticket_quantiles(Inputs(spark, folder).sales("state"), "state")
+    return sketches.ticket_quantiles(Inputs(spark, folder).sales("state", by_hash=False), "state")
 
 
 def _facet_cells(inputs: Inputs) -> DataFrame:

@@ -65,8 +65,8 @@ def test_orders_are_not_sorted_to_find_their_customers(spark, large_folder, sort
 def test_sales_are_joined_without_a_sort_of_lines_or_orders(spark, large_folder, sorted_columns, monkeypatch, name):
     join = SalesSides.joined
 
-    def stop_at_join(sides):
-        raise Stopped(join(sides))
+    def stop_at_join(sides, *options):
+        raise Stopped(join(sides, *options))
 
     monkeypatch.setattr(SalesSides, "joined", stop_at_join)
     # The saved selections stay small however large the sales get.
@@ -83,3 +83,16 @@ def test_customer_profiles_are_made_in_more_tasks_as_they_grow(spark, large_fold
     assert_same_rows(found, [(customer, 8, 0) for customer in range(200)])
     counts, profiles, _ = stored
     assert min(len(counts.inputFiles()), len(profiles.inputFiles())) > spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("name", ["approx_distinct_rollup", "approx_ticket_quantiles"])
+def test_sales_for_estimates_are_sorted_only_in_their_last_join(spark, large_folder, sorted_columns, monkeypatch, name):
+    join = SalesSides.joined
+
+    def stop_at_join(sides, *options):
+        raise Stopped(sides.lines, sides.orders, join(sides, *options))
+
+    monkeypatch.setattr(SalesSides, "joined", stop_at_join)
+    with pytest.raises(Stopped) as stop:
+        analyses()[name](spark, large_folder)
+    assert ["order_id" in sorted_columns(rows) for rows in stop.value.args] == [False, False, True]
