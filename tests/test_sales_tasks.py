@@ -61,6 +61,7 @@ def test_orders_are_not_sorted_to_find_their_customers(spark, large_folder, sort
         "monthly_growth",
         "customer_segments",
         "filter_funnel",
+        "filter_options",
     ],
 )
 def test_sales_are_joined_without_a_sort_of_lines_or_orders(spark, large_folder, sorted_columns, monkeypatch, name):
