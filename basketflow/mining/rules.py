@@ -18,6 +18,7 @@ from basketflow.functions.dates import day_of, quarter_of
 from basketflow.functions.display import percent_text
 from basketflow.functions.numbers import fraction_keys, percent, ratio
 from basketflow.mining.baskets import Baskets, in_item_order
+from basketflow.mining.shared_baskets import SharedBaskets
 from basketflow.operators.joins import lookup, with_totals
 from basketflow.operators.ordering import SortedRuns, top_k
 from basketflow.sources.scratch import scratch_table
@@ -29,12 +30,14 @@ RULE_COLUMNS = (*RULE, "pair_count", "support_pct", "confidence_pct")
 _SAMPLE_STEPS = 2**32
 
 
-def mine_rules(baskets: Baskets, min_support: int = MIN_SUPPORT) -> DataFrame:
+def mine_rules(baskets: Baskets | SharedBaskets, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Per group, both rules of every pair that shares at least `min_support` baskets.
 
     Besides `RULE_COLUMNS`, a rule carries its denominators, `antecedent_count` and `total_baskets`.
     """
     counted = baskets.multi_item()
+    if isinstance(counted, SharedBaskets) and counted.lists_all_pairs(min_support):
+        return _with_shares(with_totals(counted.rule_counts(min_support), scratch_table(counted.totals()), counted.by))
     pairs = scratch_table(counted.pair_counts(min_support))
     return rules_from_counts(pairs, counted.item_counts(), counted.totals(), baskets.by)
 
@@ -44,7 +47,10 @@ def rules_from_counts(pairs: DataFrame, items: DataFrame, totals: DataFrame, by:
     directions = "stack(2, item_a, item_b, item_b, item_a) AS (antecedent, consequent)"
     both_ways = pairs.selectExpr(*by, directions, "pair_count")
     holders = items.withColumnsRenamed({"item": "antecedent", "basket_count": "antecedent_count"})
-    rules = lookup(both_ways, with_totals(holders, totals, by), [*by, "antecedent"], "left")
+    return _with_shares(lookup(both_ways, with_totals(holders, totals, by), [*by, "antecedent"], "left"))
+
+
+def _with_shares(rules: DataFrame) -> DataFrame:
     return rules.withColumns(
         {
             "support_pct": percent("pair_count", "total_baskets"),

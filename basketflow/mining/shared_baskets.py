@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.mining.baskets import GIANT_BLOCKS, PAIR, Baskets, Giants, is_giant
-from basketflow.operators.joins import lookup
-from basketflow.operators.sizing import in_portions
+from basketflow.operators.joins import join_in_place, lookup
+from basketflow.operators.sizing import PART, KeyLayout, in_portions, in_runs
 from basketflow.sources.scratch import measured_table, scratch_table
 
 # More groups than this are dealt over several masks, so that a row of counters stays short.
@@ -40,7 +40,7 @@ class Masks:
         seats, found = measured_table(seats, last_bit=F.max("bit"))
 
         seated = lookup(memberships.select(*by, key, group), seats, [*by, group])
-        masks = scratch_table(seated.groupBy(*by, key, "panel").agg(F.expr("bit_or(shiftleft(1, bit)) AS mask")))
+        masks = seated.groupBy(*by, key, "panel").agg(F.expr("bit_or(shiftleft(1, bit)) AS mask"))
         return cls(group, seats.select("panel", "bit", group), 1 + (found["last_bit"] or 0), masks)
 
 
@@ -53,9 +53,12 @@ class SharedBaskets:
 
     @classmethod
     def of(cls, baskets: Baskets, masks: Masks) -> SharedBaskets:
-        """The baskets in the groups of their masks, and no longer in their former ones."""
-        blocks = scratch_table(lookup(baskets.blocks, masks.of_baskets, [*baskets.by, baskets.key]).drop(*baskets.by))
-        return cls(replace(baskets, blocks=blocks, by=("panel", "mask")), masks)
+        """The baskets in the groups of their masks, and no longer in their former ones.
+
+        Baskets and masks that are dealt out in the same layout meet without a shuffle.
+        """
+        blocks = join_in_place(baskets.blocks, masks.of_baskets, [baskets.key], baskets.by).drop(*baskets.by)
+        return cls(Baskets.stored(blocks, baskets.key, ("panel", "mask")), masks)
 
     @property
     def by(self) -> tuple[str]:
@@ -74,17 +77,34 @@ class SharedBaskets:
         """Per group and `item`, the number of baskets that hold it, as `basket_count`."""
         return self._counted(self.masked.members().drop(self.masked.key), "basket_count")
 
+    def lists_all_pairs(self, min_count: int) -> bool:
+        """Whether every basket is paired up in full at this threshold, with no `Giants` to be added afterwards."""
+        return min_count == 1 or self.masked.most_blocks < GIANT_BLOCKS
+
+    def rule_counts(self, min_count: int) -> DataFrame:
+        """Both directions of the `pair_counts`, with the `antecedent_count`, for baskets that list all their pairs.
+
+        A pair looks up its antecedent once for all groups, and is spelled out by group only after that shuffle.
+        """
+        pairs = scratch_table(self._counters(self._pairs(), min_count))
+        directions = "stack(2, item_a, item_b, item_b, item_a) AS (antecedent, consequent)"
+        both_ways = pairs.selectExpr("panel", directions, "counters")
+        holders = self._counters(self.masked.members().drop(self.masked.key)).toDF("panel", "antecedent", "holders")
+        layout = KeyLayout.of(both_ways, "antecedent", growth=self.masks.bits)
+        sides = layout.split(both_ways, "consequent"), layout.in_every_part(holders)
+        rules = self._per_group(join_in_place(*sides, ["antecedent", PART], ["panel"]), "pair_count", min_count)
+        return rules.selectExpr(*self.by, "antecedent", "consequent", "pair_count", "holders[bit] AS antecedent_count")
+
     def pair_counts(self, min_count: int = 1) -> DataFrame:
         """Per group, the pairs that share at least `min_count` baskets, with their exact `pair_count`."""
-        if min_count == 1 or self.masked.most_blocks < GIANT_BLOCKS:
-            pairs = in_portions(self.masked.pairs(), self.masked.pair_counters(), "panel", *PAIR)
-            return self._counted(pairs, "pair_count", min_count)
+        if self.lists_all_pairs(min_count):
+            return self._counted(self._pairs(), "pair_count", min_count)
         members = scratch_table(self._counted(self.masked.where(is_giant()).members(), "once").drop("once"))
         ordinary = self.masked.where(~is_giant())
         # The giants add only to the pairs of their own items. All others have to reach the threshold without them.
         in_giants = scratch_table(members.select("item").distinct())
         counters = ordinary.pair_counters()
-        pairs = in_portions(ordinary.pairs(), counters, "panel", *PAIR)
+        pairs = in_runs(ordinary.pairs(), counters, *PAIR)
         settled, touched = self._counted(pairs, "pair_count", min_count), ordinary.pairs()
         for side in PAIR:
             settled = lookup(settled, in_giants.selectExpr(f"item AS {side}", f"1 AS {side}_held"), side, "left")
@@ -94,12 +114,20 @@ class SharedBaskets:
         touched = self._counted(in_portions(touched, counters, "panel", *PAIR), "pair_count")
         return settled.unionByName(giants.added_to(touched, counters=counters))
 
+    def _pairs(self) -> DataFrame:
+        return in_runs(self.masked.pairs(), self.masked.pair_counters(), *PAIR)
+
     def _counted(self, rows: DataFrame, name: str, min_count: int = 1) -> DataFrame:
         """Per group, how many `rows` with its bit in their mask agree in all other columns."""
-        keys = rows.drop("panel", "mask").columns
+        keys = rows.drop("panel", "mask", PART).columns
+        return self._per_group(self._counters(rows, min_count), name, min_count).select(*self.by, *keys, name)
+
+    def _counters(self, rows: DataFrame, min_count: int = 1) -> DataFrame:
+        """The same counts per `panel`, as `counters` with a place for each bit, if any of them reaches `min_count`."""
         counters = F.array(*(F.sum(F.expr(f"shiftright(mask, {bit}) & 1")) for bit in range(self.masks.bits)))
-        counts = rows.groupBy("panel", *keys).agg(counters.alias("counters"))
-        reached = counts.where(F.array_max("counters") >= min_count)
-        per_bit = reached.select("panel", *keys, F.posexplode("counters").alias("bit", name))
-        per_group = lookup(per_bit.where(F.col(name) >= min_count), self.masks.seats, ["panel", "bit"])
-        return per_group.select(*self.by, *keys, name)
+        counts = rows.groupBy(*rows.drop("mask").columns).agg(counters.alias("counters"))
+        return counts.where(F.array_max("counters") >= min_count).drop(PART)
+
+    def _per_group(self, counts: DataFrame, name: str, min_count: int) -> DataFrame:
+        per_bit = counts.select("*", F.posexplode("counters").alias("bit", name))
+        return lookup(per_bit.where(F.col(name) >= min_count), self.masks.seats, ["panel", "bit"])
