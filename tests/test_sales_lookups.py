@@ -75,3 +75,17 @@ def test_a_lookup_in_portions_gives_the_rows_of_a_plain_one(inputs, kinds):
     expected = lookup(lines, products, "product_id", "left")
     found = sizing.lookup_in_portions(lines, products, products.count(), "product_id", "order_id")
     assert_same_rows(found.select(*expected.columns), expected)
+
+
+def test_orders_of_guests_or_of_a_large_account_are_spread_over_tasks(inputs, monkeypatch):
+    silver = inputs.for_reports
+    with monkeypatch.context() as patch:
+        patch.setattr(sizing.KeyLayout, "combined", lambda layout, rows, combine: rows)
+        assert largest_task(SalesSides.of(silver, "state").orders) < 4 * TASK_ROWS
+    assert_as_defined(inputs, "filter_funnel")
+
+
+def test_a_lookup_in_portions_can_match_null_keys(inputs):
+    orders, customers = inputs.orders, inputs.for_reports.customers
+    found = sizing.lookup_in_portions(orders, customers, customers.count(), "customer_id", "order_id", match_nulls=True)
+    assert_same_rows(found, lookup(orders, customers, "customer_id", "left", match_nulls=True))
