@@ -89,3 +89,12 @@ def test_a_lookup_in_portions_can_match_null_keys(inputs):
     orders, customers = inputs.orders, inputs.for_reports.customers
     found = sizing.lookup_in_portions(orders, customers, customers.count(), "customer_id", "order_id", match_nulls=True)
     assert_same_rows(found, lookup(orders, customers, "customer_id", "left", match_nulls=True))
+
+
+def test_unknown_buyers_are_found_without_a_sort_and_in_more_tasks_as_they_grow(spark, inputs, capsys):
+    unknown = inputs.for_reports.customers.where("state = 'DC'")
+    unknown.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert unknown.select(F.spark_partition_id()).distinct().count() > spark.sparkContext.defaultParallelism
+    assert_same_rows(unknown, [(buyer, "DC") for buyer in (None, *range(2002, 2400, 3))])
+    assert_as_defined(inputs, "filter_options")
