@@ -98,3 +98,9 @@ def test_unknown_buyers_are_found_without_a_sort_and_in_more_tasks_as_they_grow(
     assert unknown.select(F.spark_partition_id()).distinct().count() > spark.sparkContext.defaultParallelism
     assert_same_rows(unknown, [(buyer, "DC") for buyer in (None, *range(2002, 2400, 3))])
     assert_as_defined(inputs, "filter_options")
+
+
+def test_sales_by_product_sort_neither_customers_nor_buyers(inputs, capsys):
+    inputs.sales("product_name").explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert_as_defined(inputs, "product_revenue_ranking")
